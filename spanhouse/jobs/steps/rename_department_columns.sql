@@ -1,0 +1 @@
+SELECT dept_id AS child_id, dept_name, parent_id AS dept_id, seen_at FROM dept_snapshots

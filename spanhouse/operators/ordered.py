@@ -148,7 +148,7 @@ def _find_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         return None
 
     # Positions travel as text, which every orderable type survives unchanged.
-    exact = sample.rows.schema["position"].dataType
+    exact = sample.rows.schema["position"].dataType.toNullable()
     textual = T.StructType([T.StructField(name, T.StringType()) for name in exact.names])
     in_key = Window.partitionBy("position.key_hash").orderBy("position")
     ranked = sample.rows.withColumn("before", F.row_number().over(in_key) - 1)

@@ -60,9 +60,14 @@ def export_csv_file(rows: DataFrame, path: str) -> None:
 
 
 def export_table(store: Store, table: str, folder: str, single_file: bool = False) -> str:
-    """Export a table into ``folder`` as the file ``TABLE.csv`` or the folder ``TABLE``."""
+    """Export a table into ``folder`` as the file ``TABLE.csv`` or the folder ``TABLE``.
+
+    Column names are written in upper case too, as a database catalog lists them.
+    """
+    rows = store.read(table)
     path = f"{folder.rstrip('/')}/{table.upper()}{'.csv' if single_file else ''}"
-    (export_csv_file if single_file else export_csv)(store.read(table), path)
+    export = export_csv_file if single_file else export_csv
+    export(rows.toDF(*map(str.upper, rows.columns)), path)
     return path
 
 
