@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,11 @@ def wall_clock(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def calendar_day(day: date) -> Column:
+    """A literal day, which like ``wall_clock`` passes through no zone."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def seconds_between(earlier: Column, later: Column) -> Column:
     """The whole seconds from one time to another."""
     return (later.cast("timestamp_ntz") - earlier.cast("timestamp_ntz")).cast("long")

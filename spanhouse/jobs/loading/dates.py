@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spanhouse.jobs.staffing import open_warehouse, publish, read, take_over
 from spanhouse.operators.dates import dense_calendar
-from spanhouse.plans.loader import load, load_days
+from spanhouse.plans.loader import load_days, load_table
 from spanhouse.plans.successive import added_by, added_in
+from spanhouse.sources.parquet import ParquetStore
 from spanhouse.spec import DATE_DIMENSION, ColumnSpec, LoadSpec, Text
 
 PAYMENT_FACT = LoadSpec.fact(
@@ -42,9 +43,9 @@ def load_two_facts_shared_dates(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load claims (1), then time entries (2), and show which of them added each shared day."""
-    warehouse = open_warehouse(spark, warehouse_dir)
-    claims = load(read(spark, data_dir, "expense_claims"), warehouse, PAYMENT_FACT)
-    entries = load(read(spark, data_dir, "time_entries"), warehouse, APPROVAL_FACT)
+    sources, warehouse = ParquetStore(spark, data_dir), open_warehouse(spark, warehouse_dir)
+    claims = load_table(sources, "expense_claims", warehouse, PAYMENT_FACT)
+    entries = load_table(sources, "time_entries", warehouse, APPROVAL_FACT)
     origin = added_by({1: claims.days, 2: entries.days})
     return warehouse.read(DATE_DIMENSION).withColumn("added_by", origin)
 

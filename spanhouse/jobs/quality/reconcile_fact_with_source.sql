@@ -10,7 +10,9 @@ WITH offered AS (
     SELECT *, count(DISTINCT in_source) OVER equal_rows = 2 AS is_matched,
            row_number() OVER (equal_rows ORDER BY in_source DESC) > 2 AS is_further_copy
     FROM sides
-    WINDOW equal_rows AS (PARTITION BY claim_no, employee_id, amount, claim_state, spent_on, paid_at)
+    WINDOW equal_rows AS (
+        PARTITION BY claim_no, employee_id, amount, claim_state, spent_on, paid_at
+    )
 )
 SELECT date_trunc('month', spent_on)::DATE AS spent_month,
        count(*) FILTER (in_source) AS source_rows,

@@ -15,7 +15,8 @@ WITH cells AS (
            unnest([full_name, job_title, grade_text]) AS text
     FROM (SELECT 1) LEFT JOIN staff_snapshots ON true
 ), numbers AS (
-    SELECT *, if(regexp_full_match(text, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *'), text, NULL) AS number
+    SELECT *, if(regexp_full_match(text, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *'), text, NULL)
+        AS number
     FROM cells
 ), measured AS (
     SELECT table_name, column_name,

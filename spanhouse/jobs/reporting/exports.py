@@ -5,13 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanhouse.jobs.staffing import BATCH, open_warehouse, read
-from spanhouse.plans.loader import load
+from spanhouse.jobs.staffing import open_warehouse
+from spanhouse.plans.loader import load_table
 from spanhouse.session import scratch_folder
 from spanhouse.sources.csv import export_table, read_csv, read_records
 from spanhouse.sources.parquet import ParquetStore
 from spanhouse.spec import LoadSpec
 
+ENTRY_FACT = LoadSpec.fact(
+    "entry_fact",
+    "entry_id",
+    "emp_id",
+    "project_id",
+    "activity",
+    "hours_worked",
+    "bill_rate",
+    "worked_at",
+    "approved_at",
+    "note",
+)
+
 
 def export_fact_csv(
     spark: SparkSession,
@@ -21,8 +34,7 @@ def export_fact_csv(
 ) -> DataFrame:
     """Load the time entries with their free-text notes, and export the fact as a CSV folder."""
     warehouse = open_warehouse(spark, warehouse_dir)
-    entries = read(spark, data_dir, "time_entries").drop(BATCH)
-    table = load(entries, warehouse, LoadSpec.fact("entry_fact", *entries.columns)).table
+    table = load_table(ParquetStore(spark, data_dir), "time_entries", warehouse, ENTRY_FACT).table
     path = export_table(warehouse, table, export_dir or scratch_folder(spark, "export"))
     return read_csv(spark, path, warehouse.read(table).schema)
 

@@ -7,15 +7,11 @@ from pyspark.sql import functions as F
 
 from spanhouse.functions.comparison import all_filled
 from spanhouse.jobs.staffing import HOURS, employee_tracking, open_warehouse, publish, read
-from spanhouse.operators.linking import (
-    attach_state,
-    link_to_dates,
-    link_to_periods,
-    totals_per_period,
-)
+from spanhouse.operators.linking import attach_state, link_to_dates, link_to_periods
 from spanhouse.operators.periods import valid_time
 from spanhouse.operators.reports import as_was_and_as_is, calendar_rollup
 from spanhouse.operators.timeline import VALID_KEY, VALID_ROWS
+from spanhouse.operators.totals import totals_per_period
 from spanhouse.plans.loader import load_days
 from spanhouse.spec import DATE_DIMENSION, KEY
 
@@ -58,11 +54,11 @@ def fact_totals_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshots = read(spark, data_dir, "staff_snapshots").where(all_filled("emp_id"))
     periods = valid_time(snapshots, ["emp_id", "dept_id"], "seen_at")
     entries = read(spark, data_dir, "time_entries")
-    totals = totals_per_period(periods, entries, ["emp_id"], "worked_at", {"hours_worked": "hours"})
+    totals = totals_per_period(periods, entries, ["emp_id"], "worked_at", ["hours_worked"])
     return totals.select(
         *periods.columns,
         F.col("fact_rows").alias("entry_rows"),
-        F.col("hours").cast(HOURS).alias("total_hours"),
+        F.col("hours_worked").cast(HOURS).alias("total_hours"),
         F.col("fact_days").alias("days_worked"),
     )
 

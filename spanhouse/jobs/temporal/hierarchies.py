@@ -32,7 +32,8 @@ def hierarchy_periods(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store a bridge table of who stood under whom, directly or not, and over which period."""
-    links = valid_time(read(spark, data_dir, "staff_snapshots"), ["emp_id", "manager_id"], "seen_at")
+    snapshots = read(spark, data_dir, "staff_snapshots")
+    links = valid_time(snapshots, ["emp_id", "manager_id"], "seen_at")
     return publish(ancestor_periods(links, "emp_id", "manager_id"), "staff_bridge", warehouse_dir)
 
 

@@ -78,7 +78,7 @@ def interrupted_periods(snapshots: DataFrame, tracking: Tracking) -> DataFrame:
 
 
 def orphans(facts: DataFrame, time: str, lives: Mapping[str, DataFrame]) -> DataFrame:
-    """Count the fact rows whose ids are ``unknown``, or are used ``before`` or ``after`` their life.
+    """Count the fact rows whose ids are ``unknown``, or used ``before`` or ``after`` their life.
 
     ``lives`` maps each id column of the facts to a table with that column and one period per id.
     """

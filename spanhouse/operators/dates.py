@@ -15,6 +15,7 @@ from spanhouse.functions.calendar import (
     calendar_columns,
     parse_full_date,
 )
+from spanhouse.functions.clock import calendar_day
 from spanhouse.layout import column, sized_field, with_layout
 from spanhouse.operators.matching import new_distinct_rows
 from spanhouse.session import materialize
@@ -50,8 +51,7 @@ def date_rows(keyed_days: DataFrame) -> DataFrame:
 def days_between(spark: SparkSession, first: date, last: date) -> DataFrame:
     """Every day from ``first`` to ``last``, both included."""
     offsets = spark.range((last - first).days + 1)
-    start = F.lit(first.isoformat()).cast("date")
-    return offsets.select(F.date_add(start, F.col("id").cast("int")).alias(DAY))
+    return offsets.select(F.date_add(calendar_day(first), F.col("id").cast("int")).alias(DAY))
 
 
 def dense_calendar(rows: DataFrame, counts: Mapping[str, str]) -> DataFrame:

@@ -96,7 +96,8 @@ def text_size_quantiles(rows: DataFrame, name: str, per_mille: Sequence[int]) ->
 
     nothing = F.struct(F.lit(None), F.lit(0)).cast("struct<size: int, count: bigint>")
     size = F.aggregate("_bins", nothing, walk)["size"].alias("size_bytes")
-    return asked.select(F.lit(name).alias("column_name"), "per_mille", "filled_rows", "max_bytes", size)
+    label = F.lit(name).alias("column_name")
+    return asked.select(label, "per_mille", "filled_rows", "max_bytes", size)
 
 
 def _member_sketch(attributes: Sequence[str]) -> Column:

@@ -10,6 +10,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spanhouse.functions.clock import calendar_day
 from spanhouse.functions.comparison import all_filled
 from spanhouse.functions.literals import long_array
 from spanhouse.operators.batches import batch_numbers
@@ -42,10 +43,11 @@ def score_open_periods(
     numbers = batch_numbers(snapshots, batch) or [0]
     previous = dict(zip(numbers[1:], numbers))
     cuts = {cut: previous[cut] for cut in numbers[1:][-lessons - 1 :]}
-    examples = materialize(_with_features(_periods_at_cuts(snapshots, tracking, batch, cuts), tracking))
+    periods = _periods_at_cuts(snapshots, tracking, batch, cuts)
+    examples = _with_features(periods, tracking)
     chance = _fit_chance(examples.where(F.col("_cut") < numbers[-1]))
-    open_question = examples.where(F.col("_cut") == numbers[-1])
-    return open_question.select(tracking.entity, *tracking.state, END, "grew", chance.alias("score"))
+    latest = examples.where(F.col("_cut") == numbers[-1])
+    return latest.select(tracking.entity, *tracking.state, END, "grew", chance.alias("score"))
 
 
 def forecast_daily_rows(
@@ -63,7 +65,7 @@ def forecast_daily_rows(
     day's weight halves every ``half_life_days``. The weights follow growth; the median has the
     least absolute error and is not thrown by a single bulk day.
     """
-    first, last, horizon = (F.lit(d.isoformat()).cast("date") for d in (learn_from, learn_to, forecast_to))
+    first, last, horizon = map(calendar_day, (learn_from, learn_to, forecast_to))
     day, is_learned = F.col("day"), F.col("day") <= last
     counts = (
         rows.select(group, F.col(time).cast("date").alias("day"))
@@ -126,7 +128,8 @@ def _with_features(periods: DataFrame, tracking: Tracking) -> DataFrame:
 def _fit_chance(examples: DataFrame, features: Sequence[str] = _FEATURES) -> Column:
     """The learned chance of ``grew``, as an expression over the feature columns."""
     on_grid = ((F.round(F.col(n) / _FEATURE_MESH) * _FEATURE_MESH).alias(n) for n in features)
-    cells = materialize(examples.groupBy(*on_grid, F.col("grew").cast("double").alias("label")).count())
+    label = F.col("grew").cast("double").alias("label")
+    cells = materialize(examples.groupBy(*on_grid, label).count())
     if cells.select("label").distinct().count() < 2:
         return 1 / (2 + F.col("_silence"))
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(cells)

@@ -148,7 +148,8 @@ def _follow(links: DataFrame, save: Save) -> DataFrame:
     while (still_open := state.where("NOT ended").count()) not in (0, before):
         onward = _union([*finished, state]).selectExpr("node AS ahead", "struct(*) AS next")
         finished.append(state.where("ended"))
-        jumped = spread_join(state.where("NOT ended"), onward, ["ahead"], "left", left_rows=still_open)
+        pending = state.where("NOT ended")
+        jumped = spread_join(pending, onward, ["ahead"], "left", left_rows=still_open)
         state = save(
             jumped.selectExpr(
                 "node",
@@ -203,6 +204,5 @@ def _contract(edges: DataFrame, tops: DataFrame, edge_count: int | None = None)
     """Move both ends of each edge to their tops; keep the distinct edges, larger end first."""
     for end in ("node", "parent"):
         edges = spread_join(edges, tops.toDF(end, f"{end}_top"), [end], left_rows=edge_count)
-    ends = "node_top", "parent_top"
-    crossing = edges.where("node_top != parent_top")
-    return crossing.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")).distinct()
+    ends = "greatest(node_top, parent_top) AS node", "least(node_top, parent_top) AS parent"
+    return edges.where("node_top != parent_top").selectExpr(*ends).distinct()

@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanhouse.functions.clock import month_start, seconds_between, wall_clock
+from spanhouse.functions.clock import calendar_day, month_start, seconds_between, wall_clock
 from spanhouse.functions.comparison import all_filled
 from spanhouse.operators.ordered import LastKnown, NextKnown, RunningSum, scan_groups
 from spanhouse.operators.periods import valid_time
@@ -48,7 +48,9 @@ def sightings(snapshots: DataFrame, tracking: Tracking) -> DataFrame:
     return moments.select(tracking.entity, tracking.time, "_winner.*")
 
 
-def latest_states(snapshots: DataFrame, tracking: Tracking, at: datetime | None = None) -> DataFrame:
+def latest_states(
+    snapshots: DataFrame, tracking: Tracking, at: datetime | None = None
+) -> DataFrame:
     """Each entity's latest winning snapshot, overall or at or before the instant ``at``."""
     rows = tracking.usable(snapshots)
     if at is not None:
@@ -75,8 +77,8 @@ def restated_states(
         )
     )
     not_state = (tracking.time, *tracking.precedence)
-    states = ranks.withColumns({side: F.col(side).dropFields(*not_state) for side in ("old", "new")})
-    return states.where(~F.col("old").eqNullSafe(F.col("new")))
+    states = {side: F.col(side).dropFields(*not_state) for side in ("old", "new")}
+    return ranks.withColumns(states).where(~F.col("old").eqNullSafe(F.col("new")))
 
 
 def change_history(snapshots: DataFrame, tracking: Tracking) -> DataFrame:
@@ -138,7 +140,7 @@ def states_at_month_ends(
     An entity appears from the month of its earliest snapshot to that of its latest. Snapshots
     are first reduced to one per entity and reported month, which bounds the window.
     """
-    first_month, last_month = (month_start(F.lit(day.isoformat())) for day in (first, last))
+    first_month, last_month = (month_start(calendar_day(day)) for day in (first, last))
     before, after = F.add_months(first_month, -1), F.add_months(last_month, 1)
     month = F.least(F.greatest(month_start(F.col(tracking.time)), before), after)
     monthly = (

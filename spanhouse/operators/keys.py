@@ -9,8 +9,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanhouse.functions.literals import long_array
-from spanhouse.session import materialize
+from spanhouse.functions.literals import local_table, long_array
+from spanhouse.operators.skew import lookup_join, settle
 from spanhouse.spec import KEY
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
@@ -31,20 +31,42 @@ def row_in_partition() -> Column:
 
 
 def number_rows(
-    rows: DataFrame, name: str, order_by: Sequence[Column | str] = (), after: int = 0
+    rows: DataFrame,
+    name: str,
+    order_by: Sequence[Column | str] = (),
+    after: int = 0,
+    copies: str | None = None,
 ) -> Numbered:
     """Number rows from ``after + 1`` without gaps, in the order of ``order_by`` if one is given.
 
     The rows are materialized first, so a retried task hands out the same numbers again. Each
     partition then counts on from the total size of those before it. Only the partition sizes
-    are collected, and without an order nothing is shuffled.
+    are collected, and without an order nothing is shuffled. A row stands for as many rows as the
+    column ``copies`` says, if one is named.
     """
-    fixed = materialize(_sorted(rows, order_by) if order_by else rows)
-    sizes = dict(fixed.groupBy(F.spark_partition_id()).count().collect())
-    in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))
-    firsts = list(accumulate(in_order, initial=after + 1))
+    if order_by:
+        settled = settle(_sorted(settle(rows, copies).rows if copies else rows, order_by))
+    else:
+        settled = settle(rows, copies)
+    firsts = list(accumulate(settled.partition_sizes, initial=after + 1))
     number = long_array(firsts)[F.spark_partition_id()] + row_in_partition()
-    return Numbered(fixed.select(number.alias(name), "*"), range(firsts[0], firsts[-1]))
+    return Numbered(settled.rows.select(number.alias(name), "*"), range(firsts[0], firsts[-1]))
+
+
+def number_file_rows(scan: DataFrame, name: str) -> Numbered:
+    """Number all rows of a Parquet scan from 1, by their file and their position in it.
+
+    Files never change, so these numbers are repeatable without any copy or shuffle of the rows.
+    """
+    located = scan.withColumns(
+        {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
+    )
+    sizes = dict(sorted(located.groupBy("_file").count().collect()))
+    firsts = list(accumulate(sizes.values(), initial=1))
+    offsets = local_table(scan.sparkSession, zip(sizes, firsts), "_file string, _first bigint")
+    joined = lookup_join(located, offsets, ["_file"], table_rows=len(sizes))
+    numbered = joined.select((F.col("_first") + F.col("_row")).alias(name), "*")
+    return Numbered(numbered.drop("_file", "_row", "_first"), range(1, firsts[-1]))
 
 
 def surrogate_keys(
@@ -56,7 +78,10 @@ def surrogate_keys(
 
 def last_key(stored: DataFrame | None) -> int:
     """The largest key of a table, or 0 if the table is absent or empty."""
-    return 0 if stored is None else stored.agg(F.max(KEY).cast("long")).first()[0] or 0
+    if stored is None:
+        return 0
+    largest = stored.select(KEY).orderBy(F.desc(KEY)).first()
+    return 0 if largest is None else int(largest[0])
 
 
 def _sorted(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:

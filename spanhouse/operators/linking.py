@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from spanhouse.functions.calendar import FULL_DATE, parse_full_date
 from spanhouse.functions.comparison import all_filled
 from spanhouse.operators.history import Tracking, sightings
-from spanhouse.operators.ordered import LastKnown, RunningSum, scan_groups
-from spanhouse.operators.periods import is_proper
+from spanhouse.operators.ordered import LastKnown, scan_groups
 from spanhouse.operators.skew import lookup_join
 from spanhouse.operators.timeline import SINCE, VALID_KEY, VALID_ROWS, timeline
-from spanhouse.spec import END, KEY, START
+from spanhouse.spec import KEY, START
 
 
 def as_of_join(
@@ -71,80 +70,18 @@ def link_to_periods(
     return linked.fillna(0, [VALID_ROWS]).select(*facts.columns, VALID_KEY, VALID_ROWS)
 
 
-def link_to_dates(facts: DataFrame, date_dimension: DataFrame, roles: Mapping[str, str]) -> DataFrame:
+def link_to_dates(
+    facts: DataFrame, date_dimension: DataFrame, roles: Mapping[str, str]
+) -> DataFrame:
     """Add the date dimension's key for each time column in ``roles``, under the name given there.
 
     A day that the dimension holds more than once gives its lowest key, so no row is doubled.
     """
     days = date_dimension.groupBy(parse_full_date(F.col(FULL_DATE)).alias("_day"))
     day_keys = days.agg(F.min(KEY).alias("_day_key"))
+    at_most = date_dimension.count()
     for time, name in roles.items():
         dated = facts.withColumn("_day", F.col(time).cast("date"))
-        linked = lookup_join(dated, day_keys, ["_day"])
+        linked = lookup_join(dated, day_keys, ["_day"], table_rows=at_most)
         facts = linked.select(*facts.columns, F.col("_day_key").alias(name))
     return facts
-
-
-def totals_per_period(
-    periods: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, sums: Mapping[str, str]
-) -> DataFrame:
-    """Total, for each distinct period, the facts of its key that fall within it.
-
-    Adds ``fact_rows``, ``fact_days`` (distinct calendar days) and, for each measure in ``sums``,
-    its sum under the name given there. A total is the difference between the key's running
-    totals at the period's two ends, so the work does not grow when periods overlap.
-    """
-    dated = facts.where(all_filled(*keys, time)).withColumnRenamed(time, "_time")
-    moments = dated.groupBy(*keys, "_time").agg(
-        F.count("*").alias("fact_rows"), *(F.sum(value).alias(name) for value, name in sums.items())
-    )
-    events = (
-        _period_ends(periods)
-        .unionByName(moments.withColumn("_side", F.lit(0)), allowMissingColumns=True)
-        .unionByName(_day_ends(dated, keys), allowMissingColumns=True)
-    )
-    additive = ["fact_rows", *sums.values()]
-    scanned = scan_groups(
-        events,
-        keys,
-        ["_time", "_side"],
-        {name: RunningSum(F.col(name)) for name in (*additive, "_days_begun", "_days_over")},
-        spread_like=dated.select(*keys, "_time", F.lit(0).alias("_side")).union(
-            _period_ends(periods).select(*keys, "_time", "_side")
-        ),
-    )
-    side = F.col("_side")
-    days_met = F.sum(F.when(side > 0, F.col("_days_begun")).otherwise(-F.col("_days_over")))
-    totals = (
-        scanned.where(side != 0)
-        .groupBy(*periods.columns)
-        .agg(*(F.sum(side * F.col(n)).alias(n) for n in additive), days_met.alias("fact_days"))
-    )
-    # A period that lies between two facts of one day meets that day without holding a fact.
-    return totals.withColumn("fact_days", F.least("fact_days", "fact_rows"))
-
-
-def _period_ends(periods: DataFrame) -> DataFrame:
-    """Two events per period, which sort just before its start and just after its end."""
-    ends = (
-        F.struct(F.when(is_proper(), F.col(bound)).alias("_time"), F.lit(side).alias("_side"))
-        for bound, side in ((START, -1), (END, 1))
-    )
-    return periods.select("*", F.inline(F.array(*ends)))
-
-
-def _day_ends(dated: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Two events per key and day, at its first and at its last fact."""
-    days = dated.groupBy(*keys, F.col("_time").cast("date")).agg(
-        F.min("_time").alias("_first"), F.max("_time").alias("_last")
-    )
-    ends = (
-        F.struct(
-            F.col(bound).alias("_time"),
-            F.lit(0).alias("_side"),
-            F.lit(begun).alias("_days_begun"),
-            F.lit(1 - begun).alias("_days_over"),
-        )
-        for bound, begun in (("_first", 1), ("_last", 0))
-    )
-    return days.select(*keys, F.inline(F.array(*ends)))

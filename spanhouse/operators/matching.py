@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanhouse.functions.comparison import holds_null
 from spanhouse.layout import column
-from spanhouse.operators.skew import repeat_rows
-from spanhouse.session import materialize
+from spanhouse.operators.skew import settle
 from spanhouse.spec import END, START
 
 OFFERED = "_offered_copies"
@@ -33,17 +30,25 @@ def count_copies(offered: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def new_rows(offered: DataFrame, stored: DataFrame, null_safe: bool = True) -> DataFrame:
-    """The offered rows, copies included, that equal no stored row in all offered columns.
+def new_row_counts(offered: DataFrame, stored: DataFrame, null_safe: bool = True) -> DataFrame:
+    """Each offered row that equals no stored row in all offered columns, with its number of copies.
 
     Without ``null_safe`` a null equals nothing, so every row that holds one is new.
     """
-    return repeat_rows(materialize(_unmatched(offered, stored, null_safe)), OFFERED)
+    is_new = F.col(STORED) == 0
+    if not null_safe:
+        is_new |= holds_null(map(column, offered.columns)) & (F.col(OFFERED) > 0)
+    return count_copies(offered, stored).where(is_new).drop(STORED)
+
+
+def new_rows(offered: DataFrame, stored: DataFrame, null_safe: bool = True) -> DataFrame:
+    """All copies of the offered rows that are not stored, and none of those that are."""
+    return settle(new_row_counts(offered, stored, null_safe), OFFERED).rows
 
 
 def new_distinct_rows(offered: DataFrame, stored: DataFrame, null_safe: bool = True) -> DataFrame:
-    """Like ``new_rows``, but giving each new row once."""
-    return _unmatched(offered, stored, null_safe).drop(OFFERED)
+    """One copy of each offered row that is not stored."""
+    return new_row_counts(offered, stored, null_safe).drop(OFFERED)
 
 
 def new_periods(
@@ -61,10 +66,3 @@ def new_periods(
     if not null_safe:
         members = members.where(~holds_null(F.col("_member")[name] for name in attributes))
     return periods.join(members.distinct(), F.struct(*attributes) == F.col("_member"), "left_anti")
-
-
-def _unmatched(offered: DataFrame, stored: DataFrame, null_safe: bool) -> DataFrame:
-    unmatched = F.col(STORED) == 0
-    if not null_safe:
-        unmatched |= holds_null(map(column, offered.columns)) & (F.col(OFFERED) > 0)
-    return count_copies(offered, stored).where(unmatched).drop(STORED)

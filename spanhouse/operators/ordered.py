@@ -8,9 +8,12 @@ is exactly the ordinary window.
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -110,10 +113,10 @@ def scan_groups(
     Finding hot keys reads the key and order columns twice. If ``rows`` is costly to compute,
     pass as ``spread_like`` something cheaper in which those columns are distributed alike.
     """
-    slices = _find_slices(rows if spread_like is None else spread_like, keys, order)
+    slicing = _find_slicing(rows if spread_like is None else spread_like, keys, order)
     groups = list(keys)
-    if slices is not None:
-        rows = rows.withColumn(_SLICE, slices)
+    if slicing is not None:
+        rows = rows.withColumn(_SLICE, slicing.slice_number())
         groups.append(_SLICE)
     window = Window.partitionBy(*groups).orderBy(*order)
     for step in steps:
@@ -122,83 +125,110 @@ def scan_groups(
         rows = prepared.withColumns(
             {name: each.along(_input(name), window, each.inclusive) for name, each in step.items()}
         ).drop(*inputs)
-        if slices is not None:
-            rows = _add_other_slices(rows, _carries(prepared, keys, order, step), keys, step)
+        if slicing is not None:
+            rows = _add_other_slices(rows, slicing.carries(prepared, step), step)
     return rows.drop(_SLICE)
 
 
-def _so_far(window: WindowSpec, inclusive: bool) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-
-
-def _input(name: str) -> str:
-    return f"_input_{name}"
-
-
-def _carried(name: str) -> str:
-    return f"_carried_{name}"
+@dataclass(frozen=True)
+class _Slicing:
+    """Where the hot keys are cut.
 
+    ``cuts`` is a sorted array constant of ``length`` structs, each holding the key and order
+    values at which a slice starts. ``may_be_hot`` is a cheap test that those keys' rows pass.
+    """
 
-def _find_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """The number of a row's slice, null outside hot keys; or None if no key is hot."""
-    key_hash = F.xxhash64(*keys).alias("key_hash")
-    position = F.struct(key_hash, *order)
-    sample = sample_slices(rows.select(position.alias("position")))
+    keys: Sequence[str]
+    order: Sequence[str]
+    cuts: Column
+    length: int
+    may_be_hot: Column
+
+    def slice_number(self) -> Column:
+        """A row's slice, from 1, found by binary search; null if its key is not hot."""
+
+        def advance(passed: Column, stride: Column) -> Column:
+            onward = passed + stride
+            is_reached = (onward <= self.length) & self._is_at_or_after(onward - 1)
+            return F.when(is_reached, onward).otherwise(passed)
+
+        def confirm(passed: Column) -> Column:
+            same = (F.get(self.cuts[key], passed - 1).eqNullSafe(F.col(key)) for key in self.keys)
+            return F.when(reduce(and_, same), passed)
+
+        strides = F.lit([1 << bit for bit in reversed(range(self.length.bit_length()))])
+        return F.when(self.may_be_hot, F.aggregate(strides, F.lit(0), advance, confirm))
+
+    def _is_at_or_after(self, index: Column) -> Column:
+        # Inside a lambda, comparing column by column is many times faster than comparing structs.
+        verdict = F.lit(True)
+        for name in reversed([*self.keys, *self.order]):
+            cut, own = F.get(self.cuts[name], index), F.col(name)
+            is_later = F.coalesce(own > cut, own.isNotNull())
+            verdict = F.when(own.eqNullSafe(cut), verdict).otherwise(is_later)
+        return verdict
+
+    def carries(self, rows: DataFrame, step: Mapping[str, Running]) -> DataFrame:
+        """One row per slice, holding what the other slices of its key contribute to it."""
+        inputs = {_input(name): running for name, running in step.items()}
+        has_value = reduce(or_, map(F.isnotnull, inputs))
+        listed = rows.sparkSession.range(0, 1, 1, 1).select(F.posexplode(self.cuts))
+        every_slice = listed.select(
+            (F.col("pos") + 1).alias(_SLICE), *(f"col.{name}" for name in self.keys)
+        )
+        position = F.struct(*self.order)
+        summaries = (
+            rows.where(self.may_be_hot & has_value)
+            .unionByName(every_slice, allowMissingColumns=True)
+            .groupBy(*self.keys, _SLICE)
+            .agg(*(each.summary(F.col(n), position).alias(n) for n, each in inputs.items()))
+        )
+        across = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        return summaries.select(
+            _SLICE,
+            *(each.along(_input(n), across, False).alias(_carried(n)) for n, each in step.items()),
+        )
+
+
+def _find_slicing(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Slicing | None:
+    """Cut each hot key wherever a slice's worth of its sampled rows has gone by."""
+    sample = sample_slices(rows.select(*keys, *order))
     if sample is None:
         return None
+    before = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
+    is_cut = (F.col("_before") > 0) & (F.col("_before") % sample.per_slice == 0)
+    found = sample.rows.withColumn("_before", before).where(is_cut)
 
-    # Positions travel as text, which every orderable type survives unchanged.
-    exact = sample.rows.schema["position"].dataType.toNullable()
+    # Cuts travel as text. One without order values marks the very start of its key.
+    exact = sample.rows.schema.toNullable()
     textual = T.StructType([T.StructField(name, T.StringType()) for name in exact.names])
-    in_key = Window.partitionBy("position.key_hash").orderBy("position")
-    ranked = sample.rows.withColumn("before", F.row_number().over(in_key) - 1)
-    starts_slice = (F.col("before") > 0) & (F.col("before") % sample.per_slice == 0)
-    found = ranked.where(starts_slice).select(
-        "position.key_hash", F.to_json(F.col("position").cast(textual)).alias("cut")
-    )
-    cut_rows = set(found.collect())
-    if not cut_rows:
+    inner = found.select(F.xxhash64(*keys), F.struct(*exact.names).cast(textual)).collect()
+    if not inner:
         return None
-
-    listed = "[" + ",".join(sorted(row.cut for row in cut_rows)) + "]"
-    cuts = F.sort_array(F.from_json(F.lit(listed), T.ArrayType(textual)).cast(T.ArrayType(exact)))
-    is_hot = key_hash.isin(sorted({row.key_hash for row in cut_rows}))
-    return F.when(is_hot, _count_up_to(cuts, len(cut_rows), position))
+    cuts = {json.dumps(cut.asDict()) for _, cut in inner}
+    cuts |= {json.dumps({name: cut[name] for name in keys}) for _, cut in inner}
+    parsed = F.from_json(F.lit(f"[{','.join(sorted(cuts))}]"), T.ArrayType(textual))
+    in_order = F.sort_array(parsed.cast(T.ArrayType(exact)))
+    may_be_hot = F.xxhash64(*keys).isin(sorted({key_hash for key_hash, _ in inner}))
+    return _Slicing(keys, order, in_order, len(cuts), may_be_hot)
 
 
-def _count_up_to(cuts: Column, length: int, position: Column) -> Column:
-    """Binary search for the number of elements of a sorted array that are at most ``position``."""
-    strides = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
+def _add_other_slices(
+    rows: DataFrame, carries: DataFrame, step: Mapping[str, Running]
+) -> DataFrame:
+    # There are a few slices per shuffle partition at most, whatever the size of the data.
+    joined = rows.join(F.broadcast(carries), _SLICE, "left")
+    results = {n: each.combine(F.col(n), F.col(_carried(n))) for n, each in step.items()}
+    return joined.withColumns(results).drop(*map(_carried, step))
 
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.try_element_at(cuts, passed + stride) <= position
-        return F.when(reached, passed + stride).otherwise(passed)
 
-    return F.aggregate(strides, F.lit(0), advance)
+def _so_far(window: WindowSpec, inclusive: bool) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
 
 
-def _carries(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], step: Mapping[str, Running]
-) -> DataFrame:
-    """One row per slice of a hot key, holding what the key's other slices contribute to it."""
-    position = F.struct(*order)
-    summaries = (
-        rows.where(F.col(_SLICE).isNotNull())
-        .groupBy(*keys, _SLICE)
-        .agg(*(each.summary(F.col(_input(n)), position).alias(_input(n)) for n, each in step.items()))
-    )
-    across = Window.partitionBy(*keys).orderBy(_SLICE)
-    return summaries.select(
-        *(F.col(name).alias(_carried(name)) for name in (*keys, _SLICE)),
-        *(each.along(_input(n), across, False).alias(_carried(n)) for n, each in step.items()),
-    )
+def _input(name: str) -> str:
+    return f"_input_{name}"
 
 
-def _add_other_slices(
-    rows: DataFrame, carries: DataFrame, keys: Sequence[str], step: Mapping[str, Running]
-) -> DataFrame:
-    same_slice = [F.col(name).eqNullSafe(F.col(_carried(name))) for name in (*keys, _SLICE)]
-    results = {name: each.combine(F.col(name), F.col(_carried(name))) for name, each in step.items()}
-    # There are a few slices per shuffle partition at most, whatever the size of the data.
-    joined = rows.join(F.broadcast(carries), same_slice, "left")
-    return joined.withColumns(results).drop(*carries.columns)
+def _carried(name: str) -> str:
+    return f"_carried_{name}"

@@ -30,7 +30,7 @@ def valid_time(
     )
 
 
-def envelope(periods: DataFrame, attributes: Sequence[Column | str], *measures: Column) -> DataFrame:
+def envelope(periods: DataFrame, attributes: Sequence[str], *measures: Column) -> DataFrame:
     """One period per attribute combination, from its earliest start to its latest end."""
     return periods.groupBy(*attributes).agg(
         F.min(START).alias(START), F.max(END).alias(END), *measures

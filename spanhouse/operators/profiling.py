@@ -38,9 +38,10 @@ def suggest_types(rows: DataFrame) -> DataFrame:
     if not names:
         raise InvalidSpec("the table has no text column to suggest a type for")
     texts = [empty_to_null(column(name)) for name in names]
+    numbers = [F.when(is_number(text, exponent=False), text) for text in texts]
     sorted_out = rows.select(
         *(text.alias(f"text_{i}") for i, text in enumerate(texts)),
-        *(F.when(is_number(t, exponent=False), t).alias(f"number_{i}") for i, t in enumerate(texts)),
+        *(number.alias(f"number_{i}") for i, number in enumerate(numbers)),
     )
     suggestions = [
         _suggestion(name, F.col(f"text_{i}"), F.col(f"number_{i}")) for i, name in enumerate(names)

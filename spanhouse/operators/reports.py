@@ -24,19 +24,23 @@ def calendar_rollup(
     are reduced to one row per member and finest group before the four grains multiply them.
     """
     day = F.col(time).cast("date")
-    levels = {"year": year_text, "month_num": month_num, "day_short": day_short}
-    finest = facts.groupBy(month_start(day), F.dayofweek(day), member).agg(
+    levels = {"year": F.year(day), "month_num": F.month(day), "day_short": F.dayofweek(day)}
+    finest = facts.groupBy(*(level.alias(name) for name, level in levels.items()), member).agg(
         F.min(day).alias("_day"),
         F.count("*").alias("fact_rows"),
         *(F.sum(value).alias(name) for name, value in sums.items()),
     )
-    labelled = finest.withColumns({name: label(F.col("_day")) for name, label in levels.items()})
-    totals = labelled.rollup(*levels).agg(
+    totals = finest.rollup(*levels).agg(
         (len(levels) - F.bit_count(F.grouping_id())).alias("grain"),
+        F.min("_day").alias("_day"),
         F.count_distinct(member).alias("members"),
         *(F.zeroifnull(F.sum(name)).alias(name) for name in ("fact_rows", *sums)),
     )
-    return totals.select("grain", *levels, "fact_rows", "members", *sums)
+    labels = (
+        F.when(F.col(name).isNotNull(), label(F.col("_day"))).alias(name)
+        for name, label in zip(levels, (year_text, month_num, day_short))
+    )
+    return totals.select("grain", *labels, "fact_rows", "members", *sums)
 
 
 def as_was_and_as_is(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from spanhouse.functions.literals import long_array
 from spanhouse.layout import column
-from spanhouse.session import shuffle_partitions
+from spanhouse.session import materialize, shuffle_partitions
 
 MIN_SLICE_ROWS = "spark.spanhouse.minSliceRows"
 MAX_BROADCAST_ROWS = "spark.spanhouse.maxBroadcastRows"
@@ -77,9 +77,12 @@ def spread_join(
     return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: int | None = None
+) -> DataFrame:
     """Left join with a narrow table of one row per key, broadcast if it counts few enough rows."""
-    if table.count() <= max_broadcast_rows(rows.sparkSession):
+    size = table.count() if table_rows is None else table_rows
+    if size <= max_broadcast_rows(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), "left")
     return spread_join(rows, table, keys, "left")
 
@@ -93,6 +96,12 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     return spread_join(copied, dealt, [*keys, "_right_lane"]).drop("_right_lane")
 
 
+def crowded_keys(rows: DataFrame, keys: Sequence[str], most: int) -> DataFrame | None:
+    """The keys that have more than ``most`` rows, counted exactly; None if there is no such key."""
+    crowded = rows.groupBy(*keys).count().where(F.col("count") > most).drop("count")
+    return None if crowded.isEmpty() else materialize(crowded)
+
+
 def split_by_keys(rows: DataFrame, chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose key is one of the distinct ``chosen`` keys, and all other rows."""
     flags = chosen.withColumn("_chosen", F.lit(True))
@@ -101,24 +110,36 @@ def split_by_keys(rows: DataFrame, chosen: DataFrame) -> tuple[DataFrame, DataFr
     return flagged.where(is_chosen).drop("_chosen"), flagged.where(~is_chosen).drop("_chosen")
 
 
-def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Give each row as often as its ``copies`` column says, and drop that column.
+@dataclass(frozen=True)
+class Settled:
+    """Rows that every reader finds in the same partitions and order, and the size of each."""
+
+    rows: DataFrame
+    partition_sizes: list[int]
 
-    A row with more copies than a slice holds is first cut into slices, which are dealt over all
-    tasks. ``rows`` is read twice, so it should be cheap to read.
+
+def settle(rows: DataFrame, copies: str | None = None) -> Settled:
+    """Materialize rows, giving each as often as its column ``copies`` says, if one is named.
+
+    Copies are made only as the result is read. Where they would swell a partition, the rows are
+    first cut into slices of copies and dealt over all tasks.
     """
+    fixed = materialize(rows)
+    if copies is None:
+        return Settled(fixed, _partition_totals(fixed, F.lit(1))[0])
     spark, count = rows.sparkSession, F.col(copies)
     limit = min_slice_rows(spark)
-    slices = (
-        rows.where(count > limit)
-        .withColumn("_done", F.explode(F.sequence(F.lit(0), count - 1, F.lit(limit))))
-        .withColumn(copies, F.least(count - F.col("_done"), F.lit(limit)))
-        .repartition(shuffle_partitions(spark), "_done", *map(column, rows.columns))
-        .drop("_done")
-    )
-    bounded = rows.where(count <= limit).unionByName(slices)
-    each_copy = F.explode(F.sequence(F.lit(1), count))
-    return bounded.withColumn("_copy", each_copy).drop("_copy", copies)
+    stored, sizes = _partition_totals(fixed, count)
+    if any(size > 2 * rows_there + limit for rows_there, size in zip(stored, sizes)):
+        fixed = materialize(
+            fixed.withColumn("_done", F.explode(F.sequence(F.lit(0), count - 1, F.lit(limit))))
+            .withColumn(copies, F.least(count - F.col("_done"), F.lit(limit)))
+            .drop("_done")
+            .repartition(shuffle_partitions(spark))
+        )
+        _, sizes = _partition_totals(fixed, count)
+    repeated = fixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), count)))
+    return Settled(repeated.drop("_copy", copies), sizes)
 
 
 def touched_by(arrivals: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
@@ -134,6 +155,16 @@ def touched_by(arrivals: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame]
     return lambda stored: stored.join(hashes, key_hash == F.col("_touched"), "left_semi")
 
 
+def _partition_totals(rows: DataFrame, weight: Column) -> tuple[list[int], list[int]]:
+    """The row count and the total weight of each partition, in partition order."""
+    totals = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(weight)).collect()
+    length = max((index + 1 for index, _, _ in totals), default=0)
+    counts, weights = [0] * length, [0] * length
+    for index, count, total in totals:
+        counts[index], weights[index] = count, total
+    return counts, weights
+
+
 def _hot_lanes(
     rows: DataFrame, keys: Sequence[str], row_count: int | None = None
 ) -> dict[int, int]:

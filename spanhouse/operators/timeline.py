@@ -13,7 +13,7 @@ from spanhouse.functions.comparison import all_filled
 from spanhouse.functions.literals import long_array
 from spanhouse.operators.ordered import RunningMax, RunningSum, scan_groups
 from spanhouse.operators.periods import is_proper
-from spanhouse.operators.skew import split_by_keys
+from spanhouse.operators.skew import crowded_keys, split_by_keys
 from spanhouse.session import materialize
 from spanhouse.spec import END, KEY, START
 
@@ -33,8 +33,8 @@ def timeline(
     with up to ``max_listed`` periods is worked out inside one row; any other is spread out.
     """
     periods = dimension.where(is_proper() & all_filled(*keys)).select(*keys, START, END, KEY)
-    crowded = periods.groupBy(*keys).count().where(F.col("count") > max_listed).select(*keys)
-    if crowded.isEmpty():
+    crowded = crowded_keys(periods, keys, max_listed)
+    if crowded is None:
         return _steps_from_lists(periods, keys)
     many, few = split_by_keys(periods, crowded)
     return _steps_from_lists(few, keys).unionByName(materialize(_steps_from_halves(many, keys)))

@@ -18,7 +18,7 @@ from spanhouse.layout import find_field, is_time, require_same_layout, sized_fie
 from spanhouse.operators.dates import DATE_LAYOUT, DAY, date_rows, distinct_days, new_days
 from spanhouse.operators.keys import Numbered, last_key, number_rows
 from spanhouse.operators.mapping import Conversion, conversions, convert, require_fit
-from spanhouse.operators.matching import new_periods, new_rows
+from spanhouse.operators.matching import OFFERED, new_periods, new_row_counts
 from spanhouse.operators.periods import valid_time
 from spanhouse.spec import (
     DATE_DIMENSION,
@@ -65,20 +65,36 @@ class Offer:
         return periods.select(*self.layout.names[1:])
 
     def unseen_rows(self, stored: DataFrame | None) -> DataFrame:
-        """The offered rows that the table lacks."""
+        """The offered rows that the table lacks. A fact merge counts copies in a further column."""
         if stored is None:
             return self.rows()
-        unmatched = new_rows if self.spec.role is Role.FACT else new_periods
+        unmatched = new_row_counts if self.spec.role is Role.FACT else new_periods
         return unmatched(self.rows(), stored, null_safe=self.spec.null_safe)
 
     def additions(self, stored: DataFrame | None) -> Numbered:
         """The unseen rows in the table's layout, keyed after its largest key."""
         rows = self.unseen_rows(stored)
-        order = rows.columns if self.spec.sorted_keys else ()
-        numbered = number_rows(rows, KEY, order, last_key(stored))
+        order = self.layout.names[1:] if self.spec.sorted_keys else ()
+        copies = OFFERED if OFFERED in rows.columns else None
+        numbered = number_rows(rows, KEY, order, last_key(stored), copies)
         return replace(numbered, rows=with_layout(numbered.rows, self.layout))
 
 
+class NumberedOffer(Offer):
+    """Source rows that are numbered already. A first fact load takes their numbers as its keys."""
+
+    def __init__(self, source: Numbered, spec: LoadSpec):
+        spec.require_role(Role.FACT)
+        super().__init__(source.rows, spec)
+        self.numbers = source.numbers
+
+    def additions(self, stored: DataFrame | None) -> Numbered:
+        if stored is not None:
+            return super().additions(stored)
+        keyed = self.source.select(self.source.columns[0], *(each.value for each in self.mapping))
+        return Numbered(with_layout(keyed.toDF(*self.layout.names), self.layout), self.numbers)
+
+
 def day_additions(
     source: DataFrame, time_columns: Sequence[str], stored: DataFrame | None
 ) -> Numbered:

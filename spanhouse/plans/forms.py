@@ -163,12 +163,13 @@ def _is_bad_type(entry: Column) -> Column:
 
 def _is_bad_size(entry: Column) -> Column:
     size = entry["size"]
-    digits = size.rlike(r"\A[0-9]+(,[0-9]+)?\z")
     first = F.substring_index(size, ",", 1).try_cast("int")
-    scale = F.when(size.contains(","), F.substring_index(size, ",", -1).try_cast("int")).otherwise(0)
-    fits = (
-        F.when(entry["type"] == NUMBER, digits & first.between(1, MAX_PRECISION) & (scale <= first))
-        .when(entry["type"] == TEXT, digits & ~size.contains(",") & first.between(1, MAX_TEXT_BYTES))
+    last = F.substring_index(size, ",", -1).try_cast("int")
+    is_precision = size.rlike(r"\A[0-9]+(,[0-9]+)?\z") & first.between(1, MAX_PRECISION)
+    is_length = size.rlike(r"\A[0-9]+\z") & first.between(1, MAX_TEXT_BYTES)
+    is_possible = (
+        F.when(entry["type"] == NUMBER, is_precision & (last <= first))
+        .when(entry["type"] == TEXT, is_length)
         .otherwise(True)
     )
-    return ~F.coalesce(fits, F.lit(False))
+    return ~F.coalesce(is_possible, F.lit(False))

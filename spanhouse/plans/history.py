@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from spanhouse.operators.history import Tracking, change_history, sightings
 from spanhouse.operators.matching import new_distinct_rows
 from spanhouse.operators.skew import touched_by
+from spanhouse.session import concurrently
 from spanhouse.sources.keyed import KeyedTable
 from spanhouse.sources.parquet import ParquetStore
 
@@ -34,14 +35,19 @@ class StoredHistory:
         """
         tracking = self.tracking
         touched = touched_by(tracking.usable(snapshots), [tracking.entity])
-        arrived = sightings(snapshots, tracking)
+        unseen, relevant = sightings(snapshots, tracking), tracking.usable(snapshots)
         known = self.warehouse.find(self.sightings_table)
         if known is not None:
-            arrived = new_distinct_rows(arrived, touched(known))
-        self.warehouse.append(self.sightings_table, arrived)
-
-        rebuilt = change_history(touched(self.warehouse.read(self.sightings_table)), tracking)
-        self.versions.exchange(
-            self.versions.read(touched) if self.versions.exists() else None,
-            rebuilt.select(tracking.entity, "valid_from", "valid_to", *tracking.state, "sightings"),
+            unseen = new_distinct_rows(unseen, touched(known))
+            relevant = relevant.unionByName(touched(known))
+        old = self.versions.read(touched) if self.versions.exists() else None
+        concurrently(
+            self.warehouse.spark,
+            lambda: self.warehouse.append(self.sightings_table, unseen),
+            lambda: self.versions.exchange(old, self._versions_from(relevant)),
         )
+
+    def _versions_from(self, snapshots: DataFrame) -> DataFrame:
+        entity, state = self.tracking.entity, self.tracking.state
+        history = change_history(snapshots, self.tracking)
+        return history.select(entity, "valid_from", "valid_to", *state, "sightings")

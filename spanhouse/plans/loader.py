@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 
 from spanhouse.layout import time_columns
 from spanhouse.operators.keys import Numbered
-from spanhouse.plans.additions import Offer, day_additions
+from spanhouse.plans.additions import NumberedOffer, Offer, day_additions
+from spanhouse.session import concurrently
 from spanhouse.sources.store import Store
-from spanhouse.spec import DATE_DIMENSION, LoadSpec
+from spanhouse.spec import DATE_DIMENSION, LoadSpec, Role
 
 log = logging.getLogger(__name__)
 
@@ -74,11 +75,16 @@ def plan_load(source: DataFrame, warehouse: Store, spec: LoadSpec) -> LoadPlan:
 
 
 def plan_offer(offer: Offer, warehouse: Store) -> LoadPlan:
+    """Like ``plan_load``, for a source that is already bound to its spec."""
     table, dates = offer.spec.table, offer.date_columns
     stored = warehouse.find(table)
     offer.check(stored)
-    days = plan_days(offer.source, warehouse, dates) if dates else None
-    return LoadPlan(days, PendingWrite(warehouse, table, stored is None, offer.additions(stored)))
+    days, additions = concurrently(
+        warehouse.spark,
+        lambda: plan_days(offer.source, warehouse, dates) if dates else None,
+        lambda: offer.additions(stored),
+    )
+    return LoadPlan(days, PendingWrite(warehouse, table, stored is None, additions))
 
 
 def plan_days(source: DataFrame, warehouse: Store, columns: list[str]) -> PendingWrite:
@@ -98,8 +104,14 @@ def load(source: DataFrame, warehouse: Store, spec: LoadSpec) -> LoadResult:
 
 
 def load_table(sources: Store, table: str, warehouse: Store, spec: LoadSpec) -> LoadResult:
-    """Like ``load``, reading the picked columns from a table of another store."""
+    """Like ``load``, reading the picked columns from a table of another store.
+
+    Prefer this for a whole table: a first fact load from Parquet files then goes straight from
+    the source's files to the fact's, with no shuffle and no copy in between.
+    """
     picked = [column.source for column in spec.columns]
+    if spec.role is Role.FACT and not spec.sorted_keys and not warehouse.exists(spec.table):
+        return plan_offer(NumberedOffer(sources.numbered(table, picked), spec), warehouse).commit()
     return load(sources.snapshot(table, picked), warehouse, spec)
 
 

@@ -94,7 +94,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     quotes up to there are unbalanced.
     """
     pieces = spark.read.text(path, lineSep=CRLF).select(
-        "value", F.col("_metadata.file_block_start").alias("_block"), row_in_partition().alias("_row")
+        "value",
+        F.col("_metadata.file_block_start").alias("_block"),
+        row_in_partition().alias("_row"),
     )
     lines = number_rows(pieces, "line_no", ["_block", "_row"]).rows
     is_unbalanced = F.regexp_count("value", F.lit('"')).bitwiseAND(1)

@@ -52,7 +52,7 @@ class KeyedTable:
         self._write(rows.withColumn(_REMOVED, F.lit(False)), tag)
 
     def exchange(self, old: DataFrame | None, new: DataFrame, tag: str | None = None) -> None:
-        """Put the rows ``new`` in the place of the stored rows ``old``, writing only differences."""
+        """Put ``new`` in the place of the stored rows ``old``, writing only differences."""
         if old is None:
             self.upsert(new, tag)
             return

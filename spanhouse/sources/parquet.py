@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from spanhouse.errors import StoreError, TableNotFound
 from spanhouse.layout import require_same_layout, with_layout
+from spanhouse.operators.keys import Numbered, number_file_rows
+from spanhouse.operators.mapping import select_columns
 from spanhouse.session import scratch_folder
 from spanhouse.sources.files import Location
-from spanhouse.sources.store import Store
+from spanhouse.sources.store import ROW_NUMBER, Store
 from spanhouse.spec import require_name
 
 SUFFIX = ".parquet"
@@ -32,6 +35,8 @@ class ParquetStore(Store):
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root)
+        # A write never changes, so its layout need not be read from its files more than once.
+        self._layouts: dict[tuple[str, int], StructType] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> ParquetStore:
@@ -47,19 +52,27 @@ class ParquetStore(Store):
     def read(self, table: str) -> DataFrame:
         return self.read_with_loads(table).drop(LOAD)
 
+    def numbered(self, table: str, columns: Iterable[str]) -> Numbered:
+        whole = number_file_rows(self.read_with_loads(table), ROW_NUMBER)
+        return Numbered(select_columns(whole.rows, [ROW_NUMBER, *columns]), whole.numbers)
+
     def read_with_loads(self, table: str) -> DataFrame:
         """Like ``read``, with the number of the write that added each row as ``_load``."""
         location = self._require(table)
-        if not location.glob(f"{LOAD}=*/{_REPLACES}"):
+        numbers = _current_loads(location)
+        if not numbers:
             return self.spark.read.parquet(location.path)
-        folders = [f"{location}/{LOAD}={number}" for number in self.loads(table)]
-        return self.spark.read.option("basePath", location.path).parquet(*folders)
+        reader = self.spark.read.option("basePath", location.path)
+        first_write = table.lower(), numbers[0]
+        if first_write in self._layouts:
+            reader = reader.schema(self._layouts[first_write])
+        rows = reader.parquet(*(f"{location}/{LOAD}={number}" for number in numbers))
+        self._layouts.setdefault(first_write, rows.schema)
+        return rows
 
     def loads(self, table: str) -> list[int]:
         """The numbers of the writes that make up a table now, oldest first."""
-        location = self._require(table)
-        first = max(_load_numbers(location, _REPLACES), default=0)
-        return [number for number in _load_numbers(location) if number >= first]
+        return _current_loads(self._require(table))
 
     def append(self, table: str, rows: DataFrame, tag: str | None = None) -> None:
         """Add rows. A ``tag`` is stored in the same step, so ``has_tag`` tells if they arrived."""
@@ -93,11 +106,13 @@ class ParquetStore(Store):
         numbers = _load_numbers(location)
         if not numbers and location.exists() and (location.glob("*") or location.is_file()):
             raise StoreError(f"{location} was written by another tool; load into a copy of it")
+        number = max(numbers, default=0) + 1
         with self.root.workspace() as unfinished:
             rows.write.parquet(unfinished.path)
             for marker in markers:
                 (unfinished / marker).write()
-            unfinished.move_to(location / f"{LOAD}={max(numbers, default=0) + 1}")
+            unfinished.move_to(location / f"{LOAD}={number}")
+        self._layouts[table.lower(), number] = rows.schema
 
     def _locations(self) -> dict[str, Location]:
         found = self.root.glob(f"*{SUFFIX}")
@@ -122,6 +137,12 @@ def _load_numbers(table: Location, marker: str | None = None) -> list[int]:
     return sorted(int(re.findall(rf"/{LOAD}=(\d+)", location.path)[-1]) for location in found)
 
 
+def _current_loads(table: Location) -> list[int]:
+    numbers = _load_numbers(table)
+    first = max(_load_numbers(table, _REPLACES), default=0) if len(numbers) > 1 else 0
+    return [number for number in numbers if number >= first]
+
+
 def _tag_markers(tag: str | None) -> list[str]:
     if tag is None:
         return []

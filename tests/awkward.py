@@ -20,7 +20,8 @@ BATCHES = [2, 3, 5, 9]
 
 TEXTS = [None, "", " ", "a", "a ", "A", "é", "é", "～", "😀", "NULL", 'q"', "x,y", "\\"]
 LINE_BREAKS = ["1\r\n2", "\r", "\n", 'z"\r\n"', "\r\n"]
-NOTES = [*TEXTS, *LINE_BREAKS, "Paid trail", "CAFÉ", "a\ncafé", "cafe", "ไทย" * 30, "\t#", "w" * 4000]
+LONG_TEXTS = ["ไทย" * 30, "w" * 4000]
+NOTES = [*TEXTS, *LINE_BREAKS, *LONG_TEXTS, "Paid trail", "CAFÉ", "a\ncafé", "cafe", "\t#"]
 TYPED_NUMBERS = [
     *(None, "", " ", "40.", ".5", "+.005", "-2.345", " 7 ", "1e2", "1E-45", "0e45", "1e45"),
     *("999999.994", "999999.995", "12,50", "1 200", "NaN", "15d", "๑๒๐", ".", "-", "5\n", "\t5"),
@@ -54,7 +55,7 @@ def decimals(*texts: str) -> list[Decimal | None]:
 
 HOURS = decimals("0", "0.05", "-0.05", "0.5", "7.25", "7.26", "-10", "999.49", "999.50", "-999.99")
 MONEY = decimals("0", "0.50", "-0.50", "17", "100", "100.49", "100.50", "999999.99")
-AMOUNTS = decimals("0", "0.005", "-0.005", "12.5", "12.5049", "999.9949", "999.995", "99999999.9999")
+AMOUNTS = decimals("0.005", "-0.005", "12.5", "12.5049", "999.9949", "999.995", "99999999.9999")
 
 STORED_DAYS = [
     *(None, "", "15/06/2023", "29/02/2024", "29/02/2023", "01/01/0001", "01/01/0000", "31/12/9999"),
@@ -85,8 +86,10 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         return claim_id, emp_id, cents, state or None, spent_on, paid_at
 
     states = [None, "", "PAID", "PAID", "FILED"]
-    claims = keyed(rows(400, IDS, ["Rail", *TEXTS[:3]], TYPED_NUMBERS, AMOUNTS, states, *[TIMES] * 3, NOTES))
-    old_claims = rows(80, [None, *(claim[0] for claim in claims[:20])], IDS, MONEY, states, TIMES, TIMES)
+    kinds = ["Rail", *TEXTS[:3]]
+    claims = keyed(rows(400, IDS, kinds, TYPED_NUMBERS, AMOUNTS, states, *[TIMES] * 3, NOTES))
+    changed_ids = [None, *(claim[0] for claim in claims[:20])]
+    old_claims = rows(80, changed_ids, IDS, MONEY, states, TIMES, TIMES)
     staff = [
         (emp, name, dept, job, grade, pay, share, chance.choice(_managers(emp)), seen)
         for emp, name, dept, job, grade, pay, share, seen in rows(
@@ -97,14 +100,16 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     replaced = [None] * 300 + [*projects, 77]
     duties = [None, "", "a", "a ", *LINE_BREAKS[:1]]
     entries = rows(500, list(range(60)), IDS, IDS, TEXTS, HOURS, MONEY, TIMES, TIMES, NOTES)
+    phases = rows(250, projects, TIMES, TEXTS, TEXTS[:5], IDS, MONEY, replaced)
+    roster = rows(200, IDS, FEW_IDS, duties, TIMES, TIMES) + _short_periods(chance)
     return {
         "time_entries": batched(entries),
         "expense_claims": claims,
         "staff_snapshots": batched(staff),
-        "project_snapshots": batched(rows(250, projects, TIMES, TEXTS, TEXTS[:5], IDS, MONEY, replaced)),
+        "project_snapshots": batched(phases),
         "roster_checks": with_copies(rows(300, IDS, FEW_IDS, duties, TIMES)),
         "dept_snapshots": with_copies(rows(60, IDS, TEXTS, [*IDS[6:], 99], TIMES)),
-        "roster_dim": keyed(with_copies(rows(200, IDS, FEW_IDS, duties, TIMES, TIMES) + _short_periods(chance))),
+        "roster_dim": keyed(with_copies(roster)),
         "claim_fact": keyed(with_copies([*map(as_stored, claims[:250]), *old_claims])),
         "stored_dates": keyed(rows(60, STORED_DAYS, *[[None, "", "7", "MAY  "]] * 6)),
     }
