@@ -6,12 +6,29 @@ session's zone, which moves times that the zone skips.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The English month names, in calendar order.
-MONTHS = "JANUARY FEBRUARY MARCH APRIL MAY JUNE JULY AUGUST SEPTEMBER OCTOBER NOVEMBER DECEMBER"
-MONTH_NAME_WIDTH = 9
+# The English names of the months from January, and of the weekdays from Sunday.
+MONTHS = (
+    "JANUARY",
+    "FEBRUARY",
+    "MARCH",
+    "APRIL",
+    "MAY",
+    "JUNE",
+    "JULY",
+    "AUGUST",
+    "SEPTEMBER",
+    "OCTOBER",
+    "NOVEMBER",
+    "DECEMBER",
+)
+WEEKDAYS = ("SUN", "MON", "TUE", "WED", "THU", "FRI", "SAT")
+
+MONTH_NAME_WIDTH = max(map(len, MONTHS))
 
 FULL_DATE = "full_date_arabic"
 
@@ -23,7 +40,7 @@ def full_date_arabic(time: Column) -> Column:
 
 def day_short(time: Column) -> Column:
     """The weekday in three letters, such as ``SUN``."""
-    return F.upper(F.dayname(time))
+    return _name(WEEKDAYS, F.dayofweek(time), 3)
 
 
 def month_num(time: Column) -> Column:
@@ -33,13 +50,12 @@ def month_num(time: Column) -> Column:
 
 def month_name(time: Column) -> Column:
     """The month's name, padded with spaces to the length of the longest."""
-    name = F.split_part(F.lit(MONTHS), F.lit(" "), F.month(time))
-    return F.rpad(name, MONTH_NAME_WIDTH, " ")
+    return _name(MONTHS, F.month(time), MONTH_NAME_WIDTH)
 
 
 def month_short(time: Column) -> Column:
     """The month in three letters, such as ``MAR``."""
-    return F.upper(F.monthname(time))
+    return _name(MONTHS, F.month(time), 3)
 
 
 def year_text(time: Column) -> Column:
@@ -82,5 +98,11 @@ def calendar_columns(time: Column) -> list[Column]:
     return [attribute(time).alias(name) for name, _, attribute in CALENDAR_ATTRIBUTES]
 
 
+def _name(names: Sequence[str], number: Column, width: int) -> Column:
+    """The name with a number, counted from 1, cut or padded to ``width``."""
+    listed = ",".join(name[:width].ljust(width) for name in names)
+    return F.element_at(F.split(F.lit(listed), ","), number)
+
+
 def _day_of_month(time: Column) -> Column:
     return F.lpad(F.dayofmonth(time).cast("string"), 2, "0")

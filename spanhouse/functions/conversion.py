@@ -52,7 +52,8 @@ def to_text(value: Column, source: T.DataType) -> Column:
     text = display_text(value)
     if isinstance(source, T.DecimalType) and source.scale > 0:
         shortest = F.rtrim(F.rtrim(text, F.lit("0")), F.lit("."))
-        return F.regexp_replace(shortest, r"^(-?)0\.", "$1.")
+        without_zero = F.replace(shortest, F.lit("0."), F.lit("."))
+        return F.when(F.abs(value) < 1, without_zero).otherwise(shortest)
     return text
 
 

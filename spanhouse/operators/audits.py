@@ -13,7 +13,7 @@ from spanhouse.functions.clock import seconds_between
 from spanhouse.operators.history import Tracking
 from spanhouse.operators.ordered import LastKnown, NextKnown, RunningSum, scan_groups
 from spanhouse.operators.periods import valid_time
-from spanhouse.operators.skew import lookup_join, spread_join
+from spanhouse.operators.skew import lookup_join
 from spanhouse.session import materialize
 from spanhouse.spec import END, START
 
@@ -86,8 +86,8 @@ def orphans(facts: DataFrame, time: str, lives: Mapping[str, DataFrame]) -> Data
         DataFrame.union,
         (life.select(F.lit(name), name, START, END, F.lit(True)) for name, life in lives.items()),
     ).toDF("column_name", "ref_id", START, END, "_known")
-    used = facts.unpivot(time, list(lives), "column_name", "ref_id")
-    checked = spread_join(used.dropna(subset="ref_id"), known, ["column_name", "ref_id"], "left")
+    used = facts.unpivot(time, list(lives), "column_name", "ref_id").dropna(subset="ref_id")
+    checked = lookup_join(used, materialize(known), ["column_name", "ref_id"])
     problem = (
         F.when(F.col("_known").isNull(), "unknown")
         .when(F.col(time) < F.col(START), "before")

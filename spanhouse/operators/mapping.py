@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spanhouse.errors import InvalidSpec, ValuesDoNotFit
-from spanhouse.functions.conversion import empty_to_null, is_number, to_number, to_text
+from spanhouse.functions.conversion import (
+    FLOAT_DIGITS,
+    empty_to_null,
+    is_number,
+    to_number,
+    to_text,
+)
 from spanhouse.layout import (
     column,
     declared_size,
@@ -171,8 +177,9 @@ def _as_number(source: T.StructField, name: str, target: Number) -> Conversion:
 def _as_text(source: T.StructField, name: str, target: Text) -> Conversion:
     kind = source.dataType
     value = to_text(column(source.name), kind)
-    if is_exact_number(kind):
-        always_fits = sum(_digits(kind)) + len("-.") <= target.max_bytes
+    if is_exact_number(kind) or is_float(kind):
+        digits = sum(_digits(FLOAT_DIGITS if is_float(kind) else kind))
+        always_fits = digits + len("-.") <= target.max_bytes
     else:
         always_fits = is_time(kind) and _SHORT_DATE_BYTES <= target.max_bytes
     problems = {} if always_fits else {TOO_LONG: F.octet_length(value) > target.max_bytes}

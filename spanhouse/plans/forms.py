@@ -80,13 +80,22 @@ def form_spec(form: Row) -> LoadSpec:
     """The load that a form without problems asks for."""
     entries = zip(*(form[name] for name in _LISTS), strict=True)
     columns = tuple(
-        ColumnSpec(source, name, _column_type(type_name, size))
+        ColumnSpec(source, name, column_type(type_name, size))
         for source, name, type_name, size in entries
     )
     role = Role.FACT if form.fact_box == FACT_BOX else Role.DIMENSION
     return LoadSpec(form.target_table, role, columns)
 
 
+def column_type(type_name: str, size: str) -> ColumnType:
+    """The column type for a form's type name and size, such as ``NUMBER`` and ``12,2``."""
+    if type_name == NUMBER:
+        return Number(*map(int, size.split(",")))
+    if type_name == TEXT:
+        return Text(int(size))
+    return Unchanged(int(size) if type_name != DATE and size.isdecimal() else None)
+
+
 def _run_form(sources: Store, warehouse: Store, form: Row) -> FormOutcome:
     reason = form.problem
     if reason is None:
@@ -95,20 +104,11 @@ def _run_form(sources: Store, warehouse: Store, form: Row) -> FormOutcome:
         except (LoadRefused, TableNotFound) as refusal:
             reason = str(refusal)
         else:
-            outcome = "created" if result.created else "merged"
-            return FormOutcome(form.form_no, outcome, result.rows_added)
+            return FormOutcome(form.form_no, result.outcome, result.rows_added)
     log.info("refused form %d: %s", form.form_no, reason)
     return FormOutcome(form.form_no, "refused", reason=reason)
 
 
-def _column_type(type_name: str, size: str) -> ColumnType:
-    if type_name == NUMBER:
-        return Number(*map(int, size.split(",")))
-    if type_name == TEXT:
-        return Text(int(size))
-    return Unchanged(int(size) if type_name != DATE and size.isdecimal() else None)
-
-
 def _source_types(forms: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per form, the catalog's type for each picked column in order; null for an unknown one."""
     known = catalog.groupBy(

@@ -35,6 +35,10 @@ class LoadResult:
     keys: range
     days: LoadResult | None = None
 
+    @property
+    def outcome(self) -> str:
+        return "created" if self.created else "merged"
+
     @property
     def rows_added(self) -> int:
         return len(self.keys)

@@ -24,6 +24,8 @@ from spanhouse.sources.store import Store
 
 CRLF = "\r\n"
 
+_ANY_NUMBER = 2**31 - 1
+
 
 def export_csv(rows: DataFrame, folder: str) -> None:
     """Write rows in parallel to a new folder of CSV files. No rows give the header alone."""
@@ -47,10 +49,9 @@ def export_csv_file(rows: DataFrame, path: str) -> None:
     with target.parent.workspace() as unfinished:
         if unfinished.can_concatenate():
             parts = [part for part in _write_parts(_records(rows), unfinished) if part.size()]
-            whole = unfinished / target.name
-            whole.write(header)
-            if parts:
-                whole.concatenate(parts)
+            first, whole = unfinished / "header", unfinished / "whole"
+            first.write(header)
+            whole.concatenate([first, *parts])
         else:
             gathered = _with_headers(_records(rows).repartition(1), rows.columns)
             (whole,) = _write_parts(gathered, unfinished)
@@ -154,7 +155,10 @@ def _records(rows: DataFrame) -> DataFrame:
 def _with_headers(records: DataFrame, names: list[str]) -> DataFrame:
     """Put the header in front of each partition, which becomes one file."""
     lead = F.when(row_in_partition() == 0, _header(names)).otherwise("")
-    return records.select(F.concat(lead, "record").alias("record"))
+    # This merges nothing, but stops Spark from treating rows made in the program as one partition
+    # here and as several when it writes them.
+    partitioned = records.coalesce(_ANY_NUMBER)
+    return partitioned.select(F.concat(lead, "record").alias("record"))
 
 
 def _write_parts(records: DataFrame, folder: Location) -> list[Location]:

@@ -67,7 +67,8 @@ class Location:
         return self._system.hasPathCapability(self._path, "fs.capability.paths.concat")
 
     def concatenate(self, parts: Sequence[Location]) -> None:
-        """Move the content of ``parts`` to the end of this file."""
+        """Create this file out of ``parts``, which cease to exist."""
+        self.write()
         paths = self.spark.sparkContext._gateway.new_array(self._path_class, len(parts))
         for index, part in enumerate(parts):
             paths[index] = part._path
