@@ -15,6 +15,7 @@ from spanhouse.plans.quarantine import load_with_quarantine
 from spanhouse.session import build_session
 from spanhouse.sources.csv import export_table
 from spanhouse.sources.jdbc import JdbcStore
+from spanhouse.sources.metastore import MetastoreStore
 from spanhouse.sources.parquet import ParquetStore
 from spanhouse.sources.store import Store
 from spanhouse.spec import ColumnSpec, LoadSpec, Number, Role, Text
@@ -27,6 +28,7 @@ __all__ = [
     "LoadRefused",
     "LoadResult",
     "LoadSpec",
+    "MetastoreStore",
     "Number",
     "ParquetStore",
     "Role",

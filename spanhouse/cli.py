@@ -1,7 +1,8 @@
 """Load, browse and export warehouse tables from the command line.
 
-A store is a folder of Parquet tables, a JDBC URL, or a JSON file with the keys "url" and,
-optionally, "schema", "properties" and "connections". The file keeps passwords off the command line.
+A store is a folder of Parquet tables, a database in Spark's catalog written as catalog:NAME, a
+JDBC URL, or a JSON file with the keys "url" and, optionally, "schema", "properties" and
+"connections". The file keeps passwords off the command line.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from spanhouse.session import build_session
 from spanhouse.sources.catalog import describe_tables
 from spanhouse.sources.csv import export_table
 from spanhouse.sources.jdbc import JdbcStore
+from spanhouse.sources.metastore import MetastoreStore
 from spanhouse.sources.parquet import ParquetStore
 from spanhouse.sources.store import Store
 from spanhouse.spec import ColumnSpec, LoadSpec, Role
@@ -50,6 +52,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def open_store(spark: SparkSession, address: str) -> Store:
+    if address.startswith("catalog:"):
+        return MetastoreStore(spark, address.removeprefix("catalog:"))
     if address.startswith("jdbc:"):
         return JdbcStore(spark, address)
     if address.endswith(".json"):

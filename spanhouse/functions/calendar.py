@@ -100,8 +100,8 @@ def calendar_columns(time: Column) -> list[Column]:
 
 def _name(names: Sequence[str], number: Column, width: int) -> Column:
     """The name with a number, counted from 1, cut or padded to ``width``."""
-    listed = ",".join(name[:width].ljust(width) for name in names)
-    return F.element_at(F.split(F.lit(listed), ","), number)
+    listed = "".join(name[:width].ljust(width) for name in names)
+    return F.substring(F.lit(listed), (number - 1) * width + 1, width)
 
 
 def _day_of_month(time: Column) -> Column:

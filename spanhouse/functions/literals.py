@@ -15,8 +15,13 @@ def long_array(values: Iterable[int]) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
-    """A short report as a DataFrame. Unlike ``createDataFrame``, this starts no Python workers."""
+def struct_array(rows: Iterable[Sequence[object]], schema: str) -> Column:
+    """An array constant with one struct of numbers, text and flags per row."""
     fields = T.StructType.fromDDL(schema)
     listed = json.dumps([dict(zip(fields.names, row, strict=True)) for row in rows])
-    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(listed), T.ArrayType(fields))))
+    return F.from_json(F.lit(listed), T.ArrayType(fields))
+
+
+def local_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
+    """A short list as a DataFrame. Unlike ``createDataFrame``, this starts no Python workers."""
+    return spark.range(0, 1, 1, 1).select(F.inline(struct_array(rows, schema)))

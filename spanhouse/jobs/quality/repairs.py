@@ -1,4 +1,4 @@
-"""Write tidied versions of the tables that earlier loads left behind."""
+"""Tidy up stored tables: the warehouse's own if it has them, else those in the input folder."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from spanhouse.operators.repairs import (
     regrain,
 )
 from spanhouse.session import materialize
+from spanhouse.sources.store import Store
 from spanhouse.spec import DATE_DIMENSION
 
 
@@ -20,8 +21,9 @@ def repair_fact_copies(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store the claim fact with each row once, and report how many ``copies`` each had."""
-    repaired = materialize(collapse_copies(read(spark, data_dir, "claim_fact")))
-    open_warehouse(spark, warehouse_dir).replace("claim_fact", repaired.drop(COPIES))
+    warehouse = open_warehouse(spark, warehouse_dir)
+    repaired = materialize(collapse_copies(_latest(warehouse, "claim_fact", data_dir)))
+    warehouse.replace("claim_fact", repaired.drop(COPIES))
     return repaired
 
 
@@ -29,8 +31,10 @@ def repair_date_dimension(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store the inherited date dimension without repeated days, null rows and wrong weekdays."""
-    repaired = materialize(rebuild_dates(read(spark, data_dir, "stored_dates")))
-    open_warehouse(spark, warehouse_dir).replace(DATE_DIMENSION, repaired.drop(COPIES))
+    warehouse = open_warehouse(spark, warehouse_dir)
+    dates = _latest(warehouse, DATE_DIMENSION, data_dir, "stored_dates")
+    repaired = materialize(rebuild_dates(dates))
+    warehouse.replace(DATE_DIMENSION, repaired.drop(COPIES))
     return repaired
 
 
@@ -39,10 +43,10 @@ def compact_superseded_periods(
 ) -> DataFrame:
     """Store the roster without periods that others contain; map each old key to its survivor."""
     warehouse = open_warehouse(spark, warehouse_dir)
-    compacted = drop_superseded(read(spark, data_dir, "roster_dim"), ROSTER_MEMBER)
-    warehouse.replace("roster_key_map", compacted.key_map)
-    warehouse.replace("roster_dim", compacted.dimension)
-    return warehouse.read("roster_key_map")
+    compacted = drop_superseded(_latest(warehouse, "roster_dim", data_dir), ROSTER_MEMBER)
+    warehouse.replace("compact_roster_key_map", compacted.key_map)
+    warehouse.replace("compact_roster_dim", compacted.dimension)
+    return warehouse.read("compact_roster_key_map")
 
 
 def regrain_stored_dimension(
@@ -53,7 +57,12 @@ def regrain_stored_dimension(
     Old roster checks are purged, so the periods come from the stored rows and not from a reload.
     """
     warehouse = open_warehouse(spark, warehouse_dir)
-    teams = regrain(read(spark, data_dir, "roster_dim"), ["emp_id", "project_id"])
+    teams = regrain(_latest(warehouse, "roster_dim", data_dir), ["emp_id", "project_id"])
     warehouse.replace("team_key_map", teams.key_map)
     warehouse.replace("team_dim", teams.dimension)
     return warehouse.read("team_dim")
+
+
+def _latest(warehouse: Store, table: str, data_dir: str, inherited: str | None = None) -> DataFrame:
+    stored = warehouse.find(table)
+    return read(warehouse.spark, data_dir, inherited or table) if stored is None else stored

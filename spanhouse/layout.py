@@ -11,9 +11,14 @@ from spanhouse.errors import InvalidSpec, LayoutMismatch
 SIZE = "declared_size"
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark SQL needs it, even if it holds dots or spaces."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """The column called exactly ``name``, even if the name holds dots or spaces."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column called exactly ``name``."""
+    return F.col(quoted(name))
 
 
 def is_time(data_type: T.DataType) -> bool:

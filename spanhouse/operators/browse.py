@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ from pyspark.sql import types as T
 from spanhouse.functions.conversion import display_text
 from spanhouse.layout import column, find_field, is_exact_number, is_time
 from spanhouse.operators.keys import number_rows
+from spanhouse.operators.skew import min_slice_rows
 
 ROW_NO = "row_no"
 PAGE_SIZE = 10
@@ -22,6 +24,9 @@ PAGE_SIZE = 10
 # A page that ends within this many rows is found by keeping the best rows of each partition.
 MAX_TOP_ROWS = 1000
 
+_ROWS_PER_SAMPLED_ROW = 20
+_MARGIN_DEVIATIONS = 4
+
 
 @dataclass(frozen=True)
 class SortKey:
@@ -61,16 +66,21 @@ def page_rows(
 ) -> DataFrame:
     """One page of the sorted rows, with their ``row_no``. Pages count from 1.
 
-    The remaining columns break ties, so that pages neither repeat nor skip a row.
+    The remaining columns break ties, so that pages neither repeat nor skip a row. No page needs
+    a large table sorted: early ones are a top-k, and for the others only a narrow band is.
     """
     if page < 1 or size < 1:
         raise ValueError("the page number and the page size start at 1")
-    named = {_sort_key(key).name.lower() for key in keys}
-    order = [*keys, *(name for name in rows.columns if name.lower() not in named)]
-    last = page * size
+    chosen = [_sort_key(key) for key in keys or rows.columns[:1]]
+    named = {key.name.lower() for key in chosen}
+    orders = _orders([*chosen, *(name for name in rows.columns if name.lower() not in named)])
+    first, last = (page - 1) * size + 1, page * size
     if last <= MAX_TOP_ROWS:
-        rows = rows.orderBy(*_orders(order)).limit(last)
-    return sort_rows(rows, order).where(F.col(ROW_NO).between(last - size + 1, last))
+        near, skipped = rows.orderBy(*orders).limit(last), 0
+    else:
+        near, skipped = _band_around(rows, chosen, first, last)
+    numbered = number_rows(near, ROW_NO, orders, after=skipped)
+    return numbered.rows.where(F.col(ROW_NO).between(first, last))
 
 
 def page_count(row_count: int, size: int = PAGE_SIZE) -> int:
@@ -99,6 +109,48 @@ def _orders(keys: Sequence[SortKey | str]) -> list[Column]:
     return [_sort_key(key).order() for key in keys]
 
 
+def _band_around(
+    rows: DataFrame, keys: Sequence[SortKey], first: int, last: int
+) -> tuple[DataFrame, int]:
+    """A stretch of the order that holds the positions ``first`` to ``last``, and the rows before.
+
+    Its two ends are picked from a sample, a safe margin to either side. Counting the rows beyond
+    them then proves that the positions lie inside; should they not, all rows are kept.
+    """
+    total, wanted = rows.count(), min_slice_rows(rows.sparkSession)
+    if total <= _ROWS_PER_SAMPLED_ROW * wanted:
+        return rows, 0
+    fraction = wanted / total
+    columns = [column(key.name) for key in keys]
+    sample = sort_rows(rows.select(*columns).sample(fraction, seed=0), keys)
+    margin = _MARGIN_DEVIATIONS * math.sqrt(wanted)
+
+    def beyond(position: float, later: bool) -> Column:
+        pivot = sample.where(F.col(ROW_NO) == int(position)).select(*map(display_text, columns))
+        found = pivot.first()
+        return F.lit(False) if found is None else _sorts_beyond(rows.schema, keys, found, later)
+
+    is_before = beyond(first * fraction - margin, later=False)
+    is_after = beyond(last * fraction + margin, later=True)
+    before, after = rows.agg(F.count_if(is_before), F.count_if(is_after)).first()
+    if before < first and min(last, total) <= total - after:
+        return rows.where(~is_before & ~is_after), before
+    return rows, 0
+
+
+def _sorts_beyond(
+    schema: T.StructType, keys: Sequence[SortKey], pivot: Sequence[str | None], later: bool
+) -> Column:
+    """Whether a row sorts strictly ``later``, or else earlier, than values given as text."""
+    verdict = F.lit(False)
+    for key, text in reversed(list(zip(keys, pivot))):
+        own, other = column(key.name), F.lit(text).cast(find_field(schema, key.name).dataType)
+        larger, smaller = (other, own) if key.descending == later else (own, other)
+        is_larger = F.coalesce(larger > smaller, larger.isNotNull())
+        verdict = F.when(own.eqNullSafe(other), verdict).otherwise(is_larger)
+    return verdict
+
+
 def _could_be_figures(word: str) -> bool:
     return re.fullmatch(r"[-0-9.:]+", word) is not None
 

@@ -1,7 +1,7 @@
 """Parent-child dimensions of any depth, with cycles and unknown parents.
 
-Every loop doubles the distance that it has covered, so a chain of n steps takes about log2(n)
-passes, and runs until nothing changes rather than up to a limit.
+Every pass at least doubles the distance covered, so a chain of n steps takes about log2(n)
+passes. Loops run until nothing changes rather than up to a limit.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spanhouse.operators.overlap import overlap_join
 from spanhouse.operators.periods import is_proper
-from spanhouse.operators.skew import spread_join
+from spanhouse.operators.skew import min_slice_rows, spread_join
 from spanhouse.session import materialize, working_tables
 from spanhouse.spec import END, START
 
@@ -149,21 +149,25 @@ def _follow(links: DataFrame, save: Save) -> DataFrame:
         onward = _union([*finished, state]).selectExpr("node AS ahead", "struct(*) AS next")
         finished.append(state.where("ended"))
         pending = state.where("NOT ended")
-        jumped = spread_join(pending, onward, ["ahead"], "left", left_rows=still_open)
-        state = save(
-            jumped.selectExpr(
-                "node",
-                "parent",
-                "coalesce(next.reached, reached) AS reached",
-                "steps + coalesce(next.steps + 1, 0) AS steps",
-                "if(next.node IS NULL, ahead, next.ahead) AS ahead",
-                "coalesce(next.ended, true) AS ended",
-            )
-        )
-        before = still_open
+        # With few chains open, a pass costs more than its joins do, so it takes further jumps.
+        for _ in range(3 if still_open <= min_slice_rows(links.sparkSession) else 1):
+            pending = _jump(pending, onward, still_open)
+        state, before = save(pending), still_open
     return _union([*finished, state])
 
 
+def _jump(chains: DataFrame, onward: DataFrame, size: int) -> DataFrame:
+    """Extend each chain by the chain of the node ahead of it. An ended chain stays as it is."""
+    return spread_join(chains, onward, ["ahead"], "left", left_rows=size).selectExpr(
+        "node",
+        "parent",
+        "coalesce(next.reached, reached) AS reached",
+        "steps + coalesce(next.steps + 1, 0) AS steps",
+        "if(next.node IS NULL, ahead, next.ahead) AS ahead",
+        "coalesce(next.ended, true) AS ended",
+    )
+
+
 def _hand_up(state: DataFrame, size: int) -> DataFrame:
     """Add each node's totals to the node ``ahead`` of it, then look twice as far ahead.
 

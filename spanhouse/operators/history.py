@@ -68,8 +68,7 @@ def restated_states(
     rows did not show by that instant.
     """
     ranks = (
-        tracking.usable(snapshots)
-        .where(F.col(tracking.time) <= wall_clock(at))
+        snapshots.where(all_filled(tracking.entity) & (F.col(tracking.time) <= wall_clock(at)))
         .groupBy(tracking.entity)
         .agg(
             F.max(F.when(known_then, tracking.rank())).alias("old"),

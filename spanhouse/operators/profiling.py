@@ -17,7 +17,8 @@ from spanhouse.functions.conversion import (
     to_text,
     whole_digits,
 )
-from spanhouse.layout import column, declared_size, find_field, is_exact_number, is_text
+from spanhouse.functions.literals import struct_array
+from spanhouse.layout import column, declared_size, find_field, is_exact_number, is_text, quoted
 from spanhouse.operators.periods import valid_time
 from spanhouse.spec import END, MAX_PRECISION, START, Number, Text
 
@@ -28,8 +29,23 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     ``null_rows`` includes empty text. ``max_bytes`` is for text and ``whole_digits`` for exact
     numbers; each is null for other types and for a column without values.
     """
-    profiles = (_profile(field, number) for number, field in enumerate(rows.schema, start=1))
-    return _one_row_each(rows, list(profiles))
+    fields = rows.schema.fields
+    declared = struct_array(
+        ((field.name, field.dataType.simpleString(), declared_size(field)) for field in fields),
+        "column_name string, data_type string, declared_size int",
+    )
+    measured = rows.selectExpr(f"array({', '.join(map(_extent, fields))}) AS extents")
+    listed = measured.select(F.posexplode("extents").alias("at", "extent"))
+    extremes = (whole_digits(F.col(f"extent.{end}")) for end in ("lowest", "highest"))
+    return listed.withColumn("declared", declared[F.col("at")]).select(
+        "declared.column_name",
+        (F.col("at") + 1).alias("column_no"),
+        "declared.data_type",
+        "declared.declared_size",
+        "extent.null_rows",
+        "extent.max_bytes",
+        F.greatest(*extremes).alias("whole_digits"),
+    )
 
 
 def suggest_types(rows: DataFrame) -> DataFrame:
@@ -98,22 +114,19 @@ def _one_row_each(rows: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
     return rows.agg(F.array(*aggregates).alias("_results")).select(F.inline("_results"))
 
 
-def _profile(field: T.StructField, number: int) -> Column:
-    value, max_bytes, digits = column(field.name), F.lit(None), F.lit(None)
+def _extent(field: T.StructField) -> str:
+    """One column's aggregates, as SQL so that even a very wide table is planned in one call."""
+    value, length, number = quoted(field.name), "int(NULL)", "int(NULL)"
     if is_text(field.dataType):
-        value = empty_to_null(value)
-        max_bytes = F.max(F.octet_length(value))
+        value = length = f"nullif(octet_length({value}), 0)"
     elif is_exact_number(field.dataType):
-        digits = F.greatest(whole_digits(F.min(value)), whole_digits(F.max(value)))
-    return F.struct(
-        F.lit(field.name).alias("column_name"),
-        F.lit(number).alias("column_no"),
-        F.lit(field.dataType.simpleString()).alias("data_type"),
-        F.lit(declared_size(field)).cast("int").alias("declared_size"),
-        F.count_if(value.isNull()).alias("null_rows"),
-        max_bytes.cast("int").alias("max_bytes"),
-        digits.cast("int").alias("whole_digits"),
-    )
+        number = value
+    return f"""named_struct(
+        'null_rows', count(*) - count({value}),
+        'max_bytes', max({length}),
+        'lowest', try_cast(min({number}) AS STRING),
+        'highest', try_cast(max({number}) AS STRING)
+    )"""
 
 
 def _suggestion(name: str, text: Column, number: Column) -> Column:

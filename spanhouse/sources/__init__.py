@@ -1 +1 @@
-"""Where tables come from and go to: Parquet folders, relational databases and CSV files."""
+"""Where tables come from and go to: Parquet folders, catalogs, databases and CSV files."""

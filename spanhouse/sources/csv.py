@@ -41,22 +41,15 @@ def export_csv(rows: DataFrame, folder: str) -> None:
 def export_csv_file(rows: DataFrame, path: str) -> None:
     """Write rows to one new CSV file.
 
-    Records are always formatted in parallel. A file system that can join files gets them written
-    in parallel too; on any other, one file can only have one writer, which streams them.
+    Tasks format and write the records in parallel; only their bytes are then joined, behind the
+    header. For a very large table, prefer the folder that ``export_csv`` writes.
     """
     target = _unused(rows.sparkSession, path)
-    header = _header(rows.columns).encode()
     with target.parent.workspace() as unfinished:
-        if unfinished.can_concatenate():
-            parts = [part for part in _write_parts(_records(rows), unfinished) if part.size()]
-            first, whole = unfinished / "header", unfinished / "whole"
-            first.write(header)
-            whole.concatenate([first, *parts])
-        else:
-            gathered = _with_headers(_records(rows).repartition(1), rows.columns)
-            (whole,) = _write_parts(gathered, unfinished)
-            if whole.size() == 0:
-                whole.write(header)
+        parts = _write_parts(_records(rows), unfinished)
+        header, whole = unfinished / "header", unfinished / "whole"
+        header.write(_header(rows.columns).encode())
+        whole.concatenate([header, *(part for part in parts if part.size())])
         whole.move_to(target)
 
 

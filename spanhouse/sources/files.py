@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cached_property
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 from spanhouse.errors import StoreError
 
+_BUFFER_BYTES = 1 << 20
+
 
 class Location:
     """A file or folder, handled through the session's Hadoop file systems."""
@@ -50,11 +52,8 @@ class Location:
 
     def write(self, content: bytes = b"") -> None:
         """Write a small file, such as a marker or a header."""
-        stream = self._system.create(self._path)
-        try:
+        with closing(self._system.create(self._path)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
 
     def move_to(self, target: Location) -> None:
         """Rename this file or folder. An existing target is never replaced."""
@@ -62,17 +61,23 @@ class Location:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise StoreError(f"cannot create {target}: it exists already, or is not writable")
 
-    def can_concatenate(self) -> bool:
-        """Whether the file system joins files by itself, as HDFS does by relinking blocks."""
-        return self._system.hasPathCapability(self._path, "fs.capability.paths.concat")
-
     def concatenate(self, parts: Sequence[Location]) -> None:
-        """Create this file out of ``parts``, which cease to exist."""
-        self.write()
-        paths = self.spark.sparkContext._gateway.new_array(self._path_class, len(parts))
-        for index, part in enumerate(parts):
-            paths[index] = part._path
-        self._system.concat(self._path, paths)
+        """Create this file out of non-empty ``parts``, which it may use up.
+
+        A file system that can join files does so itself, as HDFS does by relinking their blocks.
+        On any other, the bytes are streamed across.
+        """
+        if self._system.hasPathCapability(self._path, "fs.capability.paths.concat"):
+            paths = self.spark.sparkContext._gateway.new_array(self._hadoop("fs.Path"), len(parts))
+            for index, part in enumerate(parts):
+                paths[index] = part._path
+            self.write()
+            self._system.concat(self._path, paths)
+            return
+        with closing(self._system.create(self._path)) as whole:
+            for part in parts:
+                with closing(self._system.open(part._path)) as content:
+                    self._hadoop("io.IOUtils").copyBytes(content, whole, _BUFFER_BYTES)
 
     @contextmanager
     def workspace(self) -> Iterator[Location]:
@@ -83,13 +88,12 @@ class Location:
         finally:
             self._system.delete(folder._path, True)
 
-    @property
-    def _path_class(self) -> JavaClass:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+    def _hadoop(self, class_name: str) -> JavaClass:
+        return getattr(self.spark._jvm, f"org.apache.hadoop.{class_name}")
 
     @cached_property
     def _path(self) -> JavaObject:
-        return self._path_class(self.path)
+        return self._hadoop("fs.Path")(self.path)
 
     @cached_property
     def _system(self) -> JavaObject:

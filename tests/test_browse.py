@@ -6,7 +6,8 @@ import pytest
 
 from spanhouse.operators import browse
 from spanhouse.operators.browse import descending, page_rows, search_rows
-from tests.helpers import second, table, values
+from spanhouse.operators.skew import MIN_SLICE_ROWS
+from tests.helpers import second, setting, table, values
 
 ROWS = [
     (1, "Café\nrail", None, Decimal("7.50"), second(0)),
@@ -41,3 +42,22 @@ def test_shallow_and_deep_pages_fit_together(spark, monkeypatch):
     pages = [page_rows(rows, [descending("n")], page, size=4) for page in (1, 2, 3, 4)]
     shown = [values(page.orderBy("row_no"), "id") for page in pages]
     assert shown == [[1, 4, 7, 2], [5, 8, 0, 3], [6, 9], []]
+
+
+@pytest.mark.parametrize("page", [101, 1000, 2000, 2001])
+def test_a_deep_page_of_a_large_table_sorts_only_a_band_of_it(spark, monkeypatch, page):
+    listed = [(i, [None, "é", "a"][i % 3], i * 7919 % 1009 or None) for i in range(19_995)]
+    listed.sort(key=lambda row: (row[1] or "", -(row[2] or 0), row[0]))
+    rows = table(spark, "id int, name string, n int", sorted(listed))
+    number_rows, sorted_sizes = browse.number_rows, []
+
+    def counting(band, *arguments, **options):
+        sorted_sizes.append(band.count())
+        return number_rows(band, *arguments, **options)
+
+    monkeypatch.setattr(browse, "number_rows", counting)
+    with setting(spark, MIN_SLICE_ROWS, "900"):
+        shown = page_rows(rows, ["name", descending("n")], page).orderBy("row_no").collect()
+    numbered = [(number, *row) for number, row in enumerate(listed, start=1)]
+    assert [tuple(row) for row in shown] == numbered[(page - 1) * 10 : page * 10]
+    assert max(sorted_sizes) < len(listed) / 3

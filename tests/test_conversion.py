@@ -135,6 +135,11 @@ def test_calendar_attributes_agree_with_python_in_a_zone_that_skipped_a_day(spar
     ]
 
 
+def test_a_null_time_has_no_calendar_attributes(spark):
+    times = spark.range(2).select(F.when(F.col("id") == 1, F.current_date()).alias("v"))
+    assert set(times.select(*calendar_columns(F.col("v"))).first()) == {None}
+
+
 def test_full_dates_read_back_at_the_calendars_edges(spark):
     days = [date.min, date(1582, 10, 10), date(2024, 2, 29), date.max]
     parsed = parse_full_date(full_date_arabic(F.col("v"))).alias("v")

@@ -65,11 +65,11 @@ def test_records_of_one_file_are_found_across_its_splits(spark, tmp_path, tiny_s
     assert sorted(records[1:]) == sorted(written_by_python([row])[:-2] for row in ROWS)
 
 
-def test_a_file_system_that_joins_files_gets_the_parts_in_parallel(spark, tmp_path, monkeypatch):
-    # Without its checksum layer, Hadoop's local file system can concatenate, as HDFS can.
-    joining = Location(spark, str(tmp_path))._system.getRaw()
-    monkeypatch.setattr(Location, "_system", joining)
-    assert Location(spark, str(tmp_path)).can_concatenate()
+@pytest.mark.parametrize("joins_files_itself", [False, True])
+def test_one_file_is_joined_from_parts(spark, tmp_path, monkeypatch, joins_files_itself):
+    if joins_files_itself:
+        # Without its checksum layer, Hadoop's local file system can concatenate, as HDFS can.
+        monkeypatch.setattr(Location, "_system", Location(spark, str(tmp_path))._system.getRaw())
     rows = table(spark, SCHEMA, ROWS)
     export_csv_file(rows, str(tmp_path / "one.csv"))
     assert parts(tmp_path) == [written_by_python([rows.columns, *ROWS])]

@@ -38,18 +38,19 @@ def test_running_a_load_again_writes_nothing(spark, awkward_dir, tmp_path, name)
     ("repair", "name"),
     [(repair_fact_copies, "claim_fact"), (repair_date_dimension, DATE_DIMENSION)],
 )
-def test_repairs_store_the_table_without_the_report_column(
-    spark, awkward_dir, warehouse, repair, name
-):
+def test_repairing_a_repaired_table_changes_nothing(spark, awkward_dir, warehouse, repair, name):
     report = repair(spark, str(awkward_dir), warehouse.root.path)
+    again = repair(spark, str(awkward_dir), warehouse.root.path)
     assert bag(warehouse.read(name)) == bag(report.drop("copies"))
+    assert set(values(again, "copies")) == {1}
 
 
 def test_compaction_stores_exactly_the_survivors(spark, awkward_dir, warehouse):
     key_map = compact_superseded_periods(spark, str(awkward_dir), warehouse.root.path)
     kept = set(values(key_map, "kept_key"))
     stored = read(spark, str(awkward_dir), "roster_dim").collect()
-    assert bag(warehouse.read("roster_dim")) == bag(row for row in stored if row[KEY] in kept)
+    survivors = [row for row in stored if row[KEY] in kept]
+    assert bag(warehouse.read("compact_roster_dim")) == bag(survivors)
 
 
 def test_regraining_maps_each_old_key_to_its_members_new_row(spark, awkward_dir, warehouse):

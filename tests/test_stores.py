@@ -12,6 +12,7 @@ from spanhouse import (
     JdbcStore,
     LayoutMismatch,
     LoadSpec,
+    MetastoreStore,
     Number,
     ParquetStore,
     StoreError,
@@ -88,6 +89,22 @@ def test_a_keyed_table_updates_and_removes_rows_across_compactions(spark, wareho
     assert keyed.has_tag("first") and not keyed.has_tag("second")
 
 
+def test_a_warehouse_can_live_in_sparks_catalog(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE cataloged LOCATION '{tmp_path}'")
+    store = MetastoreStore(spark, "cataloged")
+    spec = LoadSpec.fact("Pay", ColumnSpec("name", type=Text(30)), "seen")
+    added = []
+    for arrived in (PEOPLE[:2], PEOPLE[2:], []):
+        store.append("people", table(spark, PEOPLE_SCHEMA, arrived))
+        added.append(load_table(store, "people", store, spec).rows_added)
+    assert added == [2, 4, 0]
+    assert store.tables() == [DATE_DIMENSION, "pay", "people"]
+    assert "name string(30)" in describe(store.read("pay").schema)
+    assert_dense_keys(spark.table("cataloged.pay"))
+    with pytest.raises(TableNotFound):
+        store.read("nothing")
+
+
 @pytest.mark.parametrize("split_column", [None, "id", "pay"])
 def test_a_divided_database_read_loses_and_doubles_nothing(database, split_column):
     rows = database.read("PEOPLE", split_column)
