@@ -23,7 +23,7 @@ from spanhouse.jobs.listing import all_jobs, summary
 from spanhouse.operators.browse import PAGE_SIZE, SortKey, browse
 from spanhouse.operators.profiling import profile_columns
 from spanhouse.plans.extract import extract_table
-from spanhouse.plans.forms import FORM_SCHEMA, column_type, run_forms, validate_forms
+from spanhouse.plans.forms import FORM_SCHEMA, column_type, draft_form, run_forms, validate_forms
 from spanhouse.plans.loader import load_table, plan_load
 from spanhouse.plans.quarantine import load_with_quarantine
 from spanhouse.session import build_session
@@ -113,6 +113,12 @@ def _load(spark: SparkSession, options: Namespace) -> None:
     print(f"{spec.table} {result.outcome}: {result.rows_added} rows added")
 
 
+def _draft(spark: SparkSession, options: Namespace) -> None:
+    """print a load form for a table, filled in with the sizes that its values need"""
+    rows = open_store(spark, options.store).read(options.table)
+    print(json.dumps([draft_form(rows, options.table).first().asDict()], indent=2))
+
+
 def _forms(spark: SparkSession, options: Namespace) -> int:
     """run a JSON or Parquet file of load forms, in order"""
     sources, warehouse = open_store(spark, options.source), open_store(spark, options.warehouse)
@@ -205,6 +211,7 @@ def _parser() -> argparse.ArgumentParser:
     manner.add_argument("--quarantine", action="store_true", help="set misfit rows aside")
     manner.add_argument("--dry-run", action="store_true", help="check and count, but do not write")
 
+    command(_draft, "store", "table")
     command(_check, "source", "forms")
     command(_forms, "source", "warehouse", "forms")
     command(_extract, "store", "table", "folder")

@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spanhouse.functions.literals import local_table
-from spanhouse.jobs.staffing import open_warehouse, read
-from spanhouse.plans.forms import OUTCOME_SCHEMA, run_forms, validate_forms
+from spanhouse.jobs.staffing import SOURCES, open_warehouse, read
+from spanhouse.plans.forms import OUTCOME_SCHEMA, draft_form, run_forms, validate_forms
 from spanhouse.sources.parquet import ParquetStore
 
 
+def draft_load_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill in one form per source with measured sizes, for users to edit rather than guess."""
+    drafts = (
+        draft_form(read(spark, data_dir, table), table, form_no)
+        for form_no, table in enumerate(SOURCES, start=1)
+    )
+    return reduce(DataFrame.union, drafts)
+
+
 def validate_load_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the first problem of each form, from the source catalog alone."""
     forms, catalog = read(spark, data_dir, "load_forms"), read(spark, data_dir, "source_columns")

@@ -10,12 +10,14 @@ from spanhouse.jobs.staffing import (
     BATCH,
     CLAIM_FACT,
     ROSTER_MEMBER,
+    by_table,
     employee_tracking,
     read,
     roster_periods,
     roster_points,
 )
 from spanhouse.operators.audits import interrupted_periods, late_rows, orphans, snapshot_conflicts
+from spanhouse.operators.integrity import check_dates, check_dimension, check_fact
 from spanhouse.operators.mapping import map_columns, resize_columns
 from spanhouse.operators.matching import new_periods
 from spanhouse.operators.periods import valid_time
@@ -87,3 +89,14 @@ def find_interrupted_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_rows_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per extract what a reload that read only recent time entries would miss."""
     return late_rows(read(spark, data_dir, "time_entries"), BATCH, "worked_at")
+
+
+def check_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what is wrong in each stored table, to tell which repairs are due."""
+    dates = read(spark, data_dir, "stored_dates")
+    findings = {
+        "claim_fact": check_fact(read(spark, data_dir, "claim_fact"), dates),
+        "roster_dim": check_dimension(read(spark, data_dir, "roster_dim")),
+        "stored_dates": check_dates(dates),
+    }
+    return by_table(findings)

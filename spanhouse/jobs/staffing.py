@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spanhouse.functions.conversion import empty_to_null
 from spanhouse.operators.history import Tracking
@@ -10,6 +14,9 @@ from spanhouse.operators.periods import valid_time
 from spanhouse.sources.parquet import ParquetStore
 from spanhouse.spec import ColumnSpec, LoadSpec, Number
 
+MAIN_SOURCES = ("time_entries", "expense_claims", "staff_snapshots")
+SOURCES = (*MAIN_SOURCES, "project_snapshots", "roster_checks", "dept_snapshots")
+
 # The number of the extract that first held a source row.
 BATCH = "batch_no"
 
@@ -53,6 +60,12 @@ def publish(rows: DataFrame, table: str, warehouse_dir: str | None) -> DataFrame
     return warehouse.read(table)
 
 
+def by_table(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """Put the reports on several tables into one, led by the ``table_name``."""
+    named = (rows.select(F.lit(table).alias("table_name"), "*") for table, rows in reports.items())
+    return reduce(DataFrame.union, named)
+
+
 def without_empty_text(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumn(name, empty_to_null(name))
 

@@ -11,6 +11,7 @@ from spanhouse.functions.comparison import all_filled
 from spanhouse.jobs.staffing import ROSTER_MEMBER, read, without_empty_text
 from spanhouse.operators.overlap import overlap_join
 from spanhouse.operators.periods import (
+    compare_instants,
     count_members_by_day,
     count_overlaps,
     cut_to_window,
@@ -29,6 +30,17 @@ def dimension_timeslice(
     return timeslice(read(spark, data_dir, "roster_dim"), ROSTER_MEMBER, at)
 
 
+def roster_turnover(
+    spark: SparkSession,
+    data_dir: str,
+    earlier: datetime = datetime(2023, 6, 15, 9),
+    later: datetime = datetime(2023, 12, 15, 9),
+) -> DataFrame:
+    """Compare the roster at two instants: who had joined each project, had left it, or stayed."""
+    roster = read(spark, data_dir, "roster_dim")
+    return compare_instants(roster, ["emp_id", "project_id"], earlier, later)
+
+
 def periods_in_window(
     spark: SparkSession,
     data_dir: str,

@@ -54,6 +54,15 @@ def timeslice(dimension: DataFrame, attributes: Sequence[str], instant: datetime
     return members.select(KEY, *attributes, START, END, "valid_rows")
 
 
+def compare_instants(
+    dimension: DataFrame, attributes: Sequence[str], earlier: datetime, later: datetime
+) -> DataFrame:
+    """Each member valid at either of two instants, and whether it joined, left or stayed."""
+    was, is_now = (wall_clock(at).between(F.col(START), F.col(END)) for at in (earlier, later))
+    change = F.when(~F.max(was), "joined").when(~F.max(is_now), "left").otherwise("stayed")
+    return dimension.where(was | is_now).groupBy(*attributes).agg(change.alias("change"))
+
+
 def cut_to_window(periods: DataFrame, first: datetime, last: datetime) -> DataFrame:
     """The rows that meet a window, with their part inside it and their ``placement`` to it."""
     opens, closes = wall_clock(first), wall_clock(last)

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from spanhouse.errors import LoadRefused, TableNotFound
+from spanhouse.operators.profiling import profile_columns
 from spanhouse.plans.loader import load_table
-from spanhouse.sources.catalog import DATE, NUMBER, TEXT, describe_tables
+from spanhouse.sources.catalog import DATE, NUMBER, TEXT, describe_tables, type_name
 from spanhouse.sources.store import Store
 from spanhouse.spec import (
     END,
@@ -56,6 +57,25 @@ class FormOutcome(NamedTuple):
     reason: str | None = None
 
 
+def draft_form(rows: DataFrame, table: str, form_no: int = 1) -> DataFrame:
+    """A form to start from: all of a table's columns as a fact, each as large as its values."""
+    kinds = F.lit([type_name(field.dataType) for field in rows.schema])
+    scales = F.lit([getattr(field.dataType, "scale", 0) for field in rows.schema])
+    kind, scale = (listed[F.col("column_no") - 1] for listed in (kinds, scales))
+    precision = F.greatest(F.zeroifnull("whole_digits") + scale, F.lit(1))
+    size = (
+        F.when(kind == NUMBER, F.concat_ws(",", precision, F.nullifzero(scale)))
+        .when(kind == TEXT, F.coalesce("max_bytes", F.lit(1)).cast("string"))
+        .otherwise("0")
+    )
+    entry = F.struct("column_no", "column_name", kind.alias("type"), size.alias("size"))
+    entries = profile_columns(rows).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    heading = (F.lit(value) for value in (table, f"{table}_fact", FACT_BOX))
+    lists = (f"entries.{part}" for part in ("column_name", "column_name", "type", "size"))
+    form = entries.select(F.lit(form_no).cast("long"), *heading, *lists)
+    return form.toDF("form_no", "source_table", "target_table", "fact_box", *_LISTS)
+
+
 def validate_forms(forms: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add to each form its first ``problem``, or null. No source table is read."""
     typed = forms.join(_source_types(forms, catalog), "form_no", "left")
@@ -80,20 +100,20 @@ def form_spec(form: Row) -> LoadSpec:
     """The load that a form without problems asks for."""
     entries = zip(*(form[name] for name in _LISTS), strict=True)
     columns = tuple(
-        ColumnSpec(source, name, column_type(type_name, size))
-        for source, name, type_name, size in entries
+        ColumnSpec(source, name, column_type(kind, size))
+        for source, name, kind, size in entries
     )
     role = Role.FACT if form.fact_box == FACT_BOX else Role.DIMENSION
     return LoadSpec(form.target_table, role, columns)
 
 
-def column_type(type_name: str, size: str) -> ColumnType:
+def column_type(kind: str, size: str) -> ColumnType:
     """The column type for a form's type name and size, such as ``NUMBER`` and ``12,2``."""
-    if type_name == NUMBER:
+    if kind == NUMBER:
         return Number(*map(int, size.split(",")))
-    if type_name == TEXT:
+    if kind == TEXT:
         return Text(int(size))
-    return Unchanged(int(size) if type_name != DATE and size.isdecimal() else None)
+    return Unchanged(int(size) if kind != DATE and size.isdecimal() else None)
 
 
 def _run_form(sources: Store, warehouse: Store, form: Row) -> FormOutcome:

@@ -56,6 +56,7 @@ def test_forms_run_against_a_database_named_in_a_file(spark, run, tmp_path):
     with embedded_database(spark, "shop") as database:
         database.append("numbers", spark.range(3))
         source.write_text(json.dumps({"url": database.url, "schema": "shop"}))
+        assert json.loads(run("draft", source, "numbers"))[0]["new_sizes"] == ["1"]
         assert run("check", source, forms, status=1) == "form 2: bad_size\n"
         report = run("forms", source, tmp_path / "warehouse", forms, status=1)
         assert report == "form 1 created: 3 rows added\nform 2 refused: bad_size\n"

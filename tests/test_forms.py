@@ -7,9 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from spanhouse import ParquetStore, run_forms, validate_forms
-from spanhouse.jobs.loading.forms import load_warehouse_from_forms, validate_load_forms
+from spanhouse.jobs.loading.forms import (
+    draft_load_forms,
+    load_warehouse_from_forms,
+    validate_load_forms,
+)
 from spanhouse.jobs.statements import statement_of
-from spanhouse.plans.forms import FORM_SCHEMA
+from spanhouse.plans.forms import FORM_SCHEMA, FormOutcome, draft_form
 from spanhouse.spec import DATE_DIMENSION, KEY
 from tests.helpers import assert_dense_keys, at, bag, sql_over, table, values
 
@@ -61,6 +65,22 @@ def test_each_form_gets_its_first_problem(spark):
     assert values(checked.orderBy("form_no"), "problem") == [problem for _, problem in CHANGES]
 
 
+def test_a_drafted_form_is_as_small_as_possible_and_loses_nothing(spark, warehouse):
+    listed = [(-120, Decimal("0.50"), "ไทย", None, 0.1, at("2024-01-01")), (7, *[None] * 5)]
+    schema = "n bigint, d decimal(9,2), t string, unused string, f double, seen timestamp_ntz"
+    warehouse.append("source", table(spark, schema, listed))
+    form = draft_form(warehouse.read("source"), "source")
+    assert form.first().new_sizes == ["3", "2,2", "9", "1", "0", "0"]
+    assert run_forms(warehouse, warehouse, form) == [FormOutcome(1, "created", 2)]
+    assert bag(warehouse.read("source_fact").drop(KEY)) == bag(listed)
+
+
+def test_drafts_for_all_sources_suit_the_catalog(spark, awkward_dir):
+    drafts = draft_load_forms(spark, str(awkward_dir))
+    checked = validate_forms(drafts, ParquetStore(spark, str(awkward_dir)).read("source_columns"))
+    assert values(checked, "problem") == [None] * 6
+
+
 class StopsAfterOneWrite(ParquetStore):
     def append(self, table, rows, tag=None):
         if self.tables():

@@ -42,6 +42,7 @@ def test_on_empty_tables(spark, empty_dir, name):
 
 def test_only_forms_estimates_and_forecasts_lack_a_statement():
     assert set(JOBS) - set(STATED) == {
+        "draft_load_forms",
         "load_warehouse_from_forms",
         "estimate_dimension_growth",
         "estimate_dimension_sizes",
