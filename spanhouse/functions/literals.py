@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_MAX_CONSTANT_ROWS = 10_000
+
 
 def long_array(values: Iterable[int]) -> Column:
     """An ``array<bigint>`` constant."""
@@ -23,5 +25,8 @@ def struct_array(rows: Iterable[Sequence[object]], schema: str) -> Column:
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
-    """A short list as a DataFrame. Unlike ``createDataFrame``, this starts no Python workers."""
-    return spark.range(0, 1, 1, 1).select(F.inline(struct_array(rows, schema)))
+    """A list as a DataFrame. A short one becomes a constant, which needs no Python workers."""
+    listed = [tuple(row) for row in rows]
+    if len(listed) > _MAX_CONSTANT_ROWS:
+        return spark.createDataFrame(listed, schema)
+    return spark.range(0, 1, 1, 1).select(F.inline(struct_array(listed, schema)))

@@ -103,6 +103,7 @@ def late_rows(rows: DataFrame, batch: str, time: str) -> DataFrame:
     A row is late if its time is at or before the ``high_mark``, the latest time in all earlier
     batches: a reload that read only newer times would miss it.
     """
+    # This window sees one row per batch.
     earlier = Window.orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
     sizes = rows.groupBy(batch).agg(F.count("*").alias("batch_rows"), F.max(time).alias("_latest"))
     batches = materialize(

@@ -16,7 +16,7 @@ from spanhouse.functions.calendar import (
     parse_full_date,
 )
 from spanhouse.functions.clock import calendar_day
-from spanhouse.layout import column, sized_field, with_layout
+from spanhouse.layout import column, sized_field
 from spanhouse.operators.matching import new_distinct_rows
 from spanhouse.session import materialize
 from spanhouse.spec import KEY
@@ -43,11 +43,6 @@ def new_days(days: DataFrame, date_dimension: DataFrame) -> DataFrame:
     return new_distinct_rows(days, held)
 
 
-def date_rows(keyed_days: DataFrame) -> DataFrame:
-    """Turn days that have a key into rows of the date dimension."""
-    return with_layout(keyed_days.select(KEY, *calendar_columns(F.col(DAY))), DATE_LAYOUT)
-
-
 def days_between(spark: SparkSession, first: date, last: date) -> DataFrame:
     """Every day from ``first`` to ``last``, both included."""
     offsets = spark.range((last - first).days + 1)

@@ -1,7 +1,7 @@
 """Parent-child dimensions of any depth, with cycles and unknown parents.
 
-Every pass at least doubles the distance covered, so a chain of n steps takes about log2(n)
-passes. Loops run until nothing changes rather than up to a limit.
+Passes double the distance covered, so a chain of n steps takes about log2(n) of them. Loops run
+until nothing changes rather than up to a limit.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from spanhouse.spec import END, START
 
 Save = Callable[[DataFrame], DataFrame]
 
+_PAIRS_PER_KNOWN_PATH = 16
+
 
 def chain_tops(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """Follow each node's parents to the end of its chain. ``nodes`` has one row per node.
@@ -104,25 +106,47 @@ def ancestor_periods(links: DataFrame, node: str, parent: str) -> DataFrame:
     """Every ``ancestor_id`` that a node reaches over links that all hold during one period.
 
     ``links`` has one period per node and parent. There is one row per node, other ancestor and
-    period; ``depth`` is the fewest links that give exactly that row. Each pass puts the chains
-    of the greatest length so far in front of all known chains.
+    period; ``depth`` is the fewest links that give exactly that row.
+
+    Each pass extends the chains of the greatest length so far by known chains. In a tree that
+    doubles the length. Where many routes lead to the same row, long extensions would mostly find
+    rows again, so the pass takes only extensions as long as it can afford, down to single links.
     """
-    path = ["node", "ancestor_id", START, END]
+    path, depth = ["node", "ancestor_id", START, END], F.col("depth")
     with working_tables(links.sparkSession) as save:
         direct = links.where(is_proper()).select(node, parent, START, END).toDF(*path).dropna()
         found, reach = [save(direct.withColumn("depth", F.lit(1)))], 1
-        while not (longest := found[-1].where(F.col("depth") == reach)).isEmpty():
+        while True:
             known = _union(found)
-            heads = longest.drop("depth").withColumnRenamed("ancestor_id", "via")
-            joined = overlap_join(heads, known.withColumnRenamed("node", "via"), ["via"])
-            longer = joined.select(*path, (F.col("depth") + reach).alias("depth"))
-            shortest = known.union(longer).groupBy(*path).agg(F.min("depth").alias("depth"))
-            found.append(save(shortest.where(F.col("depth") > reach)))
-            reach *= 2
-        paths = materialize(_union(found).where(F.col("node") != F.col("ancestor_id")))
+            heads = found[-1].where(depth == reach).withColumnRenamed("ancestor_id", "via")
+            tails = known.withColumnRenamed("node", "via")
+            stride, pairs = _affordable_stride(heads, tails, reach)
+            if pairs == 0:
+                break
+            joined = overlap_join(
+                heads.drop("depth"), tails.where(depth <= stride), ["via"], key_pairs=pairs
+            )
+            longer = joined.select(*path, (depth + reach).alias("depth"))
+            shortest = known.union(longer).groupBy(*path).agg(F.min(depth).alias("depth"))
+            found.append(save(shortest.where(depth > reach)))
+            reach += stride
+        paths = materialize(known.where(F.col("node") != F.col("ancestor_id")))
     return paths.withColumnRenamed("node", node)
 
 
+def _affordable_stride(heads: DataFrame, tails: DataFrame, reach: int) -> tuple[int, int]:
+    """The greatest tail length, a power of two, to join on ``via``, and the pairs that it makes."""
+    strides = [1 << bit for bit in range(reach.bit_length())]
+    ends = heads.select("via").unionByName(tails.select("via", "depth"), allowMissingColumns=True)
+    per_node = ends.groupBy("via").agg(
+        F.count("depth").alias("tails"),
+        *(F.expr(f"count_if(depth IS NULL) * count_if(depth <= {n}) AS to_{n}") for n in strides),
+    )
+    known, *pairs = (total or 0 for total in per_node.drop("via").groupBy().sum().first())
+    budget = _PAIRS_PER_KNOWN_PATH * max(known, min_slice_rows(heads.sparkSession))
+    return max((n, count) for n, count in zip(strides, pairs) if n == 1 or count <= budget)
+
+
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, parts)
 

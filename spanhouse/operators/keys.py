@@ -80,8 +80,7 @@ def last_key(stored: DataFrame | None) -> int:
     """The largest key of a table, or 0 if the table is absent or empty."""
     if stored is None:
         return 0
-    largest = stored.select(KEY).orderBy(F.desc(KEY)).first()
-    return 0 if largest is None else int(largest[0])
+    return int(stored.agg(F.max(KEY)).first()[0] or 0)
 
 
 def _sorted(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spanhouse.layout import quoted
 from spanhouse.operators.skew import sample_slices
 
 _SLICE = "_slice"
@@ -209,7 +210,8 @@ def _find_slicing(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     cuts |= {json.dumps({name: cut[name] for name in keys}) for _, cut in inner}
     parsed = F.from_json(F.lit(f"[{','.join(sorted(cuts))}]"), T.ArrayType(textual))
     in_order = F.sort_array(parsed.cast(T.ArrayType(exact)))
-    may_be_hot = F.xxhash64(*keys).isin(sorted({key_hash for key_hash, _ in inner}))
+    hashes = ", ".join(sorted({f"{key_hash}L" for key_hash, _ in inner}))
+    may_be_hot = F.expr(f"xxhash64({', '.join(map(quoted, keys))}) IN ({hashes})")
     return _Slicing(keys, order, in_order, len(cuts), may_be_hot)
 
 

@@ -22,18 +22,26 @@ _OTHER_END = "_other_end"
 
 
 def overlap_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], max_compared: int = MAX_COMPARED_PERIODS
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    max_compared: int = MAX_COMPARED_PERIODS,
+    key_pairs: int | None = None,
 ) -> DataFrame:
     """The pairs of rows with the same non-null key whose periods meet, with the period they share.
 
     Apart from the keys and the two bounds, the sides' column names must differ. A key with up
     to ``max_compared`` periods on one side is joined directly. A key with more on both sides is
     joined on blocks of time, so that the work follows the matches and not all possible pairs.
+    A caller that knows how many pairs share a key can spare a small join the counting.
     """
     usable = is_proper() & all_filled(*keys)
     left = left.where(usable)
     right = right.where(usable).withColumnsRenamed({START: _OTHER_START, END: _OTHER_END})
-    pairs = _candidates(left, right, keys, max_compared)
+    if key_pairs is not None and key_pairs <= min_slice_rows(left.sparkSession):
+        pairs = left.join(right, list(keys))
+    else:
+        pairs = _candidates(left, right, keys, max_compared)
     meet = (F.col(START) <= F.col(_OTHER_END)) & (F.col(_OTHER_START) <= F.col(END))
     shared = {START: F.greatest(START, _OTHER_START), END: F.least(END, _OTHER_END)}
     return pairs.where(meet).withColumns(shared).drop(_OTHER_START, _OTHER_END)

@@ -58,6 +58,7 @@ def as_was_and_as_is(
         .groupBy(entity, month_start(F.col(time)).alias("month"), state.alias("_then"))
         .agg(F.sum(measure).alias("_sum"))
     )
+    # By now even a hot entity has only one row per month and state.
     both = monthly.join(latest_states(snapshots, tracking), entity, "left")
     views = F.posexplode(F.array("_then", state)).alias("_is_now", "_state")
     viewed = both.select("month", "_sum", views).select("month", "_sum", "_is_now", "_state.*")

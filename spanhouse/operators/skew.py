@@ -3,19 +3,20 @@
 A *slice* is as many rows of one key as a single task should handle: a quarter of an average
 shuffle partition, but no fewer than ``spark.spanhouse.minSliceRows``. A key with more is *hot*.
 Hot keys are found in a sample, which decides how work is divided but never what comes out.
-Their number cannot exceed that of the slices, so it follows the cluster's size, not the data's.
+There cannot be more of them than slices, so their list grows with the cluster and not with the
+data, and is safe to collect and to broadcast.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanhouse.functions.literals import long_array
+from spanhouse.functions.literals import local_table
 from spanhouse.layout import column
 from spanhouse.session import materialize, shuffle_partitions
 
@@ -71,7 +72,7 @@ def spread_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the right rows that are copied into lanes")
     lanes = _hot_lanes(left, keys, left_rows)
-    if not lanes:
+    if lanes is None:
         return left.join(right, list(keys), how)
     dealt, copied = _deal(left, right, keys, lanes, "_lane")
     return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
@@ -90,7 +91,7 @@ def lookup_join(
 def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner equi-join that divides the hot keys of both sides."""
     lanes = _hot_lanes(right, keys)
-    if not lanes:
+    if lanes is None:
         return spread_join(left, right, keys)
     dealt, copied = _deal(right, left, keys, lanes, "_right_lane")
     return spread_join(copied, dealt, [*keys, "_right_lane"]).drop("_right_lane")
@@ -167,28 +168,29 @@ def _partition_totals(rows: DataFrame, weight: Column) -> tuple[list[int], list[
 
 def _hot_lanes(
     rows: DataFrame, keys: Sequence[str], row_count: int | None = None
-) -> dict[int, int]:
-    """The hash of each hot key, hottest first, with the number of slices that its rows fill."""
+) -> DataFrame | None:
+    """The hash of each hot key and the number of slices that it fills; None if no key is hot."""
     sample = sample_slices(rows.select(F.xxhash64(*keys).alias("key_hash")), row_count)
     if sample is None:
-        return {}
+        return None
     hot = sample.rows.groupBy("key_hash").count().where(F.col("count") > sample.per_slice)
-    by_weight = sorted(hot.collect(), key=lambda row: -row["count"])
-    return {key_hash: math.ceil(count / sample.per_slice) for key_hash, count in by_weight}
+    lanes = [(key_hash, math.ceil(count / sample.per_slice)) for key_hash, count in hot.collect()]
+    return local_table(rows.sparkSession, lanes, "_hot bigint, _lanes int") if lanes else None
 
 
 def _deal(
-    hot_side: DataFrame, other: DataFrame, keys: Sequence[str], lanes: Mapping[int, int], name: str
+    hot_side: DataFrame, other: DataFrame, keys: Sequence[str], lanes: DataFrame, name: str
 ) -> tuple[DataFrame, DataFrame]:
-    width = _lane_count(keys, lanes)
+    """Give each row of ``hot_side`` one lane of its key, and each row of ``other`` all of them."""
+
+    def with_lane(rows: DataFrame, lane: Column) -> DataFrame:
+        marked = rows.join(F.broadcast(lanes), F.xxhash64(*keys) == F.col("_hot"), "left")
+        return marked.withColumn(name, lane).drop(*lanes.columns)
+
     # The partition number parts identical rows and, unlike a random number, survives a retry.
     salt = F.xxhash64(F.spark_partition_id(), *map(column, hot_side.columns))
+    width = F.coalesce("_lanes", F.lit(1))
     return (
-        hot_side.withColumn(name, F.pmod(salt, width)),
-        other.withColumn(name, F.explode(F.sequence(F.lit(0), width - 1))),
+        with_lane(hot_side, F.pmod(salt, width).cast("int")),
+        with_lane(other, F.explode(F.sequence(F.lit(0), width - 1))),
     )
-
-
-def _lane_count(keys: Sequence[str], lanes: Mapping[int, int]) -> Column:
-    by_hash = F.map_from_arrays(long_array(lanes), long_array(lanes.values()))
-    return F.coalesce(F.try_element_at(by_hash, F.xxhash64(*keys)), F.lit(1))

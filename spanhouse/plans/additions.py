@@ -11,11 +11,13 @@ from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spanhouse.errors import InvalidSpec
+from spanhouse.functions.calendar import calendar_columns
 from spanhouse.layout import find_field, is_time, require_same_layout, sized_field, with_layout
-from spanhouse.operators.dates import DATE_LAYOUT, DAY, date_rows, distinct_days, new_days
+from spanhouse.operators.dates import DATE_LAYOUT, DAY, distinct_days, new_days
 from spanhouse.operators.keys import Numbered, last_key, number_rows
 from spanhouse.operators.mapping import Conversion, conversions, convert, require_fit
 from spanhouse.operators.matching import OFFERED, new_periods, new_row_counts
@@ -99,12 +101,17 @@ def day_additions(
     source: DataFrame, time_columns: Sequence[str], stored: DataFrame | None
 ) -> Numbered:
     """Date dimension rows for the days that it lacks, keyed in calendar order."""
-    days = distinct_days(source, time_columns)
+    if not time_columns:
+        raise InvalidSpec("the source has no date column to take days from")
+    days, layout = distinct_days(source, time_columns), DATE_LAYOUT
     if stored is not None:
-        require_same_layout(DATE_DIMENSION, stored.schema, DATE_LAYOUT)
-        days = new_days(days, stored)
+        # An inherited date dimension may declare its own sizes.
+        unsized = T.StructType([sized_field(field.name, field.dataType) for field in layout])
+        require_same_layout(DATE_DIMENSION, stored.schema, unsized)
+        days, layout = new_days(days, stored), stored.schema
     numbered = number_rows(days, KEY, [DAY], last_key(stored))
-    return replace(numbered, rows=date_rows(numbered.rows))
+    described = numbered.rows.select(KEY, *calendar_columns(F.col(DAY)))
+    return replace(numbered, rows=with_layout(described, layout))
 
 
 def build_fact(source: DataFrame, columns: Iterable[ColumnSpec | str]) -> DataFrame:

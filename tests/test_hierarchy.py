@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from spanhouse.operators import hierarchy
 from spanhouse.operators.hierarchy import ancestor_periods, chain_tops, families, subtree_totals
 from tests.helpers import bag, second, table
 
@@ -55,7 +56,9 @@ def test_families_are_named_after_their_smallest_member(spark, parents):
     assert bag(families(links.select("id"), links)) == bag(expected)
 
 
-def test_ancestor_periods_equal_a_search_one_link_at_a_time(spark):
+@pytest.mark.parametrize("pairs_per_path", [16, 0.5])
+def test_ancestor_periods_equal_a_plain_search(spark, tiny_slices, monkeypatch, pairs_per_path):
+    monkeypatch.setattr(hierarchy, "_PAIRS_PER_KNOWN_PATH", pairs_per_path)
     chance = random.Random(2)
     links = {(node, (node + 1) % 12): (second(0), second(9)) for node in range(12)}
     for _ in range(14):

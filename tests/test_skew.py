@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from spanhouse.functions.literals import local_table
 from spanhouse.operators.keys import number_rows, surrogate_keys
 from spanhouse.operators.matching import new_rows
 from spanhouse.operators.ordered import LastKnown, NextKnown, RunningMax, RunningSum, scan_groups
@@ -114,6 +115,12 @@ def test_a_row_keeps_its_number_however_it_is_read(spark):
     assert bag(rows.join(spark.range(100), "id").select("n", "id")) == assigned
 
 
+@pytest.mark.parametrize("length", [0, 3, 20_000])
+def test_lists_of_any_length_become_tables(spark, length):
+    listed = [(number, f"file {number}") for number in range(length)]
+    assert bag(local_table(spark, listed, "n bigint, name string")) == bag(listed)
+
+
 def test_a_stored_table_is_narrowed_only_for_few_arrivals(spark):
     stored = table(spark, "key int", [(None,), (1,), (1,), (2,)])
     arrivals = table(spark, "key int", [(None,), (1,), (1,), (5,)])

@@ -20,6 +20,7 @@ from spanhouse import (
     Text,
     load_table,
 )
+from spanhouse.functions.calendar import CALENDAR_ATTRIBUTES
 from spanhouse.layout import describe
 from spanhouse.plans.extract import extract_table
 from spanhouse.sources.embedded import embedded_database
@@ -135,6 +136,21 @@ def test_a_fact_goes_from_one_database_into_another_with_its_sizes(spark, databa
             load_table(database, "people", target, wider)
 
 
+def test_a_database_warehouse_made_by_another_tool_can_be_reloaded(spark, database):
+    texts = ", ".join(f'"{name.upper()}" VARCHAR(36)' for name, _, _ in CALENDAR_ATTRIBUTES)
+    with embedded_database(spark) as target:
+        with target.connection() as connection:
+            for sql in (
+                f"CREATE TABLE date_dimension (srg_key DECIMAL(31), {texts})",
+                "CREATE TABLE visits (srg_key DECIMAL(31), seen TIMESTAMP)",
+                "INSERT INTO visits VALUES (20, TIMESTAMP('2023-11-05 01:30:00'))",
+            ):
+                connection.createStatement().execute(sql)
+        result = load_table(database, "people", target, LoadSpec.fact("visits", "seen"))
+        assert (result.keys, result.days.keys) == (range(21, 24), range(1, 4))
+        assert sorted(values(target.read("visits"), "srg_key")) == [20, 21, 22, 23]
+
+
 def test_a_database_append_is_all_or_nothing(spark, database):
     too_long = table(spark, PEOPLE_SCHEMA, [*PEOPLE, (1, "x" * 4001, None, None)])
     with pytest.raises(StoreError, match="truncation"):
