@@ -6,20 +6,15 @@ until nothing changes rather than up to a limit.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanhouse.operators.overlap import overlap_join
 from spanhouse.operators.periods import is_proper
-from spanhouse.operators.skew import min_slice_rows, spread_join
-from spanhouse.session import materialize, working_tables
+from spanhouse.operators.skew import min_slice_rows, spread_join, touched_by
+from spanhouse.session import WorkingTables, materialize, working_tables
 from spanhouse.spec import END, START
 
-Save = Callable[[DataFrame], DataFrame]
-
 _PAIRS_PER_KNOWN_PATH = 16
 
 
@@ -30,9 +25,9 @@ def chain_tops(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     is ``top`` if that node has no parent and ``unknown_parent`` if its parent has no row. A
     chain that never ends has the ending ``cycle``, and neither top nor depth.
     """
-    with working_tables(nodes.sparkSession) as save:
+    with working_tables(nodes.sparkSession) as tables:
         links = nodes.select(F.col(node).alias("node"), F.col(parent).alias("parent"))
-        chains = materialize(_follow(links, save))
+        chains = materialize(_follow(links, tables))
     ended = F.col("ended")
     ending = (
         F.when(~ended, "cycle").when(F.col("ahead").isNull(), "top").otherwise("unknown_parent")
@@ -52,8 +47,8 @@ def subtree_totals(nodes: DataFrame, node: str, parent: str, weight: str) -> Dat
     Each node counts once; the tree of a node on a cycle is everything that leads into the cycle.
     Totals are handed up 1, 2, 4, ... levels at a time, so no list of ancestors is ever built.
     """
-    with working_tables(nodes.sparkSession) as save:
-        state = save(
+    with working_tables(nodes.sparkSession) as tables:
+        state = tables.save(
             nodes.select(
                 F.col(node).alias("node"),
                 F.col(weight).alias("own"),
@@ -65,7 +60,7 @@ def subtree_totals(nodes: DataFrame, node: str, parent: str, weight: str) -> Dat
         )
         size = receivers = state.count()
         while receivers:
-            state, before = save(_hand_up(state, size)), receivers
+            state, before = tables.save(_hand_up(state, size)), receivers
             unsettled = F.col("received") & F.col("lowered")
             receivers, moving = state.agg(F.count_if("received"), F.count_if(unsettled)).first()
             if receivers == before and not moving:
@@ -85,20 +80,20 @@ def families(nodes: DataFrame, links: DataFrame) -> DataFrame:
     single nodes, which at least halves their number every second pass.
     """
     node = nodes.columns[0]
-    with working_tables(nodes.sparkSession) as save:
-        labelled = save(nodes.withColumn("family_id", F.col(node)))
+    with working_tables(nodes.sparkSession) as tables:
+        labelled = tables.save(nodes.withColumn("family_id", F.col(node)))
         size = labelled.count()
         tops = labelled.select(F.col(node).alias("node"), F.col(node).alias("reached"))
-        edges = save(_contract(links.toDF("node", "parent").dropna(), tops))
+        edges = tables.save(_contract(links.toDF("node", "parent").dropna(), tops))
         while edge_count := edges.count():
             hooks = edges.union(edges.select("parent", F.lit(None)))
             forest = hooks.groupBy("node").agg(F.min("parent").alias("parent"))
-            tops = _follow(forest, save).select("node", "reached")
+            tops = _follow(forest, tables).select("node", "reached")
             moved = tops.withColumnRenamed("node", "family_id")
             joined = spread_join(labelled, moved, ["family_id"], "left", left_rows=size)
             label = F.coalesce("reached", "family_id").alias("family_id")
-            labelled = save(joined.select(*nodes.columns, label))
-            edges = save(_contract(edges, tops, edge_count))
+            labelled = tables.save(joined.select(*nodes.columns, label))
+            edges = tables.save(_contract(edges, tops, edge_count))
         return materialize(labelled)
 
 
@@ -113,51 +108,50 @@ def ancestor_periods(links: DataFrame, node: str, parent: str) -> DataFrame:
     rows again, so the pass takes only extensions as long as it can afford, down to single links.
     """
     path, depth = ["node", "ancestor_id", START, END], F.col("depth")
-    with working_tables(links.sparkSession) as save:
+    with working_tables(links.sparkSession) as tables:
         direct = links.where(is_proper()).select(node, parent, START, END).toDF(*path).dropna()
-        found, reach = [save(direct.withColumn("depth", F.lit(1)))], 1
+        known, reach = tables.add("paths", direct.withColumn("depth", F.lit(1))), 1
         while True:
-            known = _union(found)
-            heads = found[-1].where(depth == reach).withColumnRenamed("ancestor_id", "via")
-            tails = known.withColumnRenamed("node", "via")
-            stride, pairs = _affordable_stride(heads, tails, reach)
+            stride, pairs, head_count = _affordable_stride(known, reach)
             if pairs == 0:
                 break
-            joined = overlap_join(
-                heads.drop("depth"), tails.where(depth <= stride), ["via"], key_pairs=pairs
-            )
+            heads = known.where(depth == reach).select(*path).toDF("node", "via", START, END)
+            tails = known.where(depth <= stride).withColumnRenamed("node", "via")
+            joined = overlap_join(heads, tails, ["via"], key_pairs=pairs)
             longer = joined.select(*path, (depth + reach).alias("depth"))
-            shortest = known.union(longer).groupBy(*path).agg(F.min(depth).alias("depth"))
-            found.append(save(shortest.where(depth > reach)))
-            reach += stride
+            rivals = touched_by(heads, ["node"], head_count)(known)
+            shortest = rivals.union(longer).groupBy(*path).agg(F.min(depth).alias("depth"))
+            known, reach = tables.add("paths", shortest.where(depth > reach)), reach + stride
         paths = materialize(known.where(F.col("node") != F.col("ancestor_id")))
     return paths.withColumnRenamed("node", node)
 
 
-def _affordable_stride(heads: DataFrame, tails: DataFrame, reach: int) -> tuple[int, int]:
-    """The greatest tail length, a power of two, to join on ``via``, and the pairs that it makes."""
+def _affordable_stride(known: DataFrame, reach: int) -> tuple[int, int, int]:
+    """By how many links, a power of two, to extend the paths of length ``reach``.
+
+    Also gives the number of pairs that this will join, and the number of those paths.
+    """
     strides = [1 << bit for bit in range(reach.bit_length())]
-    ends = heads.select("via").unionByName(tails.select("via", "depth"), allowMissingColumns=True)
-    per_node = ends.groupBy("via").agg(
-        F.count("depth").alias("tails"),
+    heads = known.where(F.col("depth") == reach).select("ancestor_id", F.lit(None))
+    per_node = known.select("node", "depth").union(heads).groupBy("node")
+    counts = per_node.agg(
+        F.expr("count(depth) AS tails"),
+        F.expr("count_if(depth IS NULL) AS heads"),
         *(F.expr(f"count_if(depth IS NULL) * count_if(depth <= {n}) AS to_{n}") for n in strides),
     )
-    known, *pairs = (total or 0 for total in per_node.drop("via").groupBy().sum().first())
-    budget = _PAIRS_PER_KNOWN_PATH * max(known, min_slice_rows(heads.sparkSession))
-    return max((n, count) for n, count in zip(strides, pairs) if n == 1 or count <= budget)
-
-
-def _union(parts: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, parts)
+    size, head_count, *pairs = (total or 0 for total in counts.drop("node").groupBy().sum().first())
+    budget = _PAIRS_PER_KNOWN_PATH * max(size, min_slice_rows(known.sparkSession))
+    affordable = ((n, count) for n, count in zip(strides, pairs) if n == 1 or count <= budget)
+    return *max(affordable), head_count
 
 
-def _follow(links: DataFrame, save: Save) -> DataFrame:
+def _follow(links: DataFrame, tables: WorkingTables) -> DataFrame:
     """For each node: the last node ``reached``, the ``steps`` to it and the id ``ahead`` of it.
 
     A chain has ``ended`` once that id is known to be no node. While any open chain can end, a
     pass ends at least one, so a pass that ends none leaves only cycles.
     """
-    state = save(
+    state = tables.save(
         links.selectExpr(
             "node",
             "parent",
@@ -167,17 +161,15 @@ def _follow(links: DataFrame, save: Save) -> DataFrame:
             "parent IS NULL AS ended",
         )
     )
-    finished: list[DataFrame] = []
     before = None
     while (still_open := state.where("NOT ended").count()) not in (0, before):
-        onward = _union([*finished, state]).selectExpr("node AS ahead", "struct(*) AS next")
-        finished.append(state.where("ended"))
+        onward = state.selectExpr("node AS ahead", "struct(*) AS next")
         pending = state.where("NOT ended")
         # With few chains open, a pass costs more than its joins do, so it takes further jumps.
         for _ in range(3 if still_open <= min_slice_rows(links.sparkSession) else 1):
             pending = _jump(pending, onward, still_open)
-        state, before = save(pending), still_open
-    return _union([*finished, state])
+        state, before = tables.save(state.where("ended").union(pending)), still_open
+    return state
 
 
 def _jump(chains: DataFrame, onward: DataFrame, size: int) -> DataFrame:

@@ -143,13 +143,16 @@ def settle(rows: DataFrame, copies: str | None = None) -> Settled:
     return Settled(repeated.drop("_copy", copies), sizes)
 
 
-def touched_by(arrivals: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+def touched_by(
+    arrivals: DataFrame, keys: Sequence[str], row_count: int | None = None
+) -> Callable[[DataFrame], DataFrame]:
     """A filter that narrows a stored table, without shuffling it, to the keys in ``arrivals``.
 
     It keeps or drops all rows of a key together and may keep more keys than were asked for:
     those whose hashes collide, or all of them if the arrivals are too many to broadcast.
     """
-    if arrivals.count() > max_broadcast_rows(arrivals.sparkSession):
+    size = arrivals.count() if row_count is None else row_count
+    if size > max_broadcast_rows(arrivals.sparkSession):
         return lambda stored: stored
     key_hash = F.xxhash64(*keys)
     hashes = F.broadcast(arrivals.select(key_hash.alias("_touched")))

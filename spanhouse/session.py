@@ -67,21 +67,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Give a function that saves rows as a table in the shared folder, until the block ends.
+class WorkingTables:
+    """Tables in which a loop keeps its state.
 
-    Loops use this rather than ``materialize``: Spark knows a table's true size, whereas a
+    Loops use these rather than ``materialize``: Spark knows a table's true size, whereas a
     checkpoint inherits an estimate that each pass of self-joins would square.
     """
-    with Location(spark, shared_folder(spark)).workspace() as folder:
 
-        def save(rows: DataFrame) -> DataFrame:
-            path = (folder / uuid.uuid4().hex).path
-            rows.write.parquet(path)
-            return spark.read.schema(rows.schema).parquet(path)
+    def __init__(self, folder: Location):
+        self.folder = folder
+
+    def add(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table, and give all that it holds by now."""
+        path = (self.folder / name).path
+        rows.write.parquet(path, mode="append")
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Write rows as a table of their own, and give them as read from there."""
+        return self.add(uuid.uuid4().hex, rows)
 
-        yield save
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[WorkingTables]:
+    """Room for tables in the shared folder, until the block ends."""
+    with Location(spark, shared_folder(spark)).workspace() as folder:
+        yield WorkingTables(folder)
 
 
 def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
