@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spanhouse.functions.aggregates import total
 from spanhouse.functions.clock import calendar_day
 from spanhouse.functions.comparison import all_filled
 from spanhouse.functions.literals import long_array
@@ -24,6 +24,7 @@ _FEATURES = ("_silence", "_is_latest", "_latest_silence", "_lag", "_in_last_batc
 # Examples are counted on a grid of this mesh, so the fit costs the same however many there are.
 _FEATURE_MESH = 0.25
 _RIDGE = 1e-3
+_FEWEST_EXAMPLES_PER_OUTCOME = 20
 
 # "Now" is this quantile of the periods' last days, so a few mistyped years cannot move it.
 _PRESENT_QUANTILE = 0.99
@@ -38,7 +39,7 @@ def score_open_periods(
 
     A logistic regression learns how periods fared in each of the ``lessons`` batches before the
     last. ``score`` uses nothing from the last batch; ``grew`` tells what that batch really did.
-    With no earlier batch to learn from, the score only falls with a period's age.
+    With too few earlier periods to learn from, the score only falls with a period's age.
     """
     numbers = batch_numbers(snapshots, batch) or [0]
     previous = dict(zip(numbers[1:], numbers))
@@ -63,7 +64,8 @@ def forecast_daily_rows(
 
     The forecast is the median count on the same weekday, days without rows included, in which a
     day's weight halves every ``half_life_days``. The weights follow growth; the median has the
-    least absolute error and is not thrown by a single bulk day.
+    least absolute error and is not thrown by a single bulk day. It describes a typical day, so it
+    is 0 for a group that most days do not see.
     """
     first, last, horizon = map(calendar_day, (learn_from, learn_to, forecast_to))
     day, is_learned = F.col("day"), F.col("day") <= last
@@ -125,15 +127,16 @@ def _with_features(periods: DataFrame, tracking: Tracking) -> DataFrame:
     )
 
 
-def _fit_chance(examples: DataFrame, features: Sequence[str] = _FEATURES) -> Column:
+def _fit_chance(examples: DataFrame) -> Column:
     """The learned chance of ``grew``, as an expression over the feature columns."""
-    on_grid = ((F.round(F.col(n) / _FEATURE_MESH) * _FEATURE_MESH).alias(n) for n in features)
-    label = F.col("grew").cast("double").alias("label")
-    cells = materialize(examples.groupBy(*on_grid, label).count())
-    if cells.select("label").distinct().count() < 2:
+    on_grid = ((F.round(F.col(n) / _FEATURE_MESH) * _FEATURE_MESH).alias(n) for n in _FEATURES)
+    counted = examples.groupBy(*on_grid, F.col("grew").cast("double").alias("label")).count()
+    # The grid has some thousands of cells at most. One fixed order makes the fit repeatable.
+    cells = materialize(counted.repartition(1).sortWithinPartitions(*_FEATURES, "label"))
+    outcomes = cells.agg(*(total(F.when(F.col("label") == n, F.col("count"))) for n in (0, 1)))
+    if min(outcomes.first()) < _FEWEST_EXAMPLES_PER_OUTCOME:
         return 1 / (2 + F.col("_silence"))
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(cells)
-    learner = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=_RIDGE)
-    model = learner.fit(vectors)
-    terms = (float(weight) * F.col(name) for name, weight in zip(features, model.coefficients))
+    vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(cells)
+    model = LogisticRegression(weightCol="count", regParam=_RIDGE).fit(vectors)
+    terms = (float(weight) * F.col(name) for name, weight in zip(_FEATURES, model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

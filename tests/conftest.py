@@ -40,6 +40,11 @@ def larger_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
 
 
+@pytest.fixture(scope="session")
+def largest_dir() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(sample_dir: Path, tmp_path_factory: pytest.TempPathFactory) -> Path:
     folder = tmp_path_factory.mktemp("awkward")

@@ -79,10 +79,12 @@ def test_heavy_keys_stand_out_from_more_values_than_the_sketch_tracks(spark):
     assert (found.key_value, found.estimated_rows) == (-1, pytest.approx(3000, abs=750))
 
 
-def test_open_periods_are_ranked_better_than_by_their_end(spark, larger_dir):
-    scored = predict_open_periods(spark, str(larger_dir))
+@pytest.mark.parametrize("tables", ["larger_dir", "largest_dir"])
+def test_open_periods_are_ranked_better_than_by_their_end(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    scored = predict_open_periods(spark, str(folder))
     _, periods = sql_over(
-        larger_dir,
+        folder,
         """
         SELECT emp_id, dept_id, max(seen_at) FILTER (batch_no < last_batch) AS known_end,
                coalesce(max(seen_at) > known_end, false)
@@ -95,6 +97,7 @@ def test_open_periods_are_ranked_better_than_by_their_end(spark, larger_dir):
     assert bag(scored.drop("score")) == bag(periods)
     _, _, ends, grew, scores = map(list, zip(*scored.collect()))
     assert all(0 < score < 1 for score in scores)
+    assert sum(scores) == pytest.approx(sum(grew), rel=0.1)
     assert area_under_curve(scores, grew) > area_under_curve(ends, grew)
 
 
