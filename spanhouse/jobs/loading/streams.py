@@ -12,7 +12,7 @@ from spanhouse.sources.parquet import ParquetStore
 from spanhouse.sources.store import Store
 from spanhouse.spec import ColumnSpec, LoadSpec, Number
 from spanhouse.streaming.arrivals import Schedule
-from spanhouse.streaming.inserts import stream_days
+from spanhouse.streaming.inserts import stream_days, stream_fact
 from spanhouse.streaming.upserts import LiveDimension, LiveState, LiveStretches
 
 BOOKING_FACT = LoadSpec.fact(
@@ -28,6 +28,11 @@ BOOKING_FACT = LoadSpec.fact(
 LONGEST_ABSENCE = timedelta(days=45)
 
 
+def follow_bookings(entries: DataFrame, warehouse: Store, schedule: Schedule) -> StreamingQuery:
+    """Store each distinct arriving time entry once in the booking fact."""
+    return stream_fact(entries, warehouse, BOOKING_FACT, schedule)
+
+
 def follow_fact_days(
     entries: DataFrame, claims: DataFrame, warehouse: Store, schedule: Schedule
 ) -> StreamingQuery:

@@ -9,6 +9,9 @@ with the columns ``table_name``, ``column_name`` and ``data_type``.
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
+from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 from spanhouse.errors import LoadRefused, TableNotFound
 from spanhouse.operators.profiling import profile_columns
 from spanhouse.plans.loader import load_table
+from spanhouse.session import concurrently
 from spanhouse.sources.catalog import DATE, NUMBER, TEXT, describe_tables, type_name
 from spanhouse.sources.store import Store
 from spanhouse.spec import (
@@ -89,11 +93,18 @@ def run_forms(
     """Run every form in ``form_no`` order. The catalog defaults to the sources' own schemas.
 
     A refused form writes nothing and does not stop later ones. Since loads only add what is
-    missing, running the forms again after a stop completes the warehouse.
+    missing, running the forms again after a stop completes the warehouse. Forms that cannot
+    affect one another overlap in time, with the same result as if they did not.
     """
     checked = validate_forms(forms, describe_tables(sources) if catalog is None else catalog)
-    in_order = checked.orderBy("form_no").toLocalIterator()
-    return [_run_form(sources, warehouse, form) for form in in_order]
+
+    def run_in_order(queue: list[Row]) -> list[FormOutcome]:
+        in_order = sorted(queue, key=lambda form: form.form_no)
+        return [_run_form(sources, warehouse, form) for form in in_order]
+
+    # Forms are instructions, not data: each one starts Spark jobs of its own.
+    tasks = [partial(run_in_order, queue) for queue in _independent_queues(checked.collect())]
+    return sorted(chain.from_iterable(concurrently(warehouse.spark, *tasks)))
 
 
 def form_spec(form: Row) -> LoadSpec:
@@ -116,6 +127,31 @@ def column_type(kind: str, size: str) -> ColumnType:
     return Unchanged(int(size) if kind != DATE and size.isdecimal() else None)
 
 
+def _independent_queues(forms: list[Row]) -> list[list[Row]]:
+    """One queue per target, but a common one for all targets that depend on a further table.
+
+    Facts share the date dimension, and a form may read a table that another form writes.
+    """
+    targets = {_target(form) for form in forms if form.problem is None}
+    entangled = set()
+    for form in forms:
+        if form.problem is None and (form.fact_box == FACT_BOX or _source(form) in targets):
+            entangled |= {_source(form), _target(form)}
+    queues = defaultdict(list)
+    for form in forms:
+        is_apart = form.problem is None and _target(form) not in entangled
+        queues[_target(form) if is_apart else None].append(form)
+    return list(queues.values())
+
+
+def _source(form: Row) -> str:
+    return form.source_table.lower()
+
+
+def _target(form: Row) -> str:
+    return form.target_table.lower()
+
+
 def _run_form(sources: Store, warehouse: Store, form: Row) -> FormOutcome:
     reason = form.problem
     if reason is None:

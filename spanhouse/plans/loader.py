@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from spanhouse.errors import StoreError
 from spanhouse.layout import time_columns
 from spanhouse.operators.keys import Numbered
 from spanhouse.plans.additions import NumberedOffer, Offer, day_additions
@@ -46,16 +47,18 @@ class LoadResult:
 
 @dataclass(frozen=True)
 class PendingWrite:
-    """Keyed rows that are ready to be added to one table."""
+    """Keyed rows that are ready to be added to one table, as long as it is at ``version``."""
 
     store: Store
     table: str
-    creates: bool
+    version: int | None
     additions: Numbered
 
     def commit(self) -> LoadResult:
-        result = LoadResult(self.table, self.creates, self.additions.numbers)
+        result = LoadResult(self.table, self.version is None, self.additions.numbers)
         if result.created or result.rows_added:
+            if self.store.version(self.table) != self.version:
+                raise StoreError(f"{self.table} changed while the load was planned; run it again")
             self.store.append(self.table, self.additions.rows)
         log.info("added %d rows to %s", result.rows_added, self.table)
         return result
@@ -81,21 +84,21 @@ def plan_load(source: DataFrame, warehouse: Store, spec: LoadSpec) -> LoadPlan:
 def plan_offer(offer: Offer, warehouse: Store) -> LoadPlan:
     """Like ``plan_load``, for a source that is already bound to its spec."""
     table, dates = offer.spec.table, offer.date_columns
-    stored = warehouse.find(table)
+    version, stored = warehouse.version(table), warehouse.find(table)
     offer.check(stored)
     days, additions = concurrently(
         warehouse.spark,
         lambda: plan_days(offer.source, warehouse, dates) if dates else None,
         lambda: offer.additions(stored),
     )
-    return LoadPlan(days, PendingWrite(warehouse, table, stored is None, additions))
+    return LoadPlan(days, PendingWrite(warehouse, table, version, additions))
 
 
 def plan_days(source: DataFrame, warehouse: Store, columns: list[str]) -> PendingWrite:
     """Compute what some time columns would add to the warehouse's date dimension."""
-    stored = warehouse.find(DATE_DIMENSION)
+    version, stored = warehouse.version(DATE_DIMENSION), warehouse.find(DATE_DIMENSION)
     additions = day_additions(source, columns, stored)
-    return PendingWrite(warehouse, DATE_DIMENSION, stored is None, additions)
+    return PendingWrite(warehouse, DATE_DIMENSION, version, additions)
 
 
 def load(source: DataFrame, warehouse: Store, spec: LoadSpec) -> LoadResult:

@@ -17,6 +17,8 @@ from spanhouse.sources.files import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_MAX_CONCURRENT_ACTIONS = 4
+
 # No result depends on these settings; they only make jobs faster and tidier.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -97,7 +99,7 @@ def working_tables(spark: SparkSession) -> Iterator[WorkingTables]:
 
 def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time, so that small ones overlap large ones."""
-    with ThreadPoolExecutor(len(tasks)) as pool:
+    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
         return [future.result() for future in futures]
 

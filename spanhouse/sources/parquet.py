@@ -52,6 +52,10 @@ class ParquetStore(Store):
     def read(self, table: str) -> DataFrame:
         return self.read_with_loads(table).drop(LOAD)
 
+    def version(self, table: str) -> int | None:
+        location = self._locate(table)
+        return None if location is None else max(_load_numbers(location), default=0)
+
     def numbered(self, table: str, columns: Iterable[str]) -> Numbered:
         whole = number_file_rows(self.read_with_loads(table), ROW_NUMBER)
         return Numbered(select_columns(whole.rows, [ROW_NUMBER, *columns]), whole.numbers)

@@ -40,6 +40,10 @@ class Store(ABC):
         """The rows of a table, or None if there is no such table."""
         return self.read(table) if self.exists(table) else None
 
+    def version(self, table: str) -> int | None:
+        """A number that changes whenever a table gains rows; None if there is no such table."""
+        return self.read(table).count() if self.exists(table) else None
+
     def snapshot(self, table: str, columns: Iterable[str]) -> DataFrame:
         """Some columns of a table, as rows that stay the same however often they are read."""
         return select_columns(self.read(table), columns)

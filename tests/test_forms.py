@@ -81,9 +81,9 @@ def test_drafts_for_all_sources_suit_the_catalog(spark, awkward_dir):
     assert values(checked, "problem") == [None] * 6
 
 
-class StopsAfterOneWrite(ParquetStore):
+class StopsBeforeTheFact(ParquetStore):
     def append(self, table, rows, tag=None):
-        if self.tables():
+        if table == "fact":
             raise ConnectionError("stopped on purpose")
         super().append(table, rows, tag)
 
@@ -94,13 +94,24 @@ def test_a_rerun_after_a_stop_completes_the_warehouse(spark, warehouse, tmp_path
     sources.append("people", table(spark, "id int, name string, seen timestamp_ntz", people))
     forms = forms_with(spark, [{"fact_box": "Fact", "target_table": "fact"}, {"new_sizes": []}, {}])
     with pytest.raises(ConnectionError):
-        run_forms(sources, StopsAfterOneWrite(spark, warehouse.root.path), forms)
+        run_forms(sources, StopsBeforeTheFact(spark, warehouse.root.path), forms)
     outcomes = run_forms(sources, warehouse, forms)
-    assert [each.outcome for each in outcomes] == ["created", "refused", "created"]
+    assert [each.outcome for each in outcomes] == ["created", "refused", "merged"]
     sizes = {name: warehouse.read(name).count() for name in warehouse.tables()}
     assert sizes == {DATE_DIMENSION: 2, "dim": 1, "fact": 2}
 
 
+def test_a_form_sees_what_an_earlier_form_added_to_its_source(spark, warehouse):
+    for name, person in (("people", 1), ("newcomers", 2)):
+        rows = [(person, "a", at("2024-01-01"))]
+        warehouse.append(name, table(spark, "id int, name string, seen timestamp_ntz", rows))
+    run_forms(warehouse, warehouse, forms_with(spark, [{}]))
+    picked = ["id", "name", "end_date"]
+    onward = {"source_table": "DIM", "target_table": "copy", "picked_columns": picked}
+    forms = forms_with(spark, [{"source_table": "newcomers"}, onward])
+    assert [each.rows_added for each in run_forms(warehouse, warehouse, forms)] == [1, 2]
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_the_warehouse_equals_one_loaded_row_by_row(spark, warehouse, request, tables):
     folder = request.getfixturevalue(tables)

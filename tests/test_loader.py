@@ -14,6 +14,7 @@ from spanhouse import (
     LoadSpec,
     Number,
     ParquetStore,
+    StoreError,
     Text,
     ValuesDoNotFit,
     load,
@@ -166,6 +167,15 @@ def test_a_load_that_stopped_between_its_writes_is_completed_by_a_rerun(
     assert_dense_keys(reopened.read(DATE_DIMENSION))
 
 
+def test_a_plan_that_another_load_has_overtaken_is_not_written(warehouse, first, both):
+    overtaken = plan_load(both, warehouse, FACT)
+    load(first, warehouse, FACT)
+    written = files_below(warehouse.root.path)
+    with pytest.raises(StoreError, match="run it again"):
+        overtaken.commit()
+    assert files_below(warehouse.root.path) == written
+
+
 def test_a_whole_partitioned_table_is_keyed_by_file_position(spark, warehouse, tmp_path):
     rows = spark.range(5000).select("id", (F.col("id") % 3).cast("int").alias("part"))
     writer = rows.write.option("parquet.block.size", 1024).partitionBy("part")
