@@ -23,7 +23,7 @@ from spanhouse import (
 from spanhouse.functions.calendar import CALENDAR_ATTRIBUTES
 from spanhouse.layout import describe
 from spanhouse.plans.extract import extract_table
-from spanhouse.sources.embedded import embedded_database
+from spanhouse.sources.embedded import embedded_database, jvm_zone
 from spanhouse.sources.keyed import KeyedTable
 from spanhouse.spec import DATE_DIMENSION
 from tests.helpers import assert_dense_keys, at, bag, files_below, second, table, values
@@ -169,6 +169,11 @@ def test_rows_that_a_repeated_task_wrote_twice_never_reach_the_table(spark, data
     assert bag(database.read("people")) == bag(PEOPLE * 2)
 
 
+def test_times_are_not_passed_through_a_jvm_outside_utc(spark, database):
+    with jvm_zone(spark, "Europe/London"), pytest.raises(StoreError, match="user.timezone"):
+        database.read("people")
+
+
 def test_database_failures_carry_the_databases_message(spark, database):
     with pytest.raises(StoreError, match="Database 'memory:nowhere' not found"):
         JdbcStore(spark, "jdbc:derby:memory:nowhere").read("people")
