@@ -159,10 +159,11 @@ def test_a_database_append_is_all_or_nothing(spark, database):
 
 
 def test_rows_that_a_repeated_task_wrote_twice_never_reach_the_table(spark, database, monkeypatch):
-    write, repeats = database._write, iter([True, False])
+    write = database._write
 
     def write_with_a_repeat(name, rows, sized):
-        write(name, rows.union(rows.limit(1)) if next(repeats) else rows, sized)
+        write(name, rows, sized)
+        write(name, rows.limit(5), sized)
 
     monkeypatch.setattr(database, "_write", write_with_a_repeat)
     database.append("people", table(spark, PEOPLE_SCHEMA, PEOPLE))
