@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spanhouse.errors import SpanhouseError
 from spanhouse.functions.conversion import display_text
 from spanhouse.layout import column, find_field, is_exact_number, is_time
 from spanhouse.operators.keys import number_rows
@@ -22,7 +23,7 @@ ROW_NO = "row_no"
 PAGE_SIZE = 10
 
 # A page that ends within this many rows is found by keeping the best rows of each partition.
-MAX_TOP_ROWS = 1000
+MAX_TOP_ROWS = 200
 
 _ROWS_PER_SAMPLED_ROW = 20
 _MARGIN_DEVIATIONS = 4
@@ -70,10 +71,10 @@ def page_rows(
     a large table sorted: early ones are a top-k, and for the others only a narrow band is.
     """
     if page < 1 or size < 1:
-        raise ValueError("the page number and the page size start at 1")
+        raise SpanhouseError("the page number and the page size start at 1")
     chosen = [_sort_key(key) for key in keys or rows.columns[:1]]
-    named = {key.name.lower() for key in chosen}
-    orders = _orders([*chosen, *(name for name in rows.columns if name.lower() not in named)])
+    named = {find_field(rows.schema, key.name).name for key in chosen}
+    orders = _orders([*chosen, *(name for name in rows.columns if name not in named)])
     first, last = (page - 1) * size + 1, page * size
     if last <= MAX_TOP_ROWS:
         near, skipped = rows.orderBy(*orders).limit(last), 0

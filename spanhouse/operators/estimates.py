@@ -8,36 +8,44 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spanhouse.functions.aggregates import total
 from spanhouse.layout import column
 from spanhouse.operators.mapping import map_columns
+from spanhouse.operators.profiling import one_row_each
 
 # 2**14 registers: at most 8 KiB per stored sketch, for a standard error of 0.8 %.
 SKETCH_BITS = 14
 
 # Items tracked per item reported. A frequent-items sketch is off by at most 3.5 rows in as many
-# as it tracks, which is then about a tenth of the share that is asked for.
-_TRACKED_PER_REPORTED = 16
+# as it tracks, which is then less than a quarter of the share that is asked for.
+_TRACKED_PER_REPORTED = 8
+
+# Each task makes its own sketches. They are merged in this many groups before they all meet.
+_MERGE_GROUPS = 512
 
 
 def estimate_members(rows: DataFrame, candidates: Sequence[Sequence[str]]) -> DataFrame:
     """For each list of attributes, about how many rows a dimension over them would have."""
     used = dict.fromkeys(name for attributes in candidates for name in attributes)
-    estimates = (
+    groups = _sketch_groups(map_columns(rows, used), [], [*map(_member_sketch, candidates)])
+    estimates = [
         F.struct(
             F.lit(",".join(attributes)).alias("attributes"),
-            F.count("*").alias("source_rows"),
-            F.hll_sketch_estimate(_member_sketch(attributes)).alias("estimated_rows"),
+            total("_rows").alias("source_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg(F.col("_sketches")[at])).alias("estimated_rows"),
         )
-        for attributes in candidates
-    )
-    summary = map_columns(rows, used).agg(F.array(*estimates).alias("_estimates"))
-    return summary.select(F.inline("_estimates"))
+        for at, attributes in enumerate(candidates)
+    ]
+    return one_row_each(groups, estimates)
 
 
 def summarize_batches(rows: DataFrame, batch: str, attributes: Sequence[str]) -> DataFrame:
     """Per batch, its row count and a sketch of its members that can be stored and merged."""
-    members = map_columns(rows, [batch, *attributes]).groupBy(batch)
-    return members.agg(F.count("*").alias("batch_rows"), _member_sketch(attributes).alias("sketch"))
+    members = map_columns(rows, [batch, *attributes])
+    groups = _sketch_groups(members, [batch], [_member_sketch(attributes)])
+    return groups.groupBy(batch).agg(
+        total("_rows").alias("batch_rows"), F.hll_union_agg(F.col("_sketches")[0]).alias("sketch")
+    )
 
 
 def member_growth(summaries: DataFrame, batch: str) -> DataFrame:
@@ -57,19 +65,21 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) ->
     All such values are reported, and none with less than half that share.
     """
     reported = math.ceil(2 / share)
-    limits = F.lit(reported), F.lit(reported * _TRACKED_PER_REPORTED)
-    sketches = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.call_function("approx_top_k", column(name), *limits).alias("_top"),
+    tracked = F.lit(reported * _TRACKED_PER_REPORTED)
+    sketches = [F.call_function("approx_top_k_accumulate", column(n), tracked) for n in columns]
+    named = F.explode(F.map_from_arrays(F.lit(list(columns)), "_sketches"))
+    merged = F.call_function("approx_top_k_combine", F.col("_sketch"), tracked)
+    tops = (
+        _sketch_groups(rows, [], sketches)
+        .select("_rows", named.alias("column_name", "_sketch"))
+        .groupBy("column_name")
+        .agg(
+            F.call_function("approx_top_k_estimate", merged, F.lit(reported)).alias("_top"),
+            F.sum("_rows").alias("source_rows"),
         )
-        for name in columns
-    )
-    frequent = (
-        rows.agg(F.array(*sketches).alias("_sketches"), F.count("*").alias("source_rows"))
-        .select(F.inline("_sketches"), "source_rows")
-        .select("column_name", F.inline("_top").alias("key_value", "estimated_rows"), "source_rows")
     )
+    each_key = F.inline("_top").alias("key_value", "estimated_rows")
+    frequent = tops.select("column_name", each_key, "source_rows")
     is_heavy = F.col("estimated_rows") >= 0.75 * share * F.col("source_rows")
     return frequent.where(is_heavy & F.col("key_value").isNotNull())
 
@@ -83,7 +93,7 @@ def text_size_quantiles(rows: DataFrame, name: str, per_mille: Sequence[int]) ->
     length = F.octet_length(column(name))
     histogram = rows.where(length > 0).groupBy(length.alias("size")).count()
     summary = histogram.agg(
-        F.zeroifnull(F.sum("count")).alias("filled_rows"),
+        total("count").alias("filled_rows"),
         F.max("size").alias("max_bytes"),
         F.sort_array(F.collect_list(F.struct("size", "count"))).alias("_bins"),
     )
@@ -100,6 +110,14 @@ def text_size_quantiles(rows: DataFrame, name: str, per_mille: Sequence[int]) ->
     return asked.select(label, "per_mille", "filled_rows", "max_bytes", size)
 
 
+def _sketch_groups(rows: DataFrame, keys: Sequence[str], sketches: Sequence[Column]) -> DataFrame:
+    """The row count and the sketches of each group of input partitions."""
+    grouped = rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
+    return grouped.groupBy(*keys, "_group").agg(
+        F.count("*").alias("_rows"), F.array(*sketches).alias("_sketches")
+    )
+
+
 def _member_sketch(attributes: Sequence[str]) -> Column:
     # The hash skips nulls, so each column also says whether it is null.
     parts = (part for name in attributes for part in (column(name).isNull(), column(name)))

@@ -62,7 +62,7 @@ def suggest_types(rows: DataFrame) -> DataFrame:
     suggestions = [
         _suggestion(name, F.col(f"text_{i}"), F.col(f"number_{i}")) for i, name in enumerate(names)
     ]
-    return _one_row_each(sorted_out, suggestions)
+    return one_row_each(sorted_out, suggestions)
 
 
 def find_misfits(
@@ -106,10 +106,10 @@ def compare_grains(
         )
 
     # grouping_id counts through the subsets in the very order in which product lists them.
-    return _one_row_each(periods, [summary(*each) for each in enumerate(choices)])
+    return one_row_each(periods, [summary(*each) for each in enumerate(choices)])
 
 
-def _one_row_each(rows: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
+def one_row_each(rows: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
     """Compute structs of aggregates over the whole table, and give each struct as a row."""
     return rows.agg(F.array(*aggregates).alias("_results")).select(F.inline("_results"))
 

@@ -16,7 +16,7 @@ from spanhouse.jobs.planning.forecasts import forecast_daily_fact_rows, predict_
 from spanhouse.jobs.staffing import BATCH, employee_tracking, read
 from spanhouse.operators.estimates import heavy_keys
 from spanhouse.operators.forecasting import forecast_daily_rows, score_open_periods
-from tests.helpers import at, bag, sql_over, table, values
+from tests.helpers import at, bag, setting, sql_over, table, values
 
 
 @pytest.fixture(params=["larger_dir", "awkward_dir"])
@@ -72,10 +72,18 @@ def test_heavy_keys_are_all_found_and_light_ones_are_not(spark, folder):
         assert row.source_rows == total
 
 
+def test_estimates_of_an_empty_source(spark, empty_dir):
+    sizes = estimate_dimension_sizes(spark, str(empty_dir))
+    assert bag(sizes.drop("attributes")) == bag([(0, 0)] * 5)
+    assert estimate_heavy_keys(spark, str(empty_dir)).isEmpty()
+
+
 def test_heavy_keys_stand_out_from_more_values_than_the_sketch_tracks(spark):
     place = F.col("id") % 1000
     key = F.when(place < 10, -1).when(place < 14, -2).when(place >= 100, F.col("id"))
-    (found,) = heavy_keys(spark.range(300_000).select(key.alias("k")), ["k"]).collect()
+    rows = spark.range(300_000).select(key.alias("k"), F.lit(None).cast("long").alias("unused"))
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        (found,) = heavy_keys(rows, ["k", "unused"]).collect()
     assert (found.key_value, found.estimated_rows) == (-1, pytest.approx(3000, abs=750))
 
 
