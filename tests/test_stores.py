@@ -178,5 +178,7 @@ def test_times_are_not_passed_through_a_jvm_outside_utc(spark, database):
 def test_database_failures_carry_the_databases_message(spark, database):
     with pytest.raises(StoreError, match="Database 'memory:nowhere' not found"):
         JdbcStore(spark, "jdbc:derby:memory:nowhere").read("people")
+    with pytest.raises(StoreError, match="outside the range for the data type DOUBLE"):
+        database.append("shares", table(spark, "share double", [(float("inf"),)]))
     with pytest.raises(TableNotFound):
         database.read("people; DROP TABLE people")
