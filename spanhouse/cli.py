@@ -14,6 +14,7 @@ import re
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,9 @@ from spanhouse.sources.metastore import MetastoreStore
 from spanhouse.sources.parquet import ParquetStore
 from spanhouse.sources.store import Store
 from spanhouse.spec import ColumnSpec, LoadSpec, Role
+from spanhouse.streaming.arrivals import Schedule, read_arrivals
+from spanhouse.streaming.inserts import stream_fact
+from spanhouse.streaming.upserts import stream_dimension
 
 _COLUMN = re.compile(
     r"(?P<source>[^:]+)(?::(?P<name>[^:]*)(?::(?P<type>NUMBER\(\d+(,\d+)?\)|VARCHAR2\(\d+\)))?)?",
@@ -94,13 +98,11 @@ def _browse(spark: SparkSession, options: Namespace) -> None:
 
 def _load(spark: SparkSession, options: Namespace) -> None:
     """create or reload one fact or valid-time dimension"""
-    role = Role.FACT if options.fact else Role.DIMENSION
-    columns = tuple(map(parse_column, options.columns))
-    spec = LoadSpec(options.target, role, columns, sorted_keys=options.sorted_keys)
+    spec = replace(_load_spec(options), sorted_keys=options.sorted_keys)
     sources, warehouse = open_store(spark, options.source), open_store(spark, options.warehouse)
 
     def snapshot() -> DataFrame:
-        return sources.snapshot(options.table, [column.source for column in columns])
+        return sources.snapshot(options.table, [column.source for column in spec.columns])
 
     if options.dry_run:
         planned = plan_load(snapshot(), warehouse, spec).rows
@@ -113,6 +115,17 @@ def _load(spark: SparkSession, options: Namespace) -> None:
     print(f"{spec.table} {result.outcome}: {result.rows_added} rows added")
 
 
+def _follow(spark: SparkSession, options: Namespace) -> None:
+    """keep a fact or dimension current from the Parquet files that arrive in a folder"""
+    stream = read_arrivals(spark, options.inbox, options.schema)
+    spec, schedule = _load_spec(options), Schedule(options.checkpoint, options.every)
+    warehouse = open_store(spark, options.warehouse)
+    if not (options.fact or isinstance(warehouse, ParquetStore)):
+        raise SpanhouseError("periods can only be widened in place in a folder of Parquet tables")
+    start = stream_fact if options.fact else stream_dimension
+    start(stream, warehouse, spec, schedule).awaitTermination()
+
+
 def _draft(spark: SparkSession, options: Namespace) -> None:
     """print a load form for a table, filled in with the sizes that its values need"""
     rows = open_store(spark, options.store).read(options.table)
@@ -176,6 +189,11 @@ def _run(spark: SparkSession, options: Namespace) -> None:
         result.show()
 
 
+def _load_spec(options: Namespace) -> LoadSpec:
+    role = Role.FACT if options.fact else Role.DIMENSION
+    return LoadSpec(options.target, role, tuple(map(parse_column, options.columns)))
+
+
 def _read_forms(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read.schema(FORM_SCHEMA)
     if path.endswith(".json"):
@@ -204,12 +222,17 @@ def _parser() -> argparse.ArgumentParser:
     browsing.add_argument("--size", type=int, default=PAGE_SIZE)
 
     loading = command(_load, "source", "table", "warehouse", "target")
-    loading.add_argument("columns", nargs="+", metavar="SOURCE[:NAME[:TYPE]]")
-    loading.add_argument("--fact", action="store_true", help="load a fact, not a dimension")
+    following = command(_follow, "inbox", "warehouse", "target")
+    for each in (loading, following):
+        each.add_argument("columns", nargs="+", metavar="SOURCE[:NAME[:TYPE]]")
+        each.add_argument("--fact", action="store_true", help="load a fact, not a dimension")
     loading.add_argument("--sorted-keys", action="store_true", help="give keys in value order")
     manner = loading.add_mutually_exclusive_group()
     manner.add_argument("--quarantine", action="store_true", help="set misfit rows aside")
     manner.add_argument("--dry-run", action="store_true", help="check and count, but do not write")
+    following.add_argument("--schema", required=True, help="the files' columns, as 'id int, ...'")
+    following.add_argument("--checkpoint", required=True, help="where progress is recorded")
+    following.add_argument("--every", help="such as '5 minutes'; by default, catch up and stop")
 
     command(_draft, "store", "table")
     command(_check, "source", "forms")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -18,3 +18,15 @@ def holds_null(columns: Iterable[Column | str]) -> Column:
 def all_filled(*columns: Column | str) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
     return ~holds_null(columns)
+
+
+def sorts_after(pairs: Sequence[tuple[Column, Column]], or_equal: bool = False) -> Column:
+    """Whether the left value is the greater in the first pair that differs; null is lowest.
+
+    This is the order of structs, but it builds none, and is much faster inside a lambda.
+    """
+    verdict = F.lit(or_equal)
+    for left, right in reversed(pairs):
+        is_greater = F.coalesce(left > right, left.isNotNull())
+        verdict = F.when(left.eqNullSafe(right), verdict).otherwise(is_greater)
+    return verdict

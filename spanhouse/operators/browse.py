@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spanhouse.errors import SpanhouseError
+from spanhouse.functions.comparison import sorts_after
 from spanhouse.functions.conversion import display_text
 from spanhouse.layout import column, find_field, is_exact_number, is_time
 from spanhouse.operators.keys import number_rows
@@ -143,13 +144,11 @@ def _sorts_beyond(
     schema: T.StructType, keys: Sequence[SortKey], pivot: Sequence[str | None], later: bool
 ) -> Column:
     """Whether a row sorts strictly ``later``, or else earlier, than values given as text."""
-    verdict = F.lit(False)
-    for key, text in reversed(list(zip(keys, pivot))):
+    pairs = []
+    for key, text in zip(keys, pivot):
         own, other = column(key.name), F.lit(text).cast(find_field(schema, key.name).dataType)
-        larger, smaller = (other, own) if key.descending == later else (own, other)
-        is_larger = F.coalesce(larger > smaller, larger.isNotNull())
-        verdict = F.when(own.eqNullSafe(other), verdict).otherwise(is_larger)
-    return verdict
+        pairs.append((other, own) if key.descending == later else (own, other))
+    return sorts_after(pairs)
 
 
 def _could_be_figures(word: str) -> bool:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spanhouse.functions.comparison import sorts_after
 from spanhouse.layout import quoted
 from spanhouse.operators.skew import sample_slices
 
@@ -150,24 +151,20 @@ class _Slicing:
 
         def advance(passed: Column, stride: Column) -> Column:
             onward = passed + stride
-            is_reached = (onward <= self.length) & self._is_at_or_after(onward - 1)
+            pairs = self._beside_cut(onward, [*self.keys, *self.order])
+            is_reached = (onward <= self.length) & sorts_after(pairs, or_equal=True)
             return F.when(is_reached, onward).otherwise(passed)
 
         def confirm(passed: Column) -> Column:
-            same = (F.get(self.cuts[key], passed - 1).eqNullSafe(F.col(key)) for key in self.keys)
+            same = (own.eqNullSafe(cut) for own, cut in self._beside_cut(passed, self.keys))
             return F.when(reduce(and_, same), passed)
 
         strides = F.lit([1 << bit for bit in reversed(range(self.length.bit_length()))])
         return F.when(self.may_be_hot, F.aggregate(strides, F.lit(0), advance, confirm))
 
-    def _is_at_or_after(self, index: Column) -> Column:
-        # Inside a lambda, comparing column by column is many times faster than comparing structs.
-        verdict = F.lit(True)
-        for name in reversed([*self.keys, *self.order]):
-            cut, own = F.get(self.cuts[name], index), F.col(name)
-            is_later = F.coalesce(own > cut, own.isNotNull())
-            verdict = F.when(own.eqNullSafe(cut), verdict).otherwise(is_later)
-        return verdict
+    def _beside_cut(self, number: Column, names: Sequence[str]) -> list[tuple[Column, Column]]:
+        """A row's values, each paired with that of the cut with a number, counted from 1."""
+        return [(F.col(name), F.get(self.cuts[name], number - 1)) for name in names]
 
     def carries(self, rows: DataFrame, step: Mapping[str, Running]) -> DataFrame:
         """One row per slice, holding what the other slices of its key contribute to it."""

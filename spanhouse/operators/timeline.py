@@ -8,12 +8,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spanhouse.functions.aggregates import total
 from spanhouse.functions.clock import to_ticks
 from spanhouse.functions.comparison import all_filled
-from spanhouse.functions.literals import long_array
 from spanhouse.operators.ordered import RunningMax, RunningSum, scan_groups
 from spanhouse.operators.periods import is_proper
-from spanhouse.operators.skew import crowded_keys, split_by_keys
+from spanhouse.operators.skew import crowded_keys, split_by_keys, touched_by
 from spanhouse.session import materialize
 from spanhouse.spec import END, KEY, START
 
@@ -68,33 +68,40 @@ def _steps_from_halves(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     instant asks one block on each level in use.
     """
     first, last = to_ticks(F.col(START)), to_ticks(F.col(END))
-    level = (F.length(F.bin(first.bitwiseXOR(last))) - 1).cast("long").alias("_level")
+    level = (F.length(F.bin(first.bitwiseXOR(last))) - 1).alias("_level")
     halves = periods.select(
         *keys, KEY, level, F.explode(F.array_distinct(F.array(first, last))).alias("_tick")
     )
     weights = halves.groupBy(*keys, "_level", "_tick").agg(
         F.count("*").alias(VALID_ROWS), F.max(KEY).alias(VALID_KEY)
     )
-    levels = [row[0] for row in periods.select(level).distinct().collect()]
+    weights = materialize(_in_blocks(weights, is_question=False))
+    levels = [used for (used,) in weights.select("_level").distinct().collect()]
     instants = periods.select(*keys, F.explode(_changes(F.col(START), F.col(END))).alias(SINCE))
-    questions = (
-        materialize(instants.distinct())
-        .withColumn("_tick", to_ticks(F.col(SINCE)))
-        .withColumn("_level", F.explode(long_array(levels)))
+    ticks = materialize(instants.distinct().withColumn("_tick", to_ticks(F.col(SINCE))))
+    questions = _in_blocks(ticks.withColumn("_level", F.explode(F.lit(levels))), is_question=True)
+    block = [*keys, "_level", "_block"]
+    scanned = scan_groups(
+        touched_by(weights, block)(questions).unionByName(weights, allowMissingColumns=True),
+        block,
+        ["_towards_edge", "_is_question"],
+        {VALID_ROWS: RunningSum(F.col(VALID_ROWS)), VALID_KEY: RunningMax(F.col(VALID_KEY))},
     )
+    # An instant whose blocks are all empty has asked nothing, but is a step all the same.
+    answers = scanned.where("_is_question").unionByName(ticks, allowMissingColumns=True)
+    return answers.groupBy(*keys, SINCE).agg(
+        total(VALID_ROWS).alias(VALID_ROWS), F.max(VALID_KEY).alias(VALID_KEY)
+    )
+
+
+def _in_blocks(events: DataFrame, is_question: bool) -> DataFrame:
+    """Add the block of each tick on its level, and a position that rises towards its edge."""
     block = F.expr("shiftright(_tick, _level)")
-    events = questions.unionByName(weights, allowMissingColumns=True).withColumns(
+    direction = 1 - 2 * block.bitwiseAND(1)
+    return events.withColumns(
         {
             "_block": block,
-            "_towards_edge": F.col("_tick") * (1 - 2 * block.bitwiseAND(1)),
-            "_is_question": F.col(SINCE).isNotNull(),
+            "_towards_edge": F.col("_tick") * direction,
+            "_is_question": F.lit(is_question),
         }
     )
-    scanned = scan_groups(
-        events,
-        [*keys, "_level", "_block"],
-        ["_towards_edge", "_is_question"],
-        {VALID_ROWS: RunningSum(F.col(VALID_ROWS)), VALID_KEY: RunningMax(F.col(VALID_KEY))},
-    )
-    answers = scanned.where("_is_question").groupBy(*keys, SINCE)
-    return answers.agg(F.sum(VALID_ROWS).alias(VALID_ROWS), F.max(VALID_KEY).alias(VALID_KEY))

@@ -8,17 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanhouse.operators.matching import OFFERED, STORED, count_copies
+from spanhouse.sources.changes import current_rows, removal_mark
 from spanhouse.sources.parquet import LOAD, ParquetStore
 
-_REMOVED = "_removed"
-
 
 class KeyedTable:
     """A table with one row per ``key``, written as changes so that an update costs what it changes.
 
     Each write appends the new versions of some rows and marks for removed ones, in one atomic
-    step. Reading gives the last version of each key. After ``compact_after`` writes, the current
-    rows replace the changes, which keeps reads short.
+    step. Reading, here or through the store, gives the last version of each key. After
+    ``compact_after`` writes, the current rows replace the changes, which keeps reads short.
     """
 
     def __init__(self, store: ParquetStore, name: str, key: Sequence[str], compact_after: int = 16):
@@ -36,20 +35,16 @@ class KeyedTable:
 
     def read(self, scope: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. ``scope`` filters on key columns before versions are compared."""
-        changes = self.store.read_with_loads(self.name)
-        if scope is not None:
-            changes = scope(changes)
-        columns = [name for name in changes.columns if name not in (LOAD, _REMOVED)]
-        if len(self.store.loads(self.name)) > 1:
-            # Within one write, a key's new version outranks the removal of its old one.
-            recency = F.col(LOAD) * 2 - F.col(_REMOVED).cast("int")
-            rest = [name for name in (*columns, _REMOVED) if name not in self.key]
-            changes = changes.groupBy(*self.key).agg(*(F.max_by(n, recency).alias(n) for n in rest))
-        return changes.where(~F.col(_REMOVED)).select(*columns)
+        changes = self.changes()
+        return current_rows(changes if scope is None else scope(changes), LOAD)
+
+    def changes(self) -> DataFrame:
+        """Every version of every row that has been written since the last compaction."""
+        return self.store.read_with_loads(self.name)
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
         """Insert rows, each in the place of any stored row with its key."""
-        self._write(rows.withColumn(_REMOVED, F.lit(False)), tag)
+        self._write(rows.select("*", removal_mark(False, self.key)), tag)
 
     def exchange(self, old: DataFrame | None, new: DataFrame, tag: str | None = None) -> None:
         """Put ``new`` in the place of the stored rows ``old``, writing only differences."""
@@ -57,11 +52,12 @@ class KeyedTable:
             self.upsert(new, tag)
             return
         differing = count_copies(new, old).where(F.col(OFFERED) != F.col(STORED))
-        self._write(differing.select(*new.columns, (F.col(OFFERED) == 0).alias(_REMOVED)), tag)
+        mark = removal_mark(F.col(OFFERED) == 0, self.key)
+        self._write(differing.select(*new.columns, mark), tag)
 
     def compact(self, tag: str | None = None) -> None:
         """Store the current rows in the place of all changes so far."""
-        self.store.replace(self.name, self.read().withColumn(_REMOVED, F.lit(False)), tag)
+        self.store.replace(self.name, self.read().select("*", removal_mark(False, self.key)), tag)
 
     def _write(self, changes: DataFrame, tag: str | None) -> None:
         self.store.append(self.name, changes, tag)

@@ -13,6 +13,7 @@ from spanhouse.layout import require_same_layout, with_layout
 from spanhouse.operators.keys import Numbered, number_file_rows
 from spanhouse.operators.mapping import select_columns
 from spanhouse.session import scratch_folder
+from spanhouse.sources.changes import REMOVED, current_rows
 from spanhouse.sources.files import Location
 from spanhouse.sources.store import ROW_NUMBER, Store
 from spanhouse.spec import require_name
@@ -50,18 +51,22 @@ class ParquetStore(Store):
         return self._locate(table) is not None
 
     def read(self, table: str) -> DataFrame:
-        return self.read_with_loads(table).drop(LOAD)
+        written = self.read_with_loads(table)
+        return current_rows(written, LOAD) if _holds_changes(written) else written.drop(LOAD)
 
     def version(self, table: str) -> int | None:
         location = self._locate(table)
         return None if location is None else max(_load_numbers(location), default=0)
 
     def numbered(self, table: str, columns: Iterable[str]) -> Numbered:
-        whole = number_file_rows(self.read_with_loads(table), ROW_NUMBER)
+        written = self.read_with_loads(table)
+        if _holds_changes(written):
+            return super().numbered(table, columns)
+        whole = number_file_rows(written, ROW_NUMBER)
         return Numbered(select_columns(whole.rows, [ROW_NUMBER, *columns]), whole.numbers)
 
     def read_with_loads(self, table: str) -> DataFrame:
-        """Like ``read``, with the number of the write that added each row as ``_load``."""
+        """The rows as they lie in the files, each with the number of its write as ``_load``."""
         location = self._require(table)
         numbers = _current_loads(location)
         if not numbers:
@@ -80,10 +85,10 @@ class ParquetStore(Store):
 
     def append(self, table: str, rows: DataFrame, tag: str | None = None) -> None:
         """Add rows. A ``tag`` is stored in the same step, so ``has_tag`` tells if they arrived."""
-        stored = self.find(table)
-        if stored is not None:
-            require_same_layout(table, stored.schema, rows.schema)
-            rows = with_layout(rows, stored.schema)
+        if self.exists(table):
+            layout = self.read_with_loads(table).drop(LOAD).schema
+            require_same_layout(table, layout, rows.schema)
+            rows = with_layout(rows, layout)
         self._write(table, rows, _tag_markers(tag))
 
     def replace(self, table: str, rows: DataFrame, tag: str | None = None) -> None:
@@ -135,6 +140,10 @@ class ParquetStore(Store):
         return location
 
 
+def _holds_changes(written: DataFrame) -> bool:
+    return {LOAD, REMOVED} <= set(written.columns)
+
+
 def _load_numbers(table: Location, marker: str | None = None) -> list[int]:
     """The numbers of a table's writes, or of those that carry ``marker``, in rising order."""
     found = table.glob(f"{LOAD}=*/{marker}" if marker else f"{LOAD}=*")

@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spanhouse.functions.comparison import all_filled
+from spanhouse.layout import time_columns
 from spanhouse.operators.history import Tracking
 from spanhouse.operators.keys import last_key, surrogate_keys
 from spanhouse.operators.mapping import map_columns
 from spanhouse.operators.periods import envelope, merge_stretches
 from spanhouse.operators.skew import touched_by
+from spanhouse.plans.additions import Offer
 from spanhouse.session import materialize
 from spanhouse.sources.keyed import KeyedTable
 from spanhouse.sources.parquet import ParquetStore
-from spanhouse.spec import END, KEY, START
+from spanhouse.spec import END, KEY, START, LoadSpec, Role
 from spanhouse.streaming.arrivals import Schedule
 
 
@@ -67,7 +69,7 @@ class LiveDimension(LiveTable):
         both = old.unionByName(instants, allowMissingColumns=True)
         members = materialize(envelope(both, self.group, F.max(KEY).alias(KEY)))
         unknown = members.where(F.col(KEY).isNull()).drop(KEY)
-        after = last_key(self.table.store.read(self.table.name))
+        after = last_key(self.table.changes())
         return surrogate_keys(unknown, after=after).unionByName(members.where(all_filled(KEY)))
 
 
@@ -117,6 +119,18 @@ class LiveStretches(LiveTable):
         return merge_stretches(periods, self.group, "point_rows", self.max_gap).drop("gap_seconds")
 
 
+def stream_dimension(
+    stream: DataFrame, warehouse: ParquetStore, spec: LoadSpec, schedule: Schedule
+) -> StreamingQuery:
+    """Keep a ``LiveDimension`` with the columns, names and types of a load spec."""
+    spec.require_role(Role.DIMENSION)
+    layout = Offer(stream, spec).layout
+    points = map_columns(stream, spec.columns)
+    (time,) = time_columns(points.schema)
+    attributes = [name for name in layout.names if name not in (KEY, START, END)]
+    return LiveDimension(warehouse, spec.table, attributes, time).follow(points, schedule)
+
+
 def _instants(points: DataFrame, attributes: Sequence[str], time: str) -> DataFrame:
     """Each time point as a period of one instant."""
     return points.select(*attributes, F.col(time).alias(START), F.col(time).alias(END))

@@ -1,12 +1,14 @@
 """The command line, from looking at a source to handing over a CSV file."""
 
 import json
+from datetime import date
 
 import pytest
 
 from spanhouse import ColumnSpec, InvalidSpec, Number, Text
 from spanhouse.cli import main, parse_column
 from spanhouse.sources.embedded import embedded_database
+from tests.helpers import table
 
 
 @pytest.fixture
@@ -63,6 +65,16 @@ def test_forms_run_against_a_database_named_in_a_file(spark, run, tmp_path):
         assert "3 rows" in run("extract", source, "numbers", tmp_path / "extracts")
 
 
+def test_a_followed_dimension_exports_only_its_current_periods(spark, run, tmp_path):
+    schema, inbox, warehouse = "pay double, seen date", tmp_path / "inbox", tmp_path / "warehouse"
+    options = "--schema", schema, "--checkpoint", tmp_path / "progress"
+    for arrived in ((9.6, date(2024, 5, 5)), (10.4, date(2024, 1, 1))):
+        table(spark, schema, [arrived]).write.mode("append").parquet(str(inbox))
+        run("follow", inbox, warehouse, "pay", "pay::NUMBER(3)", "seen", *options)
+    run("export", warehouse, "pay", tmp_path, "--single-file")
+    assert (tmp_path / "PAY.csv").read_text().splitlines()[1:] == ["1,10,2024-01-01,2024-05-05"]
+
+
 def test_jobs_are_listed_and_run_by_name(spark, run, sample_dir, tmp_path):
     assert "period_gaps: Find when" in run("jobs")
     run("run", "validate_load_forms", sample_dir, "--output", tmp_path / "out")

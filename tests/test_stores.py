@@ -86,6 +86,8 @@ def test_a_keyed_table_updates_and_removes_rows_across_compactions(spark, wareho
     for state in states:
         keyed.exchange(keyed.read(), table(spark, "id int, v string", state))
         assert bag(keyed.read()) == bag(state)
+    assert bag(ParquetStore(spark, warehouse.root.path).read("state")) == bag(states[-1])
+    assert warehouse.numbered("state", ["v"]).numbers == range(1, 3)
     assert warehouse.loads("state") == [4, 5]
     assert keyed.has_tag("first") and not keyed.has_tag("second")
 
