@@ -1,4 +1,17 @@
-"""The staffing tables, and what several jobs need to know about them."""
+"""The staffing tables, and what several jobs need to know about them.
+
+The input folder holds each table as ``NAME.parquet``:
+
+- Fact sources: ``time_entries`` (booked work, with no key) and ``expense_claims`` (one row per
+  claim, updated in place).
+- Dimension sources, each row something as seen at the time ``seen_at``: ``staff_snapshots``,
+  ``project_snapshots``, ``dept_snapshots`` and ``roster_checks`` (a person found on a project).
+- Warehouse tables that earlier loads left behind: ``roster_dim``, ``claim_fact`` and the date
+  dimension ``stored_dates``.
+- ``source_columns``, the sources' catalog, and ``load_forms``, the loads that users asked for.
+
+Jobs expect nulls, repeated and late rows, unknown ids, absurd times and cycles in all of them.
+"""
 
 from __future__ import annotations
 

@@ -22,10 +22,10 @@ def pick_booking_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_columns(entries, ["WORKED_AT", "EMP_ID", "HOURS_WORKED"])
 
 
-def rename_department_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the department snapshots from the parent's side, which passes a name on."""
-    departments = read(spark, data_dir, "dept_snapshots")
-    return rename_columns(departments, {"dept_id": "child_id", "parent_id": "dept_id"})
+def rename_reporting_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the staff snapshots from the manager's side, so that one column takes another's name."""
+    snapshots = read(spark, data_dir, "staff_snapshots")
+    return rename_columns(snapshots, {"emp_id": "report_id", "manager_id": "emp_id"})
 
 
 def grades_as_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
