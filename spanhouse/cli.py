@@ -56,6 +56,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def open_store(spark: SparkSession, address: str) -> Store:
+    """The store that a command-line argument names."""
     if address.startswith("catalog:"):
         return MetastoreStore(spark, address.removeprefix("catalog:"))
     if address.startswith("jdbc:"):

@@ -57,6 +57,7 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def open_warehouse(spark: SparkSession, warehouse_dir: str | None) -> ParquetStore:
+    """The warehouse in a folder or, without one, a new and empty warehouse."""
     return ParquetStore(spark, warehouse_dir) if warehouse_dir else ParquetStore.scratch(spark)
 
 

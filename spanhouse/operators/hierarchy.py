@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanhouse.operators.narrowing import with_keys_of
 from spanhouse.operators.overlap import overlap_join
 from spanhouse.operators.periods import is_proper
-from spanhouse.operators.skew import min_slice_rows, spread_join, touched_by
+from spanhouse.operators.skew import min_slice_rows, spread_join
 from spanhouse.session import WorkingTables, materialize, working_tables
 from spanhouse.spec import END, START
 
@@ -119,7 +120,7 @@ def ancestor_periods(links: DataFrame, node: str, parent: str) -> DataFrame:
             tails = known.where(depth <= stride).withColumnRenamed("node", "via")
             joined = overlap_join(heads, tails, ["via"], key_pairs=pairs)
             longer = joined.select(*path, (depth + reach).alias("depth"))
-            rivals = touched_by(heads, ["node"], head_count)(known)
+            rivals = with_keys_of(heads, ["node"], head_count)(known)
             shortest = rivals.union(longer).groupBy(*path).agg(F.min(depth).alias("depth"))
             known, reach = tables.add("paths", shortest.where(depth > reach)), reach + stride
         paths = materialize(known.where(F.col("node") != F.col("ancestor_id")))

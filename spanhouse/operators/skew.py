@@ -10,7 +10,7 @@ data, and is safe to collect and to broadcast.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +28,7 @@ _SAMPLES_PER_SLICE = 40
 
 
 def min_slice_rows(spark: SparkSession) -> int:
+    """The number of rows up to which dividing a key costs more than it saves."""
     return int(spark.conf.get(MIN_SLICE_ROWS, "50000"))
 
 
@@ -36,6 +37,12 @@ def max_broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_ROWS, "1000000"))
 
 
+def key_hash(like: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys in the types that ``like`` has, so that other tables' hashes agree."""
+    types = (field.dataType for field in like.select(*map(column, keys)).schema)
+    return F.xxhash64(*(column(name).try_cast(kind) for name, kind in zip(keys, types)))
+
+
 @dataclass(frozen=True)
 class SliceSample:
     """Sampled rows, of which ``per_slice`` stand for one slice of the whole."""
@@ -143,22 +150,6 @@ def settle(rows: DataFrame, copies: str | None = None) -> Settled:
     return Settled(repeated.drop("_copy", copies), sizes)
 
 
-def touched_by(
-    arrivals: DataFrame, keys: Sequence[str], row_count: int | None = None
-) -> Callable[[DataFrame], DataFrame]:
-    """A filter that narrows a stored table, without shuffling it, to the keys in ``arrivals``.
-
-    It keeps or drops all rows of a key together and may keep more keys than were asked for:
-    those whose hashes collide, or all of them if the arrivals are too many to broadcast.
-    """
-    size = arrivals.count() if row_count is None else row_count
-    if size > max_broadcast_rows(arrivals.sparkSession):
-        return lambda stored: stored
-    key_hash = F.xxhash64(*keys)
-    hashes = F.broadcast(arrivals.select(key_hash.alias("_touched")))
-    return lambda stored: stored.join(hashes, key_hash == F.col("_touched"), "left_semi")
-
-
 def _partition_totals(rows: DataFrame, weight: Column) -> tuple[list[int], list[int]]:
     """The row count and the total weight of each partition, in partition order."""
     totals = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(weight)).collect()
@@ -173,11 +164,11 @@ def _hot_lanes(
     rows: DataFrame, keys: Sequence[str], row_count: int | None = None
 ) -> DataFrame | None:
     """The hash of each hot key and the number of slices that it fills; None if no key is hot."""
-    sample = sample_slices(rows.select(F.xxhash64(*keys).alias("key_hash")), row_count)
+    sample = sample_slices(rows.select(key_hash(rows, keys).alias("hash")), row_count)
     if sample is None:
         return None
-    hot = sample.rows.groupBy("key_hash").count().where(F.col("count") > sample.per_slice)
-    lanes = [(key_hash, math.ceil(count / sample.per_slice)) for key_hash, count in hot.collect()]
+    hot = sample.rows.groupBy("hash").count().where(F.col("count") > sample.per_slice)
+    lanes = [(hashed, math.ceil(count / sample.per_slice)) for hashed, count in hot.collect()]
     return local_table(rows.sparkSession, lanes, "_hot bigint, _lanes int") if lanes else None
 
 
@@ -187,7 +178,7 @@ def _deal(
     """Give each row of ``hot_side`` one lane of its key, and each row of ``other`` all of them."""
 
     def with_lane(rows: DataFrame, lane: Column) -> DataFrame:
-        marked = rows.join(F.broadcast(lanes), F.xxhash64(*keys) == F.col("_hot"), "left")
+        marked = rows.join(F.broadcast(lanes), key_hash(hot_side, keys) == F.col("_hot"), "left")
         return marked.withColumn(name, lane).drop(*lanes.columns)
 
     # The partition number parts identical rows and, unlike a random number, survives a retry.

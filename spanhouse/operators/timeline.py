@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from spanhouse.functions.aggregates import total
 from spanhouse.functions.clock import to_ticks
 from spanhouse.functions.comparison import all_filled
+from spanhouse.operators.narrowing import with_keys_of
 from spanhouse.operators.ordered import RunningMax, RunningSum, scan_groups
 from spanhouse.operators.periods import is_proper
-from spanhouse.operators.skew import crowded_keys, split_by_keys, touched_by
+from spanhouse.operators.skew import crowded_keys, split_by_keys
 from spanhouse.session import materialize
 from spanhouse.spec import END, KEY, START
 
@@ -81,8 +82,9 @@ def _steps_from_halves(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     ticks = materialize(instants.distinct().withColumn("_tick", to_ticks(F.col(SINCE))))
     questions = _in_blocks(ticks.withColumn("_level", F.explode(F.lit(levels))), is_question=True)
     block = [*keys, "_level", "_block"]
+    answerable = with_keys_of(weights, block, weights.count())(questions)
     scanned = scan_groups(
-        touched_by(weights, block)(questions).unionByName(weights, allowMissingColumns=True),
+        answerable.unionByName(weights, allowMissingColumns=True),
         block,
         ["_towards_edge", "_is_question"],
         {VALID_ROWS: RunningSum(F.col(VALID_ROWS)), VALID_KEY: RunningMax(F.col(VALID_KEY))},

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanhouse.functions.comparison import all_filled
+from spanhouse.operators.narrowing import touched_by
 from spanhouse.operators.ordered import RunningSum, scan_groups
 from spanhouse.operators.periods import is_proper
-from spanhouse.operators.skew import crowded_keys, split_by_keys, spread_join, touched_by
+from spanhouse.operators.skew import crowded_keys, split_by_keys, spread_join
 from spanhouse.spec import END, START
 
 MAX_JOINED_PERIODS = 16

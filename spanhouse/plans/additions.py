@@ -73,12 +73,15 @@ class Offer:
         unmatched = new_row_counts if self.spec.role is Role.FACT else new_periods
         return unmatched(self.rows(), stored, null_safe=self.spec.null_safe)
 
+    def last_key(self, stored: DataFrame | None) -> int:
+        return last_key(stored)
+
     def additions(self, stored: DataFrame | None) -> Numbered:
         """The unseen rows in the table's layout, keyed after its largest key."""
         rows = self.unseen_rows(stored)
         order = self.layout.names[1:] if self.spec.sorted_keys else ()
         copies = OFFERED if OFFERED in rows.columns else None
-        numbered = number_rows(rows, KEY, order, last_key(stored), copies)
+        numbered = number_rows(rows, KEY, order, self.last_key(stored), copies)
         return replace(numbered, rows=with_layout(numbered.rows, self.layout))
 
 

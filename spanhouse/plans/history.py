@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from spanhouse.operators.history import Tracking, change_history, sightings
 from spanhouse.operators.matching import new_distinct_rows
-from spanhouse.operators.skew import touched_by
+from spanhouse.operators.narrowing import touched_by
 from spanhouse.session import concurrently
 from spanhouse.sources.keyed import KeyedTable
 from spanhouse.sources.parquet import ParquetStore

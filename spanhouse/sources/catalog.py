@@ -21,6 +21,7 @@ CATALOG_SCHEMA = (
 
 
 def type_name(data_type: T.DataType) -> str:
+    """The name that forms use for a Spark type."""
     kinds = ((is_exact_number, NUMBER), (is_text, TEXT), (is_time, DATE), (is_float, FLOAT))
     return next((name for test, name in kinds if test(data_type)), data_type.typeName().upper())
 

@@ -14,6 +14,7 @@ REMOVED = "_removed"
 
 
 def removal_mark(is_removed: Column | bool, key: Sequence[str]) -> Column:
+    """The column that makes rows into changes of a table with this key."""
     return F.lit(is_removed).alias(REMOVED, metadata={"key": list(key)})
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanhouse.operators.matching import OFFERED, STORED, count_copies
+from spanhouse.operators.narrowing import Scope
 from spanhouse.sources.changes import current_rows, removal_mark
 from spanhouse.sources.parquet import LOAD, ParquetStore
 
@@ -33,7 +34,7 @@ class KeyedTable:
         """Whether a write with this tag has taken place."""
         return self.store.has_tag(self.name, tag)
 
-    def read(self, scope: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(self, scope: Scope | None = None) -> DataFrame:
         """The current rows. ``scope`` filters on key columns before versions are compared."""
         changes = self.changes()
         return current_rows(changes if scope is None else scope(changes), LOAD)

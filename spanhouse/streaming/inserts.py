@@ -11,17 +11,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spanhouse.layout import column, time_columns
 from spanhouse.operators.matching import new_distinct_rows
-from spanhouse.operators.skew import touched_by
+from spanhouse.operators.narrowing import touched_by
 from spanhouse.plans.additions import Offer
 from spanhouse.plans.loader import load_days, plan_offer
 from spanhouse.sources.store import Store
-from spanhouse.spec import LoadSpec, Role
+from spanhouse.spec import KEY, LoadSpec, Role
 from spanhouse.streaming.arrivals import Schedule
 
 
 class _Delivery(Offer):
     """A part of a source. Copies count once, or the result would depend on how they arrive."""
 
+    def __init__(self, batch: DataFrame, spec: LoadSpec, known_key: int | None):
+        super().__init__(batch, spec)
+        self.known_key = known_key
+
+    def last_key(self, stored: DataFrame | None) -> int:
+        """A key known from the batch before lets the scan skip all older files."""
+        if stored is None or self.known_key is None:
+            return super().last_key(stored)
+        return max(self.known_key, super().last_key(stored.where(F.col(KEY) > self.known_key)))
+
     def unseen_rows(self, stored: DataFrame | None) -> DataFrame:
         rows = self.rows()
         if stored is None:
@@ -37,9 +47,11 @@ def stream_fact(
     A value that does not fit stops the stream before anything of its batch is written.
     """
     spec.require_role(Role.FACT)
+    known_key = None
 
     def merge(batch: DataFrame, _tag: str) -> None:
-        plan_offer(_Delivery(batch, spec), warehouse).commit()
+        nonlocal known_key
+        known_key = plan_offer(_Delivery(batch, spec, known_key), warehouse).commit().keys.stop - 1
 
     return schedule.start(stream, merge)
 

@@ -15,8 +15,8 @@ from spanhouse.layout import time_columns
 from spanhouse.operators.history import Tracking
 from spanhouse.operators.keys import last_key, surrogate_keys
 from spanhouse.operators.mapping import map_columns
+from spanhouse.operators.narrowing import touched_by
 from spanhouse.operators.periods import envelope, merge_stretches
-from spanhouse.operators.skew import touched_by
 from spanhouse.plans.additions import Offer
 from spanhouse.session import materialize
 from spanhouse.sources.keyed import KeyedTable

@@ -9,14 +9,9 @@ from pyspark.sql import functions as F
 from spanhouse.functions.literals import local_table
 from spanhouse.operators.keys import number_rows, surrogate_keys
 from spanhouse.operators.matching import new_rows
+from spanhouse.operators.narrowing import touched_by
 from spanhouse.operators.ordered import LastKnown, NextKnown, RunningMax, RunningSum, scan_groups
-from spanhouse.operators.skew import (
-    MAX_BROADCAST_ROWS,
-    grid_join,
-    lookup_join,
-    spread_join,
-    touched_by,
-)
+from spanhouse.operators.skew import MAX_BROADCAST_ROWS, grid_join, lookup_join, spread_join
 from tests.helpers import assert_dense_keys, bag, second, setting, table, values
 
 ROWS = 6000
@@ -80,7 +75,7 @@ def test_a_hot_keys_window_is_shared_between_tasks(skewed, plain_shuffles):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_spread_join_equals_a_plain_one(spark, tiny_slices, how):
     left = table(spark, "key int, a int", [(1, 0)] * 50 + [(None, 0), (2, 1), (3, 2)] * 20)
-    right = table(spark, "key int, b int", [(1, 1), (1, 2), (None, 3), (3, 4), (4, 5)])
+    right = table(spark, "key bigint, b int", [(1, 1), (1, 2), (None, 3), (3, 4), (4, 5)])
     assert bag(spread_join(left, right, ["key"], how)) == bag(left.join(right, "key", how))
 
 
@@ -121,9 +116,11 @@ def test_lists_of_any_length_become_tables(spark, length):
     assert bag(local_table(spark, listed, "n bigint, name string")) == bag(listed)
 
 
-def test_a_stored_table_is_narrowed_only_for_few_arrivals(spark):
-    stored = table(spark, "key int", [(None,), (1,), (1,), (2,)])
+def test_few_arrivals_narrow_a_table_by_key_and_many_only_by_range(spark):
+    stored = table(spark, "key bigint", [(None,), (0,), (1,), (1,), (2,), (6,)])
     arrivals = table(spark, "key int", [(None,), (1,), (1,), (5,)])
     assert bag(touched_by(arrivals, ["key"])(stored)) == bag([(None,), (1,), (1,)])
+    assert bag(touched_by(arrivals.where("key IS NULL"), ["key"])(stored)) == bag([(None,)])
+    assert touched_by(arrivals.limit(0), ["key"])(stored).isEmpty()
     with setting(spark, MAX_BROADCAST_ROWS, "3"):
-        assert touched_by(arrivals, ["key"])(stored) is stored
+        assert bag(touched_by(arrivals, ["key"])(stored)) == bag([(None,), (1,), (1,), (2,)])

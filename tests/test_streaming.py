@@ -58,6 +58,18 @@ def test_a_streamed_fact_stores_copies_once_and_keeps_its_keys(warehouse, delive
     assert bag(days) == bag([(1, "09/01/2024"), (2, "01/01/2024")])
 
 
+def test_keys_continue_across_the_batches_of_a_backlog(spark, warehouse, tmp_path):
+    inbox, spec = str(tmp_path / "inbox"), LoadSpec.fact("f", "id")
+    for ids in ([1, 2], [2], [2, 3]):
+        table(spark, "id int", zip(ids)).coalesce(1).write.mode("append").parquet(inbox)
+    backlog = read_arrivals(spark, inbox, "id int", max_batch_bytes=1)
+    query = stream_fact(backlog, warehouse, spec, Schedule(str(tmp_path / "progress")))
+    query.awaitTermination()
+    assert len(query.recentProgress) == 3
+    assert sorted(values(warehouse.read("f"), "id")) == [1, 2, 3]
+    assert_dense_keys(warehouse.read("f"))
+
+
 def test_two_streams_share_a_date_dimension_and_no_day_is_too_late(warehouse, deliver):
     def start(stream, schedule):
         next_day = stream.selectExpr("seen + INTERVAL 1 DAY AS due")
