@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanhouse.functions.calendar import day_short, month_num, year_text
@@ -20,27 +20,29 @@ def calendar_rollup(
 ) -> DataFrame:
     """Totals by year, month and weekday (``grain`` 3), with subtotals (2, 1) and overall (0).
 
-    Gives ``fact_rows``, the exact number of distinct ``members`` and the named ``sums``. Facts
-    are reduced to one row per member and finest group before the four grains multiply them.
+    Gives ``fact_rows``, the exact number of distinct ``members`` and the named ``sums``. A member
+    is counted in the first finest group in which it occurs at each grain. That makes the distinct
+    counts additive, so the subtotals are taken from a table with a row per month and weekday.
     """
     day = F.col(time).cast("date")
     levels = {"year": F.year(day), "month_num": F.month(day), "day_short": F.dayofweek(day)}
-    finest = facts.groupBy(*(level.alias(name) for name, level in levels.items()), member).agg(
+    by_member = facts.groupBy(*(level.alias(name) for name, level in levels.items()), member).agg(
         F.min(day).alias("_day"),
         F.count("*").alias("fact_rows"),
         *(F.sum(value).alias(name) for name, value in sums.items()),
     )
-    totals = finest.rollup(*levels).agg(
-        (len(levels) - F.bit_count(F.grouping_id())).alias("grain"),
-        F.min("_day").alias("_day"),
-        F.count_distinct(member).alias("members"),
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("fact_rows", *sums)),
-    )
+    debuts = _debuts(member, list(levels))
+    additive = ("fact_rows", *sums, *debuts)
+    merged = F.min("_day").alias("_day"), *(F.zeroifnull(F.sum(n)).alias(n) for n in additive)
+    finest = by_member.withColumns(debuts).groupBy(*levels).agg(*merged)
+    grain = (len(levels) - F.bit_count(F.grouping_id())).alias("grain")
     labels = (
         F.when(F.col(name).isNotNull(), label(F.col("_day"))).alias(name)
         for name, label in zip(levels, (year_text, month_num, day_short))
     )
-    return totals.select("grain", *labels, "fact_rows", "members", *sums)
+    members = F.array(*debuts)[F.col("grain")].alias("members")
+    totals = finest.rollup(*levels).agg(grain, *merged)
+    return totals.select("grain", *labels, "fact_rows", members, *sums)
 
 
 def as_was_and_as_is(
@@ -88,3 +90,17 @@ def latest_versions(fact: DataFrame, business_key: str, measure: str) -> DataFra
     )
     change = (F.col(measure) - F.col("_original")).alias("change")
     return current.select(*fact.columns, "versions", change)
+
+
+def _debuts(member: str, levels: Sequence[str]) -> dict[str, Column]:
+    """For each grain from 0, a 1 in a member's first row of each group of that grain."""
+    # Even a hot member has at most seven rows per month here.
+    in_order = Window.partitionBy(member).orderBy(*levels)
+    is_first, flags = F.row_number().over(in_order) == 1, []
+    for level in levels:
+        flags.append(is_first)
+        is_first |= ~F.col(level).eqNullSafe(F.lag(level).over(in_order))
+    return {
+        f"_debut_{grain}": (flag & all_filled(member)).cast("int")
+        for grain, flag in enumerate([*flags, F.lit(True)])
+    }
