@@ -48,7 +48,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise SpanhouseError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="spanhouse-")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="spanhouse-"))
+        return context.getCheckpointDir()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -42,6 +42,12 @@ def test_from_source_to_export(run, sample_dir, tmp_path):
     assert (tmp_path / "DUTIES.csv").read_text().startswith("SRG_KEY,ROLE,START_DATE,END_DATE")
 
 
+def test_misfits_can_be_set_aside(run, sample_dir, tmp_path):
+    columns = "claim_id", "claimed_text:claimed:NUMBER(8,2)"
+    run("load", sample_dir, "expense_claims", tmp_path, "sums", *columns, "--fact", "--quarantine")
+    assert run("tables", tmp_path) == "sums\nsums_quarantine\n"
+
+
 def test_forms_run_against_a_database_named_in_a_file(spark, run, tmp_path):
     form = {
         "form_no": 1,

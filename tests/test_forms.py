@@ -1,8 +1,10 @@
 """Checking and running load forms."""
 
+import shutil
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Context, Decimal, InvalidOperation
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -112,7 +114,34 @@ def test_a_form_sees_what_an_earlier_form_added_to_its_source(spark, warehouse):
     assert [each.rows_added for each in run_forms(warehouse, warehouse, forms)] == [1, 2]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+# Each is the source, the target, the fact box, and "column name type size" for every column.
+UNUSUAL_FORMS = [
+    ("staff_snapshots", "a", "Fact", "fte count VARCHAR2 12", "salary select VARCHAR2 9"),
+    ("staff_snapshots", "A", "Fact", "salary COUNT VARCHAR2 12", "seen_at select VARCHAR2 9"),
+    ("staff_snapshots", "a", "Fact", "fte count VARCHAR2 13", "salary select VARCHAR2 9"),
+    ("staff_snapshots", "b", "Fact", "salary pay VARCHAR2 8"),
+    ("staff_snapshots", "b", "Fact", "fte share NUMBER 38,2"),
+    ("staff_snapshots", "b", "Fact", "emp_id id NUMBER 18"),
+    ("staff_snapshots", "b", "Fact", "emp_id user NUMBER 19", "fte share FLOAT 22"),
+    ("roster_checks", "c", None, "seen_at day DATE 0", "seen_at day VARCHAR2 9"),
+    ("time_entries", "c", None, "worked_at x DATE 7", "approved_at day VARCHAR2 9"),
+    ("time_entries", "d", None, "hours_worked hours NUMBER 3", "worked_at t DATE 0"),
+]
+
+
+@pytest.fixture
+def unusual_dir(awkward_dir, tmp_path):
+    folder = shutil.copytree(awkward_dir, tmp_path / "unusual")
+    schema = pq.read_schema(folder / "load_forms.parquet")
+    forms = [
+        dict(zip(schema.names, (number, source, target, box, *zip(*map(str.split, columns)))))
+        for number, (source, target, box, *columns) in enumerate(UNUSUAL_FORMS)
+    ]
+    pq.write_table(pa.Table.from_pylist(forms, schema), folder / "load_forms.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "unusual_dir"])
 def test_the_warehouse_equals_one_loaded_row_by_row(spark, warehouse, request, tables):
     folder = request.getfixturevalue(tables)
     report = load_warehouse_from_forms(spark, str(folder), warehouse.root.path)
@@ -133,7 +162,7 @@ def load_row_by_row(folder):
         target, types, sizes = form["target_table"].lower(), form["new_types"], form["new_sizes"]
         is_fact = form["fact_box"] == "Fact"
         names = [n.lower() for n, t in zip(form["new_names"], types) if is_fact or t != "DATE"]
-        layout = names, types, sizes
+        layout = names, types, [size for size, kind in zip(sizes, types) if kind != "DATE"]
         outcomes.append((form["form_no"], "refused", 0))
         if problems[form["form_no"]] or layouts.get(target, layout) != layout:
             continue
@@ -163,12 +192,24 @@ def converted(value, type_name, size):
             raise ValueError(value)
         return Decimal(value).quantize(Decimal(1).scaleb(-scale), ROUND_HALF_UP, Context(precision))
     if type_name == "VARCHAR2":
-        value = f"{value:%d-%b-%y}".upper() if hasattr(value, "day") else str(value)
-        if len(value.encode()) > int(size):
+        value = as_text(value)
+        if len((value or "").encode()) > int(size):
             raise ValueError(value)
     return value
 
 
+def as_text(value):
+    if hasattr(value, "day"):
+        return f"{value:%d-%b-%y}".upper()
+    if isinstance(value, str):
+        return value
+    if not abs(value) < 1e28:
+        return None
+    digits = Decimal(str(abs(value))).quantize(Decimal("1e-10"), ROUND_HALF_UP, Context(38))
+    shortest = f"{digits:f}".strip("0").removesuffix(".")
+    return ("-" if value < 0 else "") + shortest if shortest else "0"
+
+
 def as_periods(rows, date_at):
     times = defaultdict(list)
     for row in rows:
