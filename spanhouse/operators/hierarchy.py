@@ -85,7 +85,7 @@ def families(nodes: DataFrame, links: DataFrame) -> DataFrame:
         labelled = tables.save(nodes.withColumn("family_id", F.col(node)))
         size = labelled.count()
         tops = labelled.select(F.col(node).alias("node"), F.col(node).alias("reached"))
-        edges = tables.save(_contract(links.toDF("node", "parent").dropna(), tops))
+        edges = tables.save(_shrink(links.toDF("node", "parent").dropna(), tops))
         while edge_count := edges.count():
             hooks = edges.union(edges.select("parent", F.lit(None)))
             forest = hooks.groupBy("node").agg(F.min("parent").alias("parent"))
@@ -94,7 +94,7 @@ def families(nodes: DataFrame, links: DataFrame) -> DataFrame:
             joined = spread_join(labelled, moved, ["family_id"], "left", left_rows=size)
             label = F.coalesce("reached", "family_id").alias("family_id")
             labelled = tables.save(joined.select(*nodes.columns, label))
-            edges = tables.save(_contract(edges, tops, edge_count))
+            edges = tables.save(_shrink(edges, tops, edge_count))
         return materialize(labelled)
 
 
@@ -221,7 +221,7 @@ def _total_cycles(state: DataFrame, size: int) -> DataFrame:
     return state.where("NOT received").unionByName(corrected)
 
 
-def _contract(edges: DataFrame, tops: DataFrame, edge_count: int | None = None) -> DataFrame:
+def _shrink(edges: DataFrame, tops: DataFrame, edge_count: int | None = None) -> DataFrame:
     """Move both ends of each edge to their tops; keep the distinct edges, larger end first."""
     for end in ("node", "parent"):
         edges = spread_join(edges, tops.toDF(end, f"{end}_top"), [end], left_rows=edge_count)

@@ -111,8 +111,7 @@ def form_spec(form: Row) -> LoadSpec:
     """The load that a form without problems asks for."""
     entries = zip(*(form[name] for name in _LISTS), strict=True)
     columns = tuple(
-        ColumnSpec(source, name, column_type(kind, size))
-        for source, name, kind, size in entries
+        ColumnSpec(source, name, column_type(kind, size)) for source, name, kind, size in entries
     )
     role = Role.FACT if form.fact_box == FACT_BOX else Role.DIMENSION
     return LoadSpec(form.target_table, role, columns)
