@@ -26,6 +26,12 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order. For integers, sorting is much faster than NumPy's hash table."""
+    ordered = np.sort(values)
+    return ordered[run_starts(ordered)]
+
+
 def merged_spans(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The maximal spans, in order, that half-open spans form where they touch or overlap."""
     order = np.argsort(starts)
@@ -45,8 +51,10 @@ def mixed(*keys: np.ndarray) -> np.ndarray:
     state = np.uint64(_BASE)
     for key in keys:
         state = state + key.view(np.uint64)
-        state = (state ^ (state >> 30)) * np.uint64(_FIRST)
-        state = (state ^ (state >> 27)) * np.uint64(_SECOND)
+        state ^= state >> 30
+        state *= _FIRST
+        state ^= state >> 27
+        state *= _SECOND
         state ^= state >> 31
     return state
 

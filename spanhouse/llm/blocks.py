@@ -24,7 +24,7 @@ from spanhouse.llm.arrays import mixed, run_starts
 from spanhouse.llm.tasks import MEGABYTE, Batches, Columns, map_batches
 from spanhouse.session import WorkingTables
 
-# Equally long arrays of 64-bit integers, by name.
+# Equally long arrays of integers, by name.
 Records = Mapping[str, np.ndarray]
 
 # A row holds a block of records or, for Spark to add up over all shards, a few sums.

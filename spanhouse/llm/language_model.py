@@ -25,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanhouse.llm.arrays import mixed, owners, run_starts
+from spanhouse.llm.arrays import distinct, mixed, run_starts
 from spanhouse.llm.blocks import BLOCKS, BlockTable, Inbox, Records, Shards, keep, sums
 from spanhouse.llm.corpus import staging, text_of, texts
 from spanhouse.llm.seating import draw_tables
@@ -41,7 +41,7 @@ _END = 0
 _NO_ID = -(1 << 63)
 
 _CHUNK_BYTES = 6 * MEGABYTE
-_SCORES = "doc long, tag long, n_tokens long, n_known long, base_score double, score double"
+_SCORES = "doc long, tag int, n_tokens long, n_known long, base_score double, score double"
 
 
 @dataclass(frozen=True)
@@ -151,7 +151,7 @@ def score(docs: DataFrame, model: Model, tables: WorkingTables) -> DataFrame:
     knows only the unknown word, and gives every text the probability 1.
     """
     setup, shards = model.setup, model.setup.shards
-    rows = texts(docs, F.hash(text_of(docs)).cast("long").bitwiseAND(0xFFFFFF).alias("tag"))
+    rows = texts(docs, F.hash(text_of(docs)).alias("tag"))
     rows = rows.withColumn("doc", F.coalesce("doc_id", F.lit(_NO_ID)))
     common = _common_figures(model)
 
@@ -216,34 +216,42 @@ def _prepare(rows: DataFrame, settings: Settings, tables: WorkingTables) -> _Set
     return _Setup(settings, shards, rows.sparkSession.sparkContext.broadcast(common), tokens, vocabulary)
 
 
-def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of some texts' distinct tokens, each token's place among them, each text's count."""
-    words = Words.of(column, LOWER_CASE)
-    hashes, places = words.hashed_vocabulary()
-    places = np.insert(places, words.bounds[1:], len(hashes))
-    return np.append(hashes.view(np.int64), _END), places, words.counts + 1
+def _tokens(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every token of some texts, and each text's number of tokens."""
+    hashes, counts = [], []
+    # Small pieces stay in the processor's cache while they are hashed.
+    for piece in chunks([chunk], MEGABYTE // 4):
+        words = Words.of(piece["text"], LOWER_CASE)
+        hashes.append(np.insert(words.hashes().view(np.int64), words.bounds[1:], _END))
+        counts.append(words.counts + 1)
+    return np.concatenate(hashes), np.concatenate(counts)
 
 
 def _word_counts(batches: Batches) -> Iterator[Columns]:
     for chunk in chunks(batches, 2 * _CHUNK_BYTES):
-        hashes, places, _ = _tokens(chunk["text"])
-        yield hashes, np.bincount(places)
+        yield np.unique(_tokens(chunk)[0], return_counts=True)
 
 
 def _coded_chunks(setup: _Setup, batches: Batches) -> Iterator[tuple]:
     """Chunks with their ``_tokens``, a common word coded by its rank and any other below 0."""
     common = pd.Index(setup.common.value)
     for chunk in chunks(batches, _CHUNK_BYTES):
-        hashes, places, counts = _tokens(chunk["text"])
-        ranks = common.get_indexer(hashes)
-        yield chunk, np.where(ranks >= 0, ranks, hashes | -1 << 63), places, counts
+        hashes, counts = _tokens(chunk)
+        codes = common.get_indexer(hashes)
+        rare = np.flatnonzero(codes < 0)
+        codes[rare] = hashes[rare] | -1 << 63
+        yield chunk, codes, counts
 
 
 def _find_pairs(setup: _Setup, batches: Batches) -> Iterator[Columns]:
-    for _, codes, places, _ in _coded_chunks(setup, batches):
-        pairs = np.roll(places, 1).astype(np.int64) << 32 | places
-        pairs, customers = np.unique(pairs, return_counts=True)
-        context, dish = codes[pairs >> 32], codes[pairs.astype(np.int32)]
+    """Send every pair to its shard, having counted up those of two common words."""
+    for _, dish, _ in _coded_chunks(setup, batches):
+        context = np.roll(dish, 1)
+        rare = (context | dish) < 0
+        pairs, customers = np.unique((context << 32 | dish)[~rare], return_counts=True)
+        context = np.append(pairs >> 32, context[rare])
+        dish = np.append(pairs.astype(np.int32), dish[rare])
+        customers = np.append(customers, np.ones(rare.sum(), np.int64))
         targets = setup.shards.of(context, dish)
         yield setup.shards.send("found", targets, context=context, dish=dish, customers=customers)
 
@@ -378,14 +386,12 @@ def _common_figures(model: Model) -> Broadcast[Records]:
 
 def _ask(setup: _Setup, batches: Batches) -> Iterator[Columns]:
     """Ask for the figures of each uncommon word, on behalf of the pair shards that will need them."""
-    for _, codes, places, _ in _coded_chunks(setup, batches):
-        dish = codes[places]
-        rare = np.flatnonzero(dish < 0)
-        as_dish = setup.shards.of(dish[rare - 1], dish[rare])
-        as_context = setup.shards.of(dish[rare], dish.take(rare + 1, mode="wrap"))
-        asked = np.unique(np.append(as_dish, as_context) << 32 | np.tile(places[rare], 2))
-        words = codes[asked.astype(np.int32)]
-        yield setup.shards.send("asked", setup.shards.of(words), word=words, sender=asked >> 32)
+    for _, codes, _ in _coded_chunks(setup, batches):
+        rare = np.flatnonzero(codes < 0)
+        as_dish = setup.shards.of(codes[rare - 1], codes[rare])
+        as_context = setup.shards.of(codes[rare], codes[rare + 1])
+        words, senders = np.repeat(codes[rare], 2), np.column_stack([as_dish, as_context]).ravel()
+        yield setup.shards.send("asked", setup.shards.of(words), word=words, sender=senders)
 
 
 def _answer(setup: _Setup, inbox: Inbox) -> Iterator[Columns]:
@@ -393,16 +399,15 @@ def _answer(setup: _Setup, inbox: Inbox) -> Iterator[Columns]:
     index = pd.Index(words["word"])
     for asked in inbox.stream("asked"):
         places = index.get_indexer(asked["word"])
-        known = np.unique((asked["sender"] << 32 | places)[places >= 0])
+        known = distinct((asked["sender"] << 32 | places)[places >= 0])
         figures = {name: values[known.astype(np.int32)] for name, values in words.items()}
         yield setup.shards.send("answers", known >> 32, **figures)
 
 
 def _visit(setup: _Setup, batches: Batches) -> Iterator[Columns]:
-    for chunk, codes, places, counts in _coded_chunks(setup, batches):
-        dish, rows = codes[places], owners(counts)
+    for chunk, dish, counts in _coded_chunks(setup, batches):
         context = np.roll(dish, 1)
-        origin = {name: chunk[name].to_numpy()[rows] for name in ("doc", "tag")}
+        origin = {name: np.repeat(chunk[name].to_numpy(), counts) for name in ("doc", "tag")}
         targets = setup.shards.of(context, dish)
         yield setup.shards.send("visits", targets, context=context, dish=dish, **origin)
 

@@ -23,12 +23,14 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanhouse.llm.arrays import (
+    distinct,
     flattened,
     merged_spans,
     mixed,
@@ -110,7 +112,11 @@ def _suspect_passages(rows: DataFrame, width: int, tables: WorkingTables) -> Dat
 
 
 def _anchors(batches: Batches, width: int) -> Iterator[Columns]:
-    """The runs of windows that share an anchor, as spans of their first words."""
+    """The runs of windows that share an anchor, as spans of their first words.
+
+    Only an anchor's first run in a batch is shuffled by it. The others are known to repeat, and are
+    scattered, so that a passage which very many documents share makes no hot key.
+    """
     gram = max(2 * width // 5, 1)
     for chunk in chunks(batches):
         words = Words.of(chunk["text"], AS_WRITTEN)
@@ -122,8 +128,10 @@ def _anchors(batches: Batches, width: int) -> Iterator[Columns]:
         starts = windows[runs] - words.bounds[rows]
         spans = starts << _HALF | starts + np.diff(runs, append=len(windows))
         routes = chunk["route"].to_numpy()[rows]
-        anchors, firsts = _combined(grams[chosen[runs]], mixed(routes, spans))
-        yield anchors, np.bincount(firsts)[firsts] > 1, routes, spans
+        anchors = grams[chosen[runs]]
+        origins = _first_occurrences(anchors)
+        keys = np.where(origins == np.arange(len(anchors)), anchors, mixed(routes, spans))
+        yield keys.view(np.int64), np.bincount(origins)[origins] > 1, routes, spans
 
 
 def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -135,16 +143,10 @@ def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     return (least & _LOW_HALF).astype(np.int64)
 
 
-def _combined(hashes: np.ndarray, salts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Shuffle keys, and where in the batch each hash first occurs.
-
-    Only that first occurrence keeps its hash as its key. The others are known to repeat already,
-    and are scattered, so that a passage which very many documents share makes no hot key.
-    """
-    _, firsts, kinds = np.unique(hashes, return_index=True, return_inverse=True)
-    keys = mixed(hashes, salts)
-    keys[firsts] = hashes[firsts]
-    return keys.view(np.int64), firsts[kinds]
+def _first_occurrences(hashes: np.ndarray) -> np.ndarray:
+    """For each hash, the index at which it first occurs."""
+    kinds, _ = pd.factorize(hashes)
+    return run_starts(np.maximum.accumulate(kinds))[kinds]
 
 
 def _passages(batches: Batches, width: int) -> Iterator[Columns]:
@@ -162,9 +164,9 @@ def _passages(batches: Batches, width: int) -> Iterator[Columns]:
 
 def _numbered(batches: Batches) -> Iterator[Columns]:
     """Number the sorted passages of a partition, giving those of repeated rows once."""
-    distinct = (passage for passage, _ in groupby(rows_of(batches)))
+    passages = (passage for passage, _ in groupby(rows_of(batches)))
     first = TaskContext.get().partitionId() << _HALF
-    return columns_of((number, *passage) for number, passage in enumerate(distinct, first))
+    return columns_of((number, *passage) for number, passage in enumerate(passages, first))
 
 
 def _earlier_passages(passages: DataFrame, width: int) -> DataFrame:
@@ -184,10 +186,10 @@ def _windows(batches: Batches, width: int) -> Iterator[Columns]:
         numbers = chunk["passage"].to_numpy()
         rows = owners(words.counts - width + 1)
         hashes = window_hashes(words.hashes(), width)[words.window_starts(width)]
-        distinct, firsts, kinds = np.unique(hashes, return_index=True, return_inverse=True)
-        order = np.argsort(firsts)
-        yield distinct[order].view(np.int64), numbers[rows[firsts[order]]], pa.nulls(len(firsts))
-        pairs = np.unique(np.delete(rows << _HALF | rows[firsts[kinds]], firsts))
+        origins = _first_occurrences(hashes)
+        new = origins == np.arange(len(hashes))
+        yield hashes[new].view(np.int64), numbers[rows[new]], pa.nulls(new.sum())
+        pairs = distinct(rows[~new] << _HALF | rows[origins[~new]])
         later, earlier = numbers[pairs >> _HALF], numbers[pairs & _LOW_HALF]
         yield mixed(later, earlier).view(np.int64), later, earlier
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from spanhouse.llm.arrays import ranges
+from spanhouse.llm.arrays import mixed, ranges
 
 _SPACE = ord(" ")
 _WHITE_SPACE = b" \t\n\v\f\r"
@@ -21,6 +21,10 @@ AS_WRITTEN = bytes.maketrans(_WHITE_SPACE, b" " * len(_WHITE_SPACE))
 LOWER_CASE = AS_WRITTEN.lower()
 ALPHANUMERIC = bytes.maketrans(_NOT_ALPHANUMERIC, b" " * len(_NOT_ALPHANUMERIC)).lower()
 
+# Masks of the first 0 to 8 bytes of a little-endian number.
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_SHORT_WORD_BYTES = 40
+
 
 @dataclass(frozen=True)
 class Words:
@@ -68,13 +72,17 @@ class Words:
         coded = pa.Array.from_buffers(pa.large_string(), len(self), buffers).dictionary_encode()
         return pc.ascii_rtrim(coded.dictionary, " "), coded.indices.to_numpy()
 
-    def hashed_vocabulary(self) -> tuple[np.ndarray, np.ndarray]:
-        """An unsigned 64-bit hash of each distinct word, and each word's place among them."""
-        terms, places = self.vocabulary()
-        hashes = map(xxh3_64_intdigest, terms.cast(pa.large_binary()).to_pylist())
-        return np.fromiter(hashes, np.uint64, len(terms)), places
-
     def hashes(self) -> np.ndarray:
-        """An unsigned 64-bit hash of every word."""
-        hashes, places = self.hashed_vocabulary()
-        return hashes[places]
+        """An unsigned 64-bit hash of every word, which takes in eight bytes of all words at once."""
+        eights = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=(1,))
+        starts, sizes = self.edges[:-1], np.diff(self.edges)
+        hashes = mixed(eights[starts] & _FIRST_BYTES.take(sizes, mode="clip"))
+        longer = np.flatnonzero(sizes > 8)
+        for offset in range(8, _SHORT_WORD_BYTES, 8):
+            left = sizes[longer] - offset
+            further = eights[starts[longer] + offset] & _FIRST_BYTES.take(left, mode="clip")
+            hashes[longer] = mixed(hashes[longer] + further)
+            longer = longer[left > 8]
+        for word in longer.tolist():
+            hashes[word] = xxh3_64_intdigest(self.joined(word, word + 1))
+        return hashes
