@@ -58,7 +58,7 @@ class Settings:
     samples: int = 3
     seed: int = 0
     shard_tokens: int = 3_000_000
-    min_shards: int = 6
+    min_shards: int = 2
     fan_out: int = 256
     # The commonest words get short codes, and their figures are broadcast instead of looked up.
     common_words: int = 1 << 18
@@ -389,7 +389,7 @@ def _ask(setup: _Setup, batches: Batches) -> Iterator[Columns]:
     for _, codes, _ in _coded_chunks(setup, batches):
         rare = np.flatnonzero(codes < 0)
         as_dish = setup.shards.of(codes[rare - 1], codes[rare])
-        as_context = setup.shards.of(codes[rare], codes[rare + 1])
+        as_context = setup.shards.of(codes[rare], codes.take(rare + 1, mode="wrap"))
         words, senders = np.repeat(codes[rare], 2), np.column_stack([as_dish, as_context]).ravel()
         yield setup.shards.send("asked", setup.shards.of(words), word=words, sender=senders)
 

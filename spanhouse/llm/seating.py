@@ -22,6 +22,7 @@ TABULATED_CUSTOMERS = 256
 
 _CELLS_AT_ONCE = 1 << 20
 _BISECTIONS = 48
+_LEAST_CHANCE = 1e-6
 
 
 def draw_tables(
@@ -70,7 +71,13 @@ def _further_tables(
         elsewhere = rates * odds * (1 + odds) ** -discount
         too_few = at_first + elsewhere < others
         low, high = np.where(too_few, middle, low), np.where(too_few, high, middle)
-    mean = -rates / discount * np.expm1(-discount * np.log1p(odds))
-    explained = elsewhere**2 / (elsewhere * (1 + at_first) + at_first * (1 + odds))
-    trials = np.clip(np.ceil(mean**2 / np.maximum(explained, np.finfo(float).tiny)), 1, others)
-    return rng.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1.0))
+
+    # The second and third cumulants of the number of customers, at the first table and elsewhere.
+    first_spread, other_spread = at_first * (1 + odds), elsewhere * (1 + at_first)
+    spread = first_spread + other_spread
+    skew = first_spread * (1 + 2 * odds + elsewhere) + other_spread * (1 + at_first)
+    unconditioned = -rates / discount * np.expm1(-discount * np.log1p(odds))
+    mean = unconditioned + (elsewhere * skew / spread - other_spread) / (2 * spread)
+    chance = 1 - (unconditioned - elsewhere**2 / spread) / mean
+    trials = np.maximum(np.round(mean / np.maximum(chance, _LEAST_CHANCE)), 1)
+    return np.minimum(rng.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1)), others)
