@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -12,11 +13,11 @@ from spanhouse.llm.tasks import Batches, Columns, map_batches
 from spanhouse.operators.skew import spread_join
 from spanhouse.session import WorkingTables
 
-_LINKS_AT_ONCE = 1_000_000
 
-
-def connected_components(links: DataFrame, tables: WorkingTables) -> DataFrame:
-    """Give each ``node`` of the links, two columns of longs, the smallest node it reaches as ``root``.
+def connected_components(
+    links: DataFrame, tables: WorkingTables, links_at_once: int = 1_000_000
+) -> DataFrame:
+    """Give each ``node`` of the links, two columns of longs, the smallest it reaches as ``root``.
 
     The roots themselves are left out. Links are kept pointing from the larger node to the smaller.
     A pass first merges what each task's links connect, with all links out of one node in one task,
@@ -25,9 +26,10 @@ def connected_components(links: DataFrame, tables: WorkingTables) -> DataFrame:
     """
     first, second = links.columns
     links = links.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("root"))
+    merge = partial(_merge, links_at_once=links_at_once)
     while True:
         by_node = links.distinct().repartition("node").sortWithinPartitions("node")
-        merged = tables.save(map_batches(by_node, _merge, "node long, root long"))
+        merged = tables.save(map_batches(by_node, merge, "node long, root long"))
         ends = merged.select(F.expr("stack(2, node, 1, 0, root, 0, 1) AS (node, outs, ins)"))
         degrees = ends.groupBy("node").agg(F.sum("outs").alias("outs"), F.max("ins").alias("ins"))
         count, most = degrees.agg(F.sum("outs"), F.max(F.col("outs") + F.col("ins"))).first()
@@ -52,13 +54,12 @@ def stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes[below], nodes[roots[below]]
 
 
-def _merge(batches: Batches) -> Iterator[Columns]:
-    waiting, count = [], 0
+def _merge(batches: Batches, links_at_once: int) -> Iterator[Columns]:
+    waiting = np.empty((2, 0), np.int64)
     for batch in batches:
-        waiting.append(np.stack([column.to_numpy() for column in batch.columns]))
-        count += len(batch)
-        if count >= _LINKS_AT_ONCE:
-            yield stars(*np.hstack(waiting))
-            waiting, count = [], 0
-    if waiting:
-        yield stars(*np.hstack(waiting))
+        waiting = np.hstack([waiting, [column.to_numpy() for column in batch.columns]])
+        while waiting.shape[1] > links_at_once and waiting[0, links_at_once] < waiting[0, -1]:
+            cut = np.searchsorted(waiting[0], waiting[0, links_at_once], side="right")
+            yield stars(*waiting[:, :cut])
+            waiting = waiting[:, cut:]
+    yield stars(*waiting)

@@ -43,6 +43,7 @@ class Layout:
     def __init__(self, words: Sequence[str], rng: random.Random):
         self._words, self._rng = words, rng
         self._style = rng.choice(("tags", "tags", "names", "names", "bare"))
+        self._holder = "td" if self._style == "bare" and self._maybe(0.3) else "div"
         self._main: list[str] = []
 
     def page(self) -> tuple[str, str]:
@@ -52,6 +53,8 @@ class Layout:
         if self._style != "bare" and self._maybe(0.4):
             middle = self._wrap("main" if self._style == "tags" else 'div id="main"', middle)
         body = before + middle + self._furniture(side=0.3, advert=0.2, footer=0.9, notice=0.2)
+        if self._holder == "td":
+            body = self._wrap("table", self._wrap("tr", body))
         if self._maybe(0.4):
             body = self._wrap('div class="page"', body)
         return self._wrap("html", self._wrap("body", body)), "\n".join(self._main)
@@ -64,9 +67,7 @@ class Layout:
         if len(parts) > 1 or self._maybe(0.3):
             parts = [self._wrap("section" if self._style == "tags" else "div", part) for part in parts]
         name = self._rng.choice(REGION_WORDS["content"].split())
-        tag = {"tags": "article", "names": f'div class="{name}"', "bare": "div"}[self._style]
-        if self._style == "bare" and self._maybe(0.3):
-            return self._wrap("table", self._wrap("tr", self._wrap("td", headline + "".join(parts))))
+        tag = {"tags": "article", "names": f'div class="{name}"', "bare": self._holder}[self._style]
         if self._maybe(0.15):
             return headline + self._wrap(tag, "".join(parts))
         inside = self._furniture(True, share=0.15, comments=0.15, footer=0.1)
@@ -105,7 +106,7 @@ class Layout:
         if region == "form":
             tag = "form"
         elif not always_marked and self._maybe(0.7 if self._style == "bare" else 0.05):
-            tag = "div"
+            tag = self._holder
         elif self._style == "tags" and region in _SEMANTIC_TAGS:
             tag = _SEMANTIC_TAGS[region]
         else:

@@ -52,10 +52,17 @@ _DIGIT_PART = re.compile(rf"plus |\+ |{_DOT}| dash |{_DIGIT}| ")
 
 # What an address has from its at sign on, and the most that it can have before it.
 _LABEL = r"[a-z0-9-]{1,63}"
-_DOMAIN = re.compile(rf"(?P<at>{_MARKED_AT}|@| at ){_LABEL}(?:(?:{_DOT}|\.){_LABEL})+")
+_DOMAIN = re.compile(rf"(?P<at>{_MARKED_AT}|@| at ){_LABEL}(?:(?:{_DOT}|\.)(?P<last>{_LABEL}))+")
 _MAILBOX = re.compile(rf"(?<![a-z0-9._%+-])(?:[a-z0-9._%+-]|{_DOT}(?=[a-z0-9]))++\Z")
 _MAILBOX_CHARS = 128
 _DOT_PART = re.compile(_DOT)
+_NO_PLAIN_WORD = re.compile(r"[a-z](?:[0-9]|[._][a-z0-9])")
+
+# Common and reserved top-level domains, without those that are frequent English words.
+_TOP_LEVEL_DOMAINS = frozenset(
+    "com org net edu gov mil int info biz dev app io ai co eu uk de fr es nl ch se dk fi pl cz ru"
+    " cn jp kr au nz ca br mx za example invalid test".split()
+)
 
 
 class Edit(NamedTuple):
@@ -125,23 +132,28 @@ def spelled_digits(text: str) -> Iterator[tuple[int, int, str]]:
 def at_and_dot(text: str) -> Iterator[tuple[int, int, str]]:
     """Restore the signs in addresses such as ``ann [at] example (dot) org``.
 
-    The bare word "at" counts only if a dot is disguised too, if it is in capitals amid lower
-    case, or if what precedes it is no plain word, so that "see us at example.org" stays prose.
+    The bare word "at" counts only before a common top-level domain, and only if a dot is disguised
+    too, if it is in capitals amid lower case, or if what precedes it is no plain word. So "see us at
+    example.org" and "look at the dot on it" stay prose.
     """
     lower, done = _lower(text), 0
     for domain in _DOMAIN.finditer(lower):
-        mailbox = _MAILBOX.search(lower, max(done, domain.start() - _MAILBOX_CHARS), domain.start())
+        start, end = domain.span("at")
+        mailbox = _MAILBOX.search(lower, max(done, start - _MAILBOX_CHARS), start)
         if mailbox is None:
             continue
-        before = [(*dot.span(), ".") for dot in _DOT_PART.finditer(lower, *mailbox.span())]
-        after = [(*dot.span(), ".") for dot in _DOT_PART.finditer(lower, domain.end("at"), domain.end())]
-        stressed = text[slice(*domain.span("at"))].isupper() and text[slice(*mailbox.span())].islower()
-        telling = before or after or stressed or re.search(r"[a-z][._0-9]*[._0-9][a-z0-9]", mailbox[0])
-        if domain["at"] != " at " or telling:
-            yield from (*before, (*domain.span("at"), "@"), *after)
+        before, after = _dots(lower, *mailbox.span()), _dots(lower, end, domain.end())
+        stressed = text[start:end].isupper() and text[mailbox.start() : start].islower()
+        telling = before or after or stressed or _NO_PLAIN_WORD.search(mailbox[0])
+        if domain["at"] != " at " or (telling and domain["last"] in _TOP_LEVEL_DOMAINS):
+            yield from (*before, (start, end, "@"), *after)
             done = domain.end()
 
 
+def _dots(text: str, start: int, end: int) -> list[tuple[int, int, str]]:
+    return [(*dot.span(), ".") for dot in _DOT_PART.finditer(text, start, end)]
+
+
 def _source_of(edits: Sequence[Edit], position: int) -> Span:
     """The span that one character of a rewritten text came from."""
     passed = bisect_right(edits, position, key=lambda edit: edit.start)
