@@ -9,10 +9,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanhouse.functions.aggregates import total
 from spanhouse.functions.clock import calendar_day
 from spanhouse.functions.comparison import all_filled
-from spanhouse.functions.literals import long_array
+from spanhouse.functions.literals import local_table, long_array
 from spanhouse.operators.batches import batch_numbers
 from spanhouse.operators.history import Tracking
 from spanhouse.operators.skew import spread_join
@@ -24,7 +23,15 @@ _FEATURES = ("_silence", "_is_latest", "_latest_silence", "_lag", "_in_last_batc
 # Examples are counted on a grid of this mesh, so the fit costs the same however many there are.
 _FEATURE_MESH = 0.25
 _RIDGE = 1e-3
-_FEWEST_EXAMPLES_PER_OUTCOME = 20
+
+# Two imagined periods join every fit, so that it exists even with one outcome or no example: one
+# just seen, which tends to grow, and one silent for a year. Each row is features, label and weight.
+_PRIOR_EXAMPLES = (
+    (0, 1, 0, 0, 1, 1, 0.7),
+    (0, 1, 0, 0, 1, 0, 0.3),
+    (6, 1, 6, 0, 0, 1, 0.1),
+    (6, 1, 6, 0, 0, 0, 0.9),
+)
 
 # "Now" is this quantile of the periods' last days, so a few mistyped years cannot move it.
 _PRESENT_QUANTILE = 0.99
@@ -39,7 +46,7 @@ def score_open_periods(
 
     A logistic regression learns how periods fared in each of the ``lessons`` batches before the
     last. ``score`` uses nothing from the last batch; ``grew`` tells what that batch really did.
-    With too few earlier periods to learn from, the score only falls with a period's age.
+    A prior that weighs as much as two periods lets the score fall with a period's age.
     """
     numbers = batch_numbers(snapshots, batch) or [0]
     previous = dict(zip(numbers[1:], numbers))
@@ -131,11 +138,10 @@ def _fit_chance(examples: DataFrame) -> Column:
     """The learned chance of ``grew``, as an expression over the feature columns."""
     on_grid = ((F.round(F.col(n) / _FEATURE_MESH) * _FEATURE_MESH).alias(n) for n in _FEATURES)
     counted = examples.groupBy(*on_grid, F.col("grew").cast("double").alias("label")).count()
+    schema = ", ".join(f"{name} double" for name in counted.columns)
+    counted = counted.union(local_table(examples.sparkSession, _PRIOR_EXAMPLES, schema))
     # The grid has some thousands of cells at most. One fixed order makes the fit repeatable.
-    cells = materialize(counted.repartition(1).sortWithinPartitions(*_FEATURES, "label"))
-    outcomes = cells.agg(*(total(F.when(F.col("label") == n, F.col("count"))) for n in (0, 1)))
-    if min(outcomes.first()) < _FEWEST_EXAMPLES_PER_OUTCOME:
-        return 1 / (2 + F.col("_silence"))
+    cells = materialize(counted.repartition(1).sortWithinPartitions(*counted.columns))
     vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(cells)
     model = LogisticRegression(weightCol="count", regParam=_RIDGE).fit(vectors)
     terms = (float(weight) * F.col(name) for name, weight in zip(_FEATURES, model.coefficients))
