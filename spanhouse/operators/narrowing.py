@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spanhouse.layout import column, is_exact_number, quoted
-from spanhouse.operators.skew import key_hash, max_broadcast_rows
+from spanhouse.operators.skew import key_hash, max_broadcast_rows, spread_join
+from spanhouse.session import materialize
 
 Scope = Callable[[DataFrame], DataFrame]
 
+_HASH = "_touched"
+
 
 def touched_by(arrivals: DataFrame, keys: Sequence[str]) -> Scope:
-    """A filter that narrows a stored table, without shuffling it, to the keys in ``arrivals``.
+    """A filter that narrows a stored table to the keys in ``arrivals``, however many they are.
 
     It keeps or drops all rows of a key together, and may keep more keys than were asked for.
     The range of the arrivals' ids and times reaches the scan, which skips files outside it.
@@ -26,12 +29,28 @@ def touched_by(arrivals: DataFrame, keys: Sequence[str]) -> Scope:
 
 
 def with_keys_of(arrivals: DataFrame, keys: Sequence[str], size: int) -> Scope:
-    """A filter for the keys whose hashes occur in ``size`` arrivals; for all if those are many."""
-    if size > max_broadcast_rows(arrivals.sparkSession):
-        return lambda stored: stored
-    hashed = key_hash(arrivals, keys)
-    hashes = F.broadcast(arrivals.select(hashed.alias("_touched")))
-    return lambda stored: stored.join(hashes, hashed == F.col("_touched"), "left_semi")
+    """A filter for the keys whose hashes occur in ``size`` arrivals.
+
+    The hashes are broadcast if they can be made few enough: by dropping repeats, and then those
+    that the stored table lacks, for which only hashes are shuffled. If they are still too many,
+    the stored rows are shuffled to them.
+    """
+    limit, hashed = max_broadcast_rows(arrivals.sparkSession), key_hash(arrivals, keys)
+    arrived = arrivals.select(hashed.alias(_HASH))
+    if size > limit:
+        arrived = materialize(arrived.distinct())
+        size = arrived.count()
+
+    def narrow(stored: DataFrame) -> DataFrame:
+        tagged, wanted, count = stored.withColumn(_HASH, hashed), arrived, size
+        if count > limit:
+            wanted = materialize(tagged.select(_HASH).distinct().join(arrived, _HASH, "left_semi"))
+            count = wanted.count()
+        if count > limit:
+            return spread_join(tagged, wanted, [_HASH], "left_semi").drop(_HASH)
+        return tagged.join(F.broadcast(wanted), _HASH, "left_semi").drop(_HASH)
+
+    return narrow
 
 
 def _extent(rows: DataFrame) -> tuple[int, Column]:

@@ -116,11 +116,13 @@ def test_lists_of_any_length_become_tables(spark, length):
     assert bag(local_table(spark, listed, "n bigint, name string")) == bag(listed)
 
 
-def test_few_arrivals_narrow_a_table_by_key_and_many_only_by_range(spark):
+def test_any_number_of_arrivals_narrows_a_table_by_key(spark):
     stored = table(spark, "key bigint", [(None,), (0,), (1,), (1,), (2,), (6,)])
     arrivals = table(spark, "key int", [(None,), (1,), (1,), (5,)])
     assert bag(touched_by(arrivals, ["key"])(stored)) == bag([(None,), (1,), (1,)])
     assert bag(touched_by(arrivals.where("key IS NULL"), ["key"])(stored)) == bag([(None,)])
     assert touched_by(arrivals.limit(0), ["key"])(stored).isEmpty()
-    with setting(spark, MAX_BROADCAST_ROWS, "3"):
-        assert bag(touched_by(arrivals, ["key"])(stored)) == bag([(None,), (1,), (1,), (2,)])
+    # These limits admit the distinct arrivals, only those that are stored, and not even those.
+    for limit in ("3", "2", "1"):
+        with setting(spark, MAX_BROADCAST_ROWS, limit):
+            assert bag(touched_by(arrivals, ["key"])(stored)) == bag([(None,), (1,), (1,)])
