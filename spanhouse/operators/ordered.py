@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from spanhouse.functions.comparison import sorts_after
 from spanhouse.layout import quoted
 from spanhouse.operators.skew import sample_slices
+from spanhouse.session import materialize
 
 _SLICE = "_slice"
 
@@ -105,6 +106,7 @@ def scan_groups(
     order: Sequence[str],
     *steps: Mapping[str, Running],
     spread_like: DataFrame | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add running columns to the rows of each key, taken in ascending ``order``, nulls first.
 
@@ -112,26 +114,38 @@ def scan_groups(
     and one sort. Rows that tie in ``order`` stay in one slice, so aggregate large ties first or
     add a column that parts them.
 
-    Finding hot keys reads the key and order columns twice. If ``rows`` is costly to compute,
-    pass as ``spread_like`` something cheaper in which those columns are distributed alike.
+    Finding hot keys reads the key and order columns twice, or once if ``row_count`` is given. If
+    ``rows`` is costly to compute, pass as ``spread_like`` something cheaper in which those columns
+    are distributed alike.
     """
-    slicing = _find_slicing(rows if spread_like is None else spread_like, keys, order)
-    groups = list(keys)
-    if slicing is not None:
-        rows = rows.withColumn(_SLICE, slicing.slice_number())
-        groups.append(_SLICE)
-    window = Window.partitionBy(*groups).orderBy(*order)
+    slicing = _find_slicing(rows if spread_like is None else spread_like, keys, order, row_count)
+    if slicing is None:
+        window = Window.partitionBy(*keys).orderBy(*order)
+        return reduce(lambda so_far, step: _within_slices(so_far, step, window), steps, rows)
+
+    rows = rows.withColumn(_SLICE, slicing.slice_number())
+    window = Window.partitionBy(*keys, _SLICE).orderBy(*order)
+    # Later steps' summaries build on earlier steps, so the hot rows are set aside for them once.
+    fix = materialize if len(steps) > 1 else lambda lazy: lazy
+    hot = fix(rows.where(slicing.may_be_hot))
     for step in steps:
-        inputs = {_input(name): running.value for name, running in step.items()}
-        prepared = rows.withColumns(inputs)
-        rows = prepared.withColumns(
-            {name: each.along(_input(name), window, each.inclusive) for name, each in step.items()}
-        ).drop(*inputs)
-        if slicing is not None:
-            rows = _add_other_slices(rows, slicing.carries(prepared, step), step)
+        carries = fix(slicing.carries(_with_inputs(hot, step), step))
+        rows, hot = (
+            _add_other_slices(_within_slices(each, step, window), carries, step)
+            for each in (rows, hot)
+        )
     return rows.drop(_SLICE)
 
 
+def _with_inputs(rows: DataFrame, step: Mapping[str, Running]) -> DataFrame:
+    return rows.withColumns({_input(name): running.value for name, running in step.items()})
+
+
+def _within_slices(rows: DataFrame, step: Mapping[str, Running], window: WindowSpec) -> DataFrame:
+    results = {n: each.along(_input(n), window, each.inclusive) for n, each in step.items()}
+    return _with_inputs(rows, step).withColumns(results).drop(*map(_input, step))
+
+
 @dataclass(frozen=True)
 class _Slicing:
     """Where the hot keys are cut.
@@ -167,7 +181,7 @@ class _Slicing:
         return [(F.col(name), F.get(self.cuts[name], number - 1)) for name in names]
 
     def carries(self, rows: DataFrame, step: Mapping[str, Running]) -> DataFrame:
-        """One row per slice, holding what the other slices of its key contribute to it."""
+        """One row per slice of the hot ``rows``, with what its key's other slices contribute."""
         inputs = {_input(name): running for name, running in step.items()}
         has_value = reduce(or_, map(F.isnotnull, inputs))
         listed = rows.sparkSession.range(0, 1, 1, 1).select(F.posexplode(self.cuts))
@@ -176,7 +190,7 @@ class _Slicing:
         )
         position = F.struct(*self.order)
         summaries = (
-            rows.where(self.may_be_hot & has_value)
+            rows.where(has_value)
             .unionByName(every_slice, allowMissingColumns=True)
             .groupBy(*self.keys, _SLICE)
             .agg(*(each.summary(F.col(n), position).alias(n) for n, each in inputs.items()))
@@ -188,9 +202,11 @@ class _Slicing:
         )
 
 
-def _find_slicing(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Slicing | None:
+def _find_slicing(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None
+) -> _Slicing | None:
     """Cut each hot key wherever a slice's worth of its sampled rows has gone by."""
-    sample = sample_slices(rows.select(*keys, *order))
+    sample = sample_slices(rows.select(*keys, *order), row_count)
     if sample is None:
         return None
     before = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
