@@ -13,7 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from spanhouse.errors import SpanhouseError
-from spanhouse.sources.files import Location
+from spanhouse.sources.files import Location, Workspace
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -77,7 +77,7 @@ class WorkingTables:
     checkpoint inherits an estimate that each pass of self-joins would square.
     """
 
-    def __init__(self, folder: Location):
+    def __init__(self, folder: Workspace):
         self.folder = folder
 
     def add(self, name: str, rows: DataFrame) -> DataFrame:
@@ -90,6 +90,10 @@ class WorkingTables:
         """Write rows as a table of their own, and give them as read from there."""
         return self.add(uuid.uuid4().hex, rows)
 
+    def discard(self, name: str) -> None:
+        """Remove one of these tables, or a partition of one, before the others go."""
+        self.folder.discard(name)
+
 
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[WorkingTables]:

@@ -80,9 +80,9 @@ class Location:
                     self._hadoop("io.IOUtils").copyBytes(content, whole, _BUFFER_BYTES)
 
     @contextmanager
-    def workspace(self) -> Iterator[Location]:
+    def workspace(self) -> Iterator[Workspace]:
         """A new folder below this one, removed afterwards with whatever is left in it."""
-        folder = self / f"unfinished-{uuid.uuid4().hex}"
+        folder = Workspace(self)
         try:
             yield folder
         finally:
@@ -98,3 +98,14 @@ class Location:
     @cached_property
     def _system(self) -> JavaObject:
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class Workspace(Location):
+    """A folder under a name that nothing has used, so that all in it is this run's own."""
+
+    def __init__(self, parent: Location):
+        super().__init__(parent.spark, f"{parent}/unfinished-{uuid.uuid4().hex}")
+
+    def discard(self, name: str) -> None:
+        """Remove something that was written into this folder."""
+        self._system.delete((self / name)._path, True)
