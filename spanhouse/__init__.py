@@ -18,10 +18,11 @@ from spanhouse.sources.jdbc import JdbcStore
 from spanhouse.sources.metastore import MetastoreStore
 from spanhouse.sources.parquet import ParquetStore
 from spanhouse.sources.store import Store
-from spanhouse.spec import ColumnSpec, LoadSpec, Number, Role, Text
+from spanhouse.spec import ColumnSpec, FixedText, LoadSpec, NationalText, Number, Role, Text
 
 __all__ = [
     "ColumnSpec",
+    "FixedText",
     "InvalidSpec",
     "JdbcStore",
     "LayoutMismatch",
@@ -29,6 +30,7 @@ __all__ = [
     "LoadResult",
     "LoadSpec",
     "MetastoreStore",
+    "NationalText",
     "Number",
     "ParquetStore",
     "Role",

@@ -40,7 +40,8 @@ from spanhouse.streaming.inserts import stream_fact
 from spanhouse.streaming.upserts import stream_dimension
 
 _COLUMN = re.compile(
-    r"(?P<source>[^:]+)(?::(?P<name>[^:]*)(?::(?P<type>NUMBER\(\d+(,\d+)?\)|VARCHAR2\(\d+\)))?)?",
+    r"(?P<source>[^:]+)(?::(?P<name>[^:]*)"
+    r"(?::(?P<type>NUMBER\(\d+(,\d+)?\)|(N?VARCHAR2|CHAR)\(\d+\)))?)?",
     re.IGNORECASE,
 )
 
@@ -70,7 +71,7 @@ def parse_column(text: str) -> ColumnSpec:
     """Read ``SOURCE[:NAME[:TYPE]]``, as in ``salary:pay:NUMBER(9)`` or ``note::VARCHAR2(200)``."""
     parts = _COLUMN.fullmatch(text)
     if parts is None:
-        raise InvalidSpec(f"{text!r} is not SOURCE[:NAME[:NUMBER(p[,s]) or VARCHAR2(n)]]")
+        raise InvalidSpec(f"{text!r} is not SOURCE[:NAME[:TYPE]] with a type such as NUMBER(9,2)")
     if parts["type"] is None:
         return ColumnSpec(parts["source"], parts["name"] or None)
     type_name, size = parts["type"].upper().removesuffix(")").split("(")
@@ -93,7 +94,7 @@ def _browse(spark: SparkSession, options: Namespace) -> None:
     """search and sort a table, and show one page of it"""
     keys = [SortKey(key.removesuffix(":desc"), key.endswith(":desc")) for key in options.sort]
     rows = open_store(spark, options.store).read(options.table)
-    page = browse(rows, options.search, keys, options.page, options.size)
+    page = browse(rows, options.search, keys, options.page, options.size, options.phrases)
     page.show(options.size, truncate=False)
 
 
@@ -180,9 +181,12 @@ def _run(spark: SparkSession, options: Namespace) -> None:
         raise SpanhouseError(f"no job {options.job!r}; the jobs command lists them")
     extra = {}
     if options.warehouse:
-        if "warehouse_dir" not in inspect.signature(job).parameters:
-            raise SpanhouseError(f"{options.job} does not write to a warehouse of your choice")
         extra["warehouse_dir"] = options.warehouse
+    if options.database:
+        extra["database"] = open_store(spark, options.database)
+    for name in extra.keys() - inspect.signature(job).parameters.keys():
+        target = name.removesuffix("_dir")
+        raise SpanhouseError(f"{options.job} does not write to a {target} of your choice")
     result = job(spark, options.data_dir, **extra)
     if options.output:
         result.write.parquet(options.output)
@@ -218,6 +222,7 @@ def _parser() -> argparse.ArgumentParser:
 
     browsing = command(_browse, "store", "table")
     browsing.add_argument("--search", default="", help="words that each row must hold")
+    browsing.add_argument("--phrases", action="store_true", help="keep quoted words together")
     browsing.add_argument("--sort", nargs="+", default=[], metavar="COLUMN[:desc]")
     browsing.add_argument("--page", type=int, default=1)
     browsing.add_argument("--size", type=int, default=PAGE_SIZE)
@@ -244,5 +249,6 @@ def _parser() -> argparse.ArgumentParser:
 
     running = command(_run, "job", "data_dir")
     running.add_argument("--warehouse", help="the folder in which the job keeps its tables")
+    running.add_argument("--database", help="the store that a database job writes to")
     running.add_argument("--output", help="a new folder for the result; otherwise it is previewed")
     return parser

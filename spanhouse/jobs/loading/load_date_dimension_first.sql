@@ -1,3 +1,5 @@
+-- Columns: srg_key bigint, full_date_arabic string, day_short string, month_num string,
+--          month_name string, month_short string, year string, day_of_week string
 WITH days AS (
     SELECT DISTINCT moment::DATE AS day
     FROM (SELECT unnest([worked_at, approved_at]) AS moment FROM time_entries)

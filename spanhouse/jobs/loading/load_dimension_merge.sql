@@ -1,3 +1,5 @@
+-- Columns: srg_key bigint, emp_id bigint, project_id bigint, duty string, start_date timestamp_ntz,
+--          end_date timestamp_ntz, is_new boolean
 -- Without srg_key, which is handed out in no set order.
 WITH offered AS (
     SELECT emp_id, project_id, nullif(duty, '') AS duty,

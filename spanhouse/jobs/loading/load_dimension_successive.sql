@@ -1,3 +1,5 @@
+-- Columns: srg_key bigint, project_no bigint, start_date timestamp_ntz, end_date timestamp_ntz,
+--          phase string, dept_id bigint, added_by int
 -- Without srg_key, which is handed out in no set order.
 WITH offered AS (
     SELECT project_id AS project_no, nullif(phase, '') AS phase, dept_id, load_no,

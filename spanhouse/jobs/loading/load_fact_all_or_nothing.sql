@@ -1,3 +1,4 @@
+-- Columns: attempt int, misfit_rows bigint, loaded boolean, fact_rows bigint, date_rows bigint
 WITH attempts AS (
     SELECT attempt, (
         SELECT count(*) FROM expense_claims

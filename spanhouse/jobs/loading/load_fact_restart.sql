@@ -1,3 +1,5 @@
+-- Columns: srg_key bigint, entry_id bigint, emp_id bigint, hours_worked decimal(5,2),
+--          worked_at timestamp_ntz, load_no int, day_rows bigint
 -- Without srg_key, which is handed out in no set order.
 WITH entries AS (
     SELECT entry_id, emp_id, hours_worked, worked_at,

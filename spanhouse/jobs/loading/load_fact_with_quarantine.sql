@@ -1,3 +1,5 @@
+-- Columns: claim_id bigint, srg_key bigint, claimed decimal(8,2), filed_at timestamp_ntz,
+--          reason string
 -- Without srg_key, which is handed out in no set order.
 WITH parsed AS (
     SELECT *,

@@ -1,3 +1,5 @@
+-- Columns: srg_key bigint, full_date_arabic string, day_short string, month_num string,
+--          month_name string, month_short string, year string, day_of_week string, added_by int
 WITH moments AS (
     SELECT unnest([filed_at, paid_at]) AS moment, 1 AS fact FROM expense_claims
     UNION ALL

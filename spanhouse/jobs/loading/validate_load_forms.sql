@@ -1,3 +1,4 @@
+-- Columns: form_no bigint, problem string
 WITH entries AS (
     SELECT form_no, source_table, coalesce(fact_box = 'Fact', false) AS is_fact,
            unnest(picked_columns) AS picked, unnest(new_names) AS name,

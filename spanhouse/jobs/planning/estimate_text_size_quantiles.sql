@@ -1,3 +1,4 @@
+-- Columns: column_name string, per_mille int, filled_rows bigint, max_bytes int, size_bytes int
 WITH sizes AS (
     SELECT 'note' AS column_name, list(strlen(note)::INTEGER) AS lengths
     FROM time_entries WHERE note <> ''

@@ -9,6 +9,7 @@ from spanhouse.functions.clock import month_start
 from spanhouse.jobs.staffing import (
     BATCH,
     CLAIM_FACT,
+    HOURS,
     ROSTER_MEMBER,
     by_table,
     employee_tracking,
@@ -16,7 +17,13 @@ from spanhouse.jobs.staffing import (
     roster_periods,
     roster_points,
 )
-from spanhouse.operators.audits import interrupted_periods, late_rows, orphans, snapshot_conflicts
+from spanhouse.operators.audits import (
+    interrupted_periods,
+    late_rows,
+    orphans,
+    snapshot_conflicts,
+    surplus_by_month,
+)
 from spanhouse.operators.integrity import check_dates, check_dimension, check_fact
 from spanhouse.operators.mapping import map_columns, resize_columns
 from spanhouse.operators.matching import new_periods
@@ -91,6 +98,21 @@ def late_rows_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_rows(read(spark, data_dir, "time_entries"), BATCH, "worked_at")
 
 
+def measure_corrected_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total, per month, the hours that an insert-only fact counts again for corrected bookings."""
+    content = "approved_at", "hours_worked", "worked_at"
+    entries = read(spark, data_dir, "time_entries")
+    versions = entries.groupBy("entry_id", *content).agg(F.min(BATCH).alias(BATCH))
+    months = surplus_by_month(versions, "entry_id", [BATCH, *content], "worked_at", "hours_worked")
+    return months.select(
+        F.col("month").alias("work_month"),
+        "versions",
+        "superseded_versions",
+        F.col("corrected").alias("corrected_bookings"),
+        *(F.col(name).cast(HOURS).alias(f"{name}_hours") for name in ("counted", "current", "surplus")),
+    )
+
+
 def check_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what is wrong in each stored table, to tell which repairs are due."""
     dates = read(spark, data_dir, "stored_dates")

@@ -1,3 +1,4 @@
+-- Columns: entry_id bigint, batch_no int, column_name string, allowed int, needed int
 WITH needs AS (
     SELECT entry_id, batch_no, 'activity' AS column_name, 8 AS allowed,
            strlen(activity)::INTEGER AS needed

@@ -1,3 +1,4 @@
+-- Columns: table_name string, rule string, faulty_rows bigint
 WITH days AS (
     SELECT *, try_strptime(full_date_arabic, '%d/%m/%Y')::DATE AS day
     FROM stored_dates

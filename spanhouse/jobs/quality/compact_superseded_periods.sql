@@ -1,3 +1,5 @@
+-- Columns: srg_key bigint, kept_key bigint, kept_start timestamp_ntz, kept_end timestamp_ntz,
+--          superseded boolean
 SELECT d.srg_key, coalesce(k.srg_key, d.srg_key) AS kept_key,
        coalesce(k.start_date, d.start_date) AS kept_start,
        coalesce(k.end_date, d.end_date) AS kept_end, kept_key <> d.srg_key AS superseded

@@ -1,3 +1,5 @@
+-- Columns: with_dept boolean, with_title boolean, with_salary boolean, periods bigint,
+--          instant_periods bigint, undated_periods bigint, largest_group bigint
 WITH choices AS (
     FROM (VALUES (true), (false)) d(with_dept),
          (VALUES (true), (false)) t(with_title),

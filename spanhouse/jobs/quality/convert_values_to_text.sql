@@ -1,3 +1,4 @@
+-- Columns: emp_text string, salary_text string, fte_text string, seen_text string
 SELECT emp_id::VARCHAR AS emp_text,
        regexp_replace(regexp_replace(salary::VARCHAR, '\.?0*$', ''), '^(-?)0\.', '\1.')
            AS salary_text,

@@ -1,3 +1,5 @@
+-- Columns: emp_id bigint, dept_id bigint, start_date timestamp_ntz, end_date timestamp_ntz,
+--          interruptions bigint, first_interruption timestamp_ntz, last_interruption timestamp_ntz
 WITH periods AS (
     SELECT emp_id, dept_id, min(seen_at) AS start_date, max(seen_at) AS end_date
     FROM staff_snapshots

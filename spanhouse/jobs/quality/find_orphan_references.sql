@@ -1,3 +1,4 @@
+-- Columns: column_name string, ref_id bigint, problem string, entry_rows bigint
 WITH used AS (
     SELECT unnest(['emp_id', 'project_id']) AS column_name,
            unnest([emp_id, project_id]) AS ref_id, worked_at

@@ -1,3 +1,5 @@
+-- Columns: emp_id bigint, seen_at timestamp_ntz, states bigint, source_rows bigint,
+--          differing string
 SELECT emp_id, seen_at,
        count(DISTINCT row(full_name, dept_id, job_title, grade_text, salary, manager_id)) AS states,
        count(*) AS source_rows,

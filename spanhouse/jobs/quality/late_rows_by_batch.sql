@@ -1,3 +1,5 @@
+-- Columns: batch_no int, batch_rows bigint, high_mark timestamp_ntz, repeated_rows bigint,
+--          undated_rows bigint, late_rows bigint, max_late_seconds bigint
 WITH marks AS (
     SELECT batch_no,
            (SELECT max(worked_at) FROM time_entries e WHERE e.batch_no < b.batch_no) AS high_mark

@@ -1,3 +1,5 @@
+-- Columns: emp_id bigint, project_id bigint, duty string, start_date timestamp_ntz,
+--          end_date timestamp_ntz
 WITH offered AS (
     SELECT emp_id, project_id, nullif(duty, '') AS duty,
            min(seen_at) AS start_date, max(seen_at) AS end_date

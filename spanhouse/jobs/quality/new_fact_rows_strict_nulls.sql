@@ -1,3 +1,4 @@
+-- Columns: claim_id bigint, reason string
 WITH claims AS (
     SELECT * REPLACE (nullif(claim_state, '') AS claim_state) FROM expense_claims
 )

@@ -1,3 +1,5 @@
+-- Columns: emp_id bigint, project_id bigint, duty string, old_start timestamp_ntz,
+--          old_end timestamp_ntz, new_start timestamp_ntz, new_end timestamp_ntz, verdict string
 WITH offered AS (
     SELECT emp_id, project_id, nullif(duty, '') AS duty,
            min(seen_at) AS start_date, max(seen_at) AS end_date

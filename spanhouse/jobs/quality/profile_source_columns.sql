@@ -1,3 +1,5 @@
+-- Columns: table_name string, column_name string, column_no int, type_length string,
+--          null_rows bigint, max_bytes int, whole_digits int
 WITH cells AS (
     SELECT 'time_entries' AS source, name, cell
     FROM (SELECT {'text': COLUMNS(*)::VARCHAR, 'type': typeof(COLUMNS(*))} FROM time_entries)

@@ -1,3 +1,6 @@
+-- Columns: spent_month date, source_rows bigint, fact_rows bigint, missing_rows bigint,
+--          stale_rows bigint, surplus_rows bigint, source_amount decimal(22,2),
+--          fact_amount decimal(22,2)
 WITH offered AS (
     SELECT claim_id AS claim_no, emp_id AS employee_id, amount::DECIMAL(12, 2) AS amount,
            nullif(claim_state, '') AS claim_state, spent_on, paid_at

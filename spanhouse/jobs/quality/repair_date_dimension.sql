@@ -1,3 +1,5 @@
+-- Columns: srg_key bigint, full_date_arabic string, day_short string, month_num string,
+--          month_name string, month_short string, year string, day_of_week string, copies bigint
 WITH days AS (
     SELECT try_strptime(full_date_arabic, '%d/%m/%Y') AS day,
            min(srg_key) AS srg_key, count(*) AS copies

@@ -11,10 +11,11 @@ from spanhouse.operators.repairs import (
     drop_superseded,
     rebuild_dates,
     regrain,
+    relink,
 )
 from spanhouse.session import materialize
 from spanhouse.sources.store import Store
-from spanhouse.spec import DATE_DIMENSION
+from spanhouse.spec import DATE_DIMENSION, KEY
 
 
 def repair_fact_copies(
@@ -49,6 +50,22 @@ def compact_superseded_periods(
     return warehouse.read("compact_roster_key_map")
 
 
+def relink_fact_after_compaction(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Drop the roster's superseded periods, and point their shifts at the periods that survive.
+
+    The shifts are stored first, so that none is left without its period if the job stops.
+    """
+    warehouse = open_warehouse(spark, warehouse_dir)
+    shifts = _latest(warehouse, "shift_fact", data_dir)
+    compacted = drop_superseded(_latest(warehouse, "roster_dim", data_dir), ROSTER_MEMBER)
+    relinked = materialize(relink(shifts, "roster_key", compacted.key_map.select(KEY, "kept_key")))
+    warehouse.replace("shift_fact", relinked.select(*shifts.columns))
+    warehouse.replace("roster_dim", compacted.dimension)
+    return relinked
+
+
 def regrain_stored_dimension(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -1,3 +1,5 @@
+-- Columns: table_name string, column_name string, filled_rows bigint, numeric_rows bigint,
+--          new_type string, new_size string
 -- The outer joins give a table without rows one row of nulls.
 WITH cells AS (
     SELECT 'time_entries' AS table_name,

@@ -1,3 +1,6 @@
+-- Columns: row_no bigint, srg_key bigint, claim_no bigint, employee_id bigint,
+--          amount decimal(12,2), claim_state string, spent_on timestamp_ntz, paid_at timestamp_ntz,
+--          page_no bigint, page_count bigint
 SELECT row_number() OVER (ORDER BY employee_id NULLS FIRST, spent_on DESC NULLS LAST, srg_key)
            AS row_no,
        *,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +14,19 @@ from spanhouse.operators.browse import (
     descending,
     page_count,
     page_rows,
+    run_searches,
     search_rows,
     sort_rows,
 )
 from spanhouse.spec import KEY
 
+CLAIM_SEARCHES = (
+    '"audit trail" paid',
+    '"CAFÉ lease" "second pass"',
+    '"plan on site"',
+    'meals "5 06:00"',
+)
+
 
 def browse_source_table(
     spark: SparkSession, data_dir: str, search: str = "Paid rail", page: int = 2
@@ -45,6 +55,17 @@ def search_time_entries(
     return search_rows(read(spark, data_dir, "time_entries"), search)
 
 
+def search_phrases(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "expense_claims",
+    searches: Sequence[str] = CLAIM_SEARCHES,
+    shown: Sequence[str] = ("claim_id", "category", "claim_state", "memo"),
+) -> DataFrame:
+    """Run several searches over all columns of a table; quoted words must occur as a phrase."""
+    return run_searches(read(spark, data_dir, table), searches).select("search_no", *shown)
+
+
 def sort_time_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all time entries by activity, the longest bookings of each first."""
     columns = "activity", "hours_worked", "worked_at", "entry_id"

@@ -1,3 +1,5 @@
+-- Columns: entry_id bigint, emp_id bigint, worked_at timestamp_ntz, seen_at timestamp_ntz,
+--          dept_id bigint, salary decimal(10,2)
 WITH winners AS (
     FROM staff_snapshots
     WHERE emp_id IS NOT NULL AND seen_at IS NOT NULL

@@ -1,3 +1,4 @@
+-- Columns: csv_record string, is_header boolean
 SELECT 'SRG_KEY,EMP_ID,PROJECT_ID,DUTY,START_DATE,END_DATE' AS csv_record, true AS is_header
 UNION ALL
 SELECT concat(

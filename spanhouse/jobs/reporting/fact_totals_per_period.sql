@@ -1,3 +1,5 @@
+-- Columns: emp_id bigint, dept_id bigint, start_date timestamp_ntz, end_date timestamp_ntz,
+--          entry_rows bigint, total_hours decimal(18,2), days_worked bigint
 WITH periods AS (
     SELECT emp_id, dept_id, min(seen_at) AS start_date, max(seen_at) AS end_date
     FROM staff_snapshots

@@ -1,3 +1,4 @@
+-- Columns: srg_key bigint, claim_no bigint, amount decimal(12,2), spent_key bigint, paid_key bigint
 WITH days AS (
     SELECT DISTINCT moment::DATE AS day
     FROM (SELECT unnest([spent_on, paid_at]) AS moment FROM claim_fact)

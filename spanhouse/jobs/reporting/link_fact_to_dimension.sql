@@ -1,3 +1,5 @@
+-- Columns: entry_id bigint, emp_id bigint, project_id bigint, worked_at timestamp_ntz,
+--          hours_worked decimal(5,2), roster_key bigint, candidates bigint
 WITH links AS (
     SELECT emp_id, project_id, worked_at, max(srg_key) AS roster_key, count(*) AS n
     FROM (SELECT DISTINCT emp_id, project_id, worked_at FROM time_entries)

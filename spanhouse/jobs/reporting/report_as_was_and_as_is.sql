@@ -1,3 +1,4 @@
+-- Columns: work_month date, dept_id bigint, hours_as_was decimal(18,2), hours_as_is decimal(18,2)
 WITH winners AS (
     FROM staff_snapshots
     WHERE emp_id IS NOT NULL AND seen_at IS NOT NULL

@@ -12,19 +12,22 @@ from spanhouse.operators.periods import valid_time
 from spanhouse.operators.reports import as_was_and_as_is, calendar_rollup
 from spanhouse.operators.timeline import VALID_KEY, VALID_ROWS
 from spanhouse.operators.totals import totals_per_period
-from spanhouse.plans.loader import load_days
-from spanhouse.spec import DATE_DIMENSION, KEY
+from spanhouse.plans.additions import build_date_dimension
+from spanhouse.spec import KEY
 
 
 def link_fact_to_dates(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the claim fact with keys into the date dimension in the place of its two dates."""
+    """Store the claim fact with keys that compare as days do in the place of its two dates.
+
+    The shared date dimension gains days in any order, so these keys lead to ``claim_dates``.
+    """
     warehouse = open_warehouse(spark, warehouse_dir)
     fact = read(spark, data_dir, "claim_fact")
-    load_days(fact, warehouse)
     roles = {"spent_on": "spent_key", "paid_at": "paid_key"}
-    linked = link_to_dates(fact, warehouse.read(DATE_DIMENSION), roles)
+    warehouse.replace("claim_dates", build_date_dimension(fact, list(roles)))
+    linked = link_to_dates(fact, warehouse.read("claim_dates"), roles)
     warehouse.replace("dated_claim_fact", linked.select(KEY, "claim_no", "amount", *roles.values()))
     return warehouse.read("dated_claim_fact")
 

@@ -6,8 +6,8 @@ The input folder holds each table as ``NAME.parquet``:
   claim, updated in place).
 - Dimension sources, each row something as seen at the time ``seen_at``: ``staff_snapshots``,
   ``project_snapshots``, ``dept_snapshots`` and ``roster_checks`` (a person found on a project).
-- Warehouse tables that earlier loads left behind: ``roster_dim``, ``claim_fact`` and the date
-  dimension ``stored_dates``.
+- Warehouse tables that earlier loads left behind: ``roster_dim``, ``claim_fact``, ``shift_fact``
+  (whose ``roster_key`` is a key of ``roster_dim``) and the date dimension ``stored_dates``.
 - ``source_columns``, the sources' catalog, and ``load_forms``, the loads that users asked for.
 
 Jobs expect nulls, repeated and late rows, unknown ids, absurd times and cycles in all of them.
@@ -16,6 +16,7 @@ Jobs expect nulls, repeated and late rows, unknown ids, absurd times and cycles
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import AbstractContextManager, nullcontext
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,9 @@ from pyspark.sql import functions as F
 from spanhouse.functions.conversion import empty_to_null
 from spanhouse.operators.history import Tracking
 from spanhouse.operators.periods import valid_time
+from spanhouse.sources.embedded import embedded_database
 from spanhouse.sources.parquet import ParquetStore
+from spanhouse.sources.store import Store
 from spanhouse.spec import ColumnSpec, LoadSpec, Number
 
 MAIN_SOURCES = ("time_entries", "expense_claims", "staff_snapshots")
@@ -61,6 +64,11 @@ def open_warehouse(spark: SparkSession, warehouse_dir: str | None) -> ParquetSto
     return ParquetStore(spark, warehouse_dir) if warehouse_dir else ParquetStore.scratch(spark)
 
 
+def open_database(spark: SparkSession, database: Store | None) -> AbstractContextManager[Store]:
+    """The given database or, without one, an embedded one for a rehearsal."""
+    return embedded_database(spark) if database is None else nullcontext(database)
+
+
 def take_over(warehouse: ParquetStore, table: str, stored: DataFrame) -> None:
     """Copy a table that earlier loads left behind into the warehouse, unless it is there."""
     if not warehouse.exists(table):

@@ -2,11 +2,13 @@
 
 They favour being evidently right over being fast, and the tests hold the jobs to them. Where a
 job hands out surrogate keys in no set order, its statement says so and leaves that column out.
+A heading lists all of the job's columns with their Spark types.
 """
 
 from __future__ import annotations
 
 import inspect
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -19,6 +21,12 @@ def statement_of(job: Callable[..., object]) -> str | None:
     return path.read_text(encoding="utf-8") if path.exists() else None
 
 
+def stated_columns(statement: str) -> list[tuple[str, str]]:
+    """The names and Spark types that a statement's heading gives for its job's columns."""
+    heading = re.search(r"^-- Columns:(.*(?:\n--  .*)*)", statement, re.MULTILINE)
+    return re.findall(r"(\w+) (\w\S*?),?(?=\s|$)", heading[1]) if heading else []
+
+
 def omits_keys(statement: str) -> bool:
     """Whether a statement gives all of its job's columns but the surrogate key."""
     return _WITHOUT_KEYS in statement

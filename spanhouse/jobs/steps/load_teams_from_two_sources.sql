@@ -1,3 +1,5 @@
+-- Columns: srg_key bigint, emp_id bigint, project_id bigint, start_date timestamp_ntz,
+--          end_date timestamp_ntz
 WITH rostered AS (
     SELECT emp_id, project_id, min(seen_at) AS start_date, max(seen_at) AS end_date
     FROM roster_checks

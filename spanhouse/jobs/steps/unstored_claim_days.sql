@@ -1,3 +1,4 @@
+-- Columns: calendar_day date
 WITH days AS (
     SELECT DISTINCT moment::DATE AS day
     FROM (SELECT unnest([spent_on, filed_at, paid_at]) AS moment FROM expense_claims)

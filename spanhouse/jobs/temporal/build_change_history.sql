@@ -1,3 +1,6 @@
+-- Columns: emp_id bigint, version_no bigint, dept_id bigint, job_title string,
+--          valid_from timestamp_ntz, last_seen timestamp_ntz, valid_to timestamp_ntz,
+--          is_current boolean
 WITH winners AS (
     SELECT emp_id, seen_at, dept_id, nullif(job_title, '') AS job
     FROM staff_snapshots

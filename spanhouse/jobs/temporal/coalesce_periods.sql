@@ -1,3 +1,5 @@
+-- Columns: emp_id bigint, start_date timestamp_ntz, end_date timestamp_ntz, merged_rows bigint,
+--          gap_seconds bigint
 WITH periods AS (
     FROM roster_dim WHERE emp_id IS NOT NULL AND start_date <= end_date
 ), openings AS (

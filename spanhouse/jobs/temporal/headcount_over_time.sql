@@ -1,3 +1,4 @@
+-- Columns: project_id bigint, first_day date, last_day date, headcount bigint
 WITH covered AS (
     SELECT project_id, emp_id,
            unnest(generate_series(start_date::DATE, end_date::DATE, INTERVAL 1 DAY))::DATE AS day

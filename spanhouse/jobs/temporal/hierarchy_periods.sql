@@ -1,3 +1,5 @@
+-- Columns: emp_id bigint, ancestor_id bigint, start_date timestamp_ntz, end_date timestamp_ntz,
+--          depth int
 -- A chain stops when it returns to a manager and period that it has passed before.
 WITH RECURSIVE links AS (
     SELECT emp_id, manager_id, min(seen_at) AS began, max(seen_at) AS ended

@@ -1,3 +1,5 @@
+-- Columns: srg_key bigint, phase string, emp_id bigint, project_id bigint,
+--          start_date timestamp_ntz, end_date timestamp_ntz
 WITH phases AS (
     SELECT project_id, nullif(phase, '') AS phase, min(seen_at) AS began, max(seen_at) AS ended
     FROM project_snapshots

@@ -1,3 +1,6 @@
+-- Columns: srg_key bigint, claim_no bigint, employee_id bigint, amount decimal(12,2),
+--          claim_state string, spent_on timestamp_ntz, paid_at timestamp_ntz, versions bigint,
+--          amount_change decimal(13,2)
 SELECT *,
        count(DISTINCT row(employee_id, amount, claim_state, spent_on, paid_at)) OVER claim
            AS versions,

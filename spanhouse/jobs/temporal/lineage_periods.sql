@@ -1,3 +1,5 @@
+-- Columns: project_id bigint, family_id bigint, family_size bigint, start_date timestamp_ntz,
+--          end_date timestamp_ntz
 WITH RECURSIVE projects AS (
     SELECT project_id, min(seen_at) AS born, max(seen_at) AS last_seen
     FROM project_snapshots

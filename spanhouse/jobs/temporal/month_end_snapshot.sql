@@ -1,3 +1,4 @@
+-- Columns: month_end date, dept_id bigint, headcount bigint, payroll decimal(20,2)
 WITH months AS (
     SELECT last_day(unnest(range(DATE '2022-01-01', DATE '2025-01-01', INTERVAL 1 MONTH)))
         AS month_end

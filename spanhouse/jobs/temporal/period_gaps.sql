@@ -1,3 +1,4 @@
+-- Columns: project_id bigint, gap_start timestamp_ntz, gap_end timestamp_ntz, gap_seconds bigint
 WITH lives AS (
     SELECT project_id, min(seen_at) AS born, max(seen_at) AS last_seen
     FROM project_snapshots

@@ -1,3 +1,4 @@
+-- Columns: srg_key bigint, emp_id bigint, same_project bigint, other_project bigint
 WITH periods AS (
     FROM roster_dim WHERE start_date <= end_date
 )

@@ -1,3 +1,5 @@
+-- Columns: srg_key bigint, emp_id bigint, project_id bigint, cut_start timestamp_ntz,
+--          cut_end timestamp_ntz, cut_seconds bigint, placement string
 SELECT srg_key, emp_id, project_id,
        greatest(start_date, opens) AS cut_start, least(end_date, closes) AS cut_end,
        date_diff('second', cut_start, cut_end) AS cut_seconds,

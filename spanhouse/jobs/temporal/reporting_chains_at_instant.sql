@@ -1,3 +1,4 @@
+-- Columns: emp_id bigint, manager_id bigint, top_id bigint, depth int, ending string
 WITH RECURSIVE staff AS (
     SELECT emp_id, manager_id
     FROM staff_snapshots

@@ -1,3 +1,5 @@
+-- Columns: emp_id bigint, old_dept bigint, old_salary decimal(10,2), new_dept bigint,
+--          new_salary decimal(10,2), verdict string
 WITH ranked AS (
     SELECT *, row_number() OVER (
         PARTITION BY emp_id

@@ -1,3 +1,4 @@
+-- Columns: dept_id bigint, own_hours decimal(18,2), tree_depts bigint, tree_hours decimal(18,2)
 WITH RECURSIVE owners AS (
     SELECT project_id, dept_id
     FROM project_snapshots

@@ -1,3 +1,4 @@
+-- Columns: emp_id bigint, project_id bigint, change string
 WITH earlier AS (
     SELECT emp_id, project_id FROM roster_dim
     WHERE TIMESTAMP '2023-06-15 09:00:00' BETWEEN start_date AND end_date

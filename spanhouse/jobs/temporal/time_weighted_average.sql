@@ -1,3 +1,5 @@
+-- Columns: emp_id bigint, start_date timestamp_ntz, end_date timestamp_ntz, sightings bigint,
+--          mean_salary double
 WITH winners AS (
     FROM staff_snapshots
     WHERE emp_id IS NOT NULL AND seen_at IS NOT NULL AND salary IS NOT NULL

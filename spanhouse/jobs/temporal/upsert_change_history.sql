@@ -1,3 +1,5 @@
+-- Columns: project_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, phase string,
+--          sightings bigint
 WITH winners AS (
     SELECT project_id, seen_at, nullif(phase, '') AS state
     FROM project_snapshots

@@ -1,4 +1,4 @@
-"""Table layouts: Spark schemas whose fields carry their declared size as metadata."""
+"""Table layouts: Spark schemas whose fields carry their declared size and type as metadata."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spanhouse.errors import InvalidSpec, LayoutMismatch
+from spanhouse.spec import Text
 
 SIZE = "declared_size"
+TYPE = "declared_type"
 
 
 def quoted(name: str) -> str:
@@ -50,8 +52,16 @@ def find_field(schema: T.StructType, name: str) -> T.StructField:
     raise InvalidSpec(f"no column {name!r} among {', '.join(schema.names)}")
 
 
-def sized_field(name: str, data_type: T.DataType, size: int | None = None) -> T.StructField:
-    return T.StructField(name, data_type, metadata={} if size is None else {SIZE: size})
+def sized_field(
+    name: str, data_type: T.DataType, size: int | None = None, type_name: str | None = None
+) -> T.StructField:
+    """A field with its declared size and, for text, the name of its kind, such as ``CHAR``."""
+    declared = {key: value for key, value in ((SIZE, size), (TYPE, type_name)) if value is not None}
+    return T.StructField(name, data_type, metadata=declared)
+
+
+def declared_type(field: T.StructField) -> str | None:
+    return field.metadata.get(TYPE)
 
 
 def declared_size(field: T.StructField) -> int | None:
@@ -63,15 +73,17 @@ def describe(layout: T.StructType) -> str:
     parts = []
     for field in layout:
         size = declared_size(field)
-        parts.append(f"{field.name} {field.dataType.simpleString()}{f'({size})' if size else ''}")
+        is_plain = declared_type(field) in (None, Text.type_name)
+        kind = field.dataType.simpleString() if is_plain else declared_type(field).lower()
+        parts.append(f"{field.name} {kind}{f'({size})' if size else ''}")
     return ", ".join(parts)
 
 
 def require_same_layout(table: str, stored: T.StructType, offered: T.StructType) -> None:
     """Refuse rows whose column names, order, types or sizes are not those of the table.
 
-    Names ignore case. Sizes are compared where both sides declare one, since tables that other
-    tools wrote often declare none.
+    Names ignore case. Sizes and kinds of text are compared where both sides declare one, since
+    tables that other tools wrote often declare none.
     """
     if len(stored) != len(offered) or not all(map(_same_field, stored, offered)):
         raise LayoutMismatch(f"{table} holds ({describe(stored)}), not ({describe(offered)})")
@@ -86,8 +98,10 @@ def with_layout(rows: DataFrame, layout: T.StructType) -> DataFrame:
 
 def _same_field(stored: T.StructField, offered: T.StructField) -> bool:
     sizes = {declared_size(stored), declared_size(offered)} - {None}
+    kinds = {declared_type(stored), declared_type(offered)} - {None}
     return (
         stored.name.lower() == offered.name.lower()
         and stored.dataType.simpleString() == offered.dataType.simpleString()
         and len(sizes) <= 1
+        and len(kinds) <= 1
     )

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanhouse.functions.aggregates import total, varies
-from spanhouse.functions.clock import seconds_between
+from spanhouse.functions.clock import month_start, seconds_between
+from spanhouse.operators.batches import batch_numbers
 from spanhouse.operators.history import Tracking
 from spanhouse.operators.ordered import LastKnown, NextKnown, RunningSum, scan_groups
 from spanhouse.operators.periods import valid_time
@@ -17,6 +18,9 @@ from spanhouse.operators.skew import lookup_join
 from spanhouse.session import materialize
 from spanhouse.spec import END, START
 
+# With more batches than this, a counter for each would weigh more than shuffling a row twice.
+_MAX_BATCH_COUNTERS = 32
+
 
 def snapshot_conflicts(snapshots: DataFrame, tracking: Tracking) -> DataFrame:
     """The times at which an entity has several ``states``, and the columns ``differing`` there."""
@@ -109,14 +113,9 @@ def late_rows(rows: DataFrame, batch: str, time: str) -> DataFrame:
     batches = materialize(
         sizes.select(batch, "batch_rows", F.max("_latest").over(earlier).alias("high_mark"))
     )
-    values = [name for name in rows.columns if name != batch]
-    first_arrivals = (
-        rows.groupBy(*values, batch)
-        .agg(F.count("*").alias("_copies"))
-        .groupBy(*values)
-        .agg(F.min(batch).alias(batch), F.min_by("_copies", batch).alias("_copies"))
-    )
-    marked = lookup_join(first_arrivals.select(batch, time, "_copies"), batches, [batch])
+    numbers = batch_numbers(batches, batch)
+    first_arrivals = _first_arrivals(rows, batch, numbers).select(batch, time, "_copies")
+    marked = lookup_join(first_arrivals, batches, [batch], len(numbers))
     copies, is_late = F.col("_copies"), F.col(time) <= F.col("high_mark")
     lateness = F.when(is_late, seconds_between(F.col(time), F.col("high_mark")))
     every_batch = marked.unionByName(batches, allowMissingColumns=True)
@@ -126,3 +125,44 @@ def late_rows(rows: DataFrame, batch: str, time: str) -> DataFrame:
         total(F.when(is_late, copies)).alias("late_rows"),
         F.max(lateness).alias("max_late_seconds"),
     )
+
+
+def surplus_by_month(
+    versions: DataFrame, entity: str, precedence: Sequence[str], time: str, measure: str
+) -> DataFrame:
+    """Per ``month`` of ``time``, what the superseded versions of entities add to a measure's sum.
+
+    An entity's current version is its greatest in the ``precedence`` columns, which must tell its
+    versions apart; null is lowest. The sums ``counted``, ``current`` and ``surplus`` skip nulls.
+    """
+    value = F.zeroifnull(measure)
+    months = versions.groupBy(entity, month_start(F.col(time)).alias("month")).agg(
+        F.count("*").alias("versions"),
+        F.sum(value).alias("counted"),
+        F.max(F.struct(*precedence, value.alias("_value"))).alias("_best"),
+    )
+    # This window sees one row per month of an entity, however many versions that has.
+    has_current = F.col("_best") == F.max("_best").over(Window.partitionBy(entity))
+    judged = months.withColumn("_current", has_current.cast("int"))
+    superseded = F.col("versions") - F.col("_current")
+    current = F.sum(F.col("_best._value") * F.col("_current"))
+    return judged.groupBy("month").agg(
+        F.sum("versions").alias("versions"),
+        F.sum(superseded).alias("superseded_versions"),
+        F.count_if(superseded > 0).alias("corrected"),
+        F.sum("counted").alias("counted"),
+        current.alias("current"),
+        (F.sum("counted") - current).alias("surplus"),
+    )
+
+
+def _first_arrivals(rows: DataFrame, batch: str, numbers: Sequence[int]) -> DataFrame:
+    """Each distinct row with the first batch that holds it, and its ``_copies`` in that batch."""
+    values, first = [name for name in rows.columns if name != batch], F.min(batch)
+    if len(numbers) > _MAX_BATCH_COUNTERS:
+        per_batch = rows.groupBy(*values, batch).agg(F.count("*").alias("_copies"))
+        copies = F.min_by("_copies", batch).alias("_copies")
+        return per_batch.groupBy(*values).agg(first.alias(batch), copies)
+    counts = (F.when(first == number, F.count_if(F.col(batch) == number)) for number in numbers)
+    copies = F.coalesce(*counts, F.lit(0)).alias("_copies")
+    return rows.groupBy(*values).agg(first.alias(batch), copies)

@@ -7,7 +7,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,16 +46,23 @@ def descending(name: str) -> SortKey:
     return SortKey(name, descending=True)
 
 
-def search_rows(rows: DataFrame, text: str, columns: Sequence[str] | None = None) -> DataFrame:
+def search_rows(
+    rows: DataFrame, text: str, columns: Sequence[str] | None = None, phrases: bool = False
+) -> DataFrame:
     """The rows in which each word of ``text`` occurs inside some column, ignoring case.
 
     Words are literal and never span columns. Numbers and times are searched as they are shown.
+    With ``phrases``, what stands between two double quotes counts as one word, spaces and all.
     """
     fields = [find_field(rows.schema, name) for name in columns or rows.columns]
-    # Words that only text can hold go first: they spare most rows the formatting of numbers.
-    for word in sorted(text.split(), key=_could_be_figures):
-        rows = rows.where(_occurs(word, fields))
-    return rows
+    return rows.where(_matches(text, fields, phrases))
+
+
+def run_searches(rows: DataFrame, texts: Sequence[str], phrases: bool = True) -> DataFrame:
+    """Each row once per search that it matches, led by ``search_no`` from 1, in a single scan."""
+    hits = (F.when(_matches(text, rows.schema, phrases), n) for n, text in enumerate(texts, 1))
+    numbers = F.array_compact(F.array(*hits)).cast("array<int>")
+    return rows.select(F.explode(numbers).alias("search_no"), "*")
 
 
 def sort_rows(rows: DataFrame, keys: Sequence[SortKey | str] = ()) -> DataFrame:
@@ -95,9 +102,10 @@ def browse(
     keys: Sequence[SortKey | str] = (),
     page: int = 1,
     size: int = PAGE_SIZE,
+    phrases: bool = False,
 ) -> DataFrame:
     """One page of the matches of a search, with ``matched_rows`` and ``total_rows``."""
-    matches = search_rows(rows, search)
+    matches = search_rows(rows, search, phrases=phrases)
     counts = {"matched_rows": matches.count(), "total_rows": rows.count()}
     shown = page_rows(matches, keys, page, size)
     return shown.withColumns({name: F.lit(count).cast("long") for name, count in counts.items()})
@@ -151,8 +159,16 @@ def _sorts_beyond(
     return sorts_after(pairs)
 
 
+def _matches(text: str, fields: Sequence[T.StructField], phrases: bool) -> Column:
+    parts = re.split(r'"([^"]*)"', text) if phrases else [text]
+    words = [*" ".join(parts[::2]).split(), *filter(None, parts[1::2])]
+    # Words that only text can hold go first: they spare most rows the formatting of numbers.
+    tests = (_occurs(word, fields) for word in sorted(words, key=_could_be_figures))
+    return reduce(and_, tests, F.lit(True))
+
+
 def _could_be_figures(word: str) -> bool:
-    return re.fullmatch(r"[-0-9.:]+", word) is not None
+    return re.fullmatch(r"[-0-9.: ]+", word) is not None
 
 
 def _occurs(word: str, fields: Sequence[T.StructField]) -> Column:

@@ -9,10 +9,19 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanhouse.functions.literals import local_table, long_array
-from spanhouse.operators.skew import lookup_join, settle
+from spanhouse.functions.literals import long_array
+from spanhouse.operators.ordered import RunningSum, scan_groups
+from spanhouse.operators.skew import settle, spread_join
+from spanhouse.session import materialize
 from spanhouse.spec import KEY
 
+# Where a row lies: a number for its file or partition, and its position there.
+PART = "_part"
+POSITION = "_position"
+
+# An offset is two numbers, so those of this many parts are some hundred megabytes.
+_MAX_BROADCAST_PARTS = 20_000_000
+
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
 
@@ -53,20 +62,42 @@ def number_rows(
     return Numbered(settled.rows.select(number.alias(name), "*"), range(firsts[0], firsts[-1]))
 
 
-def number_file_rows(scan: DataFrame, name: str) -> Numbered:
-    """Number all rows of a Parquet scan from 1, by their file and their position in it.
+def locate_rows(rows: DataFrame) -> DataFrame:
+    """Materialize rows, and add the part and the position that each has from then on."""
+    place = {PART: F.spark_partition_id().cast("long"), POSITION: row_in_partition()}
+    return materialize(rows).withColumns(place)
+
 
-    Files never change, so these numbers are repeatable without any copy or shuffle of the rows.
+def locate_file_rows(scan: DataFrame) -> DataFrame:
+    """Add to all rows of a Parquet scan a hash of their file, and their position in it.
+
+    Files never change, so these are repeatable without any copy or shuffle of the rows.
     """
-    located = scan.withColumns(
-        {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
-    )
-    sizes = dict(sorted(located.groupBy("_file").count().collect()))
-    firsts = list(accumulate(sizes.values(), initial=1))
-    offsets = local_table(scan.sparkSession, zip(sizes, firsts), "_file string, _first bigint")
-    joined = lookup_join(located, offsets, ["_file"], table_rows=len(sizes))
-    numbered = joined.select((F.col("_first") + F.col("_row")).alias(name), "*")
-    return Numbered(numbered.drop("_file", "_row", "_first"), range(1, firsts[-1]))
+    place = {PART: F.xxhash64("_metadata.file_path"), POSITION: F.col("_metadata.row_index")}
+    return scan.withColumns(place)
+
+
+def part_extent() -> list[Column]:
+    """The aggregates over a part's rows that ``number_located`` needs."""
+    ends = F.min(POSITION).alias("_lowest"), F.max(POSITION).alias("_highest")
+    return [F.count("*").alias("_rows"), *ends]
+
+
+def number_located(located: DataFrame, name: str, parts: DataFrame, part_count: int) -> DataFrame:
+    """Number rows from 1 by part and position, given the ``part_extent`` of each part."""
+    is_whole = F.col("_highest") - F.col("_lowest") + 1 == F.col("_rows")
+    size = F.when(is_whole, F.col("_rows")).otherwise(F.raise_error("rows share a position"))
+    before = {"_before": RunningSum(size, inclusive=False)}
+    # The running sum goes over all parts. Many of them count as one hot key, and are divided.
+    together = parts.withColumn("_all", F.col("_rows") > 0)
+    scanned = scan_groups(together, ["_all"], [PART], before, row_count=part_count)
+    offsets = scanned.select(PART, (F.col("_before") + 1 - F.col("_lowest")).alias("_offset"))
+    if part_count <= _MAX_BROADCAST_PARTS:
+        joined = located.join(F.broadcast(offsets), PART, "left")
+    else:
+        joined = spread_join(located, offsets, [PART], "left")
+    number = (F.col("_offset") + F.col(POSITION)).alias(name)
+    return joined.select(number, "*").drop(PART, POSITION, "_offset")
 
 
 def surrogate_keys(

@@ -22,6 +22,7 @@ from spanhouse.functions.conversion import (
 from spanhouse.layout import (
     column,
     declared_size,
+    declared_type,
     find_field,
     is_exact_number,
     is_float,
@@ -29,7 +30,16 @@ from spanhouse.layout import (
     is_time,
     sized_field,
 )
-from spanhouse.spec import ColumnSpec, ColumnType, Number, Text, column_specs, require_distinct
+from spanhouse.spec import (
+    ColumnSpec,
+    ColumnType,
+    FixedText,
+    NationalText,
+    Number,
+    Text,
+    column_specs,
+    require_distinct,
+)
 
 NOT_A_NUMBER = "not_a_number"
 OVERFLOW = "overflow"
@@ -80,13 +90,29 @@ def require_fit(rows: DataFrame, mapping: Sequence[Conversion]) -> None:
 
     This reads only the columns that can hold a misfit, and shuffles no rows.
     """
-    misfits = {each.field.name: each.misfit for each in mapping if each.problems}
-    if not misfits:
-        return
-    unfit = rows.where(reduce(or_, misfits.values()))
-    total, *counts = unfit.agg(F.count("*"), *map(F.count_if, misfits.values())).first()
-    if total:
-        raise ValuesDoNotFit(total, {name: n for name, n in zip(misfits, counts) if n})
+    tests = misfit_tests(mapping)
+    if tests:
+        refuse_misfits(mapping, rows.where(tests[0]).agg(*map(F.count_if, tests)).first())
+
+
+def misfit_tests(mapping: Sequence[Conversion]) -> list[Column]:
+    """Whether a row holds any misfit, and whether each column that can hold one does."""
+    tests = [each.misfit for each in mapping if each.problems]
+    return [reduce(or_, tests), *tests] if tests else []
+
+
+def refuse_misfits(mapping: Sequence[Conversion], counts: Sequence[int | None]) -> None:
+    """Raise ``ValuesDoNotFit`` if any rows were counted for the ``misfit_tests``."""
+    if any(counts):
+        names = (each.field.name for each in mapping if each.problems)
+        raise ValuesDoNotFit(counts[0], {name: n for name, n in zip(names, counts[1:]) if n})
+
+
+def text_length(text: Column, kind: Text) -> Column:
+    """How much of a text type's size a value takes up."""
+    if isinstance(kind, NationalText):
+        return F.shiftright(F.octet_length(F.encode(text, "UTF-16BE")), 1)
+    return F.octet_length(text)
 
 
 def misfit_reason(mapping: Sequence[Conversion]) -> Column:
@@ -150,9 +176,11 @@ def _conversion(source: T.StructField, spec: ColumnSpec) -> Conversion:
         return _as_number(source, spec.name, spec.type)
     if isinstance(spec.type, Text):
         return _as_text(source, spec.name, spec.type)
-    raw = column(source.name)
-    field = sized_field(spec.name, source.dataType, spec.type.size or declared_size(source))
-    return Conversion(field, empty_to_null(raw) if is_text(source.dataType) else raw, {})
+    raw, kind, size = column(source.name), source.dataType, spec.type.size
+    field = sized_field(spec.name, kind, size or declared_size(source), declared_type(source))
+    has_length = is_text(kind) or isinstance(kind, T.BinaryType)
+    problems = {TOO_LONG: F.octet_length(raw) > size} if size and has_length else {}
+    return Conversion(field, empty_to_null(raw) if is_text(kind) else raw, problems)
 
 
 def _as_number(source: T.StructField, name: str, target: Number) -> Conversion:
@@ -175,15 +203,20 @@ def _as_number(source: T.StructField, name: str, target: Number) -> Conversion:
 
 
 def _as_text(source: T.StructField, name: str, target: Text) -> Conversion:
-    kind = source.dataType
-    value = to_text(column(source.name), kind)
+    raw, kind = column(source.name), source.dataType
+    value = to_text(raw, kind)
     if is_exact_number(kind) or is_float(kind):
         digits = sum(_digits(FLOAT_DIGITS if is_float(kind) else kind))
-        always_fits = digits + len("-.") <= target.max_bytes
+        always_fits = digits + len("-.") <= target.size
     else:
-        always_fits = is_time(kind) and _SHORT_DATE_BYTES <= target.max_bytes
-    problems = {} if always_fits else {TOO_LONG: F.octet_length(value) > target.max_bytes}
-    return Conversion(sized_field(name, T.StringType(), target.max_bytes), value, problems)
+        always_fits = is_time(kind) and _SHORT_DATE_BYTES <= target.size
+    problems = {} if always_fits else {TOO_LONG: text_length(value, target) > target.size}
+    if is_float(kind):
+        problems |= {NOT_A_NUMBER: F.isnan(raw), OVERFLOW: raw.isNotNull() & value.isNull()}
+    if isinstance(target, FixedText):
+        value = F.concat(value, F.repeat(F.lit(" "), target.size - F.octet_length(value)))
+    field = sized_field(name, T.StringType(), target.size, target.type_name)
+    return Conversion(field, value, problems)
 
 
 def _digits(kind: T.DataType) -> tuple[int, int]:

@@ -19,7 +19,9 @@ from spanhouse.functions.conversion import (
 )
 from spanhouse.functions.literals import struct_array
 from spanhouse.layout import column, declared_size, find_field, is_exact_number, is_text, quoted
+from spanhouse.operators.mapping import text_length
 from spanhouse.operators.periods import valid_time
+from spanhouse.sources.catalog import known_length, text_length_or_one, type_label, type_name
 from spanhouse.spec import END, MAX_PRECISION, START, Number, Text
 
 
@@ -27,17 +29,20 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column, in one scan: its position and type, and the room its values need.
 
     ``null_rows`` includes empty text. ``max_bytes`` is for text and ``whole_digits`` for exact
-    numbers; each is null for other types and for a column without values.
+    numbers; each is null for other types and for a column without values. ``type_name``,
+    ``data_length`` and the label ``type_length`` describe the column as a load form would, with a
+    measured length for text that declares none.
     """
     fields = rows.schema.fields
     declared = struct_array(
-        ((field.name, field.dataType.simpleString(), declared_size(field)) for field in fields),
-        "column_name string, data_type string, declared_size int",
+        map(_declaration, fields),
+        "column_name string, data_type string, declared_size int, type_name string, length int",
     )
     measured = rows.selectExpr(f"array({', '.join(map(_extent, fields))}) AS extents")
     listed = measured.select(F.posexplode("extents").alias("at", "extent"))
     extremes = (whole_digits(F.col(f"extent.{end}")) for end in ("lowest", "highest"))
-    return listed.withColumn("declared", declared[F.col("at")]).select(
+    needed = text_length_or_one(F.col("declared.type_name"), F.col("extent.max_bytes"))
+    profile = listed.withColumn("declared", declared[F.col("at")]).select(
         "declared.column_name",
         (F.col("at") + 1).alias("column_no"),
         "declared.data_type",
@@ -45,7 +50,10 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         "extent.null_rows",
         "extent.max_bytes",
         F.greatest(*extremes).alias("whole_digits"),
+        "declared.type_name",
+        F.coalesce("declared.length", needed).alias("data_length"),
     )
+    return profile.withColumn("type_length", type_label("type_name"))
 
 
 def suggest_types(rows: DataFrame) -> DataFrame:
@@ -114,6 +122,11 @@ def one_row_each(rows: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
     return rows.agg(F.array(*aggregates).alias("_results")).select(F.inline("_results"))
 
 
+def _declaration(field: T.StructField) -> tuple:
+    spark_type = field.dataType.simpleString()
+    return field.name, spark_type, declared_size(field), type_name(field), known_length(field)
+
+
 def _extent(field: T.StructField) -> str:
     """One column's aggregates, as SQL so that even a very wide table is planned in one call."""
     value, length, number = quoted(field.name), "int(NULL)", "int(NULL)"
@@ -148,7 +161,7 @@ def _suggestion(name: str, text: Column, number: Column) -> Column:
 def _need(field: T.StructField, target: Number | Text) -> Column:
     value = column(field.name)
     if isinstance(target, Text):
-        allowed, needed = target.max_bytes, F.octet_length(to_text(value, field.dataType))
+        allowed, needed = target.size, text_length(to_text(value, field.dataType), target)
     elif is_exact_number(field.dataType):
         allowed = target.precision - target.scale
         needed = whole_digits(F.round(value, target.scale))

@@ -13,7 +13,7 @@ from spanhouse.functions.clock import to_ticks
 from spanhouse.operators.keys import surrogate_keys
 from spanhouse.operators.ordered import RunningMax, scan_groups
 from spanhouse.operators.periods import envelope, is_proper
-from spanhouse.operators.skew import spread_join
+from spanhouse.operators.skew import lookup_join, spread_join
 from spanhouse.session import materialize
 from spanhouse.spec import END, KEY, START
 
@@ -71,6 +71,24 @@ def drop_superseded(dimension: DataFrame, attributes: Sequence[str]) -> Rekeyed:
     )
 
 
+def relink(fact: DataFrame, link: str, key_map: DataFrame) -> DataFrame:
+    """Carry the keys in a fact's column ``link`` through a map of two columns, old and new key.
+
+    Each row also gets its ``old_key`` and an ``outcome``: kept or moved, or else unlinked for a
+    null key and orphan for one that the map lacks. The last two keep what they hold.
+    """
+    old, new = F.col(link), F.col("_new_key")
+    outcome = (
+        F.when(old.isNull(), "unlinked")
+        .when(new.isNull(), "orphan")
+        .when(new == old, "kept")
+        .otherwise("moved")
+    )
+    columns = (F.coalesce(new, old).alias(link) if name == link else name for name in fact.columns)
+    mapped = lookup_join(fact, key_map.toDF(link, "_new_key"), [link])
+    return mapped.select(*columns, old.alias("old_key"), outcome.alias("outcome"))
+
+
 def regrain(dimension: DataFrame, attributes: Sequence[str]) -> Rekeyed:
     """A dimension over fewer attributes, made from the stored rows alone and keyed afresh.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +18,18 @@ from pyspark.sql import types as T
 from spanhouse.errors import InvalidSpec
 from spanhouse.functions.calendar import calendar_columns
 from spanhouse.layout import find_field, is_time, require_same_layout, sized_field, with_layout
+from spanhouse.operators.census import Census, take_census
 from spanhouse.operators.dates import DATE_LAYOUT, DAY, distinct_days, new_days
-from spanhouse.operators.keys import Numbered, last_key, number_rows
-from spanhouse.operators.mapping import Conversion, conversions, convert, require_fit
+from spanhouse.operators.keys import Numbered, last_key, number_located, number_rows
+from spanhouse.operators.mapping import (
+    Conversion,
+    conversions,
+    convert,
+    refuse_misfits,
+    require_fit,
+)
 from spanhouse.operators.matching import OFFERED, new_periods, new_row_counts
+from spanhouse.operators.narrowing import touched_by
 from spanhouse.operators.periods import valid_time
 from spanhouse.spec import (
     DATE_DIMENSION,
@@ -33,6 +42,9 @@ from spanhouse.spec import (
     require_distinct,
 )
 
+# A fact with this many times the rows that it is offered is narrowed down before they are matched.
+_MUCH_LARGER = 2
+
 
 class Offer:
     """What a source offers to the target of a load. Making one reads no data."""
@@ -51,11 +63,19 @@ class Offer:
         picked = (find_field(self.source.schema, each.source) for each in self.spec.columns)
         return [field.name for field in picked if is_time(field.dataType)]
 
+    @cached_property
+    def census(self) -> Census:
+        """What a fact load learns in its one pass over the source besides the write."""
+        return take_census(self.source, self.mapping, self.date_columns)
+
     def check(self, stored: DataFrame | None) -> None:
         """Refuse the load if the stored table has another layout or a value does not fit."""
         if stored is not None:
             require_same_layout(self.spec.table, stored.schema, self.layout)
-        require_fit(self.source, self.mapping)
+        if self.spec.role is Role.FACT:
+            refuse_misfits(self.mapping, self.census.misfits)
+        else:
+            require_fit(self.source, self.mapping)
 
     def rows(self) -> DataFrame:
         """A fact's converted rows, or a dimension's periods. Conversion precedes grouping."""
@@ -66,47 +86,60 @@ class Offer:
         periods = valid_time(points, [name for name in names if name != START], START)
         return periods.select(*self.layout.names[1:])
 
-    def unseen_rows(self, stored: DataFrame | None) -> DataFrame:
-        """The offered rows that the table lacks. A fact merge counts copies in a further column."""
+    def unseen_rows(self, stored: DataFrame | None, stored_rows: int) -> DataFrame:
+        """The offered rows that a table of about ``stored_rows`` lacks.
+
+        A fact merge counts copies in a further column. Of a fact that is offered only an extract,
+        just the rows that may equal one of the extract's are matched against it.
+        """
+        rows = self.rows()
         if stored is None:
-            return self.rows()
-        unmatched = new_row_counts if self.spec.role is Role.FACT else new_periods
-        return unmatched(self.rows(), stored, null_safe=self.spec.null_safe)
+            return rows
+        if self.spec.role is Role.DIMENSION:
+            return new_periods(rows, stored, null_safe=self.spec.null_safe)
+        if stored_rows >= _MUCH_LARGER * self.census.rows:
+            stored = touched_by(rows, rows.columns)(stored)
+        return new_row_counts(rows, stored, self.spec.null_safe)
 
     def last_key(self, stored: DataFrame | None) -> int:
         return last_key(stored)
 
     def additions(self, stored: DataFrame | None) -> Numbered:
         """The unseen rows in the table's layout, keyed after its largest key."""
-        rows = self.unseen_rows(stored)
+        after = self.last_key(stored)
+        rows = self.unseen_rows(stored, after)
         order = self.layout.names[1:] if self.spec.sorted_keys else ()
         copies = OFFERED if OFFERED in rows.columns else None
-        numbered = number_rows(rows, KEY, order, self.last_key(stored), copies)
+        numbered = number_rows(rows, KEY, order, after, copies)
         return replace(numbered, rows=with_layout(numbered.rows, self.layout))
 
 
-class NumberedOffer(Offer):
-    """Source rows that are numbered already. A first fact load takes their numbers as its keys."""
+class LocatedOffer(Offer):
+    """Rows that know their part and position. A first fact load keys them where they lie."""
 
-    def __init__(self, source: Numbered, spec: LoadSpec):
+    def __init__(self, source: DataFrame, spec: LoadSpec):
         spec.require_role(Role.FACT)
-        super().__init__(source.rows, spec)
-        self.numbers = source.numbers
+        super().__init__(source, spec)
 
     def additions(self, stored: DataFrame | None) -> Numbered:
         if stored is not None:
             return super().additions(stored)
-        keyed = self.source.select(self.source.columns[0], *(each.value for each in self.mapping))
-        return Numbered(with_layout(keyed.toDF(*self.layout.names), self.layout), self.numbers)
+        numbered = number_located(self.source, "_number", self.census.parts, self.census.part_count)
+        keyed = numbered.select("_number", *(each.value for each in self.mapping))
+        rows = with_layout(keyed.toDF(*self.layout.names), self.layout)
+        return Numbered(rows, range(1, self.census.rows + 1))
 
 
-def day_additions(
-    source: DataFrame, time_columns: Sequence[str], stored: DataFrame | None
-) -> Numbered:
-    """Date dimension rows for the days that it lacks, keyed in calendar order."""
+def days_of(source: DataFrame, time_columns: Sequence[str]) -> DataFrame:
+    """The distinct days in some time columns, of which there must be at least one."""
     if not time_columns:
         raise InvalidSpec("the source has no date column to take days from")
-    days, layout = distinct_days(source, time_columns), DATE_LAYOUT
+    return distinct_days(source, time_columns)
+
+
+def day_additions(days: DataFrame, stored: DataFrame | None) -> Numbered:
+    """Date dimension rows for the distinct days that it lacks, keyed in calendar order."""
+    layout = DATE_LAYOUT
     if stored is not None:
         # An inherited date dimension may declare its own sizes.
         unsized = T.StructType([sized_field(field.name, field.dataType) for field in layout])
@@ -148,14 +181,15 @@ def merge_dimension(
 
 def build_date_dimension(source: DataFrame, time_columns: Sequence[str]) -> DataFrame:
     """A new date dimension: one row per day that occurs in any of the columns."""
-    return day_additions(source, time_columns, None).rows
+    return day_additions(days_of(source, time_columns), None).rows
 
 
 def merge_date_dimension(
     source: DataFrame, date_dimension: DataFrame, time_columns: Sequence[str]
 ) -> DataFrame:
     """A date dimension plus the days that it lacks."""
-    return date_dimension.unionByName(day_additions(source, time_columns, date_dimension).rows)
+    added = day_additions(days_of(source, time_columns), date_dimension)
+    return date_dimension.unionByName(added.rows)
 
 
 def _after_load(source: DataFrame, spec: LoadSpec, stored: DataFrame | None) -> DataFrame:

@@ -21,7 +21,7 @@ from spanhouse.errors import LoadRefused, TableNotFound
 from spanhouse.operators.profiling import profile_columns
 from spanhouse.plans.loader import load_table
 from spanhouse.session import concurrently
-from spanhouse.sources.catalog import DATE, NUMBER, TEXT, describe_tables, type_name
+from spanhouse.sources.catalog import DATE, NUMBER, TEXT, describe_tables
 from spanhouse.sources.store import Store
 from spanhouse.spec import (
     END,
@@ -30,12 +30,12 @@ from spanhouse.spec import (
     MAX_TEXT_BYTES,
     NAME_PATTERN,
     START,
+    TEXT_TYPES,
     ColumnSpec,
     ColumnType,
     LoadSpec,
     Number,
     Role,
-    Text,
     Unchanged,
 )
 
@@ -63,13 +63,12 @@ class FormOutcome(NamedTuple):
 
 def draft_form(rows: DataFrame, table: str, form_no: int = 1) -> DataFrame:
     """A form to start from: all of a table's columns as a fact, each as large as its values."""
-    kinds = F.lit([type_name(field.dataType) for field in rows.schema])
     scales = F.lit([getattr(field.dataType, "scale", 0) for field in rows.schema])
-    kind, scale = (listed[F.col("column_no") - 1] for listed in (kinds, scales))
+    kind, scale = F.col("type_name"), scales[F.col("column_no") - 1]
     precision = F.greatest(F.zeroifnull("whole_digits") + scale, F.lit(1))
     size = (
         F.when(kind == NUMBER, F.concat_ws(",", precision, F.nullifzero(scale)))
-        .when(kind == TEXT, F.coalesce("max_bytes", F.lit(1)).cast("string"))
+        .when(kind.isin(*TEXT_TYPES), F.coalesce("max_bytes", F.lit(1)).cast("string"))
         .otherwise("0")
     )
     entry = F.struct("column_no", "column_name", kind.alias("type"), size.alias("size"))
@@ -121,8 +120,8 @@ def column_type(kind: str, size: str) -> ColumnType:
     """The column type for a form's type name and size, such as ``NUMBER`` and ``12,2``."""
     if kind == NUMBER:
         return Number(*map(int, size.split(",")))
-    if kind == TEXT:
-        return Text(int(size))
+    if kind in TEXT_TYPES and size.isdecimal():
+        return TEXT_TYPES[kind](int(size))
     return Unchanged(int(size) if kind != DATE and size.isdecimal() else None)
 
 

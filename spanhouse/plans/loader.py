@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from spanhouse.errors import StoreError
 from spanhouse.layout import time_columns
 from spanhouse.operators.keys import Numbered
-from spanhouse.plans.additions import NumberedOffer, Offer, day_additions
+from spanhouse.plans.additions import LocatedOffer, Offer, day_additions, days_of
 from spanhouse.session import concurrently
 from spanhouse.sources.store import Store
 from spanhouse.spec import DATE_DIMENSION, LoadSpec, Role
@@ -88,16 +88,16 @@ def plan_offer(offer: Offer, warehouse: Store) -> LoadPlan:
     offer.check(stored)
     days, additions = concurrently(
         warehouse.spark,
-        lambda: plan_days(offer.source, warehouse, dates) if dates else None,
+        lambda: plan_days(offer.census.days, warehouse) if dates else None,
         lambda: offer.additions(stored),
     )
     return LoadPlan(days, PendingWrite(warehouse, table, version, additions))
 
 
-def plan_days(source: DataFrame, warehouse: Store, columns: list[str]) -> PendingWrite:
-    """Compute what some time columns would add to the warehouse's date dimension."""
+def plan_days(days: DataFrame, warehouse: Store) -> PendingWrite:
+    """Compute what some distinct days would add to the warehouse's date dimension."""
     version, stored = warehouse.version(DATE_DIMENSION), warehouse.find(DATE_DIMENSION)
-    additions = day_additions(source, columns, stored)
+    additions = day_additions(days, stored)
     return PendingWrite(warehouse, DATE_DIMENSION, version, additions)
 
 
@@ -118,10 +118,10 @@ def load_table(sources: Store, table: str, warehouse: Store, spec: LoadSpec) ->
     """
     picked = [column.source for column in spec.columns]
     if spec.role is Role.FACT and not spec.sorted_keys and not warehouse.exists(spec.table):
-        return plan_offer(NumberedOffer(sources.numbered(table, picked), spec), warehouse).commit()
+        return plan_offer(LocatedOffer(sources.located(table, picked), spec), warehouse).commit()
     return load(sources.snapshot(table, picked), warehouse, spec)
 
 
 def load_days(source: DataFrame, warehouse: Store) -> LoadResult:
     """Add the unseen days of all the source's date columns to the date dimension."""
-    return plan_days(source, warehouse, time_columns(source.schema)).commit()
+    return plan_days(days_of(source, time_columns(source.schema)), warehouse).commit()

@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spanhouse.functions.literals import local_table
-from spanhouse.layout import declared_size, is_exact_number, is_float, is_text, is_time
+from spanhouse.functions.literals import local_table, struct_array
+from spanhouse.layout import (
+    column,
+    declared_size,
+    declared_type,
+    is_exact_number,
+    is_float,
+    is_text,
+    is_time,
+)
 from spanhouse.sources.store import Store
 
 NUMBER = "NUMBER"
@@ -19,25 +29,65 @@ CATALOG_SCHEMA = (
     "table_name string, column_name string, column_no int, data_type string, data_length int"
 )
 
+# The bytes in which a database keeps any value of these types.
+_FIXED_LENGTHS = {NUMBER: 22, FLOAT: 22, DATE: 7}
 
-def type_name(data_type: T.DataType) -> str:
-    """The name that forms use for a Spark type."""
+
+def type_name(field: T.StructField) -> str:
+    """The name that forms use for a column's type."""
     kinds = ((is_exact_number, NUMBER), (is_text, TEXT), (is_time, DATE), (is_float, FLOAT))
-    return next((name for test, name in kinds if test(data_type)), data_type.typeName().upper())
+    found = (name for test, name in kinds if test(field.dataType))
+    return declared_type(field) or next(found, field.dataType.typeName().upper())
+
 
+def known_length(field: T.StructField) -> int | None:
+    """A column's length as far as its schema tells: that of its type, or its declared size."""
+    return _FIXED_LENGTHS.get(type_name(field)) or declared_size(field)
 
-def type_label() -> Column:
+
+def text_length_or_one(kind: Column, max_bytes: Column) -> Column:
+    """The length of a text column that declares none: what its values need, and at least 1."""
+    return F.when(kind == TEXT, F.greatest(max_bytes, F.lit(1)))
+
+
+def type_label(kind: str = "data_type") -> Column:
     """A catalog row's type as it would be declared: ``VARCHAR2(30)``, but ``DATE`` without size."""
-    data_type = F.col("data_type")
-    size = F.when(data_type != DATE, F.concat(F.lit("("), "data_length", F.lit(")")))
-    return F.concat_ws("", data_type, size)
+    size = F.when(F.col(kind) != DATE, F.concat(F.lit("("), "data_length", F.lit(")")))
+    return F.concat_ws("", kind, size)
 
 
 def describe_tables(store: Store) -> DataFrame:
     """One row per column of each table, from the schemas alone."""
-    columns = [
-        (table.upper(), field.name.upper(), number, type_name(field.dataType), declared_size(field))
-        for table in store.tables()
-        for number, field in enumerate(store.read(table).schema, start=1)
-    ]
+    columns = [row for table in store.tables() for row in _described(table, store.read(table))]
     return local_table(store.spark, columns, CATALOG_SCHEMA)
+
+
+def store_catalog(store: Store) -> DataFrame:
+    """Like ``describe_tables``, with a length for all text, and each column's ``type_length``.
+
+    Only text columns without a declared size are read, in one scan per table.
+    """
+    tables = (_measured(table, store.read(table)) for table in store.tables())
+    catalog = reduce(DataFrame.union, tables, local_table(store.spark, [], CATALOG_SCHEMA))
+    return catalog.withColumn("type_length", type_label())
+
+
+def _described(table: str, rows: DataFrame) -> list[tuple]:
+    return [
+        (table.upper(), field.name.upper(), number, type_name(field), known_length(field))
+        for number, field in enumerate(rows.schema, start=1)
+    ]
+
+
+def _measured(table: str, rows: DataFrame) -> DataFrame:
+    unsized = [is_text(field.dataType) and not known_length(field) for field in rows.schema]
+    if not any(unsized):
+        return local_table(rows.sparkSession, _described(table, rows), CATALOG_SCHEMA)
+    longest = (
+        F.max(F.octet_length(column(name))) if is_unsized else F.lit(0)
+        for name, is_unsized in zip(rows.columns, unsized)
+    )
+    described = F.inline(struct_array(_described(table, rows), CATALOG_SCHEMA))
+    listed = rows.agg(F.array(*longest).alias("_longest")).select("_longest", described)
+    measured = text_length_or_one(F.col("data_type"), F.col("_longest")[F.col("column_no") - 1])
+    return listed.withColumn("data_length", F.coalesce("data_length", measured)).drop("_longest")

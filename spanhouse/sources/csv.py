@@ -17,8 +17,9 @@ from pyspark.sql import types as T
 from spanhouse.errors import StoreError
 from spanhouse.functions.conversion import display_text
 from spanhouse.layout import column, is_exact_number, is_time
-from spanhouse.operators.keys import number_rows, row_in_partition
+from spanhouse.operators.keys import PART, POSITION, number_located, part_extent, row_in_partition
 from spanhouse.operators.ordered import LastKnown, RunningSum, scan_groups
+from spanhouse.session import materialize
 from spanhouse.sources.files import Location
 from spanhouse.sources.store import Store
 
@@ -84,17 +85,20 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The exact text of each record of one CSV file, with the ``line_no`` on which it starts.
 
-    The file is read in parallel, line by line. A line continues the record before it when the
-    quotes up to there are unbalanced.
+    The file is read in parallel, and lines are numbered from the offset of their block. A line
+    continues the record before it when the quotes up to there are unbalanced.
     """
     pieces = spark.read.text(path, lineSep=CRLF).select(
         "value",
-        F.col("_metadata.file_block_start").alias("_block"),
-        row_in_partition().alias("_row"),
+        F.col("_metadata.file_block_start").alias(PART),
+        row_in_partition().alias(POSITION),
     )
-    lines = number_rows(pieces, "line_no", ["_block", "_row"]).rows
     is_unbalanced = F.regexp_count("value", F.lit('"')).bitwiseAND(1)
-    if lines.where(is_unbalanced == 1).isEmpty():
+    blocks = pieces.groupBy(PART).agg(*part_extent(), F.max(is_unbalanced).alias("_unbalanced"))
+    blocks = materialize(blocks)
+    block_count, any_unbalanced = blocks.agg(F.count("*"), F.max("_unbalanced")).first()
+    lines = number_located(pieces, "line_no", blocks, block_count)
+    if not any_unbalanced:
         return lines.select("line_no", F.col("value").alias("csv_record"))
     starts_record = F.col("_unbalanced_before").bitwiseAND(1) == 0
     scanned = scan_groups(

@@ -10,12 +10,12 @@ from pyspark.sql.types import StructType
 
 from spanhouse.errors import StoreError, TableNotFound
 from spanhouse.layout import require_same_layout, with_layout
-from spanhouse.operators.keys import Numbered, number_file_rows
+from spanhouse.operators.keys import PART, POSITION, locate_file_rows
 from spanhouse.operators.mapping import select_columns
 from spanhouse.session import scratch_folder
 from spanhouse.sources.changes import REMOVED, current_rows
 from spanhouse.sources.files import Location
-from spanhouse.sources.store import ROW_NUMBER, Store
+from spanhouse.sources.store import Store
 from spanhouse.spec import require_name
 
 SUFFIX = ".parquet"
@@ -58,12 +58,11 @@ class ParquetStore(Store):
         location = self._locate(table)
         return None if location is None else max(_load_numbers(location), default=0)
 
-    def numbered(self, table: str, columns: Iterable[str]) -> Numbered:
+    def located(self, table: str, columns: Iterable[str]) -> DataFrame:
         written = self.read_with_loads(table)
         if _holds_changes(written):
-            return super().numbered(table, columns)
-        whole = number_file_rows(written, ROW_NUMBER)
-        return Numbered(select_columns(whole.rows, [ROW_NUMBER, *columns]), whole.numbers)
+            return super().located(table, columns)
+        return select_columns(locate_file_rows(written), [*columns, PART, POSITION])
 
     def read_with_loads(self, table: str) -> DataFrame:
         """The rows as they lie in the files, each with the number of its write as ``_load``."""

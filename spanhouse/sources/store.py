@@ -7,11 +7,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spanhouse.operators.keys import Numbered, number_rows
+from spanhouse.operators.keys import locate_rows
 from spanhouse.operators.mapping import select_columns
 
-ROW_NUMBER = "_row_number"
-
 
 class Store(ABC):
     """A set of named tables. Names ignore case, and a table has one writer at a time."""
@@ -48,6 +46,6 @@ class Store(ABC):
         """Some columns of a table, as rows that stay the same however often they are read."""
         return select_columns(self.read(table), columns)
 
-    def numbered(self, table: str, columns: Iterable[str]) -> Numbered:
-        """A snapshot whose rows are led by a ``_row_number`` that counts from 1."""
-        return number_rows(select_columns(self.read(table), columns), ROW_NUMBER)
+    def located(self, table: str, columns: Iterable[str]) -> DataFrame:
+        """A snapshot with each row's part and position, by which it can be numbered in place."""
+        return locate_rows(select_columns(self.read(table), columns))

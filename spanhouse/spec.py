@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import Enum
+from typing import ClassVar
 
 from spanhouse.errors import InvalidSpec
 
@@ -50,21 +51,38 @@ class Number:
 
 @dataclass(frozen=True)
 class Text:
-    """Text of at most ``max_bytes`` UTF-8 bytes. Longer values are refused, never cut."""
+    """Text of at most ``size`` UTF-8 bytes. Longer values are refused, never cut."""
 
-    max_bytes: int = MAX_TEXT_BYTES
+    type_name: ClassVar[str] = "VARCHAR2"
+
+    size: int = MAX_TEXT_BYTES
 
     def __post_init__(self) -> None:
-        if not 1 <= self.max_bytes <= MAX_TEXT_BYTES:
+        if not 1 <= self.size <= MAX_TEXT_BYTES:
             raise InvalidSpec(f"{self} is not a possible size")
 
     def __str__(self) -> str:
-        return f"VARCHAR2({self.max_bytes})"
+        return f"{self.type_name}({self.size})"
+
+
+class FixedText(Text):
+    """Text that is padded with spaces to exactly ``size`` UTF-8 bytes."""
+
+    type_name = "CHAR"
+
+
+class NationalText(Text):
+    """Text of at most ``size`` UTF-16 code units: one for most characters, two for an emoji."""
+
+    type_name = "NVARCHAR2"
+
+
+TEXT_TYPES = {kind.type_name: kind for kind in (Text, FixedText, NationalText)}
 
 
 @dataclass(frozen=True)
 class Unchanged:
-    """The source's own type. A ``size`` is recorded in the table's layout but not enforced."""
+    """The source's own type. A ``size`` is recorded, and limits the bytes of text and binary."""
 
     size: int | None = None
 

@@ -32,7 +32,7 @@ class _Delivery(Offer):
             return super().last_key(stored)
         return max(self.known_key, super().last_key(stored.where(F.col(KEY) > self.known_key)))
 
-    def unseen_rows(self, stored: DataFrame | None) -> DataFrame:
+    def unseen_rows(self, stored: DataFrame | None, stored_rows: int) -> DataFrame:
         rows = self.rows()
         if stored is None:
             return rows.distinct()

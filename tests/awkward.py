@@ -102,6 +102,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     entries = rows(500, list(range(60)), IDS, IDS, TEXTS, HOURS, MONEY, TIMES, TIMES, NOTES)
     phases = rows(250, projects, TIMES, TEXTS, TEXTS[:5], IDS, MONEY, replaced)
     roster = rows(200, IDS, FEW_IDS, duties, TIMES, TIMES) + _short_periods(chance)
+    roster_keys = [None] * 40 + [5] * 400 + [*range(-3, 1400)]
     return {
         "time_entries": batched(entries),
         "expense_claims": claims,
@@ -112,6 +113,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "roster_dim": keyed(with_copies(roster)),
         "claim_fact": keyed(with_copies([*map(as_stored, claims[:250]), *old_claims])),
         "stored_dates": keyed(rows(60, STORED_DAYS, *[[None, "", "7", "MAY  "]] * 6)),
+        "shift_fact": keyed(with_copies(rows(400, FEW_IDS, roster_keys, TIMES, HOURS))),
     }
 
 

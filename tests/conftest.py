@@ -22,7 +22,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.master": "local[4]",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.ui.retainedExecutions": "20",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("tests", settings)

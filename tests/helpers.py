@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from spanhouse.jobs.statements import omits_keys, statement_of
+from spanhouse.jobs.statements import omits_keys, stated_columns, statement_of
 from spanhouse.spec import KEY
 
 
@@ -67,6 +67,7 @@ def assert_matches_statement(
     statement = statement_of(job)
     names, expected = sql_over(folder, statement)
     result = job(spark, str(folder))
+    assert result.dtypes == stated_columns(statement)
     rows = result.collect()
     unstated = [KEY] if omits_keys(statement) else []
     assert [name for name in result.columns if name not in unstated] == names

@@ -5,9 +5,9 @@ from decimal import Decimal
 import pytest
 
 from spanhouse.operators import browse
-from spanhouse.operators.browse import descending, page_rows, search_rows
+from spanhouse.operators.browse import descending, page_rows, run_searches, search_rows
 from spanhouse.operators.skew import MIN_SLICE_ROWS
-from tests.helpers import second, setting, table, values
+from tests.helpers import bag, second, setting, table, values
 
 ROWS = [
     (1, "Café\nrail", None, Decimal("7.50"), second(0)),
@@ -36,6 +36,14 @@ def test_every_word_must_occur_within_one_column(spark, text, found):
     assert sorted(values(search_rows(rows, text), "id")) == found
 
 
+def test_quoted_words_are_a_phrase_only_on_request(spark):
+    rows = table(spark, "id int, a string, `b c` string, n decimal(5,2), t timestamp_ntz", ROWS)
+    searches = ['"10 02:30" RAIL', '"ab cd"', '"café rail"', '"AB"cd', '"" "cafe"', '"cafe']
+    assert bag(run_searches(rows, searches).select("search_no", "id")) == bag([(1, 1), (4, 3), (5, 2)])
+    assert values(search_rows(rows, '"cafe"', phrases=True), "id") == [2]
+    assert search_rows(rows, '"cafe"').isEmpty()
+
+
 def test_shallow_and_deep_pages_fit_together(spark, monkeypatch):
     monkeypatch.setattr(browse, "MAX_TOP_ROWS", 4)
     rows = table(spark, "id int, n int", [(9 - i, [None, 1, 2][i % 3]) for i in range(10)])

@@ -1,17 +1,30 @@
 """The tables that jobs leave in the warehouse besides the result that they return."""
 
+from datetime import datetime
+
 import pytest
 
+from spanhouse import ColumnSpec, LoadRefused, Number, StoreError, load
 from spanhouse.jobs.listing import all_jobs
+from spanhouse.jobs.loading.dates import load_date_dimension_first
 from spanhouse.jobs.quality.repairs import (
     compact_superseded_periods,
     regrain_stored_dimension,
+    relink_fact_after_compaction,
     repair_date_dimension,
     repair_fact_copies,
 )
+from spanhouse.jobs.quality.upkeep import (
+    WIDE_CLAIM_FACT,
+    migrate_fact_layout,
+    purge_departed_employees,
+)
+from spanhouse.jobs.reporting.star import link_fact_to_dates
 from spanhouse.jobs.staffing import read
+from spanhouse.jobs.statements import statement_of
+from spanhouse.plans.migration import Backfill, migrate_fact
 from spanhouse.spec import DATE_DIMENSION, KEY
-from tests.helpers import bag, files_below, values
+from tests.helpers import bag, files_below, sql_over, table, values
 
 
 @pytest.mark.parametrize(
@@ -19,9 +32,13 @@ from tests.helpers import bag, files_below, values
     [
         "load_date_dimension_merge",
         "load_dimension_merge",
+        "load_early_arriving_facts",
         "load_fact_first",
         "load_fact_merge",
         "load_fact_with_quarantine",
+        "merge_extract_into_fact",
+        "migrate_fact_layout",
+        "purge_departed_employees",
     ],
 )
 def test_running_a_load_again_writes_nothing(spark, awkward_dir, tmp_path, name):
@@ -59,3 +76,45 @@ def test_regraining_maps_each_old_key_to_its_members_new_row(spark, awkward_dir,
     stored = read(spark, str(awkward_dir), "roster_dim").collect()
     expected = [(row[KEY], new_keys[row.emp_id, row.project_id]) for row in stored]
     assert bag(warehouse.read("team_key_map")) == bag(expected)
+
+
+def test_date_keys_follow_the_calendar_in_a_used_warehouse(spark, sample_dir, tmp_path):
+    load_date_dimension_first(spark, str(sample_dir), str(tmp_path))
+    _, expected = sql_over(sample_dir, statement_of(link_fact_to_dates))
+    assert bag(link_fact_to_dates(spark, str(sample_dir), str(tmp_path))) == bag(expected)
+
+
+def test_relinking_again_moves_nothing_and_orphans_no_shift(spark, awkward_dir, tmp_path):
+    first, second = (
+        bag(relink_fact_after_compaction(spark, str(awkward_dir), str(tmp_path)).select("outcome"))
+        for _ in range(2)
+    )
+    assert first["moved",] > 0 == second["moved",]
+    assert second["kept",] == first["kept",] + first["moved",]
+
+
+def test_a_migrated_fact_has_its_new_days_and_takes_reloads(spark, awkward_dir, warehouse):
+    fact = migrate_fact_layout(spark, str(awkward_dir), warehouse.root.path)
+    days = {f"{time:%d/%m/%Y}" for time in values(fact, "filed_at") if time}
+    assert days <= set(values(warehouse.read(DATE_DIMENSION), "full_date_arabic"))
+    result = load(read(spark, str(awkward_dir), "expense_claims"), warehouse, WIDE_CLAIM_FACT)
+    assert result.outcome == "merged" and result.rows_added > 0
+
+
+def test_a_refused_migration_leaves_the_fact_as_it_was(spark, warehouse):
+    warehouse.append("f", table(spark, "srg_key bigint, id int", [(1, 7), (2, 100)]))
+    before = files_below(warehouse.root.path)
+    repeating = Backfill(table(spark, "id int, v int", [(7, 1), (7, 2)]), "id", "id", ("v",))
+    for change in ({"changes": (ColumnSpec("id", type=Number(2)),)}, {"backfill": repeating}):
+        with pytest.raises(LoadRefused):
+            migrate_fact(warehouse, "f", **change)
+    assert files_below(warehouse.root.path) == before
+
+
+def test_a_purge_follows_its_limit_and_leaves_no_old_files(spark, awkward_dir, warehouse):
+    folder = warehouse.root.path
+    left = purge_departed_employees(spark, str(awkward_dir), folder, datetime(2100, 1, 1))
+    assert set(values(left, "emp_id")) == {None}
+    assert set(values(spark.read.parquet(f"{folder}/roster_dim.parquet"), "emp_id")) == {None}
+    with pytest.raises(StoreError, match="stay readable"):
+        purge_departed_employees(spark, str(awkward_dir), folder)

@@ -1,10 +1,15 @@
 """The physical plans that keep jobs cheap on large tables."""
 
+import re
+
 import pytest
 
-from spanhouse import LoadSpec, ParquetStore
+from spanhouse import LoadSpec, ParquetStore, load
 from spanhouse.jobs.listing import all_jobs
-from spanhouse.plans.additions import NumberedOffer
+from spanhouse.jobs.loading.facts import ACTIVITY_FACT
+from spanhouse.plans.additions import LocatedOffer, Offer
+from spanhouse.sources.csv import export_csv_file, read_records
+from tests.helpers import bag
 
 JOBS = all_jobs()
 
@@ -22,6 +27,28 @@ def shuffles(plan):
     return plan.count(") Exchange\n")
 
 
+def assert_only_offsets_move(plan):
+    """Between the scan and the join with the broadcast offsets, rows are not shuffled or copied."""
+    streamed = plan[: plan.index("BroadcastExchange")]
+    assert "Scan" in streamed and "Exchange" not in streamed and "ExistingRDD" not in streamed
+
+
+def executed_plans(spark, action):
+    """The plans of all queries that an action runs, not only of its last."""
+
+    def recorded():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList()
+        executions = (listed.apply(index) for index in range(listed.size()))
+        return {each.executionId(): each.physicalPlanDescription() for each in executions}
+
+    last = max(recorded(), default=-1)
+    action()
+    plans = {number: plan for number, plan in recorded().items() if number > last}
+    assert last + 1 in plans
+    return list(plans.values())
+
+
 @pytest.mark.parametrize(
     ("name", "most_shuffles"),
     [
@@ -57,7 +84,40 @@ def test_time_filters_and_column_choices_reach_the_scan(spark, sample_dir, plan_
 def test_a_first_fact_load_goes_from_file_to_file(spark, sample_dir, plan_of):
     spec = LoadSpec.fact("f", "emp_id", "worked_at")
     sources = ParquetStore(spark, str(sample_dir))
-    numbered = sources.numbered("time_entries", ["emp_id", "worked_at"])
-    plan = plan_of(NumberedOffer(numbered, spec).additions(None).rows)
-    assert shuffles(plan) == 0
-    assert "ExistingRDD" not in plan and "note" not in plan
+    located = sources.located("time_entries", ["emp_id", "worked_at"])
+    plan = plan_of(LocatedOffer(located, spec).additions(None).rows)
+    assert_only_offsets_move(plan)
+    assert "note" not in plan
+
+
+def test_the_lines_of_a_file_are_numbered_where_they_are_read(spark, tmp_path, plan_of):
+    export_csv_file(spark.range(50), str(tmp_path / "numbers.csv"))
+    assert_only_offsets_move(plan_of(read_records(spark, str(tmp_path / "numbers.csv"))))
+
+
+def test_a_first_fact_load_reads_its_source_twice(spark, sample_dir):
+    plans = executed_plans(spark, lambda: JOBS["load_fact_first"](spark, str(sample_dir)))
+    assert sum("time_entries.parquet" in plan for plan in plans) == 2
+
+
+def test_late_rows_are_shuffled_once_at_full_width(spark, sample_dir, plan_of):
+    plan = plan_of(JOBS["late_rows_by_batch"](spark, str(sample_dir)))
+    assert len(re.findall(r"hashpartitioning\(.*note", plan)) == 1
+
+
+@pytest.mark.parametrize("name", ["coalesce_periods", "find_interrupted_periods"])
+def test_hot_keys_are_not_read_again_for_each_step(spark, awkward_dir, tiny_slices, plan_of, name):
+    plan = plan_of(JOBS[name](spark, str(awkward_dir)))
+    assert "_slice" in plan and plan.count(") Scan parquet") == 1
+    # Beside the two shuffles of any input, one joins the slices of the hot keys again.
+    assert shuffles(plan) == 3
+
+
+def test_an_extract_is_matched_against_a_narrowed_fact(spark, awkward_dir, warehouse, plan_of):
+    entries = ParquetStore(spark, str(awkward_dir)).read("time_entries")
+    stored_rows = load(entries.where("batch_no < 9"), warehouse, ACTIVITY_FACT).rows_added
+    offer, stored = Offer(entries.where("batch_no = 9"), ACTIVITY_FACT), warehouse.read("activity_fact")
+    narrowed, whole = offer.unseen_rows(stored, stored_rows), offer.unseen_rows(stored, 0)
+    assert bag(narrowed) == bag(whole) and 0 < whole.count() < offer.census.rows
+    for sign in ("GreaterThanOrEqual(entry_id", "BroadcastHashJoin LeftSemi"):
+        assert sign in plan_of(narrowed) and sign not in plan_of(whole)

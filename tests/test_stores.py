@@ -21,8 +21,12 @@ from spanhouse import (
     load_table,
 )
 from spanhouse.functions.calendar import CALENDAR_ATTRIBUTES
+from spanhouse.jobs.loading.dimensions import load_budget_dimension
+from spanhouse.jobs.loading.facts import load_fact_into_database
 from spanhouse.layout import describe
+from spanhouse.operators.profiling import profile_columns
 from spanhouse.plans.extract import extract_table
+from spanhouse.sources.catalog import store_catalog
 from spanhouse.sources.embedded import embedded_database, jvm_zone
 from spanhouse.sources.keyed import KeyedTable
 from spanhouse.spec import DATE_DIMENSION
@@ -87,7 +91,7 @@ def test_a_keyed_table_updates_and_removes_rows_across_compactions(spark, wareho
         keyed.exchange(keyed.read(), table(spark, "id int, v string", state))
         assert bag(keyed.read()) == bag(state)
     assert bag(ParquetStore(spark, warehouse.root.path).read("state")) == bag(states[-1])
-    assert warehouse.numbered("state", ["v"]).numbers == range(1, 3)
+    assert load_table(warehouse, "state", warehouse, LoadSpec.fact("copy", "v")).keys == range(1, 3)
     assert warehouse.loads("state") == [4, 5]
     assert keyed.has_tag("first") and not keyed.has_tag("second")
 
@@ -108,13 +112,66 @@ def test_a_warehouse_can_live_in_sparks_catalog(spark, tmp_path):
         store.read("nothing")
 
 
-@pytest.mark.parametrize("split_column", [None, "id", "pay"])
+@pytest.mark.parametrize("split_column", [None, "id", "pay", "seen"])
 def test_a_divided_database_read_loses_and_doubles_nothing(database, split_column):
     rows = database.read("PEOPLE", split_column)
     assert rows.rdd.getNumPartitions() == database.connections
     assert bag(rows) == bag(PEOPLE)
 
 
+@pytest.mark.parametrize("columns", [["name", "seen"], ["name", "date(seen) AS day"], ["name"]])
+def test_tables_without_numbers_are_divided_too(database, columns):
+    rows = database.read("people").selectExpr(*columns)
+    database.append("visits", rows)
+    assert database.read("visits").rdd.getNumPartitions() == database.connections
+    assert bag(database.read("visits")) == bag(rows)
+
+
+def test_an_indexed_column_is_read_in_ranges(database):
+    with database.connection() as connection:
+        connection.createStatement().execute("CREATE INDEX by_time ON staffing.people (seen, id)")
+    rows = database.read("people").select(F.spark_partition_id(), F.year("seen"))
+    assert bag(rows) == bag([(0, None), (0, 1922), (3, 2024), *[(3, 2023)] * 3])
+
+
+def test_any_store_tells_its_columns_types_lengths_and_labels(spark, warehouse):
+    warehouse.append("people", table(spark, PEOPLE_SCHEMA, PEOPLE))
+    warehouse.append("blank", table(spark, "note string, share double", [("", 0.5)]))
+    with embedded_database(spark) as database:
+        with database.connection() as connection:
+            layout = "id INT, code CHAR(3), name VARCHAR(30), seen TIMESTAMP"
+            connection.createStatement().execute(f"CREATE TABLE people ({layout})")
+        number, date = ("NUMBER", 22, "NUMBER(22)"), ("DATE", 7, "DATE")
+        expected = {
+            warehouse: [number, ("VARCHAR2", 19, "VARCHAR2(19)"), number, date],
+            database: [number, ("CHAR", 3, "CHAR(3)"), ("VARCHAR2", 30, "VARCHAR2(30)"), date],
+        }
+        for store, details in expected.items():
+            catalog = store_catalog(store).where("table_name = 'PEOPLE'")
+            for listed in (catalog, profile_columns(store.read("people"))):
+                assert [row[-3:] for row in listed.orderBy("column_no").collect()] == details
+    blank = store_catalog(warehouse).where("table_name = 'BLANK'")
+    assert values(blank, "type_length") == ["VARCHAR2(1)", "FLOAT(22)"]
+
+
+def test_jobs_can_be_aimed_at_a_database(spark, awkward_dir, database):
+    loaded = load_fact_into_database(spark, str(awkward_dir), database)
+    assert database.tables() == [DATE_DIMENSION, "people", "remark_fact"]
+    assert bag(database.read("remark_fact")) == bag(loaded)
+
+
+def test_budgets_are_rounded_before_their_periods_are_found(spark, database, warehouse):
+    schema = "project_id bigint, seen_at timestamp_ntz, title string, budget decimal(14,2)"
+    for arrived in ([(0, "9.50"), (1, "10.49")], [(2, "10.00"), (3, "10.50")]):
+        snapshots = [(1, second(time), "Bridge", Decimal(budget)) for time, budget in arrived]
+        database.append("project_snapshots", table(spark, schema, snapshots))
+        result = load_budget_dimension(database, warehouse)
+    periods = (0, 1, 10), (0, 2, 10), (3, 3, 11)
+    assert bag(warehouse.read(result.table).drop("srg_key")) == bag(
+        (1, second(start), second(end), "Bridge", budget) for start, end, budget in periods
+    )
+
+
 def test_an_extract_turns_empty_text_into_null(database, warehouse):
     expected = [(id_, name or None, pay, seen) for id_, name, pay, seen in PEOPLE]
     assert bag(extract_table(database, "people", warehouse)) == bag(expected)
