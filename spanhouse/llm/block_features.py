@@ -46,29 +46,26 @@ def page_features(page: Page) -> list[tuple[str, ...]]:
     """The names of the features that hold for each block."""
     ancestries = _ancestries(page)
     furniture = [ancestry.is_furniture for ancestry in ancestries]
-    plain = [(number, block) for number, block in enumerate(page.blocks) if not furniture[block.element]]
-    headline = next((number for number, block in plain if page.elements[block.element].tag == "h1"), None)
-    marked = any(ancestries[block.element].regions for _, block in plain)
-    in_core = _below(page, _core(page, [block for _, block in plain]))
-
-    features = []
-    for number, block in enumerate(page.blocks):
-        ancestry = ancestries[block.element]
-        if furniture[block.element]:
-            zone = "furniture"
-        else:
-            zone = "content" if ancestry.regions else "outside" if marked else "unmarked"
-        if headline is None:
-            order = "unknown"
-        else:
-            order = "before" if number < headline else "after" if number > headline else "headline"
-        place = _place_features(ancestry, page.elements[block.element].tag, zone, order, in_core[block.element])
+    plain = [block for block in page.blocks if not furniture[block.element]]
+    headline = next((block for block in plain if page.elements[block.element].tag == "h1"), None)
+    elsewhere = "outside" if any(ancestries[each.element].regions for each in plain) else "unmarked"
+    core = _core(page, plain)
+    story = _common_ancestor(page, core, headline.element if headline else core)
+    in_core, in_story = _below(page, core), _below(page, story)
+
+    features, order = [], "before" if headline else "unknown"
+    for block in page.blocks:
+        at, ancestry = block.element, ancestries[block.element]
+        zone = "furniture" if furniture[at] else "content" if ancestry.regions else elsewhere
+        order = "headline" if block is headline else "after" if order == "headline" else order
+        nearness = "core" if in_core[at] else "story" if in_story[at] else "far"
+        place = _place_features(ancestry, page.elements[at].tag, zone, order, nearness)
         features.append(place + _text_features(block, zone))
     return features
 
 
 def _ancestries(page: Page) -> list[_Ancestry]:
-    """Each element's ancestry. The names of one that wraps the headline and most text say nothing."""
+    """Each element's ancestry. One that wraps the headline and most text is never furniture."""
     chars, titled = [0] * len(page.elements), [False] * len(page.elements)
     for block in page.blocks:
         if page.elements[block.element].tag == "h1":
@@ -114,6 +111,12 @@ def _core(page: Page, blocks: list[Block]) -> int:
     return scores.index(max(scores))
 
 
+def _common_ancestor(page: Page, first: int, second: int) -> int:
+    while first != second:
+        first, second = min(first, second), page.elements[max(first, second)].parent
+    return first
+
+
 def _below(page: Page, top: int) -> list[bool]:
     inside = [top == 0]
     for number, element in enumerate(page.elements[1:], 1):
@@ -122,7 +125,7 @@ def _below(page: Page, top: int) -> list[bool]:
 
 
 @lru_cache(maxsize=4096)
-def _place_features(ancestry: _Ancestry, tag: str, zone: str, order: str, in_core: bool) -> tuple[str, ...]:
+def _place_features(ancestry: _Ancestry, tag: str, zone: str, order: str, nearness: str) -> tuple[str, ...]:
     return (
         f"tag={tag}",
         *(f"ancestor={each}" for each in sorted(ancestry.tags)),
@@ -131,7 +134,7 @@ def _place_features(ancestry: _Ancestry, tag: str, zone: str, order: str, in_cor
         f"zone={zone}",
         f"{zone} tag={tag}",
         f"{zone} order={order}",
-        f"{zone} core={in_core}",
+        f"{zone} nearness={nearness}",
     )
 
 

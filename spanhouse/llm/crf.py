@@ -41,13 +41,20 @@ class ChainCrf:
 
 def fit_crf(
     examples: Sequence[tuple[Features, Sequence[bool]]],
-    penalty: float = 1.0,
+    penalty: float = 0.5,
+    dropout: float = 0.25,
     steps: int = 80,
     step_size: float = 0.2,
 ) -> ChainCrf:
-    """Maximise the labels' conditional likelihood, less an L2 ``penalty``, with Adam."""
+    """Maximise the labels' conditional likelihood, less an L2 ``penalty``, with Adam.
+
+    Each step hides a share ``dropout`` of the features, so that every telling feature gets weight
+    and the model holds up where only some of them are present.
+    """
     positions = [features for sequence, _ in examples for features in sequence]
-    names, columns = np.unique([name for features in positions for name in features], return_inverse=True)
+    names: dict[str, int] = {}
+    numbers = (names.setdefault(name, len(names)) for features in positions for name in features)
+    columns = np.fromiter(numbers, int)
     rows = owners(np.array([len(features) for features in positions], int))
     truth = np.array([label for _, labels in examples for label in labels], int)
     lengths = np.array([len(labels) for _, labels in examples], int)
@@ -57,15 +64,17 @@ def fit_crf(
     seen_pairs = np.bincount(2 * truth[later - 1] + truth[later], minlength=4)
 
     parameters, mean, square = np.zeros((3, len(names) + 4))
+    rng = np.random.default_rng(0)
     for step in range(1, steps + 1):
-        scores = np.bincount(rows, parameters[columns], len(truth))
+        shown = (rng.random(len(columns)) >= dropout) / (1 - dropout)
+        scores = np.bincount(rows, parameters[columns] * shown, len(truth))
         chances, expected_pairs = _marginals(scores, parameters[-4:].reshape(2, 2), layers)
-        surplus = np.bincount(columns, (truth - chances)[rows], len(names))
+        surplus = np.bincount(columns, (truth - chances)[rows] * shown, len(names))
         gradient = np.append(surplus, seen_pairs - expected_pairs.ravel()) - penalty * parameters
         mean += 0.1 * (gradient - mean)
         square += 0.1 * (gradient**2 - square)
         parameters += step_size * (1 - step / steps) * mean / (np.sqrt(square) + 1e-9)
-    weights = dict(zip(names.tolist(), parameters.tolist()))
+    weights = dict(zip(names, parameters.tolist()))
     return ChainCrf(weights, parameters[-4:].reshape(2, 2).tolist())
 
 

@@ -21,6 +21,7 @@ from spanhouse.llm.html_blocks import parse
 from spanhouse.llm.tasks import Batches, Columns, columns_of, map_batches, rows_of
 
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "side": "aside"}
+_LISTS = (("ul", "li"), ("ol", "li"), ("dl", "dd"), ("tr", "td"))
 
 
 def laid_out_pages(pages: DataFrame, max_pages: int = 40, layouts_per_page: int = 16) -> DataFrame:
@@ -60,12 +61,14 @@ class Layout:
         return self._wrap("html", self._wrap("body", body)), "\n".join(self._main)
 
     def _article(self) -> str:
-        headline = self._main_block(self._rng.choice(("h1",) * 5 + ("h2",)), 12) if self._maybe(0.9) else ""
+        level = "h1" if self._maybe(0.85) else "h2"
+        headline = self._main_block(level, 12) if self._maybe(0.9) else ""
         if self._style != "bare" and self._maybe(0.3):
             headline = self._wrap('header class="entry-header"', headline)
         parts = [self._passage() for _ in range(self._rng.choice((1, 1, 1, 1, 2, 3)))]
         if len(parts) > 1 or self._maybe(0.3):
-            parts = [self._wrap("section" if self._style == "tags" else "div", part) for part in parts]
+            section = "section" if self._style == "tags" else "div"
+            parts = [self._wrap(section, part) for part in parts]
         name = self._rng.choice(REGION_WORDS["content"].split())
         tag = {"tags": "article", "names": f'div class="{name}"', "bare": self._holder}[self._style]
         if self._maybe(0.15):
@@ -82,7 +85,7 @@ class Layout:
                 tag = self._rng.choice(("h2", "h2", "h3", "h4", "blockquote", "pre", "figcaption"))
                 parts.append(self._main_block(tag, 12))
             if self._maybe(0.12):
-                outer, inner = self._rng.choice((("ul", "li"), ("ol", "li"), ("dl", "dd"), ("tr", "td")))
+                outer, inner = self._rng.choice(_LISTS)
                 items = self._wrap(outer, "".join(self._main_block(inner, 10) for _ in range(3)))
                 parts.append(self._wrap("table", items) if outer == "tr" else items)
             parts.append(self._furniture(True, advert=0.06, side=0.03, form=0.02, notice=0.02))
@@ -112,6 +115,9 @@ class Layout:
         else:
             holder = self._rng.choice(("div", "div", "section"))
             tag = f'{holder} class="{self._rng.choice(REGION_WORDS[region].split())}"'
+        if tag != self._holder and self._maybe(0.3):
+            # Only its mark tells such a region from the article.
+            return self._wrap(tag, self._line(("p", "p", "div", "blockquote"), 120) * 2)
         return self._wrap(tag, self._filling(region))
 
     def _filling(self, region: str) -> str:
@@ -123,11 +129,12 @@ class Layout:
             return self._line(("h2", "h3", "h4"), 3) + self._links(8) + self._line(("p", "a"), 40)
         if region == "comments":
             holder = self._rng.choice(("div", "li", "article" if self._style == "tags" else "div"))
-            posts = (self._line(("b", "div"), 3) + self._line(("p",), 60) for _ in range(self._rng.randint(1, 5)))
-            return self._line(("h2", "h3"), 2) + "".join(self._wrap(holder, post) for post in posts)
+            post = self._wrap(holder, self._line(("b", "div"), 3) + self._line(("p",), 60))
+            return self._line(("h2", "h3"), 2) + post * self._rng.randint(1, 4)
         if region == "footer":
-            return self._rng.choice(("&copy; ", self._links(2))) + self._line(("p", "span"), 25)
-        return self._line(("p", "span"), 30) + (self._line(("button", "a"), 2) if self._maybe(0.5) else "")
+            notice = self._line(("p", "span"), self._rng.choice((3, 25))).replace(">", ">&copy; ", 1)
+            return self._rng.choice(("", self._links(2))) + notice
+        return self._line(("p", "span"), 30) + self._rng.choice(("", self._line(("button", "a"), 2)))
 
     def _links(self, most_words: int) -> str:
         links = [self._line(('a href="/"',), most_words) for _ in range(self._rng.randint(2, 6))]

@@ -25,8 +25,8 @@ LINKS = "<ul><li><a href=/a>Home</a><li><a href=/b>News</a><li><a href=/c>About
 
 HAND_WRITTEN = [
     f"<body><header><h1>Site</h1><p>A motto</p></header><nav>{LINKS}</nav><main><article>{STORY}"
-    f"</article><section id=comments><h3>Replies</h3><article><p>{OTHER * 4}</p></article></section>"
-    f"</main><aside><p>{OTHER}</p></aside><footer>&copy; Site</footer>",
+    f"</article><section id=comments><h3>Replies</h3><article><p>{OTHER * 4}</p></article>"
+    f"</section></main><aside><p>{OTHER}</p></aside><footer>&copy; Site</footer>",
     f'<body class="has-sidebar"><div id="cookieNotice">{OTHER}<button>OK</button></div>'
     f'<div class="top-menu">{LINKS}</div><div class="post-body">{STORY}</div>'
     f'<div class="comment-list"><div><p>{OTHER}</p></div></div><div id="site_footer">{OTHER}</div>',
@@ -38,6 +38,14 @@ HAND_WRITTEN = [
     f"<h2>More</h2><p>Short.<form><p>Sign up for our letter.<input></form><p>{SECOND}"
     f'<div class="share"><a href=#>Share</a></div><footer>Filed under things</footer></article>',
     STORY,
+    f'<div class="c1">{LINKS}</div><div class="c2"><p>We use cookies.<button>OK</button></div>'
+    f'<div class="c3"><div class="c4">{STORY}</div><div class="c5"><h3>More</h3>{LINKS}</div></div>'
+    '<div class="c6"><p>All rights reserved.</div>',
+    f'<div role="banner"><p>{OTHER}</div><div role="main">{STORY}<div class="comments"><p>{OTHER}'
+    f'<p>{OTHER}</div></div><div role="complementary"><p>{OTHER}</div>',
+    f"<div><p>{OTHER}</p></div><article>{STORY}</article><div><p>{OTHER}</p><p>{OTHER}</p></div>",
+    f'<main><h1>The title</h1><div class="text"><p>{FIRST}</p><aside><p>{OTHER}</aside><h2>More</h2>'
+    f"<ul><li>Short.</ul><blockquote><p>{SECOND}</blockquote></div></main>",
 ]
 
 
