@@ -104,12 +104,13 @@ def measure_corrected_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = read(spark, data_dir, "time_entries")
     versions = entries.groupBy("entry_id", *content).agg(F.min(BATCH).alias(BATCH))
     months = surplus_by_month(versions, "entry_id", [BATCH, *content], "worked_at", "hours_worked")
+    sums = "counted", "current", "surplus"
     return months.select(
         F.col("month").alias("work_month"),
         "versions",
         "superseded_versions",
         F.col("corrected").alias("corrected_bookings"),
-        *(F.col(name).cast(HOURS).alias(f"{name}_hours") for name in ("counted", "current", "surplus")),
+        *(F.col(name).cast(HOURS).alias(f"{name}_hours") for name in sums),
     )
 
 

@@ -16,7 +16,7 @@ OWNER = "_owner"
 
 
 def last_seen_before(snapshots: DataFrame, entity: str, time: str, limit: datetime) -> DataFrame:
-    """The owners whose latest snapshot is older than ``limit``. One never dated is not among them."""
+    """The owners whose latest snapshot is older than ``limit``. One never dated is left out."""
     latest = snapshots.groupBy(F.col(entity).alias(OWNER)).agg(F.max(time).alias("_latest"))
     return materialize(latest.where(F.col("_latest") < wall_clock(limit)).select(OWNER).dropna())
 

@@ -1,4 +1,4 @@
-"""Load a dimension and a fact that holds its keys together, whichever of them hears of an id first."""
+"""Load a dimension and a fact that holds its keys together, whichever hears of an id first."""
 
 from __future__ import annotations
 

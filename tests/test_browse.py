@@ -39,7 +39,9 @@ def test_every_word_must_occur_within_one_column(spark, text, found):
 def test_quoted_words_are_a_phrase_only_on_request(spark):
     rows = table(spark, "id int, a string, `b c` string, n decimal(5,2), t timestamp_ntz", ROWS)
     searches = ['"10 02:30" RAIL', '"ab cd"', '"café rail"', '"AB"cd', '"" "cafe"', '"cafe']
-    assert bag(run_searches(rows, searches).select("search_no", "id")) == bag([(1, 1), (4, 3), (5, 2)])
+    assert bag(run_searches(rows, searches).select("search_no", "id")) == bag(
+        [(1, 1), (4, 3), (5, 2)]
+    )
     assert values(search_rows(rows, '"cafe"', phrases=True), "id") == [2]
     assert search_rows(rows, '"cafe"').isEmpty()
 

@@ -131,9 +131,13 @@ def test_with_nothing_to_learn_from_later_ends_score_higher(spark):
 def test_even_a_handful_of_examples_is_learned_from(spark):
     def scores(growing):
         rows = [(each, 1, at("2024-01-01"), 1) for each in range(6)]
-        rows += [(each, 1, at("2024-01-01 09:00") if each < growing else None, 2) for each in range(6)]
+        rows += [
+            (each, 1, at("2024-01-01 09:00") if each < growing else None, 2) for each in range(6)
+        ]
         rows += [(9, 1, at("2024-01-01"), 2), (9, 1, None, 3)]
-        snapshots = table(spark, "emp_id int, dept_id int, seen_at timestamp_ntz, batch_no int", rows)
+        snapshots = table(
+            spark, "emp_id int, dept_id int, seen_at timestamp_ntz, batch_no int", rows
+        )
         scored = score_open_periods(snapshots, employee_tracking("dept_id"), BATCH)
         return values(scored.where("emp_id = 9"), "score")
 

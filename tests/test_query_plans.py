@@ -116,7 +116,9 @@ def test_hot_keys_are_not_read_again_for_each_step(spark, awkward_dir, tiny_slic
 def test_an_extract_is_matched_against_a_narrowed_fact(spark, awkward_dir, warehouse, plan_of):
     entries = ParquetStore(spark, str(awkward_dir)).read("time_entries")
     stored_rows = load(entries.where("batch_no < 9"), warehouse, ACTIVITY_FACT).rows_added
-    offer, stored = Offer(entries.where("batch_no = 9"), ACTIVITY_FACT), warehouse.read("activity_fact")
+    offer, stored = Offer(entries.where("batch_no = 9"), ACTIVITY_FACT), warehouse.read(
+        "activity_fact"
+    )
     narrowed, whole = offer.unseen_rows(stored, stored_rows), offer.unseen_rows(stored, 0)
     assert bag(narrowed) == bag(whole) and 0 < whole.count() < offer.census.rows
     for sign in ("GreaterThanOrEqual(entry_id", "BroadcastHashJoin LeftSemi"):
