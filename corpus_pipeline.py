@@ -20,7 +20,7 @@ from spanhouse.session import scratch_folder, working_tables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that have no letter, or are far from every language that ``lang`` gives examples of.
+    """Drop texts that have no letter, or are far from every language that ``lang`` names.
 
     A row without a ``lang`` is judged like any other. If no row has one, no language is known.
     """
