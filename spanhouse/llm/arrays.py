@@ -27,7 +27,7 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
 
 
 def distinct(values: np.ndarray) -> np.ndarray:
-    """The distinct values in order. For integers, sorting is much faster than NumPy's hash table."""
+    """The distinct values in order. For integers, sorting is faster than NumPy's hash table."""
     ordered = np.sort(values)
     return ordered[run_starts(ordered)]
 

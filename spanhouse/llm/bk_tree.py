@@ -41,7 +41,7 @@ class BKTree:
         return cls(nodes, edges)
 
     def within(self, probes: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of a probe and a fingerprint of the tree that differ in at most ``radius`` bits.
+        """All pairs of a probe and a node of the tree that differ in at most ``radius`` bits.
 
         By the triangle inequality, a probe at distance d from a node need only follow the edges
         from d - radius to d + radius.

@@ -125,7 +125,9 @@ def _below(page: Page, top: int) -> list[bool]:
 
 
 @lru_cache(maxsize=4096)
-def _place_features(ancestry: _Ancestry, tag: str, zone: str, order: str, nearness: str) -> tuple[str, ...]:
+def _place_features(
+    ancestry: _Ancestry, tag: str, zone: str, order: str, nearness: str
+) -> tuple[str, ...]:
     return (
         f"tag={tag}",
         *(f"ancestor={each}" for each in sorted(ancestry.tags)),

@@ -25,7 +25,9 @@ def connected_components(
     node never have to meet.
     """
     first, second = links.columns
-    links = links.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("root"))
+    links = links.select(
+        F.greatest(first, second).alias("node"), F.least(first, second).alias("root")
+    )
     merge = partial(_merge, links_at_once=links_at_once)
     while True:
         by_node = links.distinct().repartition("node").sortWithinPartitions("node")

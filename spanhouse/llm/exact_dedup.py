@@ -47,7 +47,7 @@ _VERDICT_FIELDS = ("winner", "keep_id", "group_size", "text_sha256")
 # A table is emptied at this many records even if they all are copies of one text.
 _MAX_TABLE_RECORDS = 200_000
 
-# Copies take no room in a table, so a task may combine several budgets' worth of an overfull bucket.
+# Copies take no room in a table, so a task may combine several budgets of an overfull bucket.
 _BUDGETS_PER_TASK = 8
 
 

@@ -22,9 +22,13 @@ def fit_extractor(labelled: DataFrame, max_pages: int = 1000) -> ChainCrf:
     A block is labelled as main text if it is one of the lines of ``main_text``. The features come
     from fixed lists, so a model has a few hundred weights. Trained on nothing, it keeps nothing.
     """
-    columns = (F.make_valid_utf8(text_of(labelled, name)).alias(name) for name in ("html", "main_text"))
+    columns = (
+        F.make_valid_utf8(text_of(labelled, name)).alias(name) for name in ("html", "main_text")
+    )
     chosen = labelled.select(*columns).orderBy(F.xxhash64("html", "main_text")).limit(max_pages)
-    examples = map_batches(chosen, _examples, "features array<array<string>>, labels array<boolean>")
+    examples = map_batches(
+        chosen, _examples, "features array<array<string>>, labels array<boolean>"
+    )
     return fit_crf(list(rows_of(examples.toArrow().to_batches())))
 
 
@@ -42,7 +46,9 @@ def extract_main_text(pages: DataFrame, model: ChainCrf) -> DataFrame:
 def main_text(html: str, model: ChainCrf) -> str:
     """The blocks that the model labels as main text, one per line."""
     page = parse(html)
-    return "\n".join(block.text for block in compress(page.blocks, model.decode(page_features(page))))
+    return "\n".join(
+        block.text for block in compress(page.blocks, model.decode(page_features(page)))
+    )
 
 
 def _examples(batches: Batches) -> Iterator[Columns]:

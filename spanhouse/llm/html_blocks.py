@@ -96,7 +96,7 @@ def parse(html: str) -> Page:
 
 
 class _Builder:
-    """Keeps the stack of open elements: the tag, its block element, and if it is unread or a link."""
+    """Keeps a stack of open elements: the tag, its block element, and if it is unread or a link."""
 
     def __init__(self):
         self.page = Page([Element("", frozenset(), 0)], [])
@@ -108,7 +108,8 @@ class _Builder:
     def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCK:
             self.end_block()
-            while (holder := self.page.elements[self._stack[-1][1]].tag) in _CLOSES.get(tag, ("p",)):
+            closes = _CLOSES.get(tag, ("p",))
+            while (holder := self.page.elements[self._stack[-1][1]].tag) in closes:
                 self.close(holder)
         elif tag == "br":
             self.text(" ")
@@ -119,14 +120,17 @@ class _Builder:
         if tag in _BLOCK:
             self.page.elements.append(Element(tag, names, element))
             element = len(self.page.elements) - 1
-        self._stack.append((tag, element, unread or hidden or tag in _UNREAD, link or tag in _CONTROL))
+        self._stack.append(
+            (tag, element, unread or hidden or tag in _UNREAD, link or tag in _CONTROL)
+        )
         self._open[tag] += 1
 
     def close(self, tag: str) -> None:
         """Close an element and all inside it. An inline end tag never closes a block."""
         if tag in _BLOCK:
             self.end_block()
-        while self._open.get(tag) and (tag in _BLOCK or tag in _UNREAD or self._stack[-1][0] not in _BLOCK):
+        is_inline = tag not in _BLOCK and tag not in _UNREAD
+        while self._open.get(tag) and not (is_inline and self._stack[-1][0] in _BLOCK):
             closed = self._stack.pop()[0]
             self._open[closed] -= 1
             if closed == tag:

@@ -57,7 +57,7 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how many of each document's words are quoted from the benchmark, and from which items."""
+    """Tell how many words each document quotes from the benchmark, and from which items."""
     docs, items = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
     names = F.array_join(F.sort_array(F.col("items").cast("array<string>")), ",")
     return find_contamination(docs, items, BENCHMARK_WINDOW).select(
@@ -86,7 +86,9 @@ def report_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(plain, lambda span: span["kind"] == kind)).cast("long")
 
     def listed(spans: Column) -> Column:
-        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        entries = F.transform(
+            spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])
+        )
         return F.array_join(entries, ",")
 
     return find_personal_data(read(spark, data_dir, "documents")).select(

@@ -56,7 +56,7 @@ _VERDICT = "struct<lang: string, score: double, rejected: boolean>"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The weight of each hashed n-gram, and one column of ``centroids`` per entry of ``languages``."""
+    """The weight of each hashed n-gram, and a column of ``centroids`` per listed language."""
 
     idf: np.ndarray
     languages: tuple[str, ...]
@@ -75,7 +75,9 @@ def fit_languages(
     """
     rows = texts(docs, docs["lang"].cast("string").alias("lang")).where(F.col("lang").isNotNull())
     rows = rows.withColumn("text", F.make_valid_utf8("text"))
-    tallies = map_batches(rows.select("lang", "text"), _tallies, "lang string, feature int, docs long")
+    tallies = map_batches(
+        rows.select("lang", "text"), _tallies, "lang string, feature int, docs long"
+    )
     totals = tallies.groupBy("lang", "feature").sum("docs").limit(_FEATURES + MAX_LANGUAGES + 1)
     frequencies, sizes = np.zeros(_FEATURES), {}
     for lang, feature, count in totals.collect():
@@ -114,7 +116,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_fit: float = 0
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_fit: float = 0.4) -> DataFrame:
     """The rows that ``identify_languages`` does not reject, with all their columns."""
-    return spread(docs).where(~_verdict(docs.sparkSession, model, min_fit, text_of(docs))["rejected"])
+    verdict = _verdict(docs.sparkSession, model, min_fit, text_of(docs))
+    return spread(docs).where(~verdict["rejected"])
 
 
 @dataclass(frozen=True)
@@ -137,7 +140,7 @@ def _letter(point: int) -> int:
 
 
 def _gram_counts(contents: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashed n-grams of a few thousand texts: each text's bounds, the features, their counts."""
+    """The hashed n-grams of some texts: each text's bounds, the features, and their counts."""
     padded = [f" {text} " if any(map(str.isalpha, text)) else "" for text in contents]
     points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
     present = np.flatnonzero(np.bincount(points))
@@ -190,7 +193,8 @@ def _examples(rows: DataFrame, sizes: dict[str, int], most: int) -> DataFrame:
     scale = 1 << 62
     limits = [(lang, min(2 * most * scale // size, scale)) for lang, size in sizes.items()]
     drawn = rows.withColumn("draw", F.pmod(F.xxhash64("doc_id", "text"), F.lit(scale)))
-    drawn = drawn.join(F.broadcast(local_table(rows.sparkSession, limits, "lang string, below long")), "lang")
+    limits = local_table(rows.sparkSession, limits, "lang string, below long")
+    drawn = drawn.join(F.broadcast(limits), "lang")
     drawn = drawn.where((F.col("draw") < F.col("below")) & F.col("text").rlike(r"\p{L}"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     return drawn.select("lang", rank.alias("rank"), "text").where(F.col("rank") <= most)
@@ -229,14 +233,18 @@ def _verdict(spark: SparkSession, model: LanguageModel, min_fit: float, text: Co
 
     @F.arrow_udf(_VERDICT)
     def nearest_centroid(column: pa.Array) -> pa.Array:
-        found = [_nearest(each, shared.value, min_fit) for each in _vectors(column, shared.value.idf)]
+        found = [
+            _nearest(each, shared.value, min_fit) for each in _vectors(column, shared.value.idf)
+        ]
         fields = {"lang": pa.string(), "score": pa.float64(), "rejected": pa.bool_()}
         return pa.array(found, pa.struct(fields))
 
     return nearest_centroid(F.make_valid_utf8(text))
 
 
-def _nearest(vector: _Vector | None, model: LanguageModel, min_fit: float) -> tuple[str, float, bool]:
+def _nearest(
+    vector: _Vector | None, model: LanguageModel, min_fit: float
+) -> tuple[str, float, bool]:
     if vector is None or not model.languages:
         return UNDETERMINED, 0.0, True
     cosines = vector.cosines(model.centroids)

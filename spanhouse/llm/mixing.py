@@ -74,8 +74,11 @@ def plan_mix(
         totals = sizes.groupBy("source").agg(
             F.sum("size").alias("source_size"), F.ceil(F.count("*") / fan_in).alias("nodes")
         )
-        sources = tables.save(weigh(totals).withColumn("source_no", F.monotonically_increasing_id()))
-        count, words, nodes = sources.agg(F.count("*"), F.sum("source_size"), F.max("nodes")).first()
+        sources = tables.save(
+            weigh(totals).withColumn("source_no", F.monotonically_increasing_id())
+        )
+        extent = sources.agg(F.count("*"), F.sum("source_size"), F.max("nodes"))
+        count, words, nodes = extent.first()
         sources = _with_targets(sources, scale * (words or 0), max_copies)
 
         # Wrapped in a struct, a null source joins like any other.
@@ -157,7 +160,9 @@ def _owed(docs: DataFrame, max_copies: int, seed: int) -> DataFrame:
     )
 
 
-def _reduce(units: DataFrame, nodes: int, fan_in: int, seed: int, tables: WorkingTables) -> DataFrame:
+def _reduce(
+    units: DataFrame, nodes: int, fan_in: int, seed: int, tables: WorkingTables
+) -> DataFrame:
     """Settle the tree level by level.
 
     The root, node 0, saves its own documents for last. They give the large documents that tend to
@@ -166,7 +171,9 @@ def _reduce(units: DataFrame, nodes: int, fan_in: int, seed: int, tables: Workin
     decided = []
     while nodes > 1:
         below = units.where(F.col("node") > 0)
-        level = tables.save(map_groups(below, ["source_no", "node"], partial(_settle, seed=seed), _UNITS))
+        level = tables.save(
+            map_groups(below, ["source_no", "node"], partial(_settle, seed=seed), _UNITS)
+        )
         decided.append(level.where(F.col("mass") == 0))
         left_over = level.where(F.col("mass") > 0).withColumn("node", F.expr(f"node div {fan_in}"))
         units = units.where(F.col("node") == 0).union(left_over)

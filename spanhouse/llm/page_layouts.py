@@ -28,7 +28,9 @@ def laid_out_pages(pages: DataFrame, max_pages: int = 40, layouts_per_page: int
     """The ``html`` and ``main_text`` of new pages, made from at most ``max_pages`` of a crawl."""
     html = pages.select(F.make_valid_utf8(text_of(pages, "html")).alias("html"))
     chosen = html.where(F.col("html") != "").orderBy(F.xxhash64("html")).limit(max_pages)
-    return map_batches(chosen, partial(_lay_out, layouts=layouts_per_page), "html string, main_text string")
+    return map_batches(
+        chosen, partial(_lay_out, layouts=layouts_per_page), "html string, main_text string"
+    )
 
 
 def _lay_out(batches: Batches, layouts: int) -> Iterator[Columns]:
@@ -132,9 +134,10 @@ class Layout:
             post = self._wrap(holder, self._line(("b", "div"), 3) + self._line(("p",), 60))
             return self._line(("h2", "h3"), 2) + post * self._rng.randint(1, 4)
         if region == "footer":
-            notice = self._line(("p", "span"), self._rng.choice((3, 25))).replace(">", ">&copy; ", 1)
-            return self._rng.choice(("", self._links(2))) + notice
-        return self._line(("p", "span"), 30) + self._rng.choice(("", self._line(("button", "a"), 2)))
+            line = self._line(("p", "span"), self._rng.choice((3, 25)))
+            return self._rng.choice(("", self._links(2))) + line.replace(">", ">&copy; ", 1)
+        line = self._line(("p", "span"), 30)
+        return line + self._rng.choice(("", self._line(("button", "a"), 2)))
 
     def _links(self, most_words: int) -> str:
         links = [self._line(('a href="/"',), most_words) for _ in range(self._rng.randint(2, 6))]

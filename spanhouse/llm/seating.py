@@ -44,7 +44,7 @@ def draw_tables(
 
 @cache
 def _log_stirling(discount: float) -> np.ndarray:
-    """log S(c, t): the next customer opens a table, or joins one with weight its size - discount."""
+    """log S(c, t): the next customer opens a table, or joins one with weight size - discount."""
     logs = np.full((TABULATED_CUSTOMERS + 1, TABULATED_CUSTOMERS + 1), -np.inf)
     logs[1, 1] = 0.0
     for seated in range(1, TABULATED_CUSTOMERS):

@@ -57,7 +57,9 @@ def find_near_copies(
     without words form a group like any other. A shard's tree has about ``tree_size`` nodes.
     """
     with staging(docs.sparkSession) as tables:
-        rows = tables.save(fingerprints(docs, shingle).withColumn("row", F.monotonically_increasing_id()))
+        rows = tables.save(
+            fingerprints(docs, shingle).withColumn("row", F.monotonically_increasing_id())
+        )
         rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "row")
         distinct = tables.save(rows.groupBy("fingerprint").agg(F.min(rank).alias("first")))
         links = near_links(distinct.select("fingerprint"), radius, tree_size, tables)
@@ -82,7 +84,9 @@ def drop_near_copies(docs: DataFrame, shingle: int = 3, radius: int = 2) -> Data
     return keep_rows(docs, find_near_copies(docs, shingle, radius))
 
 
-def near_links(distinct: DataFrame, radius: int, tree_size: int, tables: WorkingTables) -> DataFrame:
+def near_links(
+    distinct: DataFrame, radius: int, tree_size: int, tables: WorkingTables
+) -> DataFrame:
     """Links between distinct fingerprints that connect all pairs within the radius, and no others.
 
     The shards' trees are broadcast if they have few enough nodes in all; otherwise each is sent
@@ -92,8 +96,12 @@ def near_links(distinct: DataFrame, radius: int, tree_size: int, tables: Working
     nodes = members.count()
     shard = F.pmod("bucket", F.lit(max(math.ceil(nodes / tree_size), 1))).alias("shard")
     probes = members.groupBy(shard).agg(F.collect_set("fingerprint").alias("probes"))
-    trees = tables.save(map_batches(probes, _build, "shard long, nodes array<long>, edges array<long>"))
-    visits = probes.join(small_or_shuffled(trees, nodes), "shard").select("probes", "nodes", "edges")
+    trees = tables.save(
+        map_batches(probes, _build, "shard long, nodes array<long>, edges array<long>")
+    )
+    visits = probes.join(small_or_shuffled(trees, nodes), "shard").select(
+        "probes", "nodes", "edges"
+    )
     return map_batches(visits, partial(_search, radius=radius), "fingerprint long, neighbour long")
 
 
@@ -112,7 +120,9 @@ def _fingerprints(batches: Batches, shingle: int) -> Iterator[Columns]:
         yield chunk["doc_id"], chunk["text_key"], bits.view("<i8")
 
 
-def _bucket_members(distinct: DataFrame, radius: int, limit: int, tables: WorkingTables) -> DataFrame:
+def _bucket_members(
+    distinct: DataFrame, radius: int, limit: int, tables: WorkingTables
+) -> DataFrame:
     """Each ``fingerprint`` with every ``bucket`` in which it is not alone."""
     crowded = distinct.withColumns({"mask": F.lit(0).cast("long"), "bucket": F.lit(0).cast("long")})
     masks, members = [0], []
@@ -135,7 +145,7 @@ def _bucket_members(distinct: DataFrame, radius: int, limit: int, tables: Workin
 
 
 def _finer_masks(mask: int, radius: int) -> list[int]:
-    """A signed mask of fixed bits, with each two of ``radius + 2`` blocks of its free bits added."""
+    """A signed mask of fixed bits, plus each two of ``radius + 2`` blocks of its free bits."""
     free = [1 << bit if bit < 63 else -1 << bit for bit in range(64) if not mask >> bit & 1]
     blocks = [sum(free[block :: radius + 2]) for block in range(radius + 2)]
     return [mask | first | second for first, second in combinations(blocks, 2)]

@@ -159,7 +159,7 @@ def _passages(batches: Batches, width: int) -> Iterator[Columns]:
                 stop = min(start + _PASSAGE_WINDOWS, last) + width - 1
                 found.append((row, start, words.joined(origin + start, origin + stop)))
         for rows, starts, contents in columns_of(found):
-            yield chunk["doc_id"].take(list(rows)), chunk["text_key"].take(list(rows)), starts, contents
+            yield *chunk.select(["doc_id", "text_key"]).take(list(rows)).columns, starts, contents
 
 
 def _numbered(batches: Batches) -> Iterator[Columns]:
@@ -172,7 +172,9 @@ def _numbered(batches: Batches) -> Iterator[Columns]:
 def _earlier_passages(passages: DataFrame, width: int) -> DataFrame:
     """For each ``passage``, a ``source`` for every window of it whose hash occurs earlier."""
     schema = "window long, passage long, source long"
-    windows = map_batches(passages.select("passage", "text"), partial(_windows, width=width), schema)
+    windows = map_batches(
+        passages.select("passage", "text"), partial(_windows, width=width), schema
+    )
     earliest = F.min("passage").over(Window.partitionBy("window"))
     source = F.coalesce("source", F.when(earliest < F.col("passage"), earliest))
     return windows.select("passage", source.alias("source")).dropna().distinct()
@@ -217,7 +219,9 @@ def _matched_spans(
     shards = tables.save(shards.join(visits.groupBy("shard").count(), "shard"))
     popular = shards.where(F.col("bytes") <= 2 * shard_bytes).orderBy(F.desc("count"), "shard")
     is_popular = F.col("shard").isin([row["shard"] for row in popular.take(broadcast_shards)])
-    built = map_groups(reference.where(is_popular), ["shard"], _build, "shard long, automaton binary")
+    built = map_groups(
+        reference.where(is_popular), ["shard"], _build, "shard long, automaton binary"
+    )
     automata = passages.sparkSession.sparkContext.broadcast(dict(built.collect()))
 
     lanes = shards.select("shard", F.ceil(F.col("count") / _PASSAGES_PER_TASK).alias("lanes"))
@@ -225,7 +229,9 @@ def _matched_spans(
     to_index = lookup_join(reference.where(~is_popular), lanes, ["shard"], shard_count)
     to_index = to_index.withColumn("lane", every_lane).withColumn("streamed", F.lit(False))
     to_stream = lookup_join(visits, lanes, ["shard"], shard_count).join(passages, "passage")
-    to_stream = to_stream.withColumns({"lane": F.pmod(F.hash("passage"), "lanes"), "streamed": F.lit(True)})
+    to_stream = to_stream.withColumns(
+        {"lane": F.pmod(F.hash("passage"), "lanes"), "streamed": F.lit(True)}
+    )
     order = ("shard", "lane", "streamed", "passage")
     work = to_index.unionByName(to_stream).select(*order, "text", "doc_id", "text_key", "start")
     work = work.repartition("shard", "lane").sortWithinPartitions(*order)
@@ -278,7 +284,9 @@ def _cut(batches: Batches) -> Iterator[Columns]:
 
 def _without(words: Words, origin: int, count: int, spans: list[tuple[int, int]]) -> str:
     ends = [0, *(end for span in spans for end in span), count]
-    parts = (words.joined(origin + start, origin + stop) for start, stop in zip(ends[::2], ends[1::2]))
+    parts = (
+        words.joined(origin + start, origin + stop) for start, stop in zip(ends[::2], ends[1::2])
+    )
     return b" ".join(filter(None, parts)).decode(errors="replace")
 
 

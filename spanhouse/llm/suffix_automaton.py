@@ -30,7 +30,7 @@ class SuffixAutomaton:
 
         Earlier is in a passage with a smaller number, or further left in the same passage.
         """
-        moves, links, lengths, first_ends = self._moves, self._links, self._lengths, self._first_ends
+        moves, first_ends = self._moves, self._first_ends
         state = matched = 0
         for place, word in enumerate(words, number << _OFFSET_BITS):
             while True:
@@ -40,8 +40,8 @@ class SuffixAutomaton:
                     break
                 if not state:
                     break
-                state = links[state]
-                matched = lengths[state]
+                state = self._links[state]
+                matched = self._lengths[state]
             yield matched
 
     def _extend(self, last: int, word: Hashable, place: int) -> int:

@@ -122,7 +122,7 @@ def _arrow_schema(schema: str) -> pa.Schema:
 def _as_batches(results: Iterable[Columns], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
     for columns in results:
         arrays = [
-            values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)
-            for values, field in zip(columns, layout, strict=True)
+            values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
+            for values, kind in zip(columns, layout.types, strict=True)
         ]
         yield pa.record_batch(arrays, schema=layout)

@@ -50,7 +50,8 @@ def count_tokens(
     if path.suffix not in _ENCODERS or path.stat().st_size > _MAX_FILE_BYTES:
         raise SpanhouseError(f"{path} is not a .model or .json tokenizer of at most 64 MB")
     supply_package(docs.sparkSession)
-    load, content = _ENCODERS[path.suffix], docs.sparkSession.sparkContext.broadcast(path.read_bytes())
+    load = _ENCODERS[path.suffix]
+    content = docs.sparkSession.sparkContext.broadcast(path.read_bytes())
 
     @F.arrow_udf("long")
     def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -106,7 +106,7 @@ class Rewritten:
 
 
 def homoglyphs(text: str) -> Iterator[tuple[int, int, str]]:
-    """Turn look-alike, wide and styled characters and foreign digits into ASCII; drop unseen ones."""
+    """Turn look-alike, wide and styled characters and digits into ASCII; drop invisible ones."""
     present = () if text.isascii() else set(_BEYOND_ASCII.findall(text))
     if any(_plain(character) != character for character in present):
         for found in _BEYOND_ASCII.finditer(text):
@@ -115,7 +115,7 @@ def homoglyphs(text: str) -> Iterator[tuple[int, int, str]]:
 
 
 def spelled_digits(text: str) -> Iterator[tuple[int, int, str]]:
-    """Write runs such as ``plus four four ...`` or ``one nine two dot ...`` in figures and signs."""
+    """Write runs such as ``plus four four ...`` or ``one nine two dot ...`` in figures."""
     lower = _lower(text)
     for run in _DIGIT_RUN.finditer(lower):
         parts = list(_DIGIT_PART.finditer(lower, *run.span()))
@@ -133,8 +133,8 @@ def at_and_dot(text: str) -> Iterator[tuple[int, int, str]]:
     """Restore the signs in addresses such as ``ann [at] example (dot) org``.
 
     The bare word "at" counts only before a common top-level domain, and only if a dot is disguised
-    too, if it is in capitals amid lower case, or if what precedes it is no plain word. So "see us at
-    example.org" and "look at the dot on it" stay prose.
+    too, if it is in capitals amid lower case, or if what precedes it is no plain word. So "see us
+    at example.org" and "look at the dot on it" stay prose.
     """
     lower, done = _lower(text), 0
     for domain in _DOMAIN.finditer(lower):

@@ -73,7 +73,7 @@ class Words:
         return pc.ascii_rtrim(coded.dictionary, " "), coded.indices.to_numpy()
 
     def hashes(self) -> np.ndarray:
-        """An unsigned 64-bit hash of every word, which takes in eight bytes of all words at once."""
+        """An unsigned 64-bit hash of every word, taking in eight bytes of all words at once."""
         eights = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=(1,))
         starts, sizes = self.edges[:-1], np.diff(self.edges)
         hashes = mixed(eights[starts] & _FIRST_BYTES.take(sizes, mode="clip"))

@@ -64,7 +64,10 @@ def odd_docs(seed: int = 0) -> list[Doc]:
     texts += [None, None, "", " \n\t", "x", "É é 日本語 語 😀 a\0b", "la " * 700, "w" * 100]
     texts += [f"{prose(rng, 30_000)} {passage} {prose(rng, 100)} {passage}", "w" * 101]
     ids = rng.sample(range(-20, 500), len(texts))
-    docs = [Doc(each, text, "xx", rng.choice(("a", "a", "B", "é", None))) for each, text in zip(ids, texts)]
+    docs = [
+        Doc(each, text, "xx", rng.choice(("a", "a", "B", "é", None)))
+        for each, text in zip(ids, texts)
+    ]
     return [
         *docs,
         docs[5],

@@ -32,9 +32,13 @@ def scanned(doc, items, width, slop):
 
 
 def assert_matches_scan(spark, docs, items, width, slop, **sizes):
-    report = find_contamination(corpus(spark, docs), table(spark, ITEMS, items), width, slop, **sizes)
+    report = find_contamination(
+        corpus(spark, docs), table(spark, ITEMS, items), width, slop, **sizes
+    )
     expected = [scanned(doc, items, width, slop) for doc in docs]
-    assert sorted(map(tuple, report.drop("text_key").collect()), key=str) == sorted(expected, key=str)
+    assert sorted(map(tuple, report.drop("text_key").collect()), key=str) == sorted(
+        expected, key=str
+    )
     return expected
 
 
@@ -57,7 +61,9 @@ def test_dense_matches_across_many_segments_and_blocks(spark):
 def test_a_stored_index_gives_the_spans_of_phrases(spark, tmp_path):
     docs = [Doc(1, "So: the quick brown fox, the quick and brown fox. The quick"), Doc(2, "brown")]
     build_index(corpus(spark, docs, 1).orderBy("doc_id")).write.parquet(str(tmp_path / "index"))
-    phrases = build_index(table(spark, "name string, text string", [("q", "The quick brown")]), "name")
+    phrases = build_index(
+        table(spark, "name string, text string", [("q", "The quick brown")]), "name"
+    )
     matches = search(spark.read.parquet(str(tmp_path / "index")), phrases, window=10, slop=1)
     assert bag(matches.drop("segment", "row")) == bag([(1, "q", 1, 4, True), (1, "q", 5, 9, False)])
 

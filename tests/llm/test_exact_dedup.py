@@ -22,11 +22,19 @@ def groups_of(docs):
 @pytest.mark.parametrize(("bucket_bytes", "recurses"), [(1 << 25, False), (1500, True)])
 def test_verdicts_are_those_of_a_dictionary(spark, monkeypatch, bucket_bytes, recurses):
     levels, judge = [], exact_dedup._judge
-    monkeypatch.setattr(exact_dedup, "_judge", lambda *given: levels.append(given[1]) or judge(*given))
+    monkeypatch.setattr(
+        exact_dedup, "_judge", lambda *given: levels.append(given[1]) or judge(*given)
+    )
     docs = odd_docs()
     found = find_copies(corpus(spark, docs), bucket_bytes).drop("text_key")
     assert bag(found) == bag(
-        (doc.doc_id, group[0].doc_id, len(group), rank == 0, hashlib.sha256(text.encode()).hexdigest())
+        (
+            doc.doc_id,
+            group[0].doc_id,
+            len(group),
+            rank == 0,
+            hashlib.sha256(text.encode()).hexdigest(),
+        )
         for text, group in groups_of(docs).items()
         for rank, doc in enumerate(group)
     )

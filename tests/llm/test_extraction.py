@@ -44,8 +44,8 @@ HAND_WRITTEN = [
     f'<div role="banner"><p>{OTHER}</div><div role="main">{STORY}<div class="comments"><p>{OTHER}'
     f'<p>{OTHER}</div></div><div role="complementary"><p>{OTHER}</div>',
     f"<div><p>{OTHER}</p></div><article>{STORY}</article><div><p>{OTHER}</p><p>{OTHER}</p></div>",
-    f'<main><h1>The title</h1><div class="text"><p>{FIRST}</p><aside><p>{OTHER}</aside><h2>More</h2>'
-    f"<ul><li>Short.</ul><blockquote><p>{SECOND}</blockquote></div></main>",
+    f'<main><h1>The title</h1><div class="text"><p>{FIRST}</p><aside><p>{OTHER}</aside>'
+    f"<h2>More</h2><ul><li>Short.</ul><blockquote><p>{SECOND}</blockquote></div></main>",
 ]
 
 
@@ -79,7 +79,9 @@ def test_viterbi_finds_the_best_of_all_labellings():
 
 
 def test_training_learns_what_only_neighbours_tell():
-    examples = [([[first], ["same"], ["same"], ["same"]], [first == "yes"] * 4) for first in ("yes", "no")]
+    examples = [
+        ([[first], ["same"], ["same"], ["same"]], [first == "yes"] * 4) for first in ("yes", "no")
+    ]
     model = fit_crf(examples * 20)
     assert all(model.decode(sequence) == labels for sequence, labels in examples)
 

@@ -65,4 +65,6 @@ def test_a_model_of_nothing_knows_no_language(spark, model):
 
 def test_a_model_too_large_to_broadcast_is_refused(spark):
     with pytest.raises(SpanhouseError):
-        fit_languages(corpus(spark, [Doc(each, "a", str(each)) for each in range(MAX_LANGUAGES + 1)]))
+        fit_languages(
+            corpus(spark, [Doc(each, "a", str(each)) for each in range(MAX_LANGUAGES + 1)])
+        )

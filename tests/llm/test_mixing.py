@@ -46,7 +46,9 @@ def test_a_deep_tree_meets_the_targets_however_rows_are_partitioned(spark):
     for doc in docs:
         sizes[doc.source] += len(words(doc.text))
 
-    assert bag(plan.select("doc_id", "size")) == bag((doc.doc_id, len(words(doc.text))) for doc in docs)
+    assert bag(plan.select("doc_id", "size")) == bag(
+        (doc.doc_id, len(words(doc.text))) for doc in docs
+    )
     targets = targets_of(sizes, 1.5, 2)
     assert any(target < 2 * sizes[name] for name, target in targets.items())
     for name, own in planned.items():
@@ -58,10 +60,14 @@ def test_a_deep_tree_meets_the_targets_however_rows_are_partitioned(spark):
     assert bag(plan_mix(corpus(spark, docs[::-1], 5), WEIGH, 1.5, 2, fan_in=8)) == bag(plan)
 
     mixed = Counter((doc.doc_id, len(words(doc.text))) for doc in docs_of(apply_mix(rows, plan)))
-    assert mixed == Counter((row.doc_id, row.size) for row in plan.collect() for _ in range(row.copies))
+    assert mixed == Counter(
+        (row.doc_id, row.size) for row in plan.collect() for _ in range(row.copies)
+    )
 
 
 @pytest.mark.parametrize("docs", [[], [Doc(1, None), Doc(2, " ", source=None)]])
 def test_nothing_is_taken_from_a_corpus_without_words(spark, docs):
     plan = plan_mix(corpus(spark, docs), WEIGH, scale=1.5)
-    assert bag(plan.select("doc_id", "target", "copies")) == bag((doc.doc_id, 0.0, 0) for doc in docs)
+    assert bag(plan.select("doc_id", "target", "copies")) == bag(
+        (doc.doc_id, 0.0, 0) for doc in docs
+    )

@@ -28,7 +28,9 @@ def luhn(numbers):
 PATTERNS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda text: True),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda text: max(map(int, text.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda text: 13 <= len(digits(text)) <= 19 and luhn(digits(text))),
+    "card": (
+        r"[0-9]([ -]?[0-9])+", lambda text: 13 <= len(digits(text)) <= 19 and luhn(digits(text))
+    ),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda text: 9 <= len(digits(text)) <= 15),
 }
 FRAGMENTS = (

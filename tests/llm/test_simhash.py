@@ -59,7 +59,9 @@ def test_crowded_buckets_are_divided_without_losing_a_link(spark, tiny_slices):
     rng = random.Random(0)
     centre = rng.getrandbits(64)
     values = {signed(rng.getrandbits(64)) for _ in range(100)}
-    values |= {signed(centre ^ sum(1 << bit for bit in rng.sample(range(40, 64), 4))) for _ in range(250)}
+    values |= {
+        signed(centre ^ sum(1 << bit for bit in rng.sample(range(40, 64), 4))) for _ in range(250)
+    }
     with staging(spark) as tables:
         distinct = table(spark, "fingerprint long", [(value,) for value in values])
         roots = dict(connected_components(near_links(distinct, 2, 8, tables), tables).collect())
@@ -72,7 +74,9 @@ def test_a_long_path_is_one_component(spark):
     nodes = random.Random(0).sample(range(300), 300)
     with staging(spark) as tables:
         links = table(spark, "a long, b long", zip(nodes, nodes[1:]))
-        assert bag(connected_components(links, tables, 64)) == bag((node, 0) for node in range(1, 300))
+        assert bag(connected_components(links, tables, 64)) == bag(
+            (node, 0) for node in range(1, 300)
+        )
 
 
 @pytest.fixture(scope="module")

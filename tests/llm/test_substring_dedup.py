@@ -27,7 +27,10 @@ def without_repeats(docs, width):
 
 def assert_matches_windows(spark, docs, width, **settings):
     found = remove_repeats(corpus(spark, docs), width, **settings).collect()
-    spread = ((*row[:3], tuple(i for span in row.removed for i in range(*span)), row.text) for row in found)
+    spread = (
+        (*row[:3], tuple(i for span in row.removed for i in range(*span)), row.text)
+        for row in found
+    )
     assert bag(spread) == bag(without_repeats(docs, width))
     assert all(a.stop < b.start for row in found for a, b in zip(row.removed, row.removed[1:]))
 
