@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from spanhouse.session import WorkingTables
 
 
 def connected_components(
-    links: DataFrame, tables: WorkingTables, links_at_once: int = 1_000_000
+    links: DataFrame, tables: WorkingTables, links_per_task: int = 250_000
 ) -> DataFrame:
     """Give each ``node`` of the links, two columns of longs, the smallest it reaches as ``root``.
 
@@ -24,22 +24,23 @@ def connected_components(
     and then lets every link skip its target, which halves long paths. The many links *into* one
     node never have to meet.
     """
-    first, second = links.columns
-    links = links.select(
-        F.greatest(first, second).alias("node"), F.least(first, second).alias("root")
+    ends = links.columns
+    merged = tables.save(
+        links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     )
-    merge = partial(_merge, links_at_once=links_at_once)
-    while True:
-        by_node = links.distinct().repartition("node").sortWithinPartitions("node")
-        merged = tables.save(map_batches(by_node, merge, "node long, root long"))
-        ends = merged.select(F.expr("stack(2, node, 1, 0, root, 0, 1) AS (node, outs, ins)"))
-        degrees = ends.groupBy("node").agg(F.sum("outs").alias("outs"), F.max("ins").alias("ins"))
+    links, count = merged, merged.count()
+    while count:
+        by_node = links.repartitionById(math.ceil(count / links_per_task), F.hash("node"))
+        merged = tables.save(map_batches(by_node, _merge, "node long, root long"))
+        uses = merged.select(F.expr("stack(2, node, 1, 0, root, 0, 1) AS (node, outs, ins)"))
+        degrees = uses.groupBy("node").agg(F.sum("outs").alias("outs"), F.max("ins").alias("ins"))
         count, most = degrees.agg(F.sum("outs"), F.max(F.col("outs") + F.col("ins"))).first()
-        if not count or most == 1:
-            return merged
+        if most == 1:
+            break
         onward = merged.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("next"))
         skipping = spread_join(merged, onward, ["root"], "left", left_rows=count)
         links = skipping.select("node", F.coalesce("next", "root").alias("root"))
+    return merged
 
 
 def stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,12 +57,7 @@ def stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes[below], nodes[roots[below]]
 
 
-def _merge(batches: Batches, links_at_once: int) -> Iterator[Columns]:
-    waiting = np.empty((2, 0), np.int64)
-    for batch in batches:
-        waiting = np.hstack([waiting, [column.to_numpy() for column in batch.columns]])
-        while waiting.shape[1] > links_at_once and waiting[0, links_at_once] < waiting[0, -1]:
-            cut = np.searchsorted(waiting[0], waiting[0, links_at_once], side="right")
-            yield stars(*waiting[:, :cut])
-            waiting = waiting[:, cut:]
-    yield stars(*waiting)
+def _merge(batches: Batches) -> Iterator[Columns]:
+    parts = [[column.to_numpy() for column in batch.columns] for batch in batches]
+    if parts:
+        yield stars(*np.hstack(parts))

@@ -57,9 +57,8 @@ def find_near_copies(
     without words form a group like any other. A shard's tree has about ``tree_size`` nodes.
     """
     with staging(docs.sparkSession) as tables:
-        rows = tables.save(
-            fingerprints(docs, shingle).withColumn("row", F.monotonically_increasing_id())
-        )
+        rows = fingerprints(docs, shingle).withColumn("row", F.monotonically_increasing_id())
+        rows = tables.save(rows)
         rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "row")
         distinct = tables.save(rows.groupBy("fingerprint").agg(F.min(rank).alias("first")))
         links = near_links(distinct.select("fingerprint"), radius, tree_size, tables)
@@ -67,9 +66,10 @@ def find_near_copies(
         grouped = distinct.join(roots, "fingerprint", "left")
         grouped = tables.save(grouped.withColumn("root", F.coalesce("root", "fingerprint")))
         firsts = grouped.groupBy("root").agg(F.min("first").alias("first"))
-        labels = spread_join(grouped.drop("first"), firsts, ["root"])
+        count = rows.count()
+        labels = spread_join(grouped.drop("first"), firsts, ["root"], left_rows=count)
         return materialize(
-            spread_join(rows, labels, ["fingerprint"]).select(
+            spread_join(rows, labels, ["fingerprint"], left_rows=count).select(
                 "doc_id",
                 "text_key",
                 "fingerprint",
@@ -96,12 +96,9 @@ def near_links(
     nodes = members.count()
     shard = F.pmod("bucket", F.lit(max(math.ceil(nodes / tree_size), 1))).alias("shard")
     probes = members.groupBy(shard).agg(F.collect_set("fingerprint").alias("probes"))
-    trees = tables.save(
-        map_batches(probes, _build, "shard long, nodes array<long>, edges array<long>")
-    )
-    visits = probes.join(small_or_shuffled(trees, nodes), "shard").select(
-        "probes", "nodes", "edges"
-    )
+    schema = "shard long, nodes array<long>, edges array<long>"
+    trees = small_or_shuffled(tables.save(map_batches(probes, _build, schema)), nodes)
+    visits = probes.join(trees, "shard").select("probes", "nodes", "edges")
     return map_batches(visits, partial(_search, radius=radius), "fingerprint long, neighbour long")
 
 
