@@ -31,6 +31,9 @@ _DIGITS = {"oh": "0"} | {
     name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())
 }
 
+# Alone beside some figures, these are more likely to be ordinary words than digits.
+_EVERYDAY_WORDS = ("oh", "null", "un", "uno")
+
 # The fewest digits that any identifier has.
 _MIN_DIGITS = 4
 
@@ -120,9 +123,10 @@ def spelled_digits(text: str) -> Iterator[tuple[int, int, str]]:
     for run in _DIGIT_RUN.finditer(lower):
         parts = list(_DIGIT_PART.finditer(lower, *run.span()))
         plain = [_figure(part[0]) for part in parts]
-        spelled = any(part[0] in _DIGITS for part in parts)
+        spelled = [part[0] for part in parts if part[0] in _DIGITS]
+        is_prose = len(spelled) == 1 and spelled[0] in _EVERYDAY_WORDS
         dotted = plain.count(".") + run[0].count(".") >= 3
-        if sum(map(str.isdigit, plain)) >= _MIN_DIGITS:
+        if sum(map(str.isdigit, plain)) >= _MIN_DIGITS and not is_prose:
             for part, figure in zip(parts, plain):
                 figure = "" if figure == " " and spelled and dotted else figure
                 if figure != part[0]:

@@ -97,6 +97,10 @@ def test_prose_is_left_alone(text):
     assert findings(text) == []
 
 
+def test_an_article_after_a_number_is_not_its_last_digit():
+    assert findings("+1 (202) 555-0143 un soir") == [("phone", 0, 17, False)]
+
+
 @pytest.mark.parametrize("unit", ["a", "1", "1.", "a@", "a.", "+1", "one ", "a dot ", "a at ", "е"])
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
