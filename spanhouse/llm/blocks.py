@@ -1,11 +1,13 @@
 """Shuffle very many small records in blocks, so that Spark handles one row per block.
 
 A model's records are a few integers each. As rows of their own they would cost far more to move
-than to compute with, so a task packs all that it has for one shard into a Parquet buffer.
+than to compute with, so a task packs all that it has for one shard into one compressed value.
 """
 
 from __future__ import annotations
 
+import math
+import pickle
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -16,22 +18,28 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanhouse.llm.arrays import mixed, run_starts
+from spanhouse.llm.arrays import run_starts
 from spanhouse.llm.tasks import MEGABYTE, Batches, Columns, map_batches
 from spanhouse.session import WorkingTables
 
-# Equally long arrays of integers, by name.
+# Equally long arrays of 64-bit integers, by name.
 Records = Mapping[str, np.ndarray]
 
 # A row holds a block of records or, for Spark to add up over all shards, a few sums.
 BLOCKS = "shard int, block binary, sums array<double>, kind string"
 
 _TARGET = "_shard"
-_RECORDS_AT_ONCE = 500_000
+_RECORDS_AT_ONCE = 100_000
+
+# Numbers from 0 up to this one are packed in three bytes. It stands in for all others.
+_WIDE = (1 << 24) - 1
+
+# 2**64 divided by the golden ratio, for Fibonacci hashing.
+_GOLDEN = 0x9E3779B97F4A7C15
 
 # Blocks are large and compressed already, so tables of them get small, plain row groups.
 _TABLE_OPTIONS = {
@@ -55,9 +63,9 @@ class Shards:
     count: int
     fan_out: int = 256
 
-    def of(self, *keys: np.ndarray) -> np.ndarray:
+    def of(self, keys: np.ndarray) -> np.ndarray:
         """The shard that each key belongs to."""
-        return (mixed(*keys) % np.uint64(self.count)).view(np.int64)
+        return ((keys.view(np.uint64) * _GOLDEN >> 32) * self.count >> 32).view(np.int64)
 
     def send(self, kind: str, targets: np.ndarray, **records: np.ndarray) -> Columns:
         """Block rows that take records on their first hop. ``deliver`` does the rest."""
@@ -72,9 +80,16 @@ class Shards:
         return sent
 
     def run(
-        self, function: Callable[[Inbox], Iterable[Columns]], schema: str, **inputs: DataFrame
+        self,
+        function: Callable[[Inbox], Iterable[Columns]],
+        schema: str,
+        per_task: int = 1,
+        **inputs: DataFrame,
     ) -> DataFrame:
-        """Call ``function`` for each shard, or for each ``lane`` of it if the inputs have any."""
+        """Call ``function`` for each shard, or for each ``lane`` of it if the inputs have any.
+
+        Where there is little to do for a shard, let a task take ``per_task`` of them in turn.
+        """
         parts = (
             blocks.select(
                 "shard",
@@ -85,7 +100,8 @@ class Shards:
             for number, blocks in enumerate(inputs.values())
         )
         task = F.when(F.col("lane") == 0, F.col("shard")).otherwise(F.hash("shard", "lane"))
-        rows = reduce(DataFrame.union, parts).repartitionById(self.count, task)
+        rows = reduce(DataFrame.union, parts)
+        rows = rows.repartitionById(math.ceil(self.count / per_task), task)
         names = list(inputs)
 
         def per_shard(batches: Batches) -> Iterator[Columns]:
@@ -103,7 +119,7 @@ class Shards:
 
 
 class Inbox:
-    """The blocks that have reached a shard. Its inputs must be read in the order they were named."""
+    """The blocks that have reached a shard. Read its inputs in the order they were named."""
 
     def __init__(self, shard: int, names: Sequence[str], rows: Iterator[tuple[int, pa.Buffer]]):
         self.shard = shard
@@ -112,13 +128,13 @@ class Inbox:
 
     def read(self, name: str) -> Records:
         """All records of an input. A column that no block has is empty."""
-        return _joined(self._tables(name))
+        return _joined(self._blocks(name))
 
     def stream(self, name: str) -> Iterator[Records]:
         """The records of an input, a bounded number at a time."""
-        return _in_portions(self._tables(name))
+        return _in_portions(self._blocks(name))
 
-    def _tables(self, name: str) -> Iterator[pa.Table]:
+    def _blocks(self, name: str) -> Iterator[Records]:
         while self._next and self._names[self._next[0]] == name:
             yield _unpacked(self._next[1])
             self._next = next(self._rows, None)
@@ -128,10 +144,15 @@ class BlockTable:
     """Block rows of several kinds, stored so that each kind can be read alone."""
 
     def __init__(self, rows: DataFrame, tables: WorkingTables):
-        path = (tables.folder / uuid.uuid4().hex).path
+        self._tables, self._name = tables, uuid.uuid4().hex
+        path = (tables.folder / self._name).path
         rows.write.options(**_TABLE_OPTIONS).partitionBy("kind").parquet(path)
         self._rows = rows.sparkSession.read.schema(BLOCKS).parquet(path)
 
+    def discard(self, kind: str) -> None:
+        """Free the room of blocks that have been used up."""
+        self._tables.discard(f"{self._name}/kind={kind}")
+
     def __getitem__(self, kind: str) -> DataFrame:
         return self._rows.where(F.col("kind") == kind)
 
@@ -143,7 +164,7 @@ class BlockTable:
 
 def keep(kind: str, shard: int, **records: np.ndarray) -> Columns:
     """A block row with records that stay in their shard."""
-    return [shard], [_packed(pa.table(records))], [None], [kind]
+    return [shard], [_packed(records)], [None], [kind]
 
 
 def sums(shard: int, *values: float) -> Columns:
@@ -152,12 +173,16 @@ def sums(shard: int, *values: float) -> Columns:
 
 
 def _cut(kind: str, targets: np.ndarray, records: Records, width: int) -> Columns:
-    hops = targets // width
-    order = np.argsort(hops.astype(np.min_scalar_type(hops.max(initial=0))), kind="stable")
-    table = pa.table({**records, _TARGET: targets} if width > 1 else dict(records)).take(order)
+    if width > 1:
+        records, targets = {**records, _TARGET: targets}, targets // width
+    hops = targets.astype(np.min_scalar_type(targets.max(initial=0)))
+    order = np.argsort(hops, kind="stable")
     starts = run_starts(hops[order])
-    blocks = [_packed(table[start:stop]) for start, stop in pairwise([*starts, len(order)])]
-    return hops[order[starts]] * width, blocks, pa.nulls(len(blocks)), [kind] * len(blocks)
+    blocks = [
+        _packed({name: values.take(order[start:stop]) for name, values in records.items()})
+        for start, stop in pairwise([*starts, len(order)])
+    ]
+    return targets[order[starts]] * width, blocks, pa.nulls(len(blocks)), [kind] * len(blocks)
 
 
 def _relay(batches: Batches, width: int) -> Iterator[Columns]:
@@ -172,29 +197,39 @@ def _block_rows(batches: Batches) -> Iterator[tuple]:
         yield from zip(*(key.to_pylist() for key in keys), (block.as_buffer() for block in blocks))
 
 
-def _packed(table: pa.Table) -> bytes:
-    sink = pa.BufferOutputStream()
-    pq.write_table(
-        table,
-        sink,
-        compression="zstd",
-        column_encoding="BYTE_STREAM_SPLIT",
-        use_dictionary=False,
-        write_statistics=False,
-        store_schema=False,
-    )
-    return sink.getvalue().to_pybytes()
+def _packed(records: Records) -> bytes:
+    return pickle.dumps({name: _compressed(values) for name, values in records.items()})
+
+
+def _unpacked(block: pa.Buffer) -> Records:
+    return {name: _expanded(*parts) for name, parts in pickle.loads(block).items()}
+
+
+def _compressed(values: np.ndarray) -> tuple:
+    """A column as its runs if it has few; else its wide numbers, and the others byte by byte."""
+    if 3 * (np.count_nonzero(values[1:] != values[:-1]) + 1) <= len(values):
+        starts = run_starts(values)
+        return _compressed(values[starts]), _compressed(np.diff(starts, append=len(values)))
+    narrow = np.minimum(values.view(np.uint64), _WIDE).astype("<u4")
+    planes = (narrow.view(np.uint8)[byte::4].copy() for byte in range(3))
+    return values[narrow == _WIDE].tobytes(), *(zstandard.compress(plane, 1) for plane in planes)
 
 
-def _unpacked(block: pa.Buffer) -> pa.Table:
-    return pq.ParquetFile(block).read(use_threads=False)
+def _expanded(*parts: tuple | bytes) -> np.ndarray:
+    if len(parts) == 2:
+        return np.repeat(*(_expanded(*part) for part in parts))
+    low, middle, high = (np.frombuffer(zstandard.decompress(part), np.uint8) for part in parts[1:])
+    narrow = high.astype(np.int32) << 16 | middle.astype(np.int32) << 8 | low
+    values = narrow.astype(np.int64)
+    values[np.flatnonzero(narrow == _WIDE)] = np.frombuffer(parts[0], np.int64)
+    return values
 
 
-def _in_portions(tables: Iterable[pa.Table]) -> Iterator[dict[str, np.ndarray]]:
+def _in_portions(blocks: Iterable[Records]) -> Iterator[dict[str, np.ndarray]]:
     waiting, count = [], 0
-    for table in tables:
-        waiting.append(table)
-        count += len(table)
+    for records in blocks:
+        waiting.append(records)
+        count += max(map(len, records.values()))
         if count >= _RECORDS_AT_ONCE:
             yield _joined(waiting)
             waiting, count = [], 0
@@ -202,10 +237,10 @@ def _in_portions(tables: Iterable[pa.Table]) -> Iterator[dict[str, np.ndarray]]:
         yield _joined(waiting)
 
 
-def _joined(tables: Iterable[pa.Table]) -> dict[str, np.ndarray]:
+def _joined(blocks: Iterable[Records]) -> dict[str, np.ndarray]:
     parts = defaultdict(list)
-    for table in tables:
-        for name in table.column_names:
-            parts[name].append(table[name].to_numpy())
+    for records in blocks:
+        for name, values in records.items():
+            parts[name].append(values)
     columns = {name: np.concatenate(arrays) for name, arrays in parts.items()}
     return defaultdict(partial(np.empty, 0, np.int64), columns)

@@ -5,16 +5,16 @@ share one parent, the unigram restaurant, to which each of their tables sends a
 parent is uniform over the known words and one unknown. A Gibbs sampler reseats the two levels in
 turn, and a token's probability is the mean of its predictive probabilities under several seatings.
 
-Nothing is pruned. Word pairs are sharded by a hash of the pair, so the restaurant of the commonest
-word is spread over all shards, and words are sharded by a hash of their own. In each sweep the pair
-shards report their tables to the word shards, which reseat the parent and answer with weights.
-Words are known by a 64-bit hash.
+Nothing is pruned. Words, known by a 64-bit hash, are divided into shards. A pair of two common
+words is sharded by a hash of both, so the restaurant of the commonest word is spread over all
+shards; any other pair lies with its rare word. In each sweep the pairs report their tables to the
+words, which are reseated in the parent and answer with weights.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -22,12 +22,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanhouse.llm.arrays import distinct, mixed, run_starts
 from spanhouse.llm.blocks import BLOCKS, BlockTable, Inbox, Records, Shards, keep, sums
-from spanhouse.llm.corpus import staging, text_of, texts
+from spanhouse.llm.corpus import staging, text_key, texts
 from spanhouse.llm.seating import draw_tables
 from spanhouse.llm.tasks import MEGABYTE, Batches, Columns, chunks, map_batches
 from spanhouse.llm.words import LOWER_CASE, Words
@@ -37,11 +37,18 @@ from spanhouse.session import WorkingTables, materialize
 # The hash of the token that ends every text. It also is the context of a text's first word.
 _END = 0
 
-# Stands for a null id in blocks, which hold no nulls.
-_NO_ID = -(1 << 63)
-
 _CHUNK_BYTES = 6 * MEGABYTE
-_SCORES = "doc long, tag int, n_tokens long, n_known long, base_score double, score double"
+_TAGS = 1 << 23
+
+# A sweep has little to do in a shard, since most pairs have a single customer and never move.
+_SHARDS_PER_LIGHT_TASK = 4
+
+# Sums over some tokens of a document. One that waits for its context's figures has no score yet.
+_SUMS = ("n_tokens", "n_known", "base_score", "score")
+_PARTS = (
+    "doc long, tag long, n_tokens long, n_known long, base_score double, score double,"
+    " context long, seated double, in_root array<double>"
+)
 
 
 @dataclass(frozen=True)
@@ -62,13 +69,12 @@ class Settings:
     fan_out: int = 256
     # The commonest words get short codes, and their figures are broadcast instead of looked up.
     common_words: int = 1 << 18
-    # Texts are scored in this many steps, each of which needs room for its own shuffle only.
-    scoring_steps: int = 2
 
     def __post_init__(self):
-        discounts, strengths = (self.discount, self.root_discount), (self.strength, self.root_strength)
-        if not 0 < min(discounts) <= max(discounts) < 1 or min(*strengths, self.samples) <= 0:
-            raise ValueError("discounts must lie between 0 and 1, and strengths and samples above 0")
+        if not (0 < self.discount < 1 and 0 < self.root_discount < 1):
+            raise ValueError("a discount must lie between 0 and 1")
+        if min(self.strength, self.root_strength, self.samples) <= 0:
+            raise ValueError("the strengths and the number of samples must be above 0")
 
 
 @dataclass(frozen=True)
@@ -90,6 +96,11 @@ class _Setup:
     tokens: int
     vocabulary: int
 
+    def shard_of(self, context: np.ndarray, dish: np.ndarray) -> np.ndarray:
+        """Where pairs lie: with their dish if that is rare, or else their context if that is."""
+        by_context = np.where(context < 0, context, context << 32 | dish)
+        return self.shards.of(np.where(dish < 0, dish, by_context))
+
     def random(self, *where: int) -> np.random.Generator:
         """The random numbers of one step in one shard, which a repeated task draws again."""
         return np.random.default_rng([self.settings.seed, *where])
@@ -106,7 +117,9 @@ class Model:
     roots: list[_Root]
 
 
-def score_corpus(docs: DataFrame, training: DataFrame, settings: Settings = Settings()) -> DataFrame:
+def score_corpus(
+    docs: DataFrame, training: DataFrame, settings: Settings = Settings()
+) -> DataFrame:
     """Fit a model to ``training``, and ``score`` the ``docs`` with it."""
     with staging(docs.sparkSession) as tables:
         return materialize(score(docs, fit(training, tables, settings), tables))
@@ -119,26 +132,33 @@ def fit(docs: DataFrame, tables: WorkingTables, settings: Settings = Settings())
     shards = setup.shards
     found = shards.deliver(map_batches(rows, partial(_find_pairs, setup), BLOCKS))
     pairs = BlockTable(shards.run(partial(_count_pairs, setup), BLOCKS, found=found), tables)
-    tallies = shards.deliver(pairs["tallies"])
-    words = BlockTable(shards.run(_count_words, BLOCKS, tallies=tallies), tables)["words"]
 
+    def light_step(
+        function: Callable[[Inbox], Iterator[Columns]], **inputs: DataFrame
+    ) -> BlockTable:
+        return BlockTable(shards.run(function, BLOCKS, _SHARDS_PER_LIGHT_TASK, **inputs), tables)
+
+    words = light_step(_count_words, tallies=shards.deliver(pairs["tallies"]))["words"]
+    pairs.discard("tallies")
     seated, root = pairs, _Root(0, setup.vocabulary, 0)
     seatings, figures, roots = [], [words], []
     for sweep in range(settings.burn_in + settings.samples + 1):
-        reports = shards.deliver(seated["reports"])
         reseat = partial(_reseat_root, setup, sweep, root)
-        parent = BlockTable(shards.run(reseat, BLOCKS, words=words, reports=reports), tables)
+        parent = light_step(reseat, words=words, reports=shards.deliver(seated["reports"]))
+        seated.discard("reports")
         root = _Root(*parent.totals(3))
         if sweep > settings.burn_in:
             seatings.append(seated["seating"])
             figures.append(parent["seating"])
             roots.append(root)
         if len(roots) < settings.samples:
-            weights = shards.deliver(parent["weights"])
             reseat = partial(_reseat_contexts, setup, sweep + 1, root)
-            seated = shards.run(reseat, BLOCKS, shared=pairs["shared"], weights=weights)
-            seated = BlockTable(seated, tables)
-    return Model(setup, pairs, reduce(DataFrame.union, seatings), reduce(DataFrame.union, figures), roots)
+            weights = shards.deliver(parent["weights"])
+            seated = light_step(reseat, shared=pairs["shared"], weights=weights)
+        parent.discard("weights")
+    return Model(
+        setup, pairs, *(reduce(DataFrame.union, each) for each in (seatings, figures)), roots
+    )
 
 
 def score(docs: DataFrame, model: Model, tables: WorkingTables) -> DataFrame:
@@ -151,39 +171,35 @@ def score(docs: DataFrame, model: Model, tables: WorkingTables) -> DataFrame:
     knows only the unknown word, and gives every text the probability 1.
     """
     setup, shards = model.setup, model.setup.shards
-    rows = texts(docs, F.hash(text_of(docs)).alias("tag"))
-    rows = rows.withColumn("doc", F.coalesce("doc_id", F.lit(_NO_ID)))
+    # Tokens name their row by its id or, without one, its text, and by a tag in case ids repeat.
+    key = F.col("text_key")
+    origin = {"doc": F.coalesce("doc_id", key), "tag": F.pmod(key, F.lit(_TAGS))}
+    rows = texts(docs, text_key(docs)).withColumns(origin)
     common = _common_figures(model)
 
     # A shard with a very common pair is scored in several lanes, each with a copy of the shard.
-    load = F.col("sums")[0] / (2 * setup.settings.shard_tokens)
-    lanes = model.pairs["sums"].select("shard", F.ceil(load).cast("int").alias("lanes"))
+    load = F.ceil(F.col("sums")[0] / (2 * setup.settings.shard_tokens)).cast("int")
+    lanes = model.pairs["sums"].select("shard", load.alias("lanes"))
     lane_count = F.coalesce("lanes", F.lit(1))
+    one = F.pmod(F.hash("block"), lane_count)
+    every = F.explode(F.sequence(F.lit(0), lane_count - 1))
 
-    def to_one_lane(blocks: DataFrame) -> DataFrame:
-        lane = F.pmod(F.hash("block"), lane_count)
-        return lookup_join(blocks, lanes, ["shard"], shards.count).withColumn("lane", lane)
-
-    def to_all_lanes(blocks: DataFrame) -> DataFrame:
-        lane = F.explode(F.sequence(F.lit(0), lane_count - 1))
+    def to_lane(blocks: DataFrame, lane: Column) -> DataFrame:
         return lookup_join(blocks, lanes, ["shard"], shards.count).withColumn("lane", lane)
 
-    for step in range(setup.settings.scoring_steps):
-        some = rows.where(F.pmod(F.hash("doc"), F.lit(setup.settings.scoring_steps)) == step)
-        asked = shards.deliver(map_batches(some.select("text"), partial(_ask, setup), BLOCKS))
-        answers = shards.run(partial(_answer, setup), BLOCKS, words=model.words, asked=asked)
-        visits = map_batches(some.select("doc", "tag", "text"), partial(_visit, setup), BLOCKS)
-        parts = shards.run(
-            partial(_score_shard, setup, model.roots, common),
-            _SCORES,
-            answers=to_all_lanes(shards.deliver(answers)),
-            shared=to_all_lanes(model.pairs["shared"].union(model.tables)),
-            lone=to_all_lanes(model.pairs["lone"]),
-            visits=to_one_lane(shards.deliver(visits)),
-        )
-        totals = (F.sum(name).alias(name) for name in parts.columns[2:])
-        totals = tables.save(parts.groupBy("doc", "tag").agg(*totals))
-        scored = totals if step == 0 else scored.union(totals)
+    visits = map_batches(rows.select("doc", "tag", "text"), partial(_visit, setup), BLOCKS)
+    parts = shards.run(
+        partial(_score_shard, setup, model.roots, common),
+        _PARTS,
+        words=to_lane(model.words, every),
+        shared=to_lane(model.pairs["shared"].union(model.tables), every),
+        lone=to_lane(model.pairs["lone"], every),
+        visits=to_lane(shards.deliver(visits), one),
+    )
+    parts = tables.save(parts)
+    late = _score_waiting(parts.dropna(subset="context"), model)
+    totals = (F.sum(name).alias(name) for name in _SUMS)
+    scored = parts.unionByName(late, allowMissingColumns=True).groupBy("doc", "tag").agg(*totals)
 
     # Rows that agree in id and text have been added up, and share their sums equally.
     twins = rows.groupBy("doc_id", "doc", "tag").agg(F.count("*").alias("twins"))
@@ -205,15 +221,21 @@ def score(docs: DataFrame, model: Model, tables: WorkingTables) -> DataFrame:
 def _prepare(rows: DataFrame, settings: Settings, tables: WorkingTables) -> _Setup:
     counts = map_batches(rows, _word_counts, "word long, count long")
     counts = tables.save(counts.groupBy("word").agg(F.sum("count").alias("count")))
-    classes = counts.groupBy(F.floor(F.log2("count")).alias("class")).agg(F.count("*"), F.sum("count"))
+    classes = counts.groupBy(F.floor(F.log2("count")).alias("class")).agg(
+        F.count("*"), F.sum("count")
+    )
     tokens, vocabulary, least = 0, 0, math.inf
     for size_class, words, occurrences in sorted(classes.collect(), reverse=True):
         tokens, vocabulary = tokens + occurrences, vocabulary + words
         least = size_class if vocabulary <= settings.common_words else least
     common = counts.where(F.floor(F.log2("count")) >= least).toArrow()
     common = common.sort_by([("count", "descending"), ("word", "ascending")])["word"].to_numpy()
-    shards = Shards(max(math.ceil(tokens / settings.shard_tokens), settings.min_shards), settings.fan_out)
-    return _Setup(settings, shards, rows.sparkSession.sparkContext.broadcast(common), tokens, vocabulary)
+    shards = Shards(
+        max(math.ceil(tokens / settings.shard_tokens), settings.min_shards), settings.fan_out
+    )
+    return _Setup(
+        settings, shards, rows.sparkSession.sparkContext.broadcast(common), tokens, vocabulary
+    )
 
 
 def _tokens(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -252,49 +274,55 @@ def _find_pairs(setup: _Setup, batches: Batches) -> Iterator[Columns]:
         context = np.append(pairs >> 32, context[rare])
         dish = np.append(pairs.astype(np.int32), dish[rare])
         customers = np.append(customers, np.ones(rare.sum(), np.int64))
-        targets = setup.shards.of(context, dish)
+        targets = setup.shard_of(context, dish)
         yield setup.shards.send("found", targets, context=context, dish=dish, customers=customers)
 
 
-class _Menu:
-    """Some pairs, with their context and dish as places among their distinct, sorted ``words``."""
+class _Places:
+    """Numbers the common words by their codes, then some rare ``codes``, and last all others."""
 
-    def __init__(self, context: np.ndarray, dish: np.ndarray):
-        places, self.words = pd.factorize(np.concatenate([context, dish]), sort=True)
-        self.context, self.dish = places.reshape(2, -1)
+    def __init__(self, setup: _Setup, *codes: np.ndarray):
+        self._common = len(setup.common.value)
+        self._rare = pd.Index(distinct(np.concatenate([each[each < 0] for each in codes])))
+        self.words = np.append(np.arange(self._common), self._rare)
 
-    def per_context(self, values: np.ndarray) -> np.ndarray:
-        return _totals(self.context, values, len(self.words))
-
-    def per_dish(self, values: np.ndarray) -> np.ndarray:
-        return _totals(self.dish, values, len(self.words))
+    def of(self, codes: np.ndarray) -> np.ndarray:
+        places, rare = codes.copy(), np.flatnonzero(codes < 0)
+        found = self._rare.get_indexer(codes[rare])
+        places[rare] = np.where(found >= 0, self._common + found, len(self.words))
+        return places
 
 
 def _totals(places: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     return np.bincount(places, values, count).astype(np.int64)
 
 
+def _tell_words(setup: _Setup, kind: str, words: np.ndarray, **columns: np.ndarray) -> Columns:
+    """Send their figures to those words that have any."""
+    told = np.flatnonzero(np.logical_or.reduce(list(columns.values())))
+    figures = {name: values[told] for name, values in columns.items()}
+    return setup.shards.send(kind, setup.shards.of(words[told]), word=words[told], **figures)
+
+
 def _count_pairs(setup: _Setup, inbox: Inbox) -> Iterator[Columns]:
     """Store a shard's pairs. A *lone* one has one customer, and so always exactly one table."""
     found = inbox.read("found")
-    menu = _Menu(found.pop("context"), found.pop("dish"))
-    count = menu.per_dish(found["customers"])
-    pairs = menu.context << 32 | menu.dish
-    order = np.argsort(pairs)
-    starts = run_starts(pairs[order])
-    customers = np.add.reduceat(found["customers"][order], starts)
-    menu.context, menu.dish = menu.context[order[starts]], menu.dish[order[starts]]
-
-    lone = customers == 1
-    tallies = {"count": count, "tables": menu.per_context(lone), "guests": menu.per_dish(lone)}
-    yield setup.shards.send("tallies", setup.shards.of(menu.words), word=menu.words, **tallies)
+    places = _Places(setup, found["context"], found["dish"])
+    keys = places.of(found.pop("context")) << 32 | places.of(found.pop("dish"))
+    pairs, customers = np.unique(keys, return_counts=True)
+    several = np.flatnonzero(found["customers"] > 1)
+    np.add.at(customers, np.searchsorted(pairs, keys[several]), found["customers"][several] - 1)
+
+    words, context, dish, lone = places.words, pairs >> 32, pairs.astype(np.int32), customers == 1
+    count, guests = (_totals(dish, values, len(words)) for values in (customers, lone))
+    tables = _totals(context, lone, len(words))
+    yield _tell_words(setup, "tallies", words, count=count, tables=tables, guests=guests)
     yield sums(inbox.shard, customers.sum())
-    context, dish = menu.words[menu.context], menu.words[menu.dish]
-    yield keep("lone", inbox.shard, context=context[lone], dish=dish[lone])
+    yield keep("lone", inbox.shard, context=words[context[lone]], dish=words[dish[lone]])
     context, dish, customers = context[~lone], dish[~lone], customers[~lone]
-    yield keep("shared", inbox.shard, context=context, dish=dish, customers=customers)
+    yield keep("shared", inbox.shard, context=words[context], dish=words[dish], customers=customers)
     first_guess = np.round(customers**setup.settings.discount)
-    yield _report(setup, inbox.shard, _Menu(context, dish), first_guess)
+    yield _report(setup, inbox.shard, words, context, dish, first_guess)
 
 
 def _count_words(inbox: Inbox) -> Iterator[Columns]:
@@ -308,16 +336,18 @@ def _count_words(inbox: Inbox) -> Iterator[Columns]:
 # Sampling
 
 
-def _report(setup: _Setup, shard: int, menu: _Menu, tables: np.ndarray) -> Columns:
+def _report(
+    setup: _Setup,
+    shard: int,
+    words: np.ndarray,
+    context: np.ndarray,
+    dish: np.ndarray,
+    seating: np.ndarray,
+) -> Columns:
     """Tell each word of the ``tables`` in its restaurant, and of its ``guests`` in the parent."""
-    return setup.shards.send(
-        "reports",
-        setup.shards.of(menu.words),
-        word=menu.words,
-        sender=np.full(len(menu.words), shard),
-        tables=menu.per_context(tables),
-        guests=menu.per_dish(tables),
-    )
+    tables, guests = (_totals(places, seating, len(words)) for places in (context, dish))
+    sender = np.where(tables + guests > 0, shard, 0)
+    return _tell_words(setup, "reports", words, tables=tables, guests=guests, sender=sender)
 
 
 def _reseat_root(setup: _Setup, sweep: int, before: _Root, inbox: Inbox) -> Iterator[Columns]:
@@ -326,10 +356,14 @@ def _reseat_root(setup: _Setup, sweep: int, before: _Root, inbox: Inbox) -> Iter
     words, reports = inbox.read("words"), inbox.read("reports")
     places = pd.Index(words["word"]).get_indexer(reports["word"])
     tables, guests = (
-        words[name] + _totals(places, reports[name], len(words[name])) for name in ("tables", "guests")
+        words[name] + _totals(places, reports[name], len(words[name])) for name in (
+            "tables", "guests"
+        )
     )
     discount, uniform = settings.root_discount, 1 / (setup.vocabulary + 1)
-    rate = discount * uniform * setup.random(sweep, 1).gamma(settings.root_strength / discount + before.tables)
+    # The parent is one restaurant, so all shards draw the same number for it.
+    openness = setup.random(sweep, 1).gamma(settings.root_strength / discount + before.tables)
+    rate = discount * uniform * openness
     root_tables = draw_tables(guests, np.full(len(guests), rate), discount, rng)
     unseated = (settings.root_strength + discount * before.tables) * uniform
     as_dish = rng.gamma(guests - discount * root_tables + unseated)
@@ -337,7 +371,9 @@ def _reseat_root(setup: _Setup, sweep: int, before: _Root, inbox: Inbox) -> Iter
 
     # Two single-precision weights travel as one integer.
     weights = np.column_stack([as_context, as_dish]).astype(np.float32).view(np.int64).ravel()
-    yield setup.shards.send("weights", reports["sender"], word=reports["word"], weights=weights[places])
+    yield setup.shards.send(
+        "weights", reports["sender"], word=reports["word"], weights=weights[places]
+    )
     yield sums(inbox.shard, guests.sum(), root_tables.sum(), np.float32(as_dish.sum()))
     seating = {"tables": tables, "guests": guests, "root_tables": root_tables}
     yield from _sample(setup, sweep, inbox.shard, seating)
@@ -346,13 +382,14 @@ def _reseat_root(setup: _Setup, sweep: int, before: _Root, inbox: Inbox) -> Iter
 def _reseat_contexts(setup: _Setup, sweep: int, root: _Root, inbox: Inbox) -> Iterator[Columns]:
     """Reseat a shard's dishes in the restaurants of their contexts."""
     shared, answers = inbox.read("shared"), inbox.read("weights")
-    menu, discount = _Menu(shared["context"], shared["dish"]), setup.settings.discount
-    weights = answers["weights"][np.argsort(answers["word"])].view(np.float32).astype(float)
-    as_context, as_dish = weights.reshape(-1, 2).T
-    rates = discount * as_context[menu.context] * as_dish[menu.dish] / root.weight
+    places, discount = _Places(setup, answers["word"]), setup.settings.discount
+    context, dish = places.of(shared["context"]), places.of(shared["dish"])
+    weights = np.zeros((len(places.words), 2))
+    weights[places.of(answers["word"])] = answers["weights"].view(np.float32).reshape(-1, 2)
+    rates = discount * weights[context, 0] * weights[dish, 1] / root.weight
     rates = np.maximum(rates, np.finfo(np.float32).tiny)
     tables = draw_tables(shared["customers"], rates, discount, setup.random(sweep, 2, inbox.shard))
-    yield _report(setup, inbox.shard, menu, tables)
+    yield _report(setup, inbox.shard, places.words, context, dish, tables)
     yield from _sample(setup, sweep, inbox.shard, {"tables": tables})
 
 
@@ -367,8 +404,8 @@ def _sample(setup: _Setup, sweep: int, shard: int, seating: Records) -> Iterator
 
 
 def _figure_names(setup: _Setup) -> list[str]:
-    samples = range(setup.settings.samples)
-    return ["count", *(f"{name}{each}" for name in ("tables", "guests", "root_tables") for each in samples)]
+    sampled, samples = ("tables", "guests", "root_tables"), range(setup.settings.samples)
+    return ["count", *(f"{name}{each}" for name in sampled for each in samples)]
 
 
 def _common_figures(model: Model) -> Broadcast[Records]:
@@ -379,98 +416,106 @@ def _common_figures(model: Model) -> Broadcast[Records]:
         words = inbox.read("words")
         yield [words[name][words["word"] >= 0] for name in names]
 
-    rows = model.setup.shards.run(pick, ", ".join(f"{name} long" for name in names), words=model.words)
+    schema = ", ".join(f"{name} long" for name in names)
+    rows = model.setup.shards.run(pick, schema, _SHARDS_PER_LIGHT_TASK, words=model.words)
     figures = rows.toArrow().sort_by("word")
-    return rows.sparkSession.sparkContext.broadcast({name: figures[name].to_numpy() for name in names})
-
-
-def _ask(setup: _Setup, batches: Batches) -> Iterator[Columns]:
-    """Ask for the figures of each uncommon word, on behalf of the pair shards that will need them."""
-    for _, codes, _ in _coded_chunks(setup, batches):
-        rare = np.flatnonzero(codes < 0)
-        as_dish = setup.shards.of(codes[rare - 1], codes[rare])
-        as_context = setup.shards.of(codes[rare], codes.take(rare + 1, mode="wrap"))
-        words, senders = np.repeat(codes[rare], 2), np.column_stack([as_dish, as_context]).ravel()
-        yield setup.shards.send("asked", setup.shards.of(words), word=words, sender=senders)
-
-
-def _answer(setup: _Setup, inbox: Inbox) -> Iterator[Columns]:
-    words = inbox.read("words")
-    index = pd.Index(words["word"])
-    for asked in inbox.stream("asked"):
-        places = index.get_indexer(asked["word"])
-        known = distinct((asked["sender"] << 32 | places)[places >= 0])
-        figures = {name: values[known.astype(np.int32)] for name, values in words.items()}
-        yield setup.shards.send("answers", known >> 32, **figures)
+    return rows.sparkSession.sparkContext.broadcast({n: figures[n].to_numpy() for n in names})
 
 
 def _visit(setup: _Setup, batches: Batches) -> Iterator[Columns]:
     for chunk, dish, counts in _coded_chunks(setup, batches):
         context = np.roll(dish, 1)
         origin = {name: np.repeat(chunk[name].to_numpy(), counts) for name in ("doc", "tag")}
-        targets = setup.shards.of(context, dish)
+        targets = setup.shard_of(context, dish)
         yield setup.shards.send("visits", targets, context=context, dish=dish, **origin)
 
 
 class _Lexicon:
-    """The figures of the words that a shard may meet: the common ones, those asked for, the unknown."""
+    """The figures of the common words and a shard's own, and last those of an unknown word."""
 
-    def __init__(self, setup: _Setup, roots: list[_Root], common: Records, answers: Records):
+    def __init__(self, setup: _Setup, roots: list[_Root], common: Records, own: Records):
         settings, uniform = setup.settings, 1 / (setup.vocabulary + 1)
-        rare, firsts = np.unique(answers["word"], return_index=True)
-        self._rare, self._common_count = pd.Index(rare), len(common["word"])
-        self.unknown = self._common_count + len(rare)
+        self.places, self._strength = _Places(setup, own["word"]), settings.strength
+        rare = np.count_nonzero(own["word"] < 0)
 
         def figure(name: str) -> np.ndarray:
-            return np.concatenate([common[name], answers[name][firsts], [0]])
+            return np.concatenate([common[name], own[name][:rare], [0]])
 
-        self.count = figure("count")
-        # Per sample: the weight of a new table in a word's restaurant, and its parent probability.
-        self.new_table, self.in_root = [], []
-        for each, root in enumerate(roots):
-            self.new_table.append(settings.strength + settings.discount * figure(f"tables{each}"))
-            seated = figure(f"guests{each}") - settings.root_discount * figure(f"root_tables{each}")
+        def in_root(sample: int, root: _Root) -> np.ndarray:
+            guests, tables = figure(f"guests{sample}"), figure(f"root_tables{sample}")
+            seated = guests - settings.root_discount * tables
             unseated = (settings.root_strength + settings.root_discount * root.tables) * uniform
-            self.in_root.append((seated + unseated) / (settings.root_strength + root.customers))
+            return (seated + unseated) / (settings.root_strength + root.customers)
 
-    def places(self, codes: np.ndarray) -> np.ndarray:
-        places, rare = codes.copy(), np.flatnonzero(codes < 0)
-        found = self._rare.get_indexer(codes[rare])
-        places[rare] = np.where(found >= 0, self._common_count + found, self.unknown)
-        return places
+        self.count = figure("count")
+        # Per sample: a word's probability in the parent, and the weight of a new table after it.
+        self.in_root = np.column_stack([in_root(*each) for each in enumerate(roots)])
+        tables = np.column_stack([figure(f"tables{sample}") for sample in range(len(roots))])
+        self._new_table = settings.strength + settings.discount * tables
+
+    def scores(self, context: np.ndarray, seated: np.ndarray, in_root: np.ndarray) -> np.ndarray:
+        """The log10 of tokens' mean predictive probability, given the weight of their tables."""
+        places = self.places.of(context)
+        unseated = np.einsum("ij,ij->i", self._new_table.take(places, axis=0), in_root)
+        weights = seated + unseated / in_root.shape[1]
+        return np.log10(weights / (self._strength + self.count[places]))
 
 
-def _seated_pairs(settings: Settings, lexicon: _Lexicon, inbox: Inbox) -> tuple[pd.Index, np.ndarray]:
-    """A shard's pairs, and the mean weight of the tables of each; last comes 0, for unseen pairs."""
-    keys, weights = [], []
-    for kind in ("shared", "lone"):
-        pairs = inbox.read(kind)
-        context, dish = lexicon.places(pairs["context"]), lexicon.places(pairs["dish"])
-        needed = np.maximum(context, dish) < lexicon.unknown
-        keys.append((context << 32 | dish)[needed])
-        if kind == "lone":
-            weights.append(np.full(len(keys[-1]), 1 - settings.discount))
-        else:
-            tables = np.mean([pairs[f"tables{each}"] for each in range(settings.samples)], axis=0)
-            weights.append((pairs["customers"] - settings.discount * tables)[needed])
-    return pd.Index(mixed(np.concatenate(keys))), np.concatenate([*weights, [0.0]])
+def _seated_pairs(settings: Settings, inbox: Inbox) -> tuple[pd.Index, np.ndarray]:
+    """A shard's pairs by hash, and the mean weight of their tables; last 0, for unseen pairs."""
+    shared, lone = inbox.read("shared"), inbox.read("lone")
+    hashes = [mixed(pairs["context"], pairs["dish"]) for pairs in (shared, lone)]
+    tables = np.mean([shared[f"tables{sample}"] for sample in range(settings.samples)], axis=0)
+    alone = np.full(len(lone["dish"]), 1 - settings.discount)
+    weights = np.concatenate([shared["customers"] - settings.discount * tables, alone, [0.0]])
+    return pd.Index(np.concatenate(hashes)), weights
 
 
 def _score_shard(
     setup: _Setup, roots: list[_Root], common: Broadcast[Records], inbox: Inbox
 ) -> Iterator[Columns]:
     """Sum, per document, the log probabilities of those tokens whose pairs lie in one shard."""
-    settings = setup.settings
-    lexicon = _Lexicon(setup, roots, common.value, inbox.read("answers"))
-    pairs, seated = _seated_pairs(settings, lexicon, inbox)
+    settings, lexicon = setup.settings, _Lexicon(setup, roots, common.value, inbox.read("words"))
+    pairs, weights = _seated_pairs(settings, inbox)
     all_counts = setup.tokens + settings.smoothing * (setup.vocabulary + 1)
     base_scores = np.log10((lexicon.count + settings.smoothing) / all_counts)
     for visits in inbox.stream("visits"):
-        context, dish = lexicon.places(visits["context"]), lexicon.places(visits["dish"])
-        samples = zip(lexicon.new_table, lexicon.in_root)
-        unseated = sum(weight[context] * chance[dish] for weight, chance in samples) / len(roots)
-        weight = seated[pairs.get_indexer(mixed(context << 32 | dish))] + unseated
-        scores = np.log10(weight / (settings.strength + lexicon.count[context]))
-        starts = run_starts(visits["doc"], visits["tag"])
-        per_token = (np.ones(len(dish), np.int64), np.sign(lexicon.count[dish]), base_scores[dish], scores)
-        yield visits["doc"][starts], visits["tag"][starts], *(np.add.reduceat(each, starts) for each in per_token)
+        context, dish = visits["context"], lexicon.places.of(visits["dish"])
+        seated = weights[pairs.get_indexer(mixed(context, visits["dish"]))]
+        in_root = lexicon.in_root.take(dish, axis=0)
+        scores = lexicon.scores(context, seated, in_root)
+        waits = np.flatnonzero((context & visits["dish"]) < 0)
+        scores[waits] = 0.0
+
+        origin = visits["doc"], visits["tag"]
+        starts = run_starts(*origin)
+        per_token = np.ones_like(dish), np.sign(lexicon.count[dish]), base_scores[dish], scores
+        totals = (np.add.reduceat(each, starts) for each in per_token)
+        yield *(each[starts] for each in origin), *totals, *[pa.nulls(len(starts))] * 3
+        chances = pa.FixedSizeListArray.from_arrays(in_root[waits].ravel(), len(roots))
+        unscored = [pa.nulls(len(waits))] * len(_SUMS)
+        yield *(each[waits] for each in origin), *unscored, context[waits], seated[waits], chances
+
+
+def _rare_contexts(settings: Settings, inbox: Inbox) -> Iterator[Columns]:
+    """The customers in each rare word's restaurant, and its tables in each sample."""
+    words = inbox.read("words")
+    names = ["word", "count", *(f"tables{sample}" for sample in range(settings.samples))]
+    yield [words[name][words["word"] < 0] for name in names]
+
+
+def _score_waiting(waiting: DataFrame, model: Model) -> DataFrame:
+    """Score rare words after rare words, whose two sets of figures lie in different shards."""
+    settings, samples = model.setup.settings, range(len(model.roots))
+    schema = "context long, count long, " + ", ".join(f"tables{each} long" for each in samples)
+    listing = partial(_rare_contexts, settings)
+    contexts = model.setup.shards.run(listing, schema, _SHARDS_PER_LIGHT_TASK, words=model.words)
+    new_tables = (
+        settings.strength + settings.discount * F.zeroifnull(f"tables{n}") for n in samples
+    )
+    unseated = sum(
+        weight * F.col("in_root")[n] for n, weight in enumerate(new_tables)
+    ) / len(samples)
+    chance = (F.col("seated") + unseated) / (settings.strength + F.zeroifnull("count"))
+    met = waiting.join(contexts, "context", "left")
+    return met.select("doc", "tag", F.log10(chance).alias("score"))

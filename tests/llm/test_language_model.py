@@ -34,7 +34,9 @@ def law_of_tables(customers, rate, discount):
 @pytest.mark.parametrize("discount", [0.5, 0.85])
 def test_tables_are_drawn_from_the_law_of_the_restaurant(customers, rate, discount):
     law, tables = law_of_tables(customers, rate, discount), np.arange(1, customers + 1)
-    drawn = draw_tables(np.full(4000, customers), np.full(4000, rate), discount, np.random.default_rng(0))
+    drawn = draw_tables(
+        np.full(4000, customers), np.full(4000, rate), discount, np.random.default_rng(0)
+    )
     mean = law @ tables
     spread = math.sqrt(law @ (tables - mean) ** 2)
     assert 1 <= drawn.min() and drawn.max() <= customers
@@ -105,7 +107,9 @@ def chain_text(rng, length):
     states = [rng.randrange(40)]
     while len(states) < length:
         follows = rng.random() < 0.7
-        states.append((3 * states[-1] + rng.randrange(2)) % 40 if follows else int(rng.paretovariate(0.4)))
+        states.append(
+            (3 * states[-1] + rng.randrange(2)) % 40 if follows else int(rng.paretovariate(0.4))
+        )
     return " ".join(f"w{state}" for state in states)
 
 
@@ -126,7 +130,9 @@ def test_scores_over_many_shards_agree_with_a_sequential_sampler(spark):
         base = sum(math.log10((count + 0.1) / whole) for count in own)
         return doc.doc_id, len(own), sum(map(bool, own)), counts.total(), round(base, 3)
 
-    assert bag((*row[:4], round(row.base_score, 3)) for row in found) == bag(map(unigram_figures, docs))
+    assert bag((*row[:4], round(row.base_score, 3)) for row in found) == bag(
+        map(unigram_figures, docs)
+    )
     rows = {row.doc_id: row for row in found}
     for doc, expected in zip(held_out, sequential_scores(training, held_out, settings)):
         row = rows[doc.doc_id]
@@ -135,13 +141,15 @@ def test_scores_over_many_shards_agree_with_a_sequential_sampler(spark):
         assert row.perplexity == pytest.approx(10 ** (-row.score / row.n_tokens))
 
 
-QUICK = Settings(burn_in=0, samples=1, scoring_steps=1)
+QUICK = Settings(burn_in=0, samples=1)
 
 
 @pytest.mark.parametrize("docs", [[], [Doc(1, "never seen"), Doc(2, None)]])
 def test_a_model_of_no_text(spark, docs):
     found = score_corpus(corpus(spark, docs), corpus(spark, []), QUICK)
-    assert bag(found) == bag((doc.doc_id, len(tokens(doc.text)), 0, 0, 0.0, 0.0, 1.0) for doc in docs)
+    assert bag(found) == bag(
+        (doc.doc_id, len(tokens(doc.text)), 0, 0, 0.0, 0.0, 1.0) for doc in docs
+    )
 
 
 def test_impossible_settings_are_refused():
