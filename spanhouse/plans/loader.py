@@ -9,6 +9,7 @@ completed by running it again, since every table only gains what it lacks.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -54,14 +55,16 @@ class PendingWrite:
     version: int | None
     additions: Numbered
 
-    def commit(self) -> LoadResult:
+    def commit(self, write_days: Callable[[], LoadResult | None] = lambda: None) -> LoadResult:
+        """Add the rows, so that they appear only after ``write_days`` has stored their days."""
         result = LoadResult(self.table, self.version is None, self.additions.numbers)
-        if result.created or result.rows_added:
-            if self.store.version(self.table) != self.version:
-                raise StoreError(f"{self.table} changed while the load was planned; run it again")
-            self.store.append(self.table, self.additions.rows)
+        if not (result.created or result.rows_added):
+            return replace(result, days=write_days())
+        if self.store.version(self.table) != self.version:
+            raise StoreError(f"{self.table} changed while the load was planned; run it again")
+        days = self.store.append_after(write_days, self.table, self.additions.rows)
         log.info("added %d rows to %s", result.rows_added, self.table)
-        return result
+        return replace(result, days=days)
 
 
 @dataclass(frozen=True)
@@ -72,8 +75,7 @@ class LoadPlan:
     rows: PendingWrite
 
     def commit(self) -> LoadResult:
-        days = None if self.days is None else self.days.commit()
-        return replace(self.rows.commit(), days=days)
+        return self.rows.commit(lambda: self.days and self.days.commit())
 
 
 def plan_load(source: DataFrame, warehouse: Store, spec: LoadSpec) -> LoadPlan:
@@ -117,9 +119,14 @@ def load_table(sources: Store, table: str, warehouse: Store, spec: LoadSpec) ->
     the source's files to the fact's, with no shuffle and no copy in between.
     """
     picked = [column.source for column in spec.columns]
-    if spec.role is Role.FACT and not spec.sorted_keys and not warehouse.exists(spec.table):
-        return plan_offer(LocatedOffer(sources.located(table, picked), spec), warehouse).commit()
-    return load(sources.snapshot(table, picked), warehouse, spec)
+    if spec.role is not Role.FACT or spec.sorted_keys or warehouse.exists(spec.table):
+        return load(sources.snapshot(table, picked), warehouse, spec)
+    offer = LocatedOffer(sources.located(table, picked), spec)
+    offer.check(None)
+    rows = PendingWrite(warehouse, spec.table, None, offer.additions(None))
+    if not offer.date_columns:
+        return rows.commit()
+    return rows.commit(lambda: plan_days(offer.census.days, warehouse).commit())
 
 
 def load_days(source: DataFrame, warehouse: Store) -> LoadResult:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,10 +13,10 @@ from spanhouse.errors import StoreError, TableNotFound
 from spanhouse.layout import require_same_layout, with_layout
 from spanhouse.operators.keys import PART, POSITION, locate_file_rows
 from spanhouse.operators.mapping import select_columns
-from spanhouse.session import scratch_folder
+from spanhouse.session import concurrently, scratch_folder
 from spanhouse.sources.changes import REMOVED, current_rows
 from spanhouse.sources.files import Location
-from spanhouse.sources.store import Store
+from spanhouse.sources.store import Result, Store
 from spanhouse.spec import require_name
 
 SUFFIX = ".parquet"
@@ -84,11 +85,14 @@ class ParquetStore(Store):
 
     def append(self, table: str, rows: DataFrame, tag: str | None = None) -> None:
         """Add rows. A ``tag`` is stored in the same step, so ``has_tag`` tells if they arrived."""
-        if self.exists(table):
-            layout = self.read_with_loads(table).drop(LOAD).schema
-            require_same_layout(table, layout, rows.schema)
-            rows = with_layout(rows, layout)
-        self._write(table, rows, _tag_markers(tag))
+        self._write(table, self._in_layout_of(table, rows), _tag_markers(tag))
+
+    def append_after(self, first: Callable[[], Result], table: str, rows: DataFrame) -> Result:
+        """The files are filled while ``first`` runs. Only their move into the table waits."""
+        rows = self._in_layout_of(table, rows)
+        with self._next_write(table, rows.schema) as unfinished:
+            result, _ = concurrently(self.spark, first, lambda: rows.write.parquet(unfinished.path))
+        return result
 
     def replace(self, table: str, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows`` the whole table, whatever its layout was.
@@ -108,7 +112,22 @@ class ParquetStore(Store):
         replaced = set(_load_numbers(location)) - set(self.loads(table))
         return [f"{location}/{LOAD}={number}" for number in sorted(replaced)]
 
+    def _in_layout_of(self, table: str, rows: DataFrame) -> DataFrame:
+        if not self.exists(table):
+            return rows
+        layout = self.read_with_loads(table).drop(LOAD).schema
+        require_same_layout(table, layout, rows.schema)
+        return with_layout(rows, layout)
+
     def _write(self, table: str, rows: DataFrame, markers: Sequence[str]) -> None:
+        with self._next_write(table, rows.schema) as unfinished:
+            rows.write.parquet(unfinished.path)
+            for marker in markers:
+                (unfinished / marker).write()
+
+    @contextmanager
+    def _next_write(self, table: str, layout: StructType) -> Iterator[Location]:
+        """A folder to fill, which joins the table if the block ends without an error."""
         require_name(table)
         location = self._locate(table) or self.root / f"{table.lower()}{SUFFIX}"
         numbers = _load_numbers(location)
@@ -116,11 +135,9 @@ class ParquetStore(Store):
             raise StoreError(f"{location} was written by another tool; load into a copy of it")
         number = max(numbers, default=0) + 1
         with self.root.workspace() as unfinished:
-            rows.write.parquet(unfinished.path)
-            for marker in markers:
-                (unfinished / marker).write()
+            yield unfinished
             unfinished.move_to(location / f"{LOAD}={number}")
-        self._layouts[table.lower(), number] = rows.schema
+        self._layouts[table.lower(), number] = layout
 
     def _locations(self) -> dict[str, Location]:
         found = self.root.glob(f"*{SUFFIX}")

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spanhouse.operators.keys import locate_rows
 from spanhouse.operators.mapping import select_columns
 
+Result = TypeVar("Result")
+
 
 class Store(ABC):
     """A set of named tables. Names ignore case, and a table has one writer at a time."""
@@ -31,6 +34,12 @@ class Store(ABC):
         Rows of another layout than the table's are refused.
         """
 
+    def append_after(self, first: Callable[[], Result], table: str, rows: DataFrame) -> Result:
+        """Like ``append``, but no row appears until ``first`` has succeeded. Gives its result."""
+        result = first()
+        self.append(table, rows)
+        return result
+
     def exists(self, table: str) -> bool:
         return table.lower() in self.tables()
 

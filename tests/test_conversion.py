@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spanhouse import ColumnSpec, InvalidSpec, LoadSpec, Number, Text, ValuesDoNotFit
 from spanhouse.functions.calendar import calendar_columns, full_date_arabic, parse_full_date
 from spanhouse.functions.clock import seconds_between, to_ticks
+from spanhouse.functions.conversion import to_text
 from spanhouse.operators.mapping import (
     cast_number,
     cast_text,
@@ -64,12 +65,20 @@ def test_text_sizes_count_bytes(spark):
 
 def test_numbers_and_dates_as_text(spark, with_and_without_ansi):
     cases = {17.0: "17", 100.0: "100", 0.5: ".5", -0.5: "-.5", 0.0: "0", 1e7: "10000000"}
-    cases |= {10.5: "10.5", 1e-8: ".00000001", -1e-11: "0", 1e28: None, float("inf"): None}
+    cases |= {10.5: "10.5", 1e-8: ".00000001", -1e-11: "0"}
     assert values(cast_text(one_column(spark, "double", cases), "v"), "v") == list(cases.values())
     times = one_column(spark, "timestamp_ntz", [at("2024-05-05 23:59:59"), at("1901-12-01"), None])
     assert values(cast_text(times, "v"), "v") == ["05-MAY-24", "01-DEC-01", None]
 
 
+@pytest.mark.parametrize("value", [1e28, float("inf"), float("nan")])
+def test_a_float_without_a_text_shows_as_null_but_cannot_be_retyped(spark, value):
+    rows = one_column(spark, "double", [value])
+    assert rows.select(to_text(F.col("v"), rows.schema["v"].dataType)).first() == (None,)
+    with pytest.raises(SparkRuntimeException, match="does not fit the column v"):
+        cast_text(rows, "v").collect()
+
+
 def test_a_lazy_resize_fails_on_a_misfit_and_names_the_column(spark):
     with pytest.raises(SparkRuntimeException, match="does not fit the column v"):
         resize_columns(one_column(spark, "string", ["abcd"]), {"v": Text(3)}).collect()

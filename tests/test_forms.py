@@ -84,10 +84,12 @@ def test_drafts_for_all_sources_suit_the_catalog(spark, awkward_dir):
 
 
 class StopsBeforeTheFact(ParquetStore):
-    def append(self, table, rows, tag=None):
-        if table == "fact":
+    def append_after(self, first, table, rows):
+        def stop():
+            first()
             raise ConnectionError("stopped on purpose")
-        super().append(table, rows, tag)
+
+        return super().append_after(stop if table == "fact" else first, table, rows)
 
 
 def test_a_rerun_after_a_stop_completes_the_warehouse(spark, warehouse, tmp_path):
@@ -117,6 +119,7 @@ def test_a_form_sees_what_an_earlier_form_added_to_its_source(spark, warehouse):
 # Each is the source, the target, the fact box, and "column name type size" for every column.
 UNUSUAL_FORMS = [
     ("staff_snapshots", "a", "Fact", "fte count VARCHAR2 12", "salary select VARCHAR2 9"),
+    ("staff_snapshots", "a", "Fact", "dept_id count VARCHAR2 12", "salary select VARCHAR2 9"),
     ("staff_snapshots", "A", "Fact", "salary COUNT VARCHAR2 12", "seen_at select VARCHAR2 9"),
     ("staff_snapshots", "a", "Fact", "fte count VARCHAR2 13", "salary select VARCHAR2 9"),
     ("staff_snapshots", "b", "Fact", "salary pay VARCHAR2 8"),
@@ -193,7 +196,7 @@ def converted(value, type_name, size):
         return Decimal(value).quantize(Decimal(1).scaleb(-scale), ROUND_HALF_UP, Context(precision))
     if type_name == "VARCHAR2":
         value = as_text(value)
-        if len((value or "").encode()) > int(size):
+        if len(value.encode()) > int(size):
             raise ValueError(value)
     return value
 
@@ -204,7 +207,7 @@ def as_text(value):
     if isinstance(value, str):
         return value
     if not abs(value) < 1e28:
-        return None
+        raise ValueError(value)
     digits = Decimal(str(abs(value))).quantize(Decimal("1e-10"), ROUND_HALF_UP, Context(38))
     shortest = f"{digits:f}".strip("0").removesuffix(".")
     return ("-" if value < 0 else "") + shortest if shortest else "0"
