@@ -119,33 +119,28 @@ def scan_groups(
     are distributed alike.
     """
     slicing = _find_slicing(rows if spread_like is None else spread_like, keys, order, row_count)
-    if slicing is None:
-        window = Window.partitionBy(*keys).orderBy(*order)
-        return reduce(lambda so_far, step: _within_slices(so_far, step, window), steps, rows)
-
-    rows = rows.withColumn(_SLICE, slicing.slice_number())
-    window = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    # Later steps' summaries build on earlier steps, so the hot rows are set aside for them once.
-    fix = materialize if len(steps) > 1 else lambda lazy: lazy
-    hot = fix(rows.where(slicing.may_be_hot))
+    groups, hot = list(keys), None
+    if slicing is not None:
+        rows = rows.withColumn(_SLICE, slicing.slice_number())
+        groups.append(_SLICE)
+        # Later steps' summaries build on earlier steps, so the hot rows are set aside for them.
+        hot = materialize(rows.where(slicing.may_be_hot)) if len(steps) > 1 else None
+    window = Window.partitionBy(*groups).orderBy(*order)
     for step in steps:
-        carries = fix(slicing.carries(_with_inputs(hot, step), step))
-        rows, hot = (
-            _add_other_slices(_within_slices(each, step, window), carries, step)
-            for each in (rows, hot)
-        )
+        inputs = {_input(name): running.value for name, running in step.items()}
+        results = {n: each.along(_input(n), window, each.inclusive) for n, each in step.items()}
+        prepared = rows.withColumns(inputs)
+        rows = prepared.withColumns(results).drop(*inputs)
+        if hot is not None:
+            hot = hot.withColumns(inputs)
+            carries = materialize(slicing.carries(hot, step))
+            hot = _add_other_slices(hot.withColumns(results).drop(*inputs), carries, step)
+            rows = _add_other_slices(rows, carries, step)
+        elif slicing is not None:
+            rows = _add_other_slices(rows, slicing.carries(prepared, step), step)
     return rows.drop(_SLICE)
 
 
-def _with_inputs(rows: DataFrame, step: Mapping[str, Running]) -> DataFrame:
-    return rows.withColumns({_input(name): running.value for name, running in step.items()})
-
-
-def _within_slices(rows: DataFrame, step: Mapping[str, Running], window: WindowSpec) -> DataFrame:
-    results = {n: each.along(_input(n), window, each.inclusive) for n, each in step.items()}
-    return _with_inputs(rows, step).withColumns(results).drop(*map(_input, step))
-
-
 @dataclass(frozen=True)
 class _Slicing:
     """Where the hot keys are cut.
@@ -181,7 +176,7 @@ class _Slicing:
         return [(F.col(name), F.get(self.cuts[name], number - 1)) for name in names]
 
     def carries(self, rows: DataFrame, step: Mapping[str, Running]) -> DataFrame:
-        """One row per slice of the hot ``rows``, with what its key's other slices contribute."""
+        """One row per slice, holding what the other slices of its key contribute to it."""
         inputs = {_input(name): running for name, running in step.items()}
         has_value = reduce(or_, map(F.isnotnull, inputs))
         listed = rows.sparkSession.range(0, 1, 1, 1).select(F.posexplode(self.cuts))
@@ -190,7 +185,7 @@ class _Slicing:
         )
         position = F.struct(*self.order)
         summaries = (
-            rows.where(has_value)
+            rows.where(self.may_be_hot & has_value)
             .unionByName(every_slice, allowMissingColumns=True)
             .groupBy(*self.keys, _SLICE)
             .agg(*(each.summary(F.col(n), position).alias(n) for n, each in inputs.items()))
