@@ -33,7 +33,10 @@ Records = Mapping[str, np.ndarray]
 BLOCKS = "shard int, block binary, sums array<double>, kind string"
 
 _TARGET = "_shard"
-_RECORDS_AT_ONCE = 100_000
+
+# As many records as stay in the processor's cache, and as many as a task easily holds.
+FEW_RECORDS = 100_000
+MANY_RECORDS = 1_000_000
 
 # Numbers from 0 up to this one are packed in three bytes. It stands in for all others.
 _WIDE = (1 << 24) - 1
@@ -83,12 +86,13 @@ class Shards:
         self,
         function: Callable[[Inbox], Iterable[Columns]],
         schema: str,
-        per_task: int = 1,
+        per_task: float = 1,
         **inputs: DataFrame,
     ) -> DataFrame:
         """Call ``function`` for each shard, or for each ``lane`` of it if the inputs have any.
 
-        Where there is little to do for a shard, let a task take ``per_task`` of them in turn.
+        Where there is little to do for a shard, let a task take ``per_task`` of them in turn. Where
+        shards have many lanes, make that a fraction.
         """
         parts = (
             blocks.select(
@@ -118,6 +122,24 @@ class Shards:
         return widths
 
 
+class Outbox:
+    """Gathers records that come a few at a time, to send them in full blocks by their ``key``."""
+
+    def __init__(self, shards: Shards, kind: str, key: str):
+        self._shards, self._kind, self._key = shards, kind, key
+        self._waiting: list[Records] = []
+
+    def add(self, **records: np.ndarray) -> Iterator[Columns]:
+        """Take in records, floats as their bits, and give the block rows that are due."""
+        self._waiting.append({name: values.view(np.int64) for name, values in records.items()})
+        if sum(len(each[self._key]) for each in self._waiting) >= MANY_RECORDS:
+            yield from self.flush()
+
+    def flush(self) -> Iterator[Columns]:
+        records, self._waiting = _joined(self._waiting), []
+        yield self._shards.send(self._kind, self._shards.of(records[self._key]), **records)
+
+
 class Inbox:
     """The blocks that have reached a shard. Read its inputs in the order they were named."""
 
@@ -130,9 +152,9 @@ class Inbox:
         """All records of an input. A column that no block has is empty."""
         return _joined(self._blocks(name))
 
-    def stream(self, name: str) -> Iterator[Records]:
-        """The records of an input, a bounded number at a time."""
-        return _in_portions(self._blocks(name))
+    def stream(self, name: str, at_once: int = FEW_RECORDS) -> Iterator[Records]:
+        """The records of an input, about ``at_once`` at a time."""
+        return _in_portions(self._blocks(name), at_once)
 
     def _blocks(self, name: str) -> Iterator[Records]:
         while self._next and self._names[self._next[0]] == name:
@@ -186,7 +208,8 @@ def _cut(kind: str, targets: np.ndarray, records: Records, width: int) -> Column
 
 
 def _relay(batches: Batches, width: int) -> Iterator[Columns]:
-    for records in _in_portions(_unpacked(block) for _, block in _block_rows(batches)):
+    blocks = (_unpacked(block) for _, block in _block_rows(batches))
+    for records in _in_portions(blocks, MANY_RECORDS):
         yield _cut("relayed", records.pop(_TARGET), records, width)
 
 
@@ -225,12 +248,12 @@ def _expanded(*parts: tuple | bytes) -> np.ndarray:
     return values
 
 
-def _in_portions(blocks: Iterable[Records]) -> Iterator[dict[str, np.ndarray]]:
+def _in_portions(blocks: Iterable[Records], at_once: int) -> Iterator[dict[str, np.ndarray]]:
     waiting, count = [], 0
     for records in blocks:
         waiting.append(records)
         count += max(map(len, records.values()))
-        if count >= _RECORDS_AT_ONCE:
+        if count >= at_once:
             yield _joined(waiting)
             waiting, count = [], 0
     if waiting:

@@ -26,7 +26,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanhouse.llm.arrays import distinct, mixed, run_starts
-from spanhouse.llm.blocks import BLOCKS, BlockTable, Inbox, Records, Shards, keep, sums
+from spanhouse.llm.blocks import (
+    BLOCKS,
+    MANY_RECORDS,
+    BlockTable,
+    Inbox,
+    Outbox,
+    Records,
+    Shards,
+    keep,
+    sums,
+)
 from spanhouse.llm.corpus import staging, text_key, texts
 from spanhouse.llm.seating import draw_tables
 from spanhouse.llm.tasks import MEGABYTE, Batches, Columns, chunks, map_batches
@@ -43,12 +53,10 @@ _TAGS = 1 << 23
 # A sweep has little to do in a shard, since most pairs have a single customer and never move.
 _SHARDS_PER_LIGHT_TASK = 4
 
-# Sums over some tokens of a document. One that waits for its context's figures has no score yet.
-_SUMS = ("n_tokens", "n_known", "base_score", "score")
-_PARTS = (
-    "doc long, tag long, n_tokens long, n_known long, base_score double, score double,"
-    " context long, seated double, in_root array<double>"
-)
+# A rough length of a token, by which the work of scoring is divided.
+_TOKEN_BYTES = 6
+
+_SUMS = "doc long, tag long, n_tokens long, n_known long, base_score double, score double"
 
 
 @dataclass(frozen=True)
@@ -156,9 +164,8 @@ def fit(docs: DataFrame, tables: WorkingTables, settings: Settings = Settings())
             weights = shards.deliver(parent["weights"])
             seated = light_step(reseat, shared=pairs["shared"], weights=weights)
         parent.discard("weights")
-    return Model(
-        setup, pairs, *(reduce(DataFrame.union, each) for each in (seatings, figures)), roots
-    )
+    all_seatings, all_figures = (reduce(DataFrame.union, each) for each in (seatings, figures))
+    return Model(setup, pairs, all_seatings, all_figures, roots)
 
 
 def score(docs: DataFrame, model: Model, tables: WorkingTables) -> DataFrame:
@@ -175,11 +182,17 @@ def score(docs: DataFrame, model: Model, tables: WorkingTables) -> DataFrame:
     key = F.col("text_key")
     origin = {"doc": F.coalesce("doc_id", key), "tag": F.pmod(key, F.lit(_TAGS))}
     rows = texts(docs, text_key(docs)).withColumns(origin)
-    common = _common_figures(model)
-
-    # A shard with a very common pair is scored in several lanes, each with a copy of the shard.
-    load = F.ceil(F.col("sums")[0] / (2 * setup.settings.shard_tokens)).cast("int")
-    lanes = model.pairs["sums"].select("shard", load.alias("lanes"))
+    twins = rows.groupBy("doc_id", "doc", "tag").agg(
+        F.count("*").alias("twins"), F.sum(F.octet_length("text")).alias("bytes")
+    )
+    twins = tables.save(twins)
+    tasks = (twins.agg(F.sum("bytes")).first()[0] or 0) / _TOKEN_BYTES / setup.settings.shard_tokens
+    homes = Shards(max(math.ceil(tasks), 1), setup.settings.fan_out)
+    scorer = _Scorer(setup, model.roots, _common_figures(model), homes)
+
+    # A shard that very many tokens will visit is scored in several lanes, each with a copy of it.
+    share = (F.col("sums")[0] + 1) / (setup.tokens + shards.count)
+    lanes = model.pairs["sums"].select("shard", (share * tasks / 2 + 1).cast("int").alias("lanes"))
     lane_count = F.coalesce("lanes", F.lit(1))
     one = F.pmod(F.hash("block"), lane_count)
     every = F.explode(F.sequence(F.lit(0), lane_count - 1))
@@ -188,21 +201,30 @@ def score(docs: DataFrame, model: Model, tables: WorkingTables) -> DataFrame:
         return lookup_join(blocks, lanes, ["shard"], shards.count).withColumn("lane", lane)
 
     visits = map_batches(rows.select("doc", "tag", "text"), partial(_visit, setup), BLOCKS)
+    per_task = min(shards.count / homes.count, 1)
     parts = shards.run(
-        partial(_score_shard, setup, model.roots, common),
-        _PARTS,
+        scorer.score_visits,
+        BLOCKS,
+        per_task,
         words=to_lane(model.words, every),
         shared=to_lane(model.pairs["shared"].union(model.tables), every),
         lone=to_lane(model.pairs["lone"], every),
         visits=to_lane(shards.deliver(visits), one),
     )
-    parts = tables.save(parts)
-    late = _score_waiting(parts.dropna(subset="context"), model)
-    totals = (F.sum(name).alias(name) for name in _SUMS)
-    scored = parts.unionByName(late, allowMissingColumns=True).groupBy("doc", "tag").agg(*totals)
+    parts = BlockTable(parts, tables)
+    waiting = shards.deliver(parts["waiting"])
+    late = shards.run(
+        scorer.score_waiting,
+        BLOCKS,
+        _SHARDS_PER_LIGHT_TASK * per_task,
+        words=to_lane(model.words, every),
+        waiting=to_lane(waiting, one),
+    )
+    arrived = homes.deliver(parts["parts"].union(late))
+    scored = homes.run(_add_up, _SUMS, _SHARDS_PER_LIGHT_TASK, parts=arrived)
+    scored = scored.groupBy("doc", "tag").agg(*(F.sum(n).alias(n) for n in scored.columns[2:]))
 
     # Rows that agree in id and text have been added up, and share their sums equally.
-    twins = rows.groupBy("doc_id", "doc", "tag").agg(F.count("*").alias("twins"))
     each = twins.join(scored, ["doc", "tag"]).select("*", F.explode(F.sequence(F.lit(1), "twins")))
     return each.selectExpr(
         "doc_id",
@@ -221,21 +243,17 @@ def score(docs: DataFrame, model: Model, tables: WorkingTables) -> DataFrame:
 def _prepare(rows: DataFrame, settings: Settings, tables: WorkingTables) -> _Setup:
     counts = map_batches(rows, _word_counts, "word long, count long")
     counts = tables.save(counts.groupBy("word").agg(F.sum("count").alias("count")))
-    classes = counts.groupBy(F.floor(F.log2("count")).alias("class")).agg(
-        F.count("*"), F.sum("count")
-    )
+    size_class = F.floor(F.log2("count"))
+    classes = counts.groupBy(size_class).agg(F.count("*"), F.sum("count"))
     tokens, vocabulary, least = 0, 0, math.inf
-    for size_class, words, occurrences in sorted(classes.collect(), reverse=True):
+    for number, words, occurrences in sorted(classes.collect(), reverse=True):
         tokens, vocabulary = tokens + occurrences, vocabulary + words
-        least = size_class if vocabulary <= settings.common_words else least
-    common = counts.where(F.floor(F.log2("count")) >= least).toArrow()
-    common = common.sort_by([("count", "descending"), ("word", "ascending")])["word"].to_numpy()
-    shards = Shards(
-        max(math.ceil(tokens / settings.shard_tokens), settings.min_shards), settings.fan_out
-    )
-    return _Setup(
-        settings, shards, rows.sparkSession.sparkContext.broadcast(common), tokens, vocabulary
-    )
+        least = number if vocabulary <= settings.common_words else least
+    common = counts.where(size_class >= least).toArrow()
+    ranked = common.sort_by([("count", "descending"), ("word", "ascending")])["word"].to_numpy()
+    count = max(math.ceil(tokens / settings.shard_tokens), settings.min_shards)
+    shared = rows.sparkSession.sparkContext.broadcast(ranked)
+    return _Setup(settings, Shards(count, settings.fan_out), shared, tokens, vocabulary)
 
 
 def _tokens(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -471,51 +489,70 @@ def _seated_pairs(settings: Settings, inbox: Inbox) -> tuple[pd.Index, np.ndarra
     return pd.Index(np.concatenate(hashes)), weights
 
 
-def _score_shard(
-    setup: _Setup, roots: list[_Root], common: Broadcast[Records], inbox: Inbox
-) -> Iterator[Columns]:
-    """Sum, per document, the log probabilities of those tokens whose pairs lie in one shard."""
-    settings, lexicon = setup.settings, _Lexicon(setup, roots, common.value, inbox.read("words"))
-    pairs, weights = _seated_pairs(settings, inbox)
-    all_counts = setup.tokens + settings.smoothing * (setup.vocabulary + 1)
-    base_scores = np.log10((lexicon.count + settings.smoothing) / all_counts)
-    for visits in inbox.stream("visits"):
-        context, dish = visits["context"], lexicon.places.of(visits["dish"])
-        seated = weights[pairs.get_indexer(mixed(context, visits["dish"]))]
-        in_root = lexicon.in_root.take(dish, axis=0)
-        scores = lexicon.scores(context, seated, in_root)
-        waits = np.flatnonzero((context & visits["dish"]) < 0)
-        scores[waits] = 0.0
-
-        origin = visits["doc"], visits["tag"]
-        starts = run_starts(*origin)
-        per_token = np.ones_like(dish), np.sign(lexicon.count[dish]), base_scores[dish], scores
-        totals = (np.add.reduceat(each, starts) for each in per_token)
-        yield *(each[starts] for each in origin), *totals, *[pa.nulls(len(starts))] * 3
-        chances = pa.FixedSizeListArray.from_arrays(in_root[waits].ravel(), len(roots))
-        unscored = [pa.nulls(len(waits))] * len(_SUMS)
-        yield *(each[waits] for each in origin), *unscored, context[waits], seated[waits], chances
-
-
-def _rare_contexts(settings: Settings, inbox: Inbox) -> Iterator[Columns]:
-    """The customers in each rare word's restaurant, and its tables in each sample."""
-    words = inbox.read("words")
-    names = ["word", "count", *(f"tables{sample}" for sample in range(settings.samples))]
-    yield [words[name][words["word"] < 0] for name in names]
-
-
-def _score_waiting(waiting: DataFrame, model: Model) -> DataFrame:
-    """Score rare words after rare words, whose two sets of figures lie in different shards."""
-    settings, samples = model.setup.settings, range(len(model.roots))
-    schema = "context long, count long, " + ", ".join(f"tables{each} long" for each in samples)
-    listing = partial(_rare_contexts, settings)
-    contexts = model.setup.shards.run(listing, schema, _SHARDS_PER_LIGHT_TASK, words=model.words)
-    new_tables = (
-        settings.strength + settings.discount * F.zeroifnull(f"tables{n}") for n in samples
-    )
-    unseated = sum(
-        weight * F.col("in_root")[n] for n, weight in enumerate(new_tables)
-    ) / len(samples)
-    chance = (F.col("seated") + unseated) / (settings.strength + F.zeroifnull("count"))
-    met = waiting.join(contexts, "context", "left")
-    return met.select("doc", "tag", F.log10(chance).alias("score"))
+@dataclass(frozen=True)
+class _Scorer:
+    """Scores tokens where their figures lie, and sends the scores to their documents' ``homes``."""
+
+    setup: _Setup
+    roots: list[_Root]
+    common: Broadcast[Records]
+    homes: Shards
+
+    def score_visits(self, inbox: Inbox) -> Iterator[Columns]:
+        """Score the tokens whose pairs lie in one shard, and sum them up by document.
+
+        A rare word after another has only its own figures here, and goes on to its context's shard.
+        """
+        setup, settings, lexicon = self.setup, self.setup.settings, self._lexicon(inbox)
+        pairs, weights = _seated_pairs(settings, inbox)
+        all_counts = setup.tokens + settings.smoothing * (setup.vocabulary + 1)
+        base_scores = np.log10((lexicon.count + settings.smoothing) / all_counts)
+        parts = Outbox(self.homes, "parts", "doc")
+        waiting = Outbox(setup.shards, "waiting", "context")
+        for visits in inbox.stream("visits"):
+            context, dish = visits["context"], lexicon.places.of(visits["dish"])
+            seated = weights[pairs.get_indexer(mixed(context, visits["dish"]))]
+            in_root = lexicon.in_root.take(dish, axis=0)
+            scores = lexicon.scores(context, seated, in_root)
+
+            waits = np.flatnonzero((context & visits["dish"]) < 0)
+            scores[waits] = 0.0
+            yield from waiting.add(
+                **{name: visits[name][waits] for name in ("doc", "tag", "context")},
+                **{f"in_root{sample}": each[waits] for sample, each in enumerate(in_root.T)},
+                seated=seated[waits],
+            )
+            starts = run_starts(visits["doc"], visits["tag"])
+            yield from parts.add(
+                **{name: visits[name][starts] for name in ("doc", "tag")},
+                n_tokens=np.diff(starts, append=len(dish)),
+                n_known=np.add.reduceat(np.sign(lexicon.count[dish]), starts),
+                base_score=np.add.reduceat(base_scores[dish], starts),
+                score=np.add.reduceat(scores, starts),
+            )
+        yield from (*waiting.flush(), *parts.flush())
+
+    def score_waiting(self, inbox: Inbox) -> Iterator[Columns]:
+        lexicon, parts = self._lexicon(inbox), Outbox(self.homes, "parts", "doc")
+        for tokens in inbox.stream("waiting"):
+            in_root = np.column_stack([tokens[f"in_root{n}"] for n in range(len(self.roots))])
+            seated, nothing = tokens["seated"].view(float), np.zeros_like(tokens["doc"])
+            yield from parts.add(
+                **{name: tokens[name] for name in ("doc", "tag")},
+                **dict.fromkeys(("n_tokens", "n_known", "base_score"), nothing),
+                score=lexicon.scores(tokens["context"], seated, in_root.view(float)),
+            )
+        yield from parts.flush()
+
+    def _lexicon(self, inbox: Inbox) -> _Lexicon:
+        return _Lexicon(self.setup, self.roots, self.common.value, inbox.read("words"))
+
+
+def _add_up(inbox: Inbox) -> Iterator[Columns]:
+    for parts in inbox.stream("parts", MANY_RECORDS):
+        order = np.lexsort((parts["tag"], parts["doc"]))
+        doc, tag = parts["doc"][order], parts["tag"][order]
+        starts = run_starts(doc, tag)
+        scores = (parts[name].view(float) for name in ("base_score", "score"))
+        figures = parts["n_tokens"], parts["n_known"], *scores
+        yield doc[starts], tag[starts], *(np.add.reduceat(each[order], starts) for each in figures)
