@@ -121,13 +121,14 @@ def _bucket_members(
     distinct: DataFrame, radius: int, limit: int, tables: WorkingTables
 ) -> DataFrame:
     """Each ``fingerprint`` with every ``bucket`` in which it is not alone."""
-    crowded = distinct.withColumns({"mask": F.lit(0).cast("long"), "bucket": F.lit(0).cast("long")})
-    masks, members = [0], []
-    while masks:
-        steps = [(mask, finer) for mask in masks for finer in _finer_masks(mask, radius)]
-        choices = local_table(distinct.sparkSession, steps, "mask long, finer long")
+    first_masks = F.lit(_finer_masks(0, radius)).cast("array<long>")
+    dividing = distinct.select(
+        "fingerprint", F.lit(0).cast("long").alias("bucket"), F.explode(first_masks).alias("finer")
+    )
+    members = []
+    while True:
         fixed_bits = F.col("fingerprint").bitwiseAND(F.col("finer"))
-        placed = crowded.join(small_or_shuffled(choices, len(steps)), "mask").select(
+        placed = dividing.select(
             "fingerprint",
             F.col("finer").alias("mask"),
             F.xxhash64("bucket", "finer", fixed_bits).alias("bucket"),
@@ -138,7 +139,11 @@ def _bucket_members(
         members.append(sized.where(~divide).select("fingerprint", "bucket"))
         crowded = sized.where(divide)
         masks = [mask for (mask,) in crowded.select("mask").distinct().collect()]
-    return reduce(DataFrame.union, members)
+        if not masks:
+            return reduce(DataFrame.union, members)
+        steps = [(mask, finer) for mask in masks for finer in _finer_masks(mask, radius)]
+        choices = local_table(distinct.sparkSession, steps, "mask long, finer long")
+        dividing = crowded.join(small_or_shuffled(choices, len(steps)), "mask")
 
 
 def _finer_masks(mask: int, radius: int) -> list[int]:
