@@ -23,7 +23,7 @@ from spanhouse.llm.corpus import same_document, small_or_shuffled, staging, text
 from spanhouse.llm.tasks import Batches, Columns, chunks, map_batches, map_groups
 from spanhouse.llm.words import AS_WRITTEN, Words
 from spanhouse.operators.keys import number_rows
-from spanhouse.operators.skew import lookup_join
+from spanhouse.operators.skew import lookup_join, settle
 from spanhouse.session import WorkingTables, materialize
 
 # Adds a non-negative ``weight`` to a table with one row per ``source``.
@@ -92,7 +92,11 @@ def plan_mix(
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The mix itself: each row of ``docs``, with all its columns, as often as ``plan`` says."""
+    """The mix itself: each row of ``docs``, with all its columns, as often as ``plan`` says.
+
+    Rows that agree in id, text and source cannot be told apart, so one of them is given as often as
+    all together. However many copies that makes, they are dealt over all tasks.
+    """
     orders = plan.groupBy(
         F.col("doc_id").alias("doc_id"), "text_key", F.xxhash64("source").alias("source_key")
     ).agg(F.sum("copies").alias("copies"), F.count("*").alias("twins"))
@@ -102,10 +106,12 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
     same_source = F.xxhash64(rows["source"].cast("string")) == orders["source_key"]
     taken = rows.join(orders, same_document(rows, orders) & same_source).select("row", orders["*"])
-    if (most_twins or 1) > 1:
-        twins = taken.where("twins > 1").dropDuplicates(["doc_id", "text_key", "source_key"])
-        taken = taken.where("twins = 1").union(twins)
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    copy = F.explode(F.sequence(F.lit(1), "copies"))
+    if (most_twins or 1) == 1:
+        return taken.select("row", copy).select("row.*")
+    singles = taken.where("twins = 1").select("row", copy).select("row")
+    twins = taken.where("twins > 1").dropDuplicates(["doc_id", "text_key", "source_key"])
+    return singles.union(settle(twins.select("row", "copies"), "copies").rows).select("row.*")
 
 
 def pivot(masses: Sequence[int], capacities: Sequence[int], rng: random.Random) -> list[int]:

@@ -6,6 +6,7 @@ from itertools import cycle
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from spanhouse.llm.mixing import apply_mix, pivot, plan_mix, weights_in_turn
 from tests.helpers import bag
@@ -65,6 +66,14 @@ def test_a_deep_tree_meets_the_targets_however_rows_are_partitioned(spark):
     )
 
 
+def test_the_copies_of_a_much_repeated_row_are_made_by_several_tasks(spark, tiny_slices):
+    docs = [Doc(None, "the same row")] * 200 + [Doc(1, "another row")]
+    rows = corpus(spark, docs)
+    mix = apply_mix(rows, plan_mix(rows, WEIGH, scale=2))
+    assert bag(docs_of(mix)) == bag(2 * docs)
+    assert max(bag(mix.select(F.spark_partition_id())).values()) < 200
+
+
 @pytest.mark.parametrize("docs", [[], [Doc(1, None), Doc(2, " ", source=None)]])
 def test_nothing_is_taken_from_a_corpus_without_words(spark, docs):
     plan = plan_mix(corpus(spark, docs), WEIGH, scale=1.5)
