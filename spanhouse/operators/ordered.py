@@ -114,9 +114,9 @@ def scan_groups(
     and one sort. Rows that tie in ``order`` stay in one slice, so aggregate large ties first or
     add a column that parts them.
 
-    Finding hot keys reads the key and order columns twice, or once if ``row_count`` is given. If
-    ``rows`` is costly to compute, pass as ``spread_like`` something cheaper in which those columns
-    are distributed alike.
+    Finding hot keys samples the key and order columns. They are counted first, unless they come
+    straight from Parquet tables or ``row_count`` is given. If ``rows`` is costly to compute, pass
+    as ``spread_like`` something cheaper in which those columns are distributed alike.
     """
     slicing = _find_slicing(rows if spread_like is None else spread_like, keys, order, row_count)
     groups, hot = list(keys), None

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from spanhouse.functions.literals import local_table
 from spanhouse.layout import column
 from spanhouse.session import materialize, shuffle_partitions
+from spanhouse.sources.footers import row_bound
 
 MIN_SLICE_ROWS = "spark.spanhouse.minSliceRows"
 MAX_BROADCAST_ROWS = "spark.spanhouse.maxBroadcastRows"
@@ -52,9 +53,12 @@ class SliceSample:
 
 
 def sample_slices(rows: DataFrame, row_count: int | None = None) -> SliceSample | None:
-    """Sample a fixed number of rows per slice, or give None if all rows fit into one slice."""
+    """Sample a fixed number of rows per slice, or give None if all rows fit into one slice.
+
+    A selection from Parquet tables gets the slices of the whole tables, and so is not counted.
+    """
     spark = rows.sparkSession
-    total = rows.count() if row_count is None else row_count
+    total = row_bound(rows) if row_count is None else row_count
     even_share = math.ceil(total / (shuffle_partitions(spark) * _SLICES_PER_PARTITION))
     slice_rows = max(even_share, min_slice_rows(spark))
     if total <= slice_rows:

@@ -100,6 +100,20 @@ def test_a_first_fact_load_reads_its_source_twice(spark, sample_dir):
     assert sum("time_entries.parquet" in plan for plan in plans) == 2
 
 
+@pytest.mark.parametrize(
+    ("name", "source"),
+    [
+        ("enrich_fact_as_of", "time_entries"),
+        ("link_fact_to_dimension", "time_entries"),
+        ("build_change_history", "staff_snapshots"),
+    ],
+)
+def test_hot_keys_are_sampled_without_a_count(spark, sample_dir, tiny_slices, name, source):
+    plans = executed_plans(spark, lambda: JOBS[name](spark, str(sample_dir)).collect())
+    sample, *others = (plan for plan in plans if f"{source}.parquet" in plan)
+    assert ") Sample" in sample and len(others) == 1
+
+
 def test_late_rows_are_shuffled_once_at_full_width(spark, sample_dir, plan_of):
     plan = plan_of(JOBS["late_rows_by_batch"](spark, str(sample_dir)))
     assert len(re.findall(r"hashpartitioning\(.*note", plan)) == 1
