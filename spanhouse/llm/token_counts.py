@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator, Sequence
+import unicodedata
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from spanhouse.errors import SpanhouseError
 from spanhouse.llm.corpus import texts
@@ -24,8 +26,9 @@ from spanhouse.llm.tasks import MEGABYTE, supply_package
 
 _MAX_FILE_BYTES = 64 * MEGABYTE
 
-# A single space between two letters or digits. No special token or normalisation reaches across.
-_WORD_GAP = re.compile(r"(?<=[^\W_]) (?=[^\W_])")
+# A text is cut only after a letter or digit, and judged by this many characters on either side.
+_LETTER_OR_DIGIT = re.compile(r"[^\W_]")
+_CONTEXT = 8
 
 # How SentencePiece writes a space.
 _SPACE_MARK = "▁"
@@ -43,9 +46,12 @@ def count_tokens(
     ``tokenizer`` names a SentencePiece ``.model`` or a Hugging Face ``.json`` file in ``folder``,
     by default the one in ``TOKENIZER_DIR``. It is sent to the executors, and may have 64 MB.
     Nothing is added, truncated or padded; a null or empty text has no tokens, and a null id is
-    handed on. Texts are cut at the first safe gap after every ``piece_chars`` characters. Without
-    such a gap, or with a tokenizer whose tokens may span one, a text is encoded whole.
+    handed on. After every ``piece_chars`` characters, a text is cut at the first place that no
+    token can span. That need not be a space, so lists, minified data and scripts without spaces are
+    cut too. A stretch without such a place, such as one letter repeated, is encoded whole.
     """
+    if piece_chars < 1:
+        raise ValueError("a piece needs room for a character")
     path = Path(folder or os.environ["TOKENIZER_DIR"]) / tokenizer
     if path.suffix not in _ENCODERS or path.stat().st_size > _MAX_FILE_BYTES:
         raise SpanhouseError(f"{path} is not a .model or .json tokenizer of at most 64 MB")
@@ -58,8 +64,8 @@ def count_tokens(
         encoder = load(content.value)
         for batch in batches:
             counts = np.zeros(len(batch), np.int64)
-            for rows, pieces in _even_batches(batch, encoder, piece_chars, batch_bytes):
-                np.add.at(counts, rows, encoder.lengths(pieces))
+            for rows, signs, pieces in _even_batches(batch, encoder, piece_chars, batch_bytes):
+                np.add.at(counts, rows, np.multiply(signs, encoder.lengths(pieces)))
             yield pa.array(counts)
 
     return texts(docs).select(
@@ -70,63 +76,101 @@ def count_tokens(
 
 
 class _PieceEncoder:
-    """A SentencePiece model. Gaps are safe if no piece has a space after another character."""
+    """A SentencePiece model. It never joins two characters that no piece has side by side."""
 
     def __init__(self, content: bytes):
         self._model = SentencePieceProcessor(model_proto=content)
-        pieces = self._model.id_to_piece(list(range(self._model.get_piece_size())))
-        self.may_cut = not any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces)
-        self.adds_space = self._model.encode("a", out_type=str)[0].startswith(_SPACE_MARK)
+        self._joined = _pairs(self._model.id_to_piece(list(range(self._model.get_piece_size()))))
 
     def lengths(self, pieces: Sequence[str]) -> list[int]:
         return [len(ids) for ids in self._model.encode(pieces, num_threads=1)]
 
+    def parts(self, before: str, after: str) -> bool:
+        """Whether a token ends between two stretches of text, whatever lies beyond them."""
+        if (before[-1] + after[0]).replace(" ", _SPACE_MARK) in self._joined:
+            return False
+        around = before + after
+        is_normal = self._model.normalize(around).endswith(around.replace(" ", _SPACE_MARK))
+        # A run of unknown characters is a single token.
+        return is_normal and self._model.unk_id() not in self._model.encode(before[-1])
 
-class _JsonEncoder:
-    """A Hugging Face tokenizer. Gaps are safe if it starts a new word there in any case."""
 
-    adds_space = False
+class _JsonEncoder:
+    """A Hugging Face tokenizer. It never joins the words that its pre-tokenizer finds."""
 
     def __init__(self, content: bytes):
         self._model = Tokenizer.from_buffer(content)
         self._model.no_truncation()
         self._model.no_padding()
-        splitter = self._model.pre_tokenizer or pre_tokenizers.Sequence([])
+        self._normalizer = self._model.normalizer or normalizers.Sequence([])
+        self._splitter = self._model.pre_tokenizer or pre_tokenizers.Sequence([])
         added = self._model.get_added_tokens_decoder().values()
-        self.may_cut = (
-            len(splitter.pre_tokenize_str("a b 1 2")) >= 4
-            and not any(" " in token.content or token.rstrip for token in added)
-            and self.lengths(["a b"])[0] == sum(self.lengths(["a", " b"]))
-        )
+        self._joined = _pairs(token.content.lower() for token in added)
+        self._takes_space = any(token.rstrip for token in added)
 
     def lengths(self, pieces: Sequence[str]) -> list[int]:
         return [len(ids) for ids in self._model.encode_batch_fast(pieces, add_special_tokens=False)]
 
+    def parts(self, before: str, after: str) -> bool:
+        """Whether a token ends between two stretches of text, whatever lies beyond them."""
+        following = after[0]
+        if (
+            unicodedata.category(following)[0] in "LMN"
+            or (before[-1] + following).lower() in self._joined
+            or (self._takes_space and following.isspace())
+        ):
+            return False
+        ended = self._words(before)
+        return self._words(before + after)[: len(ended)] == ended
+
+    def _words(self, text: str) -> list[str]:
+        found = self._splitter.pre_tokenize_str(self._normalizer.normalize_str(text))
+        return [word for word, _ in found]
+
 
 _Encoder = _PieceEncoder | _JsonEncoder
 _ENCODERS = {".model": _PieceEncoder, ".json": _JsonEncoder}
 
 
-def _pieces(text: str, encoder: _Encoder, piece_chars: int) -> Iterator[str]:
+def _pairs(tokens: Iterable[str]) -> frozenset[str]:
+    return frozenset(first + second for token in tokens for first, second in pairwise(token))
+
+
+def _next_cut(text: str, earliest: int, encoder: _Encoder) -> int | None:
+    for found in _LETTER_OR_DIGIT.finditer(text, earliest, len(text) - 1):
+        cut = found.end()
+        if encoder.parts(text[max(cut - _CONTEXT, 0) : cut], text[cut : cut + _CONTEXT]):
+            return cut
+    return None
+
+
+def _pieces(text: str, encoder: _Encoder, piece_chars: int) -> Iterator[tuple[int, str]]:
+    """Pieces whose numbers of tokens, each times its sign, add up to the text's.
+
+    Tokenizers treat the start of a text specially. So a piece begins one character before its cut,
+    and the tokens of that character alone are taken off again.
+    """
     start = 0
-    while encoder.may_cut and (gap := _WORD_GAP.search(text, start + piece_chars)):
-        yield text[start : gap.start()]
-        start = gap.end() if encoder.adds_space else gap.start()
-    yield text[start:]
+    while cut := _next_cut(text, start + piece_chars, encoder):
+        yield 1, text[start:cut]
+        start = cut - 1
+        yield -1, text[start]
+    yield 1, text[start:]
 
 
 def _even_batches(
     batch: pa.Array, encoder: _Encoder, piece_chars: int, batch_bytes: int
-) -> Iterator[tuple[list[int], list[str]]]:
-    """The texts' pieces in batches of about ``batch_bytes``, with the row that each is from."""
-    rows, pieces, size = [], [], 0
+) -> Iterator[tuple[list[int], list[int], list[str]]]:
+    """The texts' pieces in batches of about ``batch_bytes``, with the row and sign of each."""
+    rows, signs, pieces, size = [], [], [], 0
     for row, text in enumerate(batch):
-        for piece in _pieces(text.as_py(), encoder, piece_chars):
+        for sign, piece in _pieces(text.as_py(), encoder, piece_chars):
             rows.append(row)
+            signs.append(sign)
             pieces.append(piece)
             size += len(piece.encode())
             if size >= batch_bytes:
-                yield rows, pieces
-                rows, pieces, size = [], [], 0
+                yield rows, signs, pieces
+                rows, signs, pieces, size = [], [], [], 0
     if rows:
-        yield rows, pieces
+        yield rows, signs, pieces

@@ -9,10 +9,11 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from spanhouse import SpanhouseError
-from spanhouse.llm.token_counts import count_tokens
+from spanhouse.llm.token_counts import _ENCODERS, _pieces, count_tokens
 from tests.helpers import bag
 from tests.llm.corpora import Doc, corpus, odd_docs
 
+TOKENIZERS = ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"]
 FRAGMENTS = (
     *("the", "A", "it's", "1", "23", "é", "é", "語", "😀", "▁", "_", ".", "\0"),
     *(" ", " ", " ", " ", "  ", "\n", "\t", " ", "<s>", "</s>", "<|endoftext|>"),
@@ -27,7 +28,7 @@ def encoder(name):
     return lambda text: tokenizer.encode(text, add_special_tokens=False)
 
 
-@pytest.mark.parametrize("name", ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("name", TOKENIZERS)
 def test_cutting_at_every_safe_gap_changes_no_count(spark, name):
     rng = random.Random(0)
     docs = odd_docs() + [Doc(each, "".join(rng.choices(FRAGMENTS, k=60))) for each in range(300)]
@@ -37,6 +38,16 @@ def test_cutting_at_every_safe_gap_changes_no_count(spark, name):
     assert bag(counts) == bag((each, len(text.encode()), len(encode(text))) for each, text in texts)
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_long_texts_without_spaces_are_cut(name):
+    path = Path(os.environ["TOKENIZER_DIR"]) / name
+    cutter, encode = _ENCODERS[path.suffix](path.read_bytes()), encoder(name)
+    for unit in ("日本語の文。", "word\n", '{"key":12},', "we'll\t<|endoftext|>"):
+        pieces = list(_pieces(unit * 2000, cutter, 100))
+        assert max(len(piece) for _, piece in pieces) < 130
+        assert sum(sign * len(encode(piece)) for sign, piece in pieces) == len(encode(unit * 2000))
+
+
 def test_an_empty_table_has_no_counts(spark):
     assert count_tokens(corpus(spark, []), "piece_bpe_32k.model").collect() == []
 
