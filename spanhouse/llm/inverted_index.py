@@ -35,6 +35,7 @@ from spanhouse.llm.tasks import (
     map_groups,
 )
 from spanhouse.llm.words import ALPHANUMERIC, Words
+from spanhouse.session import shuffle_partitions
 
 _DIRECTORY = ""
 _MAX_BROADCAST_BYTES = 64 * MEGABYTE
@@ -89,16 +90,30 @@ def search(index: DataFrame, phrases: DataFrame, window: int, slop: int = 0) ->
         F.col("positions").alias("slots"),
         F.col("ids").alias("item_ids"),
     )
-    weight = ROW_BYTES + F.octet_length(F.to_json(F.struct("*")))
-    if (wanted.agg(F.sum(weight)).first()[0] or 0) <= _MAX_BROADCAST_BYTES:
-        wanted = F.broadcast(wanted)
     id_types = (each.schema["ids"].dataType.elementType.simpleString() for each in (index, phrases))
     schema = "segment long, row int, doc_id {}, item_id {}, start int, stop int, exact boolean"
-    lists = index.drop("keys").join(wanted, "term")
+    lists = wanted_lists(index.drop("keys"), wanted)
     find = partial(_search_segment, window=window, slop=slop)
     return map_groups(lists, ["segment", "block"], find, schema.format(*id_types))
 
 
+def wanted_lists(index: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join an index with rows of the ``term`` that are wanted, broadcasting those if they are few.
+
+    A common word has a long list in every segment, far too much for one task. So a shuffled join
+    deals the segments into lanes, each with a copy of the wanted rows.
+    """
+    weight = ROW_BYTES + F.octet_length(F.to_json(F.struct("*")))
+    if (wanted.agg(F.sum(weight)).first()[0] or 0) <= _MAX_BROADCAST_BYTES:
+        return index.join(F.broadcast(wanted), "term")
+    segments = index.where(F.col("term") == _DIRECTORY).count()
+    lanes = F.lit(max(min(segments, shuffle_partitions(index.sparkSession)), 1))
+    dealt = index.withColumn("lane", F.pmod(F.hash("segment"), lanes))
+    copied = wanted.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    # Spark sizes the copies like the rows that they were made from, and might broadcast them.
+    return dealt.join(copied.hint("merge"), ["term", "lane"]).drop("lane")
+
+
 def _segments(batches: Batches, segment_bytes: int) -> Iterator[Columns]:
     for number, chunk in enumerate(chunks(batches, segment_bytes)):
         segment = TaskContext.get().partitionId() << _POSITION_BITS | number

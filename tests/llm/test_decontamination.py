@@ -3,9 +3,13 @@
 import random
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
+from spanhouse.llm import inverted_index
 from spanhouse.llm.decontamination import drop_contaminated, find_contamination
-from spanhouse.llm.inverted_index import build_index, search
-from tests.helpers import bag, table
+from spanhouse.llm.inverted_index import build_index, search, wanted_lists
+from tests.helpers import bag, setting, table
 from tests.llm.corpora import Doc, corpus, docs_of, lower, odd_docs, prose
 
 ITEMS = "item_id long, text string"
@@ -50,7 +54,9 @@ def test_odd_documents_and_items(spark):
     assert sum(row[2] > 0 for row in assert_matches_scan(spark, docs, items, 10, 2)) > 9
 
 
-def test_dense_matches_across_many_segments_and_blocks(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_dense_matches_across_many_segments_and_blocks(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(inverted_index, "_MAX_BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(1)
     docs = [Doc(each, " ".join(rng.choices("abcde", k=rng.randint(0, 40)))) for each in range(90)]
     items = [(each, " ".join(rng.choices("abcde", k=rng.randint(2, 7)))) for each in range(25)]
@@ -58,6 +64,15 @@ def test_dense_matches_across_many_segments_and_blocks(spark):
     assert any(row[3] for row in expected) and any(row[4] for row in expected)
 
 
+def test_the_lists_of_a_common_word_are_joined_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(inverted_index, "_MAX_BROADCAST_BYTES", 0)
+    docs = corpus(spark, [Doc(each, "the word") for each in range(60)])
+    index, wanted = build_index(docs, segment_bytes=1), table(spark, "term string", [("the",)])
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        per_task = bag(wanted_lists(index, wanted).select(F.spark_partition_id()))
+    assert per_task.total() == 60 and max(per_task.values()) < 60
+
+
 def test_a_stored_index_gives_the_spans_of_phrases(spark, tmp_path):
     docs = [Doc(1, "So: the quick brown fox, the quick and brown fox. The quick"), Doc(2, "brown")]
     build_index(corpus(spark, docs, 1).orderBy("doc_id")).write.parquet(str(tmp_path / "index"))
