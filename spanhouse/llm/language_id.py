@@ -2,7 +2,7 @@
 
 Each language has several centroids, found by spherical k-means, so that its registers and
 spellings need not be averaged into one. A text gets the language of the centroid with the highest
-cosine, and is rejected if even that one is too far away.
+cosine, and is rejected if it is too far from every centroid.
 
 How far is too far depends on length. The n-grams of a text are a sample of its language's, and
 the cosine that n of them reach is about ``sqrt(n / (n + half))``, where ``half`` is learned for
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from spanhouse.errors import SpanhouseError
 from spanhouse.functions.literals import local_table
 from spanhouse.llm.arrays import run_starts
-from spanhouse.llm.corpus import spread, text_of, texts
+from spanhouse.llm.corpus import spread, staging, text_of, texts
 from spanhouse.llm.tasks import (
     MEGABYTE,
     Batches,
@@ -36,6 +36,8 @@ from spanhouse.llm.tasks import (
     map_groups,
     supply_package,
 )
+from spanhouse.operators.skew import max_broadcast_rows
+from spanhouse.session import WorkingTables
 
 UNDETERMINED = "und"
 
@@ -69,25 +71,14 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from the rows that have a ``lang`` and a letter in their ``text``.
 
-    Document frequencies are counted over all of them. Centroids are fitted to at most
-    ``max_examples_per_language`` whole texts of each language, which a hash picks. Without such
-    rows the model knows no language, and calls every text undetermined.
+    Copies of a text under one label count once. Document frequencies are counted over all distinct
+    texts. Centroids are fitted to at most ``max_examples_per_language`` of them per language, which
+    a hash picks. Without such rows the model knows no language, and calls every text undetermined.
     """
     rows = texts(docs, docs["lang"].cast("string").alias("lang")).where(F.col("lang").isNotNull())
-    rows = rows.withColumn("text", F.make_valid_utf8("text"))
-    tallies = map_batches(
-        rows.select("lang", "text"), _tallies, "lang string, feature int, docs long"
-    )
-    totals = tallies.groupBy("lang", "feature").sum("docs").limit(_FEATURES + MAX_LANGUAGES + 1)
-    frequencies, sizes = np.zeros(_FEATURES), {}
-    for lang, feature, count in totals.collect():
-        if lang is None:
-            frequencies[feature] = count
-        else:
-            sizes[lang] = count
-    if len(sizes) > MAX_LANGUAGES:
-        raise SpanhouseError(f"lang has more than {MAX_LANGUAGES} values")
-    idf = (np.log((1 + sum(sizes.values())) / (1 + frequencies)) + 1).astype(np.float32)
+    rows = rows.select("lang", F.make_valid_utf8("text").alias("text"))
+    with staging(docs.sparkSession) as tables:
+        idf, sizes = _weigh(_distinct(rows, tables))
 
     cluster = partial(_cluster, idf=idf, clusters=centroids_per_language)
     examples = _examples(rows, sizes, max_examples_per_language)
@@ -106,9 +97,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_fit: float = 0
     """Give every row's ``doc_id``, ``lang``, ``score`` and whether it is ``rejected``.
 
     ``lang`` is that of the nearest centroid, the first by name where several tie, and ``score`` the
-    cosine. A text is rejected if that is under ``min_fit`` times the cosine expected at its length.
-    One that is null or has no letter is undetermined, scores 0 and is rejected. Only the whole text
-    decides, so repeated rows get the same verdict, and a null id is handed on.
+    cosine. A text is rejected if with no centroid it reaches ``min_fit`` times the cosine expected
+    at its length. One that is null or has no letter is undetermined, scores 0 and is rejected. Only
+    the whole text decides, so repeated rows get the same verdict, and a null id is handed on.
     """
     verdict = _verdict(docs.sparkSession, model, min_fit, F.col("text"))
     return texts(docs).select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
@@ -176,6 +167,36 @@ def _vectors(column: pa.Array, idf: np.ndarray) -> Iterator[_Vector | None]:
             yield _Vector(features[start:stop], own / np.sqrt(own @ own), grams) if grams else None
 
 
+def _distinct(rows: DataFrame, tables: WorkingTables) -> DataFrame:
+    """Each row once. If the hashes that repeat can be broadcast, only their rows are shuffled."""
+    key = F.xxhash64("lang", "text")
+    counts = rows.groupBy(key.alias("key")).count()
+    repeated = tables.save(counts.where(F.col("count") > 1).select("key"))
+    if repeated.count() > max_broadcast_rows(rows.sparkSession):
+        return rows.distinct()
+    lone, copied = (
+        rows.join(F.broadcast(repeated), key == F.col("key"), how)
+        for how in ("left_anti", "left_semi")
+    )
+    return lone.union(copied.distinct())
+
+
+def _weigh(rows: DataFrame) -> tuple[np.ndarray, dict[str, int]]:
+    """The inverse document frequencies, and how many texts with a letter each language has."""
+    tallies = map_batches(rows, _tallies, "lang string, feature int, docs long")
+    totals = tallies.groupBy("lang", "feature").sum("docs").limit(_FEATURES + MAX_LANGUAGES + 1)
+    frequencies, sizes = np.zeros(_FEATURES), {}
+    for lang, feature, count in totals.collect():
+        if lang is None:
+            frequencies[feature] = count
+        else:
+            sizes[lang] = count
+    if len(sizes) > MAX_LANGUAGES:
+        raise SpanhouseError(f"lang has more than {MAX_LANGUAGES} values")
+    idf = (np.log((1 + sum(sizes.values())) / (1 + frequencies)) + 1).astype(np.float32)
+    return idf, sizes
+
+
 def _tallies(batches: Batches) -> Iterator[Columns]:
     """How many texts of a partition have each feature, and how many with a letter each language."""
     frequencies = np.zeros(_FEATURES, np.int64)
@@ -189,37 +210,51 @@ def _tallies(batches: Batches) -> Iterator[Columns]:
 
 
 def _examples(rows: DataFrame, sizes: dict[str, int], most: int) -> DataFrame:
-    """At most ``most`` texts per language, thinned out before they are shuffled."""
+    """At most ``most`` of each language's ``sizes`` distinct texts, thinned before the shuffle."""
     scale = 1 << 62
     limits = [(lang, min(2 * most * scale // size, scale)) for lang, size in sizes.items()]
-    drawn = rows.withColumn("draw", F.pmod(F.xxhash64("doc_id", "text"), F.lit(scale)))
+    drawn = rows.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(scale)))
     limits = local_table(rows.sparkSession, limits, "lang string, below long")
     drawn = drawn.join(F.broadcast(limits), "lang")
-    drawn = drawn.where((F.col("draw") < F.col("below")) & F.col("text").rlike(r"\p{L}"))
+    drawn = drawn.where((F.col("draw") < F.col("below")) & F.col("text").rlike(r"\p{L}")).distinct()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     return drawn.select("lang", rank.alias("rank"), "text").where(F.col("rank") <= most)
 
 
 def _cluster(examples: pa.RecordBatch, idf: np.ndarray, clusters: int) -> Iterator[Columns]:
-    """Spherical k-means over one language's examples, starting from the first few.
+    """Spherical k-means over one language's examples, starting from some that are far apart.
 
     A cluster must keep a fair share of the examples. Otherwise a few junk texts would get a
     centroid of their own, and all junk like them would pass for the language.
     """
     vectors = list(filter(None, _vectors(examples.sort_by("rank")["text"], idf)))
-    groups = [[vector] for vector in vectors[:clusters]]
+    share = len(vectors) / (4 * clusters)
+    groups = [[seed] for seed in _seeds(vectors, clusters, share)]
     for _ in range(_CLUSTER_PASSES if vectors else 0):
         centroids = np.column_stack([_centroid(group) for group in groups])
         groups = [[] for _ in groups]
         for vector in vectors:
             groups[vector.cosines(centroids).argmax()].append(vector)
-        groups = [group for group in groups if 4 * clusters * len(group) >= len(vectors)]
+        groups = [group for group in groups if len(group) >= share]
     for group in groups:
         centroid = _centroid(group)
         half = np.median([each.grams * (each.cosines(centroid) ** -2 - 1) for each in group])
         yield examples["lang"][:1], [max(float(half), 0.0)], [centroid.tobytes()]
 
 
+def _seeds(vectors: list[_Vector], count: int, share: float) -> list[_Vector]:
+    """Up to ``count`` examples, each the farthest from those before it that can start a cluster."""
+    seeds, untried, nearest = [], list(range(len(vectors))), np.full(len(vectors), -1.0)
+    while untried and len(seeds) < count:
+        seed = vectors[untried.pop(nearest[untried].argmin())]
+        centroid = _centroid([seed])
+        cosines = np.array([each.cosines(centroid) for each in vectors])
+        if np.count_nonzero(cosines > nearest) >= share:
+            seeds.append(seed)
+            nearest = np.maximum(nearest, cosines)
+    return seeds
+
+
 def _centroid(vectors: list[_Vector]) -> np.ndarray:
     total = np.zeros(_FEATURES, np.float32)
     for vector in vectors:
@@ -250,5 +285,6 @@ def _nearest(
     cosines = vector.cosines(model.centroids)
     best = cosines.argmax()
     score = min(float(cosines[best]), 1.0)
-    expected = (vector.grams / (vector.grams + model.halves[best])) ** 0.5
-    return model.languages[best], score, bool(score < min_fit * expected)
+    # A centroid of near copies expects a cosine near 1, and must not overrule one that fits.
+    expected = np.sqrt(vector.grams / (vector.grams + model.halves))
+    return model.languages[best], score, bool((cosines < min_fit * expected).all())

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from spanhouse import SpanhouseError
@@ -11,7 +12,8 @@ from spanhouse.llm.language_id import (
     fit_languages,
     identify_languages,
 )
-from tests.helpers import bag
+from spanhouse.operators.skew import MAX_BROADCAST_ROWS
+from tests.helpers import bag, setting
 from tests.llm.corpora import Doc, corpus, docs_of, prose
 
 # Made-up languages. The last is written in two scripts, which one centroid could not cover well.
@@ -57,6 +59,22 @@ def test_texts_far_from_every_centroid_are_rejected(spark, model):
     assert docs_of(drop_unidentified(rows, model)) == known
 
 
+@pytest.mark.parametrize(("copies", "broadcast"), [(320, "1000"), (20_000, "1000"), (20_000, "0")])
+def test_copies_of_a_short_text_do_not_crowd_out_their_language(spark, copies, broadcast):
+    rng = random.Random(4)
+    clean = [Doc(each, prose(rng, 60, "аиопвз"), "large") for each in range(600)]
+    clean += [Doc(600 + each, prose(rng, rng.randint(6, 80)), "small") for each in range(40)]
+    hot = [Doc(1000 + each, "kim", "small") for each in range(copies)]
+    rows = corpus(spark, clean + hot)
+    with setting(spark, MAX_BROADCAST_ROWS, broadcast):
+        model = fit_languages(rows, 2, 20)
+    found = identify_languages(rows, model).select("doc_id", "lang", "rejected")
+    assert bag(found) == bag([(doc.doc_id, doc.lang, False) for doc in clean + hot])
+    single = fit_languages(corpus(spark, clean + hot[:1]), 2, 20)
+    assert np.array_equal(model.idf, single.idf)
+    assert np.array_equal(model.centroids, single.centroids)
+
+
 def test_a_model_of_nothing_knows_no_language(spark, model):
     found = identify_languages(corpus(spark, [Doc(1, "words")]), fit_languages(corpus(spark, [])))
     assert bag(found) == bag([(1, "und", 0.0, True)])
