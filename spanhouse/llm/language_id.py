@@ -11,16 +11,18 @@ each centroid. A fixed distance would throw out short texts however clean they a
 
 from __future__ import annotations
 
+import math
 import unicodedata
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache, partial
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanhouse.errors import SpanhouseError
@@ -44,6 +46,11 @@ UNDETERMINED = "und"
 # With this many languages of four centroids, the model that is broadcast has 256 MB.
 MAX_LANGUAGES = 256
 
+MIN_FIT = 0.4
+
+# So many distinct texts that resemble each other are a way to write their language, not strays.
+_MIN_ALIKE = 5
+
 _LONGEST_GRAM = 3
 _FEATURE_BITS = 16
 _FEATURES = 1 << _FEATURE_BITS
@@ -53,6 +60,7 @@ _MULTIPLIER = np.uint32(2654435761)
 
 _SPACE = ord(" ")
 _CLUSTER_PASSES = 8
+_CENTROID = "lang string, half double, centroid binary"
 _VERDICT = "struct<lang: string, score: double, rejected: boolean>"
 
 
@@ -74,26 +82,32 @@ def fit_languages(
     Copies of a text under one label count once. Document frequencies are counted over all distinct
     texts. Centroids are fitted to at most ``max_examples_per_language`` of them per language, which
     a hash picks. Without such rows the model knows no language, and calls every text undetermined.
+
+    A sample can miss a rare script. So all the rows are then judged, and further centroids are
+    fitted in the same way to those that were rejected, until these yield no more.
     """
     rows = texts(docs, docs["lang"].cast("string").alias("lang")).where(F.col("lang").isNotNull())
     rows = rows.select("lang", F.make_valid_utf8("text").alias("text"))
     with staging(docs.sparkSession) as tables:
         idf, sizes = _weigh(_distinct(rows, tables))
 
-    cluster = partial(_cluster, idf=idf, clusters=centroids_per_language)
-    examples = _examples(rows, sizes, max_examples_per_language)
-    found = map_groups(examples, ["lang"], cluster, "lang string, half double, centroid binary")
-    found = sorted(found.collect())
-    centroids = np.frombuffer(b"".join(row["centroid"] for row in found), np.float32)
-    return LanguageModel(
-        idf,
-        tuple(row["lang"] for row in found),
-        np.ascontiguousarray(centroids.reshape(-1, _FEATURES).T),
-        np.array([row["half"] for row in found]),
-    )
+        def fit(rows: DataFrame, sizes: dict[str, int], rejected: bool) -> list[Row]:
+            cluster = partial(_cluster, idf=idf, clusters=centroids_per_language, rejected=rejected)
+            examples = _examples(rows, sizes, max_examples_per_language)
+            return map_groups(examples, ["lang"], cluster, _CENTROID).collect()
+
+        found = latest = fit(rows, sizes, rejected=False)
+        while latest:
+            rows = tables.save(_uncovered(rows, _model(idf, latest)).distinct())
+            sizes = dict(rows.groupBy("lang").count().collect())
+            latest = fit(rows, sizes, rejected=True) if sizes else []
+            found = found + latest
+    return _model(idf, found)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, min_fit: float = 0.4) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, min_fit: float = MIN_FIT
+) -> DataFrame:
     """Give every row's ``doc_id``, ``lang``, ``score`` and whether it is ``rejected``.
 
     ``lang`` is that of the nearest centroid, the first by name where several tie, and ``score`` the
@@ -105,7 +119,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_fit: float = 0
     return texts(docs).select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel, min_fit: float = 0.4) -> DataFrame:
+def drop_unidentified(docs: DataFrame, model: LanguageModel, min_fit: float = MIN_FIT) -> DataFrame:
     """The rows that ``identify_languages`` does not reject, with all their columns."""
     verdict = _verdict(docs.sparkSession, model, min_fit, text_of(docs))
     return spread(docs).where(~verdict["rejected"])
@@ -123,6 +137,16 @@ class _Vector:
         return self.weights @ centroids.take(self.features, axis=0)
 
 
+@dataclass(frozen=True)
+class _Example(_Vector):
+    repetitive: bool
+
+
+def _is_repetitive(text: str) -> bool:
+    """Whether a text compresses to under a bit per character, which no prose does."""
+    return 8 * len(zlib.compress(text.encode())) < len(text)
+
+
 @cache
 def _letter(point: int) -> int:
     """A letter in lower case, a combining mark as it is, and anything else as a space."""
@@ -221,44 +245,110 @@ def _examples(rows: DataFrame, sizes: dict[str, int], most: int) -> DataFrame:
     return drawn.select("lang", rank.alias("rank"), "text").where(F.col("rank") <= most)
 
 
-def _cluster(examples: pa.RecordBatch, idf: np.ndarray, clusters: int) -> Iterator[Columns]:
+def _model(idf: np.ndarray, found: list[Row]) -> LanguageModel:
+    found = sorted(found)
+    centroids = np.frombuffer(b"".join(row["centroid"] for row in found), np.float32)
+    return LanguageModel(
+        idf,
+        tuple(row["lang"] for row in found),
+        np.ascontiguousarray(centroids.reshape(-1, _FEATURES).T),
+        np.array([row["half"] for row in found]),
+    )
+
+
+def _uncovered(rows: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows that may be prose, but that ``model`` rejects."""
+    shared: Broadcast[LanguageModel] = rows.sparkSession.sparkContext.broadcast(model)
+
+    def sift(batches: Batches) -> Iterator[Columns]:
+        for chunk in chunks(batches):
+            missed = [
+                vector is not None
+                and _nearest(vector, shared.value, MIN_FIT)[2]
+                and not _is_repetitive(chunk["text"][row].as_py())
+                for row, vector in enumerate(_vectors(chunk["text"], shared.value.idf))
+            ]
+            yield chunk.filter(missed).columns
+
+    return map_batches(rows, sift, "lang string, text string")
+
+
+def _cluster(
+    examples: pa.RecordBatch, idf: np.ndarray, clusters: int, rejected: bool
+) -> Iterator[Columns]:
     """Spherical k-means over one language's examples, starting from some that are far apart.
 
-    A cluster must keep a fair share of the examples. Otherwise a few junk texts would get a
-    centroid of their own, and all junk like them would pass for the language.
+    Examples that were ``rejected`` before do not stand for their language: a large share of them
+    may be a stray or two, and no centroid lies near their mean.
     """
-    vectors = list(filter(None, _vectors(examples.sort_by("rank")["text"], idf)))
-    share = len(vectors) / (4 * clusters)
-    groups = [[seed] for seed in _seeds(vectors, clusters, share)]
-    for _ in range(_CLUSTER_PASSES if vectors else 0):
+    column = examples.sort_by("rank")["text"]
+    vectors = [
+        _Example(each.features, each.weights, each.grams, _is_repetitive(text.as_py()))
+        for each, text in zip(_vectors(column, idf), column)
+        if each
+    ]
+    if not vectors:
+        return
+    if rejected:
+        members = partial(_members, many=math.inf, usual=np.zeros_like(idf))
+    else:
+        members = partial(_members, many=len(vectors) / (4 * clusters), usual=_centroid(vectors))
+    groups = [[seed] for seed in _seeds(vectors, clusters, members)]
+    for _ in range(_CLUSTER_PASSES):
+        if not groups:
+            break
         centroids = np.column_stack([_centroid(group) for group in groups])
         groups = [[] for _ in groups]
         for vector in vectors:
             groups[vector.cosines(centroids).argmax()].append(vector)
-        groups = [group for group in groups if len(group) >= share]
+        groups = list(filter(None, map(members, groups)))
     for group in groups:
         centroid = _centroid(group)
         half = np.median([each.grams * (each.cosines(centroid) ** -2 - 1) for each in group])
         yield examples["lang"][:1], [max(float(half), 0.0)], [centroid.tobytes()]
 
 
-def _seeds(vectors: list[_Vector], count: int, share: float) -> list[_Vector]:
+def _seeds(
+    vectors: list[_Example], count: int, members: Callable[[list[_Example]], list[_Example]]
+) -> list[_Example]:
     """Up to ``count`` examples, each the farthest from those before it that can start a cluster."""
     seeds, untried, nearest = [], list(range(len(vectors))), np.full(len(vectors), -1.0)
     while untried and len(seeds) < count:
         seed = vectors[untried.pop(nearest[untried].argmin())]
         centroid = _centroid([seed])
         cosines = np.array([each.cosines(centroid) for each in vectors])
-        if np.count_nonzero(cosines > nearest) >= share:
+        if members(list(compress(vectors, cosines > nearest))):
             seeds.append(seed)
             nearest = np.maximum(nearest, cosines)
     return seeds
 
 
-def _centroid(vectors: list[_Vector]) -> np.ndarray:
+def _members(group: list[_Example], many: float, usual: np.ndarray) -> list[_Example]:
+    """The examples that make a cluster's centroid, or none if it is to have no centroid.
+
+    A few texts are enough if they differ from the ``usual``, are not repetitive, and are alike: the
+    cosines of each with the others add up to that of a copy. Of any other kind it takes ``many``,
+    or some junk would get a centroid of its own, and all junk like it would pass for the language.
+    """
+    varied = [each for each in group if not each.repetitive]
+    total = _total(varied)
+    # Unrelated n-grams share features too, and by that alone reach the mean.
+    total -= total.mean()
+    alike = [each for each in varied if each.cosines(total) - 1 >= 1]
+    if len(alike) < many and (len(alike) < _MIN_ALIKE or _centroid(alike) @ usual >= MIN_FIT):
+        alike = []
+    return group if len(group) - len(alike) >= many else alike
+
+
+def _total(vectors: list[_Example]) -> np.ndarray:
     total = np.zeros(_FEATURES, np.float32)
     for vector in vectors:
         total[vector.features] += vector.weights
+    return total
+
+
+def _centroid(vectors: list[_Example]) -> np.ndarray:
+    total = _total(vectors)
     return total / np.linalg.norm(total)
 
 

@@ -75,6 +75,32 @@ def test_copies_of_a_short_text_do_not_crowd_out_their_language(spark, copies, b
     assert np.array_equal(model.centroids, single.centroids)
 
 
+@pytest.mark.parametrize(
+    ("scripts", "each_has", "examples"),
+    [(["аиопвзклмн"], 20, 1000), (["аиопвз", "αβγδεζ", "աբգդեզ", "אבגדהו", "აბგდევ"], 5, 20)],
+)
+def test_rare_scripts_are_kept_and_stray_junk_is_not(spark, scripts, each_has, examples):
+    rng = random.Random(5)
+    clean = [Doc(1, prose(rng, 60)) for _ in range(380)]
+    clean += [Doc(2, prose(rng, 60, letters)) for letters in scripts * each_has]
+    clean += [Doc(3, prose(rng, 30, letters), None) for letters in scripts]
+    # Junk made up for the test: texts that share no letter, and one word over and over.
+    strays = ["".join(chr(0x4E00 + 9 * each + step) for step in range(9)) for each in range(8)]
+    junk = [Doc(4, prose(rng, 60, letters)) for letters in strays]
+    junk += [Doc(5, "qxq " * (200 + each)) for each in range(8)]
+    rows = corpus(spark, clean + junk)
+    model = fit_languages(rows, max_examples_per_language=examples)
+    assert bag(docs_of(drop_unidentified(rows, model))) == bag(clean)
+
+
+def test_near_copies_that_fill_the_sample_do_not_crowd_out_their_language(spark):
+    rng = random.Random(6)
+    docs = [Doc(each, prose(rng, rng.randint(6, 80))) for each in range(40)]
+    docs += [Doc(100 + each, f"kim {each}") for each in range(5000)]
+    rows = corpus(spark, docs)
+    assert drop_unidentified(rows, fit_languages(rows, 2, 20)).count() == len(docs)
+
+
 def test_a_model_of_nothing_knows_no_language(spark, model):
     found = identify_languages(corpus(spark, [Doc(1, "words")]), fit_languages(corpus(spark, [])))
     assert bag(found) == bag([(1, "und", 0.0, True)])
