@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spanhouse.llm.corpus import text_buffers
 from spanhouse.llm.decontamination import drop_contaminated
 from spanhouse.llm.exact_dedup import drop_copies
 from spanhouse.llm.jobs import BENCHMARK_WINDOW, MIX, SIMHASH, read
@@ -24,27 +25,32 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A row without a ``lang`` is judged like any other. If no row has one, no language is known.
     """
-    return drop_unidentified(docs, fit_languages(docs))
+    with text_buffers(spark):
+        return drop_unidentified(docs, fit_languages(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of the rows with the same text, repeated rows included, keep one with the largest id."""
-    return drop_copies(docs)
+    with text_buffers(spark):
+        return drop_copies(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of rows with close SimHash fingerprints, keep one with the smallest id."""
-    return drop_near_copies(docs, **SIMHASH)
+    with text_buffers(spark):
+        return drop_near_copies(docs, **SIMHASH)
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that quotes ten words of a benchmark item, or all of a shorter one."""
-    return drop_contaminated(docs, read(spark, sf_dir, "benchmark"), BENCHMARK_WINDOW)
+    with text_buffers(spark):
+        return drop_contaminated(docs, read(spark, sf_dir, "benchmark"), BENCHMARK_WINDOW)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row as often, up to twice, as its source's weight asks. Null is a source too."""
-    return apply_mix(docs, plan_mix(docs, **MIX))
+    with text_buffers(spark):
+        return apply_mix(docs, plan_mix(docs, **MIX))
 
 
 STAGES = [
@@ -65,7 +71,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """
     docs, output = read(spark, sf_dir, "documents"), output or scratch_folder(spark, "mix")
     *filters, (_, last) = STAGES
-    with working_tables(spark) as tables:
+    with text_buffers(spark), working_tables(spark) as tables:
         for _, stage in filters:
             docs = tables.save(stage(spark, docs, sf_dir))
         last(spark, docs, sf_dir).write.parquet(output)

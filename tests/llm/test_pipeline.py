@@ -3,8 +3,13 @@
 import random
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from tests.helpers import bag, table
+from spanhouse.llm.corpus import text_buffers
+from spanhouse.llm.tasks import MEGABYTE
+from tests.helpers import bag, setting, table
 from tests.llm.corpora import Doc, corpus, docs_of, prose
 
 
@@ -43,3 +48,31 @@ def test_each_stage_drops_its_cases_and_nothing_else(spark, tmp_path, monkeypatc
 def test_no_documents_give_no_mix(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert docs_of(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "mix"))) == []
+
+
+@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES))
+def test_stages_hand_texts_to_python_a_few_at_a_time(spark, tmp_path, stage):
+    write_tables(spark, tmp_path, [], [])
+    text = F.concat(F.lit(prose(random.Random(1), 20)), F.repeat(F.lit(" "), 100_000), "id")
+    labels = F.lit("xx").alias("lang"), F.lit("web").alias("source")
+    docs = spark.range(0, 40, 1, 1).select(F.col("id").alias("doc_id"), text.alias("text"), *labels)
+    small, large = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def weigh(batches):
+        for batch in batches:
+            (large if batch.nbytes > 2 * MEGABYTE else small).add(len(batch))
+            yield batch
+
+    before = spark.conf.getAll
+    dict(corpus_pipeline.STAGES)[stage](spark, docs.mapInArrow(weigh, docs.schema), str(tmp_path))
+    assert large.value == 0 and small.value >= 40
+    left_set = spark.conf.getAll.keys() - before
+    assert not any("parquet" in name or "arrow" in name for name in left_set)
+
+
+def test_a_buffer_size_that_the_session_has_set_is_kept(spark):
+    name = "parquet.block.size"
+    with setting(spark, name, "4096"):
+        with text_buffers(spark):
+            assert spark.conf.get(name) == "4096"
+        assert spark.conf.get(name) == "4096"
