@@ -31,6 +31,7 @@ from spanhouse.llm.arrays import run_starts
 from spanhouse.llm.corpus import spread, staging, text_of, texts
 from spanhouse.llm.tasks import (
     MEGABYTE,
+    ROW_BYTES,
     Batches,
     Columns,
     chunks,
@@ -55,6 +56,9 @@ _LONGEST_GRAM = 3
 _FEATURE_BITS = 16
 _FEATURES = 1 << _FEATURE_BITS
 
+# A task reports every feature that it has seen, which pays only if it has read this much text.
+_BYTES_PER_TALLY = 8 * MEGABYTE
+
 # Knuth's multiplier for hashing 32 bits.
 _MULTIPLIER = np.uint32(2654435761)
 
@@ -192,17 +196,24 @@ def _vectors(column: pa.Array, idf: np.ndarray) -> Iterator[_Vector | None]:
 
 
 def _distinct(rows: DataFrame, tables: WorkingTables) -> DataFrame:
-    """Each row once. If the hashes that repeat can be broadcast, only their rows are shuffled."""
+    """Each row once. If the hashes that repeat can be broadcast, only their rows are shuffled.
+
+    Little may be left of those, so it is gathered into as many tasks as its size calls for.
+    """
     key = F.xxhash64("lang", "text")
-    counts = rows.groupBy(key.alias("key")).count()
-    repeated = tables.save(counts.where(F.col("count") > 1).select("key"))
-    if repeated.count() > max_broadcast_rows(rows.sparkSession):
+    size = F.max(F.octet_length("text")).cast("long") + ROW_BYTES
+    counts = rows.groupBy(key.alias("key")).agg(F.count("*").alias("copies"), size.alias("size"))
+    repeated = tables.save(counts.where(F.col("copies") > 1).select("key", "size"))
+    count, total = repeated.agg(F.count("*"), F.sum("size")).first()
+    if not count:
+        return rows
+    if count > max_broadcast_rows(rows.sparkSession):
         return rows.distinct()
     lone, copied = (
         rows.join(F.broadcast(repeated), key == F.col("key"), how)
         for how in ("left_anti", "left_semi")
     )
-    return lone.union(copied.distinct())
+    return lone.union(copied.distinct().repartition(math.ceil(total / _BYTES_PER_TALLY)))
 
 
 def _weigh(rows: DataFrame) -> tuple[np.ndarray, dict[str, int]]:

@@ -6,12 +6,14 @@ import numpy as np
 import pytest
 
 from spanhouse import SpanhouseError
+from spanhouse.llm import language_id
 from spanhouse.llm.language_id import (
     MAX_LANGUAGES,
     drop_unidentified,
     fit_languages,
     identify_languages,
 )
+from spanhouse.llm.tasks import map_batches
 from spanhouse.operators.skew import MAX_BROADCAST_ROWS
 from tests.helpers import bag, setting
 from tests.llm.corpora import Doc, corpus, docs_of, prose
@@ -75,6 +77,28 @@ def test_copies_of_a_short_text_do_not_crowd_out_their_language(spark, copies, b
     assert np.array_equal(model.centroids, single.centroids)
 
 
+def test_more_shuffle_partitions_do_not_multiply_the_tallies_of_copies(spark, monkeypatch):
+    rng = random.Random(7)
+    rows = corpus(spark, [Doc(each, prose(rng, 100)) for each in range(100)] * 2)
+    tallies, weights = [], []
+
+    def counting(rows, function, schema):
+        mapped = map_batches(rows, function, schema)
+        if "feature" in mapped.columns:
+            tallies.append(mapped.count())
+        return mapped
+
+    monkeypatch.setattr(language_id, "map_batches", counting)
+    for partitions in ("2", "20"):
+        with (
+            setting(spark, "spark.sql.shuffle.partitions", partitions),
+            setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        ):
+            weights.append(fit_languages(rows, 1, 20).idf)
+    assert tallies[0] == tallies[1]
+    assert np.array_equal(*weights)
+
+
 @pytest.mark.parametrize(
     ("scripts", "each_has", "examples"),
     [(["аиопвзклмн"], 20, 1000), (["аиопвз", "αβγδεζ", "աբգդեզ", "אבגדהו", "აბგდევ"], 5, 20)],
