@@ -27,7 +27,7 @@ from spanhouse.layout import describe
 from spanhouse.operators.profiling import profile_columns
 from spanhouse.plans.extract import extract_table
 from spanhouse.sources.catalog import store_catalog
-from spanhouse.sources.embedded import embedded_database, jvm_zone
+from spanhouse.sources.embedded import embedded_catalog, embedded_database, jvm_zone
 from spanhouse.sources.keyed import KeyedTable
 from spanhouse.spec import DATE_DIMENSION
 from tests.helpers import assert_dense_keys, at, bag, files_below, second, table, values
@@ -241,3 +241,15 @@ def test_database_failures_carry_the_databases_message(spark, database):
         database.append("shares", table(spark, "share double", [(float("inf"),)]))
     with pytest.raises(TableNotFound):
         database.read("people; DROP TABLE people")
+
+
+def test_a_cluster_can_describe_embedded_tables_but_not_fill_them(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with embedded_catalog(spark) as database:
+        with database.connection() as connection:
+            connection.createStatement().execute("CREATE TABLE duties (id BIGINT, code CHAR(3))")
+        catalog = store_catalog(database).select("column_name", "type_length")
+    # The database is gone by now, so no task can have needed it.
+    assert bag(catalog) == bag([("ID", "NUMBER(22)"), ("CODE", "CHAR(3)")])
+    with pytest.raises(StoreError, match="executors cannot reach"), embedded_database(spark):
+        pass
